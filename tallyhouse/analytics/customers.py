@@ -147,7 +147,7 @@ def growth_accounting(sales: DataFrame, today: date) -> DataFrame:
     )
 
 
-def rolling_active_customers(
+def rolling_active(
     sales: DataFrame, today: date, windows: tuple[int, ...] = ACTIVITY_WINDOWS
 ) -> DataFrame:
     """Per channel and day, the exact number of customers who bought in each trailing window.

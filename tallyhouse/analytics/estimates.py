@@ -1,15 +1,18 @@
-"""Answers from small mergeable summaries, where an exact one would need a shuffle of the sales."""
+"""Answers from sketches and samples, where looking at every sale would cost too much."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_of
+from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.plans.gold import MARKET, MART_KEY
+from tallyhouse.plans.silver import ORDER_KEY
 from tallyhouse.reports.panels import ALL
 from tallyhouse.sources.feeds import ANONYMOUS_IDS
 from tallyhouse.sources.scratch import checkpoint
 
 CUSTOMER_SKETCHES = "daily_customer_sketches"
+AUDITED_COLUMNS = ("sales_key", "order_id", *MARKET, "order_date", "total_amount")
 
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -89,3 +92,8 @@ def category_overlap(sales: DataFrame) -> DataFrame:
         in_b.alias("customers_b"),
         F.greatest(F.lit(0), F.least(in_a + in_b - in_either, in_a, in_b)).alias("shared_customers"),
     )
+
+
+def audit_sample(fact: DataFrame, one_in: int = 100) -> DataFrame:
+    """A repeatable sample of sales that covers every channel and country, however small."""
+    return stratified_sample(fact.select(*AUDITED_COLUMNS), MARKET, ORDER_KEY, one_in)

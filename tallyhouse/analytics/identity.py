@@ -52,7 +52,7 @@ def cross_channel_customers(sales: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def guest_order_attribution(web_sales: DataFrame) -> DataFrame:
+def attribute_guests(web_sales: DataFrame) -> DataFrame:
     """For each guest order, count the accounts with its name and country, and name a sole one.
 
     Names match when they have the same words, whatever their case and order. Accounts are

@@ -7,10 +7,8 @@ that the feeds are cleaned only once.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import baskets, customers, estimates, identity, products, revenue, stores
-from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.plans import gold
 from tallyhouse.plans.extract import EXTRACTED_AT, Extract, new_warehouse
-from tallyhouse.plans.silver import ORDER_KEY
 from tallyhouse.sources.feeds import POS, WEB
 from tallyhouse.sources.scratch import checkpoint
 
@@ -41,7 +39,7 @@ def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's active customers over the trailing 1, 7 and 28 days."""
-    return customers.rolling_active_customers(Extract(spark, data_dir).sales(), _TODAY)
+    return customers.rolling_active(Extract(spark, data_dir).sales(), _TODAY)
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +65,13 @@ def cross_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account that is probably behind each guest web order."""
-    return identity.guest_order_attribution(Extract(spark, data_dir).silver(WEB))
+    return identity.attribute_guests(Extract(spark, data_dir).silver(WEB))
 
 
 def star_schema_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by month, product category and customer tier, with every subtotal."""
-    sales = checkpoint(Extract(spark, data_dir).sales())
-    dimensions = gold.dim_products(sales), gold.dim_customers(sales)
-    return revenue.star_schema_rollup(gold.fct_sales(sales), *dimensions)
+    sales = checkpoint(Extract(spark, data_dir).sales().select(*gold.SUMMARIZED_COLUMNS))
+    return revenue.rollup(sales, gold.dim_products(sales), gold.dim_customers(sales))
 
 
 def revenue_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +164,7 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.category_overlap(Extract(spark, data_dir).sales())
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
+def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of sales for auditors that covers every channel and country."""
     fact = Extract(spark, data_dir).fact()
-    audited = fact.select("sales_key", "order_id", *gold.MARKET, "order_date", "total_amount")
-    return stratified_sample(checkpoint(audited), gold.MARKET, ORDER_KEY, one_in)
+    return estimates.audit_sample(checkpoint(fact.select(*estimates.AUDITED_COLUMNS)))

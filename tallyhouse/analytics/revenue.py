@@ -19,7 +19,7 @@ _SLICES = ("sale_month", "category", "customer_tier")
 _EXACT_MEDIAN = DecimalType(20, 4)
 
 
-def star_schema_rollup(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def rollup(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact by month, product category and customer tier, with every subtotal.
 
     ``rollup_level`` adds 4, 2 and 1 for a month, category and tier that is left out. Sales are

@@ -1,5 +1,6 @@
 """Restating one date range of the stored daily mart from the feeds."""
 
+from collections.abc import Mapping
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -7,34 +8,37 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import wall_time
 from tallyhouse.incremental.merge import merge_rows
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans import gold, silver
-from tallyhouse.plans.silver import ORDER_KEY
 from tallyhouse.plans.tables import DAILY_MART
+from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def sales_between(versions: DataFrame, first: date, last: date, as_of: datetime) -> DataFrame:
-    """The cleaned sales dated ``first`` to ``last``, with winners chosen over all versions.
+def sales_between(raw: DataFrame, feed: Feed, first: date, last: date, as_of: datetime) -> DataFrame:
+    """A feed's cleaned sales dated ``first`` to ``last``, with winners chosen over all its rows.
 
     A version from before the range cannot beat one inside it, so those are not read. A later or
     undated one always does, so of those only the ids are read.
     """
-    sale_time = F.col("sale_time")
+    sale_time = F.col(feed.raw_name("sale_time"))
     start = wall_time(datetime.combine(first, time.min))
     end = wall_time(datetime.combine(last + timedelta(days=1), time.min))
-    inside = silver.latest_versions(versions.where((sale_time >= start) & (sale_time < end)))
-    moved_on = versions.where(sale_time.isNull() | (sale_time >= end)).select(*ORDER_KEY).distinct()
-    return silver.clean_sales(join_null_safe(inside, moved_on, ORDER_KEY, "anti"), as_of)
+    inside = silver.feed_winners(raw.where((sale_time >= start) & (sale_time < end)), feed)
+    later = silver.conform_columns(raw.where(sale_time.isNull() | (sale_time >= end)), feed)
+    moved_on = later.select("order_id").distinct()
+    return silver.clean_sales(join_null_safe(inside, moved_on, ["order_id"], "anti"), as_of)
 
 
 def backfill_daily_mart(
-    warehouse: Warehouse, versions: DataFrame, first: date, last: date, as_of: datetime
+    warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], first: date, last: date, as_of: datetime
 ) -> None:
     """Replace the mart's days ``first`` to ``last``; all other days stay as published."""
     if first > last:
         raise ValueError(f"the range from {first} to {last} holds no days")
     mart = warehouse.table(DAILY_MART)
     days = warehouse.spark.tvf.explode(F.sequence(F.lit(first), F.lit(last))).toDF("order_date")
-    restated = gold.daily_channel_performance(sales_between(versions, first, last, as_of))
+    sales = stack(sales_between(raw, feed, first, last, as_of) for feed, raw in feeds.items())
+    restated = gold.daily_channel_performance(sales)
     warehouse.commit({DAILY_MART: merge_rows(mart, ["order_date"], delete=days, insert=restated)})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import in_utc, wall_time
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.silver import ORDER_KEY
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Layout, Warehouse
 
 _CURRENT = "true"
 
@@ -66,7 +66,7 @@ def merge_snapshot(
     now, never = wall_time(taken_at), F.lit(None).cast("timestamp_ntz")
     opened = snapshot.withColumns({"valid_from": now, "valid_to": never, "is_current": F.lit(True)})
     if name not in warehouse:
-        history = warehouse.stage(name, opened, "is_current")
+        history = warehouse.stage(name, opened, Layout("is_current"))
     else:
         history = warehouse.table(name)
         before, after = F.col("old"), F.col("new")

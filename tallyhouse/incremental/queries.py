@@ -18,6 +18,7 @@ from tallyhouse.plans.gold import MART_KEY
 from tallyhouse.plans.silver import all_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, PRODUCTS
 from tallyhouse.sources.feeds import FEEDS
+from tallyhouse.sources.layouts import MART_BY_DAY
 
 
 def _before_and_after(
@@ -67,8 +68,8 @@ def daily_mart_backfill(
 ) -> DataFrame:
     """Restate the stored mart from ``first`` to ``last`` with the updates, and no other day."""
     extract, warehouse = Extract(spark, data_dir), new_warehouse(spark)
-    warehouse.commit({DAILY_MART: warehouse.stage(DAILY_MART, extract.daily(), "order_date")})
-    backfill_daily_mart(warehouse, all_versions(extract.updated().feeds()), first, last, UPDATED_AT)
+    warehouse.commit({DAILY_MART: warehouse.stage(DAILY_MART, extract.daily(), MART_BY_DAY)})
+    backfill_daily_mart(warehouse, extract.updated().feeds(), first, last, UPDATED_AT)
     return warehouse.read(DAILY_MART)
 
 

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 
 
 def _note(name: str) -> str:
@@ -30,7 +30,7 @@ def score(
 ) -> DataFrame:
     """Add ``column``: an expression over the stored model's output, or 0 if it learned nothing."""
     if _note(name) not in warehouse.notes:
-        raise LookupError(f"model {name} has not been trained in {warehouse.folder}")
+        raise NotBuiltError(f"model {name} has not been trained in {warehouse.folder}")
     location = warehouse.notes[_note(name)]
     if location is None:
         return rows.withColumn(column, F.lit(0.0))

@@ -22,7 +22,7 @@ from tallyhouse.plans.tables import MODELS, Inputs, Model
 from tallyhouse.quality.rules import CHECKS, check_summary
 from tallyhouse.sources.csv_files import read_feed
 from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 
 PASSED = "passed"
 FAILED = "failed"
@@ -73,7 +73,7 @@ def resume_build(
 ) -> list[Outcome]:
     """Finish the warehouse's latest build by its own clock, leaving finished tables as they are."""
     if _CLOCK_NOTE not in warehouse.notes:
-        raise LookupError(f"no build has been started in {warehouse.folder}")
+        raise NotBuiltError(f"no build has been started in {warehouse.folder}")
     as_of = datetime.fromisoformat(warehouse.notes[_CLOCK_NOTE])
     attempt = warehouse.notes[_ATTEMPT_NOTE] + 1
     warehouse.commit({}, {_ATTEMPT_NOTE: attempt})

@@ -4,16 +4,29 @@ Cancelled and returned orders count like any other, and both dimensions are summ
 sales: a product that never sold has no row.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.functions.money import money_mean, money_sum
+from tallyhouse.functions.money import exact_quotient, money_mean, money_sum
 from tallyhouse.sources.feeds import ANONYMOUS_IDS, POS, WEB
 
 MARKET = ("sales_channel", "country")
 MART_KEY = ("order_date", *MARKET)
 
+# All that the dimensions and the mart need to know about a sale.
+SUMMARIZED_COLUMNS = (
+    "order_id",
+    *MART_KEY,
+    "customer_id",
+    "customer_name",
+    "product_id",
+    "category",
+    "quantity",
+    "unit_price",
+    "total_amount",
+)
+
 # The customer tiers, and the number of orders at which the upper two begin.
 VIP_TIER = "VIP / High Frequency"
 REPEAT_TIER = "Repeat Customer"
@@ -87,37 +100,70 @@ def sales_in(channel: str) -> Column:
     return F.count_if(F.col("sales_channel") == channel)
 
 
-def dim_customers(sales: DataFrame) -> DataFrame:
-    """One row per customer with lifetime figures, display name, preferred channel and tier.
+def _per_label(sales: DataFrame, key: str, label: str, **figures: Column) -> DataFrame:
+    """Sum the sales of each ``key`` under each of its labels, counting every order once per key.
 
-    Distinct orders are counted by shuffling on customer and order together, so the placeholder
-    that holds all walk-in sales is spread over every task.
+    Picking the greatest of several texts makes Spark sort instead of hash, so the dimensions do
+    that on these few rows. The one shuffle of single sales is by order, where no key is hot.
     """
+    same_order = Window.partitionBy("order_id", key).orderBy("sales_channel")
+    counted_id = F.when(F.row_number().over(same_order) == 1, F.col("order_id"))
+    return (
+        sales.withColumn("counted_id", counted_id)
+        .groupBy(key, label)
+        .agg(
+            F.count("*").alias("sales"),
+            F.count("counted_id").alias("orders"),
+            F.sum("quantity").alias("units"),
+            money_sum("total_amount").alias("revenue"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+    )
+
+
+def dim_customers(sales: DataFrame) -> DataFrame:
+    """One row per customer with lifetime figures, display name, preferred channel and tier."""
+    names = _per_label(
+        sales,
+        "customer_id",
+        "customer_name",
+        first_day=F.min("order_date"),
+        last_day=F.max("order_date"),
+        web_sales=sales_in(WEB.channel),
+        pos_sales=sales_in(POS.channel),
+    )
     customer_id = F.col("customer_id")
-    orders = F.count_distinct("order_id")
-    return sales.groupBy("customer_id").agg(
+    return names.groupBy(customer_id).agg(
         customer_display_name(customer_id, F.max("customer_name")).alias("customer_name"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        orders.alias("total_orders"),
-        F.sum("quantity").alias("total_units_purchased"),
-        money_sum("total_amount").alias("lifetime_spend"),
-        money_mean("total_amount").alias("avg_order_value"),
-        preferred_channel(sales_in(WEB.channel), sales_in(POS.channel)).alias("preferred_channel"),
-        customer_tier(customer_id, orders).alias("customer_tier"),
+        F.min("first_day").alias("first_order_date"),
+        F.max("last_day").alias("last_order_date"),
+        F.sum("orders").alias("total_orders"),
+        F.sum("units").alias("total_units_purchased"),
+        money_sum("revenue").alias("lifetime_spend"),
+        exact_quotient(F.sum("revenue"), F.sum("sales")).alias("avg_order_value"),
+        preferred_channel(F.sum("web_sales"), F.sum("pos_sales")).alias("preferred_channel"),
+        customer_tier(customer_id, F.sum("orders")).alias("customer_tier"),
     )
 
 
 def dim_products(sales: DataFrame) -> DataFrame:
     """One row per product sold, under the greatest of the labels that the feeds gave it."""
-    return sales.groupBy("product_id").agg(
+    labels = _per_label(
+        sales,
+        "product_id",
+        "category",
+        lowest_price=F.min("unit_price"),
+        highest_price=F.max("unit_price"),
+        all_prices=money_sum("unit_price"),
+    )
+    return labels.groupBy("product_id").agg(
         F.max("category").alias("category"),
-        F.min("unit_price").alias("min_unit_price"),
-        F.max("unit_price").alias("max_unit_price"),
-        money_mean("unit_price").alias("avg_unit_price"),
-        F.sum("quantity").alias("total_units_sold"),
-        money_sum("total_amount").alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
+        F.min("lowest_price").alias("min_unit_price"),
+        F.max("highest_price").alias("max_unit_price"),
+        exact_quotient(F.sum("all_prices"), F.sum("sales")).alias("avg_unit_price"),
+        F.sum("units").alias("total_units_sold"),
+        money_sum("revenue").alias("total_revenue"),
+        F.sum("orders").alias("total_orders"),
     )
 
 

@@ -9,6 +9,7 @@ from tallyhouse.plans import bronze, gold, silver, tables
 from tallyhouse.plans.extract import EXTRACTED_AT, Extract, new_warehouse
 from tallyhouse.sources.csv_files import export_feed, read_feed
 from tallyhouse.sources.feeds import FEEDS, POS, WEB, Feed
+from tallyhouse.sources.layouts import by_period
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import publish_view
 
@@ -51,7 +52,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw web orders, stored with one partition per month and read back."""
     orders = Extract(spark, data_dir).raw(WEB)
-    return new_warehouse(spark).publish(WEB.raw_table, orders, "trunc(order_date, 'month')")
+    return new_warehouse(spark).publish(WEB.raw_table, orders, by_period(spark, "order_date"))
 
 
 def gold_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.feeds import POS, WEB, Feed
+from tallyhouse.sources.layouts import by_period
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 CONFORMED_SALES = "conformed_sales"
@@ -17,24 +18,9 @@ CUSTOMERS = "dim_customers"
 PRODUCTS = "dim_products"
 DAILY_MART = "daily_channel_performance"
 
-PERIOD_SETTING = "spark.tallyhouse.partitionPeriod"
-
 Reader = Callable[[str], DataFrame]
 
 
-def by_period(spark: SparkSession, time_column: str) -> str:
-    """The partitioning of a new table of sales: by ``month``, or by ``week`` or ``day`` if set.
-
-    A merge rewrites the periods that it touches, so a period should be as short as it can be
-    while still filling a few files.
-    """
-    period = spark.conf.get(PERIOD_SETTING, "month")
-    if period not in ("day", "week", "month"):
-        raise ValueError(f"{PERIOD_SETTING} must be day, week or month, not {period}")
-    day = f"cast({time_column} as date)"
-    return day if period == "day" else f"trunc({day}, '{period}')"
-
-
 @dataclass(frozen=True)
 class Inputs:
     """What a build has to work from: the feeds, its clock, and the tables built so far."""

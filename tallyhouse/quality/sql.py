@@ -2,7 +2,9 @@
 
 from tallyhouse.plans.sql import (
     EXTRACT_CLOCK,
+    POS_THROUGH_CSV,
     UPDATE_VERSIONS,
+    WEB_THROUGH_CSV,
     WITH_RECORDS,
     WITH_TABLES,
     WITH_UPDATED_TABLES,
@@ -124,14 +126,16 @@ outcomes AS (
 
 
 CONTRACT_REPORT = f"{WITH_TABLES} SELECT *, failures = 0 AS passed FROM ({_check_results('')})"
-WAREHOUSE_BUILD = f"{WITH_TABLES}, {_outcomes('')} SELECT * FROM outcomes"
-REFRESH_WAREHOUSE = f"SELECT table_name, status, row_count FROM ({WAREHOUSE_BUILD})"
+_BUILD = f"{WITH_TABLES}, {_outcomes('')} SELECT * FROM outcomes"
+WAREHOUSE_BUILD = f"""
+WITH raw_web_sales AS ({WEB_THROUGH_CSV}), raw_pos_sales AS ({POS_THROUGH_CSV}) FROM ({_BUILD})"""
+REFRESH_WAREHOUSE = f"SELECT table_name, status, row_count FROM ({_BUILD})"
 WAREHOUSE_BUILD_RESUME = f"""
 SELECT table_name, status,
     CASE WHEN status = 'skipped' THEN NULL WHEN table_name LIKE 'silver%' THEN 1 ELSE 2 END
         AS attempt,
     row_count, revenue
-FROM ({WAREHOUSE_BUILD})"""
+FROM ({_BUILD})"""
 WAREHOUSE_REBUILD = f"""{WITH_UPDATED_TABLES}, {_outcomes("new_")}
 SELECT table_name, status, earlier.row_count AS rows_before,
     coalesce(outcomes.row_count, earlier.row_count) AS rows_after,

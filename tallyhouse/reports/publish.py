@@ -35,7 +35,7 @@ def dashboard(
     """The data of every dashboard panel. The selection reaches only the KPIs and the trend.
 
     Raises:
-        MissingTableError: If one of the gold tables has not been built.
+        NotBuiltError: If one of the gold tables has not been built.
     """
     daily, customers, products = map(warehouse.read, GOLD_TABLES)
     options = panels.filter_options(daily)

@@ -2,17 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.extract import EXTRACTED_AT, Extract, new_warehouse
-from tallyhouse.plans.tables import CONFORMED_SALES, store_tables
+from tallyhouse.plans import gold
+from tallyhouse.plans.extract import Extract, new_warehouse
+from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, PRODUCTS
 from tallyhouse.reports import panels, publish
 from tallyhouse.sources.feeds import WEB
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import Scratch, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def _gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse, feeds = new_warehouse(spark), Extract(spark, data_dir).feeds()
-    store_tables(warehouse, feeds, EXTRACTED_AT, [CONFORMED_SALES, *publish.GOLD_TABLES])
+    sales = Extract(spark, data_dir).sales().select(*gold.SUMMARIZED_COLUMNS)
+    warehouse = new_warehouse(spark)
+    with Scratch(spark) as scratch:
+        sales = scratch.checkpoint(sales)
+        warehouse.publish_all(
+            {
+                DAILY_MART: gold.daily_channel_performance(sales),
+                CUSTOMERS: gold.dim_customers(sales),
+                PRODUCTS: gold.dim_products(sales),
+            }
+        )
     return warehouse
 
 
@@ -49,7 +59,7 @@ def executive_kpis(
 
 def kpis_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive KPIs of every selection that the dashboard offers."""
-    mart = new_warehouse(spark).publish(publish.DAILY_MART, Extract(spark, data_dir).daily())
+    mart = new_warehouse(spark).publish(DAILY_MART, Extract(spark, data_dir).daily())
     return panels.kpis_by_filter(mart)
 
 

@@ -21,6 +21,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Like ``list_names``, with the folder put before each name."""
+    return [f"{folder}/{name}" for name in list_names(spark, folder)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -13,7 +13,7 @@ import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,16 +22,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import small_frame
-from tallyhouse.session import side_by_side
+from tallyhouse.session import shuffle_partitions, side_by_side
 from tallyhouse.sources import files
 
 _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
 _NO_VALUE = "none"
+_VIEW_NAMES = Lock()
 
 
-class MissingTableError(LookupError):
-    """A job needs a table that the warehouse does not hold."""
+class NotBuiltError(LookupError):
+    """A job needs a table, a model or an earlier build that the warehouse does not hold."""
+
+
+class Layout(NamedTuple):
+    """How a table is cut into partitions.
+
+    Attributes:
+        label: SQL expression whose value names a row's partition.
+        small: Whether a partition always has few rows, however many sales there are.
+    """
+
+    label: str
+    small: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,14 +52,14 @@ class Table:
     """One version of a table. Writing gives a new version, private until it is committed.
 
     Attributes:
-        partition_by: SQL expression whose value labels a row's partition, if there are any.
+        layout: None for a table that is one single partition.
         partitions: For each label, the folders below ``root`` that hold its rows.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
-    partition_by: str | None = None
+    layout: Layout | None = None
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
 
     @property
@@ -84,14 +97,11 @@ class Table:
         write_id = uuid4().hex
         target = f"{self.root}/{write_id}"
         rows = rows.select(*self.schema.fieldNames())
-        if self.partition_by is None:
+        if self.layout is None:
             rows.write.parquet(target)
             written = {_WHOLE_TABLE: write_id}
         else:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            labelled = rows.withColumn(_PARTITION_COLUMN, self._label())
-            balanced = labelled.hint("rebalance", _PARTITION_COLUMN)
-            balanced.write.partitionBy(_PARTITION_COLUMN).parquet(target)
+            self._clustered(rows).write.partitionBy(_PARTITION_COLUMN).parquet(target)
             written = {
                 unquote(name.partition("=")[2]): f"{write_id}/{name}"
                 for name in files.list_names(self.spark, target)
@@ -99,10 +109,17 @@ class Table:
         grown = {label: [*self.partitions.get(label, []), new] for label, new in written.items()}
         return replace(self, partitions={**self.partitions, **grown})
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together; a large partition still goes to many tasks."""
+        labelled = rows.withColumn(_PARTITION_COLUMN, self._label())
+        if self.layout.small:
+            return labelled.repartition(shuffle_partitions(self.spark), _PARTITION_COLUMN)
+        return labelled.hint("rebalance", _PARTITION_COLUMN)
+
     def _label(self) -> Column:
-        if self.partition_by is None:
+        if self.layout is None:
             return F.lit(_WHOLE_TABLE)
-        value = F.expr(self.partition_by).cast("string")
+        value = F.expr(self.layout.label).cast("string")
         return F.when(value != "", value).otherwise(_NO_VALUE)
 
 
@@ -139,27 +156,27 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The committed version of a table."""
         if name not in self:
-            raise MissingTableError(f"table {name} has not been built in {self.folder}")
+            raise NotBuiltError(f"table {name} has not been built in {self.folder}")
         entry = self._state["tables"][name]
         schema = StructType.fromJson(entry["schema"])
-        root = f"{self.folder}/{name}"
-        return Table(self.spark, root, schema, entry["partition_by"], entry["partitions"])
+        layout = entry["layout"] and Layout(*entry["layout"])
+        return Table(self.spark, f"{self.folder}/{name}", schema, layout, entry["partitions"])
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """The committed rows of a table, with all of its columns or only the named ones."""
         rows = self.table(name).read()
         return rows.select(*columns) if columns else rows
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
+    def stage(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Table:
         """Write ``rows`` as the next version of a table, without showing it to readers yet."""
-        return Table(self.spark, f"{self.folder}/{name}", rows.schema, partition_by).append(rows)
+        return Table(self.spark, f"{self.folder}/{name}", rows.schema, layout).append(rows)
 
     def commit(self, tables: Mapping[str, Table], notes: Mapping[str, Any] | None = None) -> None:
         """Show new versions of some tables, and record some notes, in one step."""
         entries = {
             name: {
                 "schema": table.schema.jsonValue(),
-                "partition_by": table.partition_by,
+                "layout": table.layout,
                 "partitions": table.partitions,
             }
             for name, table in tables.items()
@@ -173,9 +190,9 @@ class Warehouse:
             self._state = state
             self.version += 1
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Store ``rows`` as a table, replacing its earlier contents, and read them back."""
-        self.commit({name: self.stage(name, rows, partition_by)})
+        self.commit({name: self.stage(name, rows, layout)})
         return self.read(name)
 
     def publish_all(self, contents: Mapping[str, DataFrame]) -> None:
@@ -183,11 +200,27 @@ class Warehouse:
         staged = side_by_side(self.spark, lambda name: self.stage(name, contents[name]), contents)
         self.commit(dict(zip(contents, staged)))
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no committed table refers to: replaced rows and stopped writes.
+
+        They are left in place for readers that are still running. Once no job is using the
+        warehouse, they can go.
+        """
+        unused = []
+        for name in self.table_names:
+            used = set(self.table(name).folders())
+            partitioned = {folder.rpartition("/")[0] for folder in used}
+            for write in files.list_paths(self.spark, f"{self.folder}/{name}"):
+                parts = files.list_paths(self.spark, write) if write in partitioned else [write]
+                unused += [part for part in parts if part not in used]
+        return unused
+
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` available to SQL in this session by name, without storing them."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _VIEW_NAMES:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.incremental.merge import merge_rows
-from tallyhouse.plans.tables import by_period
+from tallyhouse.sources.layouts import by_period
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 # Applies a batch to the warehouse, and commits the given notes together with its effects.
 BatchHandler = Callable[[Warehouse, DataFrame, Mapping[str, Any]], None]
@@ -35,6 +37,16 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has stopped. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -70,7 +82,7 @@ def start_job(
         .option("checkpointLocation", f"{warehouse_folder}/streams/{job}")
         .foreachBatch(handle_once)
     )
-    with _default_settings(stream.sparkSession, _STATE_ON_DISK):
+    with _STARTING, _default_settings(stream.sparkSession, _STATE_ON_DISK):
         return triggered(writer, every).start()
 
 

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,17 +13,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.skew import ROWS_PER_SHARD_SETTING
 from tallyhouse.plans import silver
 from tallyhouse.sources.feeds import POS, WEB, Feed
 
 AS_OF = datetime(2025, 6, 30, 18)
 
+# Makes a few rows take the routes of a large table: no broadcasts, many tasks, and hot keys.
+AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    ROWS_PER_SHARD_SETTING: "5",
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of one of the shared extracts, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def order(order_id: str | None, **changes: object) -> dict[str, object]:
     """A valid raw web order, made up for the tests, with some of its values changed."""
     values = (order_id, date(2025, 6, 2), "C1", "Ann", "US", "P1", "Books", 1, "10.00")
@@ -88,9 +113,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type).partition("tz=")[0]) for column in table.schema]
 
 
-def assert_same(found: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Check column names, column types and rows, in any row order."""
-    tables = found.toArrow(), wanted if isinstance(wanted, pa.Table) else wanted.toArrow()
+    tables = [rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (found, wanted)]
     assert _columns(tables[0]) == _columns(tables[1])
     found_rows, wanted_rows = (
         sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in tables

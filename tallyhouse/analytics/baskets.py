@@ -42,8 +42,8 @@ def _basket_pieces(sales: DataFrame) -> DataFrame:
 
 def _listed_pairs(baskets: DataFrame) -> DataFrame:
     firsts = baskets.select("products", F.posexplode("products").alias("index", "product_a"))
-    later = F.slice("products", F.col("index") + 2, F.size("products"))
-    return firsts.select("product_a", F.explode(later).alias("product_b"), F.lit(1).alias("baskets"))
+    later = F.explode(F.slice("products", F.col("index") + 2, F.size("products")))
+    return firsts.select("product_a", later.alias("product_b"), F.lit(1).alias("baskets"))
 
 
 def _masked_pairs(contents: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyhouse.operators.series import fill_calendar
 from tallyhouse.plans.gold import identified, tier_for_orders
 
 ACTIVITY_WINDOWS = (1, 7, 28)
+NO_TIER_YET = "New Customer"
 _SCORE_BANDS = 5
 
 
@@ -24,23 +25,55 @@ def days_before(today: date, day: Column | str) -> Column:
     return F.datediff(F.lit(today), day)
 
 
+def _tiers_by_day(sales: DataFrame) -> DataFrame:
+    """Each customer's purchase days, with their ``tier_before`` and ``customer_tier`` after."""
+    same_order = Window.partitionBy("order_id", "customer_id").orderBy("order_date")
+    new_id = F.when(F.row_number().over(same_order) == 1, F.col("order_id"))
+    days = (
+        identified(sales)
+        .withColumn("new_id", new_id)
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count("new_id").alias("new_orders"),
+            F.count("*").alias("sales"),
+            money_sum("total_amount").alias("spend"),
+        )
+    )
+    in_time = Window.partitionBy("customer_id").orderBy("order_date")
+    return (
+        days.withColumn("orders_so_far", F.sum("new_orders").over(in_time))
+        .withColumn("customer_tier", tier_for_orders(F.col("orders_so_far")))
+        .withColumn("tier_before", F.lag("customer_tier").over(in_time))
+    )
+
+
 def tier_history(sales: DataFrame) -> DataFrame:
     """The period in which each customer held each tier, judged at the end of every day."""
-    orders = identified(sales).groupBy("customer_id", "order_id")
-    days = (
-        orders.agg(F.min("order_date").alias("valid_from"))
-        .groupBy("customer_id", "valid_from")
-        .agg(F.count("order_id").alias("new_orders"))
+    entries = _tiers_by_day(sales).where(~F.col("customer_tier").eqNullSafe(F.col("tier_before")))
+    in_time = Window.partitionBy("customer_id").orderBy("order_date")
+    return entries.select(
+        "customer_id",
+        "customer_tier",
+        F.col("order_date").alias("valid_from"),
+        F.lead("order_date").over(in_time).alias("valid_to"),
+        F.col("orders_so_far").alias("orders_at_entry"),
     )
-    in_time = Window.partitionBy("customer_id").orderBy("valid_from")
-    tier = F.col("customer_tier")
+
+
+def revenue_by_tier_at_sale(sales: DataFrame) -> DataFrame:
+    """Each month's sales by the tier that the customer held when the day of the sale began.
+
+    Slicing by the dimension's tier would credit a VIP's very first order to the VIPs.
+    """
+    tier = F.coalesce("tier_before", F.lit(NO_TIER_YET)).alias("tier_at_sale")
     return (
-        days.withColumn("orders_at_entry", F.sum("new_orders").over(in_time))
-        .withColumn("customer_tier", tier_for_orders(F.col("orders_at_entry")))
-        .withColumn("tier_before", F.lag(tier).over(in_time))
-        .where(~tier.eqNullSafe(F.col("tier_before")))
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .select("customer_id", "customer_tier", "valid_from", "valid_to", "orders_at_entry")
+        _tiers_by_day(sales)
+        .groupBy(month_of("order_date").alias("sale_month"), tier)
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("sales").alias("sale_count"),
+            money_sum("spend").alias("revenue"),
+        )
     )
 
 

@@ -85,12 +85,13 @@ def category_overlap(sales: DataFrame) -> DataFrame:
         .join(audiences.toDF("category_b", "b"), "category_b")
     )
     in_a, in_b, in_either = map(F.hll_sketch_estimate, ("a", "b", F.hll_union("a", "b")))
+    in_both = F.least(in_a + in_b - in_either, in_a, in_b)
     return pairs.select(
         "category_a",
         "category_b",
         in_a.alias("customers_a"),
         in_b.alias("customers_b"),
-        F.greatest(F.lit(0), F.least(in_a + in_b - in_either, in_a, in_b)).alias("shared_customers"),
+        F.greatest(F.lit(0), in_both).alias("shared_customers"),
     )
 
 

@@ -7,7 +7,13 @@ from tallyhouse.functions.keys import name_key
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.gold import identified, in_channel, preferred_channel, sales_in, tier_for_orders
+from tallyhouse.plans.gold import (
+    identified,
+    in_channel,
+    preferred_channel,
+    sales_in,
+    tier_for_orders,
+)
 from tallyhouse.plans.silver import mark_shared_orders
 from tallyhouse.sources.feeds import POS, WEB
 from tallyhouse.sources.scratch import checkpoint
@@ -61,9 +67,8 @@ def attribute_guests(web_sales: DataFrame) -> DataFrame:
     guest = F.col("customer_id") == WEB.anonymous_id
     # Guest orders keep their id and stay apart; an account's orders collapse to its spellings.
     named = checkpoint(
-        web_sales.select(
-            "customer_id", "customer_name", "country", F.when(guest, F.col("order_id")).alias("order_id")
-        )
+        web_sales.withColumn("order_id", F.when(guest, F.col("order_id")))
+        .select("customer_id", "customer_name", "country", "order_id")
         .distinct()
         .withColumn("customer_name", name_key("customer_name"))
     )

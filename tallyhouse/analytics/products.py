@@ -69,7 +69,8 @@ def price_distribution(sales: DataFrame) -> DataFrame:
     )
 
     def quartile(number: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 4 >= F.col("all_sales") * number, F.col("unit_price")))
+        reached = F.col("so_far") * 4 >= F.col("all_sales") * number
+        return F.min(F.when(reached, F.col("unit_price")))
 
     return histogram.groupBy("product_id").agg(
         F.sum("count").alias("sale_count"),
@@ -121,3 +122,29 @@ def price_elasticity(sales: DataFrame, min_observations: int = 30) -> DataFrame:
         F.coalesce(F.when(responds, F.col("constant")), "least_log_quantity").alias("intercept"),
         F.when(responds, slope * slope * F.col("variance_ratio")).alias("r_squared"),
     )
+
+
+def label_history(sales: DataFrame) -> DataFrame:
+    """When each product was sold under each of its labels, for products that changed label.
+
+    The dimension shows a product's greatest label, which need not be the one that ``is_current``:
+    the label of the channel's latest sale. Sales without a product or a label are left out.
+    """
+    periods = (
+        sales.dropna(subset=["product_id", "category"])
+        .groupBy("product_id", "sales_channel", "category")
+        .agg(
+            F.min("order_date").alias("first_sale_date"),
+            F.max("order_date").alias("last_sale_date"),
+            F.count("*").alias("sale_count"),
+            money_sum("total_amount").alias("revenue"),
+        )
+    )
+    labels = Window.partitionBy("product_id", "sales_channel")
+    latest_first = labels.orderBy(F.desc("last_sale_date"), F.desc("first_sale_date"), "category")
+    return (
+        periods.withColumn("is_current", F.row_number().over(latest_first) == 1)
+        .withColumn("relabelled", F.count("*").over(labels) > 1)
+        .where("relabelled")
+        .drop("relabelled")
+    )

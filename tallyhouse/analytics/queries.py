@@ -17,7 +17,12 @@ _TODAY = EXTRACTED_AT.date()
 
 def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each customer entered and left each tier."""
-    return customers.tier_history(Extract(spark, data_dir).sales())
+    return customers.tier_history(Extract(spark, data_dir).core_sales())
+
+
+def revenue_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the tier that customers held at the time, rather than today."""
+    return customers.revenue_by_tier_at_sale(Extract(spark, data_dir).core_sales())
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,22 +34,22 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new customers, followed through their later months."""
-    return customers.cohort_retention(Extract(spark, data_dir).sales())
+    return customers.cohort_retention(Extract(spark, data_dir).core_sales())
 
 
 def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new, retained, returning and lapsed customers."""
-    return customers.growth_accounting(Extract(spark, data_dir).sales(), _TODAY)
+    return customers.growth_accounting(Extract(spark, data_dir).core_sales(), _TODAY)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's active customers over the trailing 1, 7 and 28 days."""
-    return customers.rolling_active(Extract(spark, data_dir).sales(), _TODAY)
+    return customers.rolling_active(Extract(spark, data_dir).core_sales(), _TODAY)
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat customer's buying rhythm."""
-    return customers.repeat_purchase_gaps(Extract(spark, data_dir).sales(), _TODAY)
+    return customers.repeat_purchase_gaps(Extract(spark, data_dir).core_sales(), _TODAY)
 
 
 def customer_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web and store sales of linked accounts, combined per shopper."""
     groups = customer_identity_groups(spark, data_dir)
-    return identity.cross_channel_customers(Extract(spark, data_dir).sales(), groups)
+    return identity.cross_channel_customers(Extract(spark, data_dir).core_sales(), groups)
 
 
 def guest_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def guest_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by month, product category and customer tier, with every subtotal."""
-    sales = checkpoint(Extract(spark, data_dir).sales().select(*gold.SUMMARIZED_COLUMNS))
+    sales = checkpoint(Extract(spark, data_dir).core_sales())
     return revenue.rollup(sales, gold.dim_products(sales), gold.dim_customers(sales))
 
 
@@ -84,6 +89,11 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_anomalies(Extract(spark, data_dir).daily(), _TODAY)
 
 
+def revenue_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in revenue came from volume, price and the range sold."""
+    return revenue.price_volume_bridge(Extract(spark, data_dir).core_sales(), _TODAY)
+
+
 def net_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web revenue less cancellations and returns, per month and category."""
     return revenue.net_revenue_by_category(Extract(spark, data_dir).silver(WEB))
@@ -111,9 +121,14 @@ def pos_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.match_returns(extract.raw(POS), extract.silver(POS))
 
 
+def store_pickup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web orders collected in a store, with the revenue that both channels report."""
+    return stores.pickup_orders(Extract(spark, data_dir).core_sales())
+
+
 def top_products_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers of every channel and country."""
-    return products.top_products_by_market(Extract(spark, data_dir).fact())
+    return products.top_products_by_market(Extract(spark, data_dir).core_sales())
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,22 +139,27 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and mode of each product's selling prices."""
-    return products.price_distribution(Extract(spark, data_dir).sales())
+    return products.price_distribution(Extract(spark, data_dir).core_sales())
 
 
 def product_channel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's web and store results side by side."""
-    return products.channel_comparison(Extract(spark, data_dir).sales())
+    return products.channel_comparison(Extract(spark, data_dir).core_sales())
+
+
+def product_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels under which relabelled products were sold, and when."""
+    return products.label_history(Extract(spark, data_dir).core_sales())
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity per sale responds to the price, for every product."""
-    return products.price_elasticity(Extract(spark, data_dir).sales())
+    return products.price_elasticity(Extract(spark, data_dir).core_sales())
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that customers buy on the same day."""
-    return baskets.product_affinity(Extract(spark, data_dir).sales())
+    return baskets.product_affinity(Extract(spark, data_dir).core_sales())
 
 
 def anchor_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,19 +169,19 @@ def anchor_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's customers, and roll the sketches up to months."""
-    sketches = estimates.daily_customer_sketches(Extract(spark, data_dir).fact())
+    sketches = estimates.daily_customer_sketches(Extract(spark, data_dir).core_sales())
     stored = new_warehouse(spark).publish(estimates.CUSTOMER_SKETCHES, sketches)
     return estimates.monthly_unique_customers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high sale amounts per month and channel."""
-    return estimates.order_value_quantiles(Extract(spark, data_dir).fact())
+    return estimates.order_value_quantiles(Extract(spark, data_dir).core_sales())
 
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each two product categories have in common."""
-    return estimates.category_overlap(Extract(spark, data_dir).sales())
+    return estimates.category_overlap(Extract(spark, data_dir).core_sales())
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

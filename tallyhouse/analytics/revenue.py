@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.clock import month_of
-from tallyhouse.functions.money import TOTAL, money_sum, share
+from tallyhouse.functions.money import TOTAL, exact_quotient, money_sum, share
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.series import fill_calendar
@@ -24,7 +24,7 @@ def rollup(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFr
 
     ``rollup_level`` adds 4, 2 and 1 for a month, category and tier that is left out. Sales are
     first summed per customer, month and category, so neither the join with the customers nor
-    the eightfold expansion of the cube sees single sales.
+    the expansion into subtotals sees single sales.
     """
     categories = checkpoint(products.select("product_id", "category"))
     sales = mark_shared_orders(fact.drop("category"))
@@ -42,11 +42,18 @@ def rollup(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFr
     cells = lookup_join(purchases, tiers, ["customer_id"])
 
     level = F.grouping_id().cast("int").alias("rollup_level")
-    totals = cells.cube(*_SLICES).agg(
+    month, category, tier = _SLICES
+    within_tiers = [[month, category, tier], [month, tier], [category, tier], [tier]]
+    per_tier = cells.groupingSets(within_tiers, *_SLICES).agg(
         level,
         F.count_distinct("customer_id").alias("customers"),
         *(F.sum(figure).alias(figure) for figure in ("orders", "units", "revenue")),
     )
+    # A customer has one tier, so each row also adds to the subtotal that leaves the tier out.
+    left_out = F.col("tier_left_out")
+    totals = per_tier.withColumn("tier_left_out", F.explode(F.lit([0, 1]))).withColumns(
+        {"rollup_level": F.col("rollup_level") + left_out, tier: F.when(left_out == 0, F.col(tier))}
+    )
     counted_twice = (
         cells.dropna(subset="shared_order_id")
         .cube(*_SLICES)
@@ -79,9 +86,10 @@ def moving_trend(daily: DataFrame, today: date) -> DataFrame:
         "revenue_28d": in_time.rowsBetween(-27, 0),
         "month_to_date": in_month,
     }
+    sums = {name: F.sum("revenue").over(span).cast(TOTAL) for name, span in spans.items()}
     return (
         market_series(daily, today)
-        .withColumns({name: F.sum("revenue").over(span).cast(TOTAL) for name, span in spans.items()})
+        .withColumns(sums)
         .withColumn("week_ratio", share(F.col("revenue_7d"), F.lag("revenue_7d", 7).over(in_time)))
     )
 
@@ -115,6 +123,44 @@ def revenue_anomalies(
     )
 
 
+def price_volume_bridge(sales: DataFrame, today: date) -> DataFrame:
+    """Explain each channel's change in revenue from month to month, product by product.
+
+    For a product sold in both months, the ``volume_effect`` is its change in units at the earlier
+    month's mean price, and the rest is its ``price_effect``. Any other product is new or lapsed.
+    The four effects add up to the change to the cent.
+    """
+    sold = sales.groupBy("sales_channel", "product_id", month_of("order_date").alias("month")).agg(
+        F.sum("quantity").alias("units"), money_sum("total_amount").alias("amount")
+    )
+
+    def figure(column: str, months_ago: int) -> Column:
+        return F.max(F.when(F.col("months_ago") == months_ago, F.col(column)))
+
+    compared = (
+        sold.withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .withColumn("sale_month", F.add_months("month", "months_ago"))
+        .where(F.col("sale_month") <= today)
+        .groupBy("sale_month", "sales_channel", "product_id")
+        .agg(
+            figure("amount", 0).alias("now"),
+            figure("amount", 1).alias("before"),
+            figure("units", 1).alias("units_before"),
+            (figure("units", 0) - figure("units", 1)).alias("more_units"),
+        )
+    )
+    now, before = F.col("now"), F.col("before")
+    volume = exact_quotient(before * F.col("more_units"), F.col("units_before"), TOTAL)
+    return compared.groupBy("sale_month", "sales_channel").agg(
+        money_sum(before).alias("previous_revenue"),
+        money_sum(volume).alias("volume_effect"),
+        money_sum(now - before - volume).alias("price_effect"),
+        money_sum(F.when(before.isNull(), now)).alias("new_products_effect"),
+        money_sum(F.when(now.isNull(), -before)).alias("lapsed_products_effect"),
+        money_sum(now).alias("revenue"),
+    )
+
+
 def net_revenue_by_category(web_sales: DataFrame) -> DataFrame:
     """Per month and category, how much of the web revenue was cancelled or returned."""
     amount = F.col("total_amount")

@@ -125,7 +125,8 @@ FROM known LEFT JOIN identities USING (customer_id) GROUP BY 1"""
 
 GUEST_ORDER_ATTRIBUTION = rf"""{WITH_TABLES},
 named AS (
-    SELECT *, list_sort(regexp_extract_all(upper(replace(customer_name, 'ß', 'SS')), '[^ \t\r\n,]+'))
+    SELECT *,
+        list_sort(regexp_extract_all(upper(replace(customer_name, 'ß', 'SS')), '[^ \t\r\n,]+'))
         AS words
     FROM sales WHERE sales_channel = 'WEB'
 )
@@ -231,7 +232,8 @@ FROM (
 
 POS_RETURN_MATCHING = f"""{WITH_TABLES},
 refunds AS (
-    SELECT *, row_number() OVER () AS refund FROM (SELECT DISTINCT * FROM raw_pos_sales WHERE qty < 0)
+    SELECT *, row_number() OVER () AS refund
+    FROM (SELECT DISTINCT * FROM raw_pos_sales WHERE qty < 0)
 )
 SELECT receipt_no, sale_datetime, loyalty_card_no, item_code, qty, order_id AS purchase_order_id,
     transaction_timestamp AS purchase_time, unit_price AS purchase_unit_price,
@@ -310,3 +312,60 @@ FROM (
     FROM contents a JOIN contents b USING (customer_id, order_date)
     WHERE a.product_id < b.product_id GROUP BY ALL HAVING count() >= 3
 )"""
+
+REVENUE_BY_TIER_AT_SALE = f"""{WITH_TABLES},
+opening AS (
+    SELECT *, count() OVER earlier AS sales_before, count(DISTINCT order_id) OVER earlier AS orders
+    FROM known
+    WINDOW earlier AS (
+        PARTITION BY customer_id ORDER BY order_date
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+    )
+)
+SELECT {_MONTH} AS sale_month,
+    if(sales_before = 0, 'New Customer', {tier_for("orders")}) AS tier_at_sale,
+    count(DISTINCT customer_id) AS customers, count() AS sale_count, {_revenue()} AS revenue
+FROM opening GROUP BY ALL"""
+
+REVENUE_PRICE_VOLUME_BRIDGE = f"""{WITH_TABLES},
+sold AS (
+    SELECT {_MONTH} AS sale_month, sales_channel, [product_id] AS product,
+        sum(quantity)::BIGINT AS units, {_revenue()} AS amount
+    FROM sales GROUP BY ALL
+),
+carried AS (SELECT * REPLACE ((sale_month + INTERVAL 1 MONTH)::DATE AS sale_month) FROM sold),
+compared AS (
+    SELECT sale_month, sales_channel, o.amount AS earlier, n.amount AS later,
+        sign(n.units - o.units)
+            * {rounded_quotient("o.amount * abs(n.units - o.units)", "o.units", "DECIMAL(30,2)")}
+            AS volume
+    FROM sold n FULL JOIN carried o USING (sale_month, sales_channel, product)
+),
+bridge AS (
+    SELECT sale_month, sales_channel, sum(earlier) AS previous_revenue,
+        sum(volume) AS volume_effect, sum(later - earlier - volume) AS price_effect,
+        sum(later) FILTER (earlier IS NULL) AS new_products_effect,
+        -sum(earlier) FILTER (later IS NULL) AS lapsed_products_effect, sum(later) AS revenue
+    FROM compared WHERE sale_month <= {_TODAY} GROUP BY ALL
+)
+SELECT sale_month, sales_channel, ifnull(COLUMNS('revenue|effect'), 0)::DECIMAL(18,2) FROM bridge"""
+
+STORE_PICKUP_ORDERS = f"""{WITH_TABLES}
+SELECT order_id, w.customer_id, w.order_date, p.order_date AS pickup_date,
+    w.total_amount AS web_amount, p.total_amount AS pos_amount,
+    if(w.product_id IS DISTINCT FROM p.product_id, 0, least(web_amount, pos_amount))::DECIMAL(18,2)
+        AS counted_twice
+FROM sales w JOIN sales p USING (order_id)
+WHERE w.sales_channel = 'WEB' AND p.sales_channel = 'POS'"""
+
+PRODUCT_LABEL_HISTORY = f"""{WITH_TABLES},
+periods AS (
+    SELECT product_id, sales_channel, category, min(order_date) AS first_sale_date,
+        max(order_date) AS last_sale_date, count() AS sale_count, {_revenue()} AS revenue
+    FROM sales WHERE product_id IS NOT NULL AND category IS NOT NULL GROUP BY ALL
+)
+SELECT *, category = first(category) OVER (
+        labels ORDER BY last_sale_date DESC, first_sale_date DESC, category
+    ) AS is_current
+FROM periods WINDOW labels AS (PARTITION BY product_id, sales_channel)
+QUALIFY count() OVER labels > 1"""

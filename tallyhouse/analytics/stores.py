@@ -1,15 +1,17 @@
-"""What happens at the tills: store results, cashiers' exceptions and returns."""
+"""What happens at the tills: store results, cashiers' exceptions, returns and pickups."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.money import TOTAL, money_sum, share
 from tallyhouse.operators.asof import join_latest_before
 from tallyhouse.operators.frames import stack
-from tallyhouse.sources.feeds import POS
+from tallyhouse.plans.gold import in_channel
+from tallyhouse.plans.silver import mark_shared_orders
+from tallyhouse.sources.feeds import POS, WEB
 from tallyhouse.sources.scratch import checkpoint
 
 RETURN_PERIOD = timedelta(days=30)
@@ -91,3 +93,33 @@ def match_returns(
         F.col("match.unit_price").alias("purchase_unit_price"),
         (-F.col("match.unit_price") * F.col("qty")).cast(TOTAL).alias("refund_amount"),
     )
+
+
+def pickup_orders(sales: DataFrame) -> DataFrame:
+    """The web orders that were rung up again when they were collected in a store.
+
+    The fact keeps both rows. Where they name the same product, the lesser amount is revenue that
+    the mart has ``counted_twice``.
+    """
+
+    def online(column: str) -> Column:
+        return F.max(in_channel(WEB.channel, column))
+
+    def at_till(column: str) -> Column:
+        return F.max(in_channel(POS.channel, column))
+
+    same_product = online("product_id").eqNullSafe(at_till("product_id"))
+    lesser_amount = F.least(online("total_amount"), at_till("total_amount"))
+    return (
+        mark_shared_orders(sales)
+        .dropna(subset="shared_order_id")
+        .groupBy("order_id")
+        .agg(
+            online("customer_id").alias("customer_id"),
+            online("order_date").alias("order_date"),
+            at_till("order_date").alias("pickup_date"),
+            online("total_amount").alias("web_amount"),
+            at_till("total_amount").alias("pos_amount"),
+            F.when(same_product, lesser_amount).otherwise(0).cast(TOTAL).alias("counted_twice"),
+        )
+    )

@@ -1,67 +1,57 @@
-"""The analyses and models as they run in production: on a stored warehouse, looking forward."""
+"""The audits, analyses and models as they run in production: on a stored warehouse."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import baskets, customers, estimates, identity, products, revenue, stores
+from tallyhouse.cli.sources import Sources
 from tallyhouse.models import forecast, outlook, recommendations, returns, segments
-from tallyhouse.plans.extract import Extract
+from tallyhouse.plans.silver import all_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, PRODUCTS
-from tallyhouse.quality import profiles
+from tallyhouse.quality import audits, completeness, profiles
 from tallyhouse.reports import panels
-from tallyhouse.sources.feeds import POS, WEB
+from tallyhouse.sources.feeds import FEEDS, POS, WEB
 from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 
 # Web orders younger than this may still come back, so they are scored and not learned from.
 _RETURN_WINDOW = timedelta(days=60)
 
 
-@dataclass(frozen=True)
-class Sources:
-    """What an analysis can draw on."""
+def _identity_groups(data: Sources) -> DataFrame:
+    return identity.identity_groups(data.extract.table("account_links"))
 
-    warehouse: Warehouse
-    today: date
-    extract_folder: str | None
 
-    def __getitem__(self, table: str) -> DataFrame:
-        return self.warehouse.read(table)
+def _late_arrivals(data: Sources) -> DataFrame:
+    return audits.late_arrivals({feed: data.extract.updates(feed) for feed in FEEDS}, data.feeds)
 
-    def side_table(self, name: str) -> DataFrame:
-        """A table that is kept outside the warehouse, such as the catalogue."""
-        if self.extract_folder is None:
-            raise NotBuiltError(f"this analysis needs --extract, a folder with {name}.parquet")
-        return Extract(self.warehouse.spark, self.extract_folder).table(name)
 
-
-def _shoppers(data: Sources) -> DataFrame:
-    groups = identity.identity_groups(data.side_table("account_links"))
-    return identity.cross_channel_customers(data[FACT], groups)
+def _unique_customers(data: Sources) -> DataFrame:
+    sketches = estimates.daily_customer_sketches(data[FACT])
+    stored = data.results.publish(estimates.CUSTOMER_SKETCHES, sketches)
+    return estimates.monthly_unique_customers(stored)
 
 
 def _segments(data: Sources) -> DataFrame:
     features = segments.segment_features(data[CUSTOMERS], data.today)
-    segments.train_segments(data.warehouse, features)
-    return segments.assign_segments(data.warehouse, features)
+    segments.train_segments(data.results, features)
+    return segments.assign_segments(data.results, features)
 
 
 def _return_risk(data: Sources) -> DataFrame:
     orders, start = returns.settled_orders(data[WEB.silver_table]), data.today - _RETURN_WINDOW
-    returns.train_return_risk(data.warehouse, orders, before=start)
-    return returns.score_return_risk(data.warehouse, orders.where(F.col("order_date") >= start))
+    returns.train_return_risk(data.results, orders, before=start)
+    return returns.score_return_risk(data.results, orders.where(F.col("order_date") >= start))
 
 
 def _outlook(data: Sources) -> DataFrame:
     days = checkpoint(outlook.customer_days(data[FACT]))
-    outlook.train_repurchase(data.warehouse, days, data.today)
-    outlook.train_spend(data.warehouse, days, data.today)
-    scored = outlook.score_spend(data.warehouse, checkpoint(outlook.profiles_at(days, data.today)))
-    return outlook.score_repurchase(data.warehouse, scored).select(
+    outlook.train_repurchase(data.results, days, data.today)
+    outlook.train_spend(data.results, days, data.today)
+    scored = outlook.score_spend(data.results, checkpoint(outlook.profiles_at(days, data.today)))
+    return outlook.score_repurchase(data.results, scored).select(
         "customer_id", "recency_days", "previous_spend", "repurchase_probability", "predicted_spend"
     )
 
@@ -72,48 +62,75 @@ def _recommendations(data: Sources) -> DataFrame:
 
 
 ANALYSES: dict[str, Callable[[Sources], DataFrame]] = {
-    "kpis_by_filter": lambda data: panels.kpis_by_filter(data[DAILY_MART]),
-    "product_ranking": lambda data: panels.product_ranking(data[PRODUCTS]),
+    # The raw feeds
+    "check_unique": lambda data: audits.repeated_ids(data.feeds),
+    "check_not_null": lambda data: audits.missing_values(data.feeds),
+    "check_accepted_values": lambda data: audits.unknown_codes(
+        data.feeds, data.extract.table("pos_stores")
+    ),
+    "feed_column_profile": lambda data: audits.column_profiles(data.feeds),
+    "approx_hot_keys": lambda data: audits.dominant_ids(data.feeds),
+    "lost_orders_report": lambda data: audits.lost_orders(data.feeds, data.as_of),
+    "late_arrival_report": _late_arrivals,
+    "feed_outages": lambda data: completeness.outages(all_versions(data.feeds), data.today),
+    "order_number_gaps": lambda data: completeness.number_gaps(all_versions(data.feeds)),
+    # Customers
     "tier_channel_summary": lambda data: panels.tier_channel_summary(data[CUSTOMERS]),
     "customer_tier_history": lambda data: customers.tier_history(data[FACT]),
+    "revenue_by_tier_at_sale": lambda data: customers.revenue_by_tier_at_sale(data[FACT]),
     "customer_rfm_scores": lambda data: customers.rfm_scores(data[CUSTOMERS], data.today),
     "customer_spend_concentration": lambda data: customers.spend_concentration(data[CUSTOMERS]),
     "cohort_retention": lambda data: customers.cohort_retention(data[FACT]),
     "customer_growth_accounting": lambda data: customers.growth_accounting(data[FACT], data.today),
     "rolling_active_customers": lambda data: customers.rolling_active(data[FACT], data.today),
     "repeat_purchase_gaps": lambda data: customers.repeat_purchase_gaps(data[FACT], data.today),
-    "cross_channel_customers": _shoppers,
+    "customer_identity_groups": _identity_groups,
+    "cross_channel_customers": lambda data: identity.cross_channel_customers(
+        data[FACT], _identity_groups(data)
+    ),
     "guest_order_attribution": lambda data: identity.attribute_guests(data[WEB.silver_table]),
+    # Revenue
+    "kpis_by_filter": lambda data: panels.kpis_by_filter(data[DAILY_MART]),
     "star_schema_rollup": lambda data: revenue.rollup(data[FACT], data[PRODUCTS], data[CUSTOMERS]),
     "revenue_moving_trend": lambda data: revenue.moving_trend(data[DAILY_MART], data.today),
     "daily_revenue_anomalies": lambda data: revenue.revenue_anomalies(data[DAILY_MART], data.today),
+    "daily_revenue_forecast": lambda data: forecast.forecast_revenue(data[DAILY_MART], data.today),
+    "revenue_price_volume_bridge": lambda data: revenue.price_volume_bridge(data[FACT], data.today),
     "net_revenue_by_category": lambda data: revenue.net_revenue_by_category(data[WEB.silver_table]),
     "payment_platform_mix": lambda data: revenue.payment_platform_mix(data[FACT]),
+    "approx_order_value_quantiles": lambda data: estimates.order_value_quantiles(data[FACT]),
+    "stratified_audit_sample": lambda data: estimates.audit_sample(data[FACT]),
+    # Stores
     "store_performance": lambda data: stores.store_performance(
-        data[POS.silver_table], data.side_table("pos_stores")
+        data[POS.silver_table], data.extract.table("pos_stores")
     ),
+    "cashier_exceptions": lambda data: stores.cashier_exceptions(data.feeds[POS]),
+    "pos_return_matching": lambda data: stores.match_returns(
+        data.feeds[POS], data[POS.silver_table]
+    ),
+    "store_pickup_orders": lambda data: stores.pickup_orders(data[FACT]),
+    # Products
+    "product_ranking": lambda data: panels.product_ranking(data[PRODUCTS]),
     "top_products_by_market": lambda data: products.top_products_by_market(data[FACT]),
     "product_abc_classes": lambda data: products.abc_classes(
-        data[PRODUCTS], data.side_table("product_catalog")
+        data[PRODUCTS], data.extract.table("product_catalog")
     ),
     "price_band_violations": lambda data: profiles.price_band_violations(
-        data[FACT], data.side_table("product_catalog")
+        data[FACT], data.extract.table("product_catalog")
     ),
     "product_price_distribution": lambda data: products.price_distribution(data[FACT]),
     "product_channel_comparison": lambda data: products.channel_comparison(data[FACT]),
+    "product_label_history": lambda data: products.label_history(data[FACT]),
     "price_elasticity": lambda data: products.price_elasticity(data[FACT]),
     "product_affinity": lambda data: baskets.product_affinity(data[FACT]),
-    "anchor_product_rank": lambda data: baskets.anchor_product_rank(data["product_affinity"]),
-    "daily_customer_sketches": lambda data: estimates.daily_customer_sketches(data[FACT]),
-    "approx_unique_customers": lambda data: estimates.monthly_unique_customers(
-        data[estimates.CUSTOMER_SKETCHES]
+    "anchor_product_rank": lambda data: baskets.anchor_product_rank(
+        baskets.product_affinity(data[FACT])
     ),
-    "approx_order_value_quantiles": lambda data: estimates.order_value_quantiles(data[FACT]),
     "approx_category_overlap": lambda data: estimates.category_overlap(data[FACT]),
-    "stratified_audit_sample": lambda data: estimates.audit_sample(data[FACT]),
+    # Models and sketches, which are stored beside their results
+    "approx_unique_customers": _unique_customers,
     "customer_segments": _segments,
     "return_risk_scores": _return_risk,
     "customer_outlook": _outlook,
-    "daily_revenue_forecast": lambda data: forecast.forecast_revenue(data[DAILY_MART], data.today),
     "product_recommendations": _recommendations,
 }

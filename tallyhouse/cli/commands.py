@@ -7,25 +7,27 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cli.analyses import ANALYSES, Sources
-from tallyhouse.functions.clock import in_utc, now, wall_time
+from tallyhouse.cli.analyses import ANALYSES
+from tallyhouse.cli.sources import Paths, Sources, feed_files, open_feeds
+from tallyhouse.functions.clock import now, wall_time
 from tallyhouse.incremental.backfill import backfill_daily_mart
 from tallyhouse.incremental.history import merge_snapshot
-from tallyhouse.incremental.ledger import apply_versions
+from tallyhouse.incremental.ledger import apply_versions, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.build import PASSED, Outcome, build_warehouse, resume_build
 from tallyhouse.plans.ingest import ingest_feed
 from tallyhouse.plans.silver import all_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, PRODUCTS
-from tallyhouse.quality import losses
+from tallyhouse.quality import faults, losses
 from tallyhouse.quality.checks import DataQualityError
-from tallyhouse.quality.rules import CHECKS, contract_report
+from tallyhouse.quality.rules import CHECKS, contract_report, offending_rows
 from tallyhouse.reports import publish
 from tallyhouse.reports.panels import ALL
-from tallyhouse.sources.csv_files import export_feed, read_feed
+from tallyhouse.sources.csv_files import export_feed
 from tallyhouse.sources.csv_lines import audit_files, read_lines
-from tallyhouse.sources.feeds import FEEDS, POS, WEB, Feed
+from tallyhouse.sources.feeds import FEEDS, POS, WEB
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import monitors
 from tallyhouse.streaming.runner import arriving_files, await_all
@@ -34,24 +36,16 @@ from tallyhouse.streaming.tables import stream_bronze, stream_gold
 DIMENSION_KEYS = {CUSTOMERS: "customer_id", PRODUCTS: "product_id"}
 STREAM_JOBS = ("bronze", "gold", "store-hours", "registers", "fault-rates")
 
-Paths = Sequence[str]
-
-
-def _feeds(spark: SparkSession, web: Paths, pos: Paths, feed_format: str) -> dict[Feed, DataFrame]:
-    """Both feeds. Parquet files may have a ``loaded_at`` column, which is null if they do not."""
-
-    def read(feed: Feed, paths: Paths) -> DataFrame:
-        if feed_format == "csv":
-            return stack(read_feed(spark, feed, path) for path in paths)
-        return spark.read.schema(feed.updates_schema).parquet(*paths)
-
-    return {WEB: read(WEB, web), POS: read(POS, pos)}
-
 
 def _print(record: dict[str, object]) -> None:
     print(json.dumps(record, default=str, ensure_ascii=False))
 
 
+def _print_rows(rows: DataFrame) -> None:
+    for row in rows.toLocalIterator():
+        _print(row.asDict(recursive=True))
+
+
 def _conclude(outcomes: Sequence[Outcome]) -> None:
     for outcome in outcomes:
         _print(outcome._asdict())
@@ -61,37 +55,51 @@ def _conclude(outcomes: Sequence[Outcome]) -> None:
 
 def build(
     spark: SparkSession,
-    web: Paths,
-    pos: Paths,
     warehouse: str,
+    web: Paths = (),
+    pos: Paths = (),
     as_of: datetime | None = None,
     feed_format: str = "csv",
 ) -> None:
     """Rebuild and check all seven tables from the feeds; fail unless every table passes."""
-    feeds = _feeds(spark, web, pos, feed_format)
-    _conclude(build_warehouse(Warehouse(spark, warehouse), feeds, as_of or now()))
+    target = Warehouse(spark, warehouse)
+    _conclude(build_warehouse(target, open_feeds(target, web, pos, feed_format), as_of or now()))
 
 
 def resume(
-    spark: SparkSession, web: Paths, pos: Paths, warehouse: str, feed_format: str = "csv"
+    spark: SparkSession, warehouse: str, web: Paths = (), pos: Paths = (), feed_format: str = "csv"
 ) -> None:
     """Finish a build that stopped midway, by that build's clock."""
-    _conclude(resume_build(Warehouse(spark, warehouse), _feeds(spark, web, pos, feed_format)))
+    target = Warehouse(spark, warehouse)
+    _conclude(resume_build(target, open_feeds(target, web, pos, feed_format)))
 
 
-def check(spark: SparkSession, warehouse: str, tables: Sequence[str] = tuple(CHECKS)) -> None:
-    """Run the data checks on a stored warehouse without changing it; fail if any check does."""
-    results = contract_report(Warehouse(spark, warehouse).read, tables).collect()
-    for result in results:
-        _print(result.asDict())
-    if failed := sum(not result.passed for result in results):
-        raise DataQualityError(f"{failed} of {len(results)} checks failed")
+def check(
+    spark: SparkSession, warehouse: str, only: Sequence[str] = tuple(CHECKS), out: str | None = None
+) -> None:
+    """Run the data checks on a stored warehouse without changing it; fail if any check does.
+
+    With --out, the report and the rows behind every failure are stored there.
+    """
+    read = Warehouse(spark, warehouse).read
+    results = checkpoint(contract_report(read, only))
+    _print_rows(results.orderBy("table_name", "column_name", "check_name"))
+    if out:
+        findings = {"contract_report": results, "failed_check_rows": offending_rows(read, results)}
+        Warehouse(spark, out).publish_all(findings)
+    if failed := results.where(~F.col("passed")).count():
+        raise DataQualityError(f"{failed} of {results.count()} checks failed")
 
 
 def dashboard(spark: SparkSession, warehouse: str, channel: str = ALL, country: str = ALL) -> None:
     """Print the points of every dashboard panel for one selection."""
-    for point in publish.dashboard(Warehouse(spark, warehouse), channel, country).toLocalIterator():
-        _print(point.asDict())
+    _print_rows(publish.dashboard(Warehouse(spark, warehouse), channel, country))
+
+
+def query(spark: SparkSession, warehouse: str, sql: str) -> None:
+    """Print the result of a Spark SQL query over the warehouse's tables."""
+    Warehouse(spark, warehouse).publish_views()
+    _print_rows(spark.sql(sql))
 
 
 def report(spark: SparkSession, warehouse: str, out: str) -> None:
@@ -101,8 +109,7 @@ def report(spark: SparkSession, warehouse: str, out: str) -> None:
 
 def audit_drop(spark: SparkSession, drop: str) -> None:
     """Print a verdict on every delivered CSV file, without loading any."""
-    for verdict in audit_files(read_lines(spark, drop)).orderBy("file_name").toLocalIterator():
-        _print(verdict.asDict())
+    _print_rows(audit_files(read_lines(spark, drop)).orderBy("file_name"))
 
 
 def ingest(spark: SparkSession, drop: str, warehouse: str, as_of: datetime | None = None) -> None:
@@ -116,69 +123,93 @@ def export(
     spark: SparkSession, web: Paths, pos: Paths, out: str, feed_format: str = "parquet"
 ) -> None:
     """Write both feeds as header CSV files."""
-    for feed, raw in _feeds(spark, web, pos, feed_format).items():
-        export_feed(raw, feed, out)
+    for feed, paths in ((WEB, web), (POS, pos)):
+        export_feed(feed_files(spark, feed, paths, feed_format), feed, out)
 
 
-def quarantine(
+def inject_faults(
     spark: SparkSession,
     web: Paths,
     pos: Paths,
+    out: str,
+    web_rate: float = faults.WEB_RATE,
+    pos_rate: float = faults.POS_RATE,
+    as_of: datetime | None = None,
+    feed_format: str = "csv",
+) -> None:
+    """Write a CSV copy of both feeds with some rows spoiled, to exercise the cleaning jobs."""
+    as_of = as_of or now()
+    orders = feed_files(spark, WEB, web, feed_format)
+    receipts = feed_files(spark, POS, pos, feed_format)
+    export_feed(faults.inject_web_anomalies(orders, as_of, web_rate), WEB, out)
+    export_feed(faults.inject_pos_anomalies(receipts, as_of, pos_rate), POS, out)
+
+
+def quarantine(
+    spark: SparkSession,
     warehouse: str,
+    web: Paths = (),
+    pos: Paths = (),
     as_of: datetime | None = None,
     feed_format: str = "csv",
 ) -> None:
     """Store every raw row that cleaning drops, with the reason."""
-    feeds = _feeds(spark, web, pos, feed_format)
-    losses.quarantine(Warehouse(spark, warehouse), feeds, as_of or now())
+    target = Warehouse(spark, warehouse)
+    losses.quarantine(target, open_feeds(target, web, pos, feed_format), as_of or now())
 
 
 def reconcile(
     spark: SparkSession,
-    web: Paths,
-    pos: Paths,
     warehouse: str,
     as_of: datetime,
+    web: Paths = (),
+    pos: Paths = (),
     feed_format: str = "csv",
 ) -> None:
     """Bridge the feeds to the mart that was built at a given time; fail if a month differs."""
-    mart = Warehouse(spark, warehouse).read(DAILY_MART)
-    bridge = losses.reconcile_revenue(_feeds(spark, web, pos, feed_format), mart, as_of)
-    for month in bridge.orderBy("feed", "sale_month").collect():
-        _print(month.asDict())
+    stored = Warehouse(spark, warehouse)
+    feeds = open_feeds(stored, web, pos, feed_format)
+    bridge = losses.reconcile_revenue(feeds, stored.read(DAILY_MART), as_of)
+    _print_rows(bridge.orderBy("feed", "sale_month"))
 
 
 def merge(
     spark: SparkSession,
-    web: Paths,
-    pos: Paths,
     warehouse: str,
+    web: Paths = (),
+    pos: Paths = (),
+    history: bool = False,
     as_of: datetime | None = None,
     loaded_at: datetime | None = None,
     tables: Sequence[str] = tuple(MAINTAINERS),
     feed_format: str = "csv",
 ) -> None:
-    """Merge a delivery into the gold tables. The first merge must bring the whole history."""
-    versions = all_versions(_feeds(spark, web, pos, feed_format))
+    """Merge a delivery of new, late and corrected sales into the gold tables.
+
+    After a full build, run it once with --history and everything received so far.
+    """
+    target = Warehouse(spark, warehouse)
+    versions = all_versions(open_feeds(target, web, pos, feed_format))
     if loaded_at:
         versions = versions.withColumn("loaded_at", F.coalesce("loaded_at", wall_time(loaded_at)))
-    maintainers = [MAINTAINERS[name] for name in tables]
-    apply_versions(Warehouse(spark, warehouse), versions, as_of or now(), maintainers)
+    load = load_history if history else apply_versions
+    load(target, versions, as_of or now(), [MAINTAINERS[name] for name in tables])
 
 
 def backfill(
     spark: SparkSession,
-    web: Paths,
-    pos: Paths,
     warehouse: str,
     first: date,
     last: date,
+    web: Paths = (),
+    pos: Paths = (),
     as_of: datetime | None = None,
     feed_format: str = "csv",
 ) -> None:
     """Restate a range of days in the daily mart, leaving all other days as published."""
-    feeds = _feeds(spark, web, pos, feed_format)
-    backfill_daily_mart(Warehouse(spark, warehouse), feeds, first, last, as_of or now())
+    target = Warehouse(spark, warehouse)
+    feeds = open_feeds(target, web, pos, feed_format)
+    backfill_daily_mart(target, feeds, first, last, as_of or now())
 
 
 def snapshot(
@@ -222,12 +253,17 @@ def analyze(
     spark: SparkSession,
     name: str,
     warehouse: str,
+    out: str | None = None,
     as_of: datetime | None = None,
     extract: str | None = None,
 ) -> None:
-    """Run an analysis or a model on the stored tables, and store its result under its name."""
-    target = Warehouse(spark, warehouse)
-    target.publish(name, ANALYSES[name](Sources(target, in_utc(as_of or now()).date(), extract)))
+    """Run an audit, an analysis or a model, and store its result as a table of that name.
+
+    The table goes into the warehouse, or into --out while another job is writing to that.
+    """
+    stored = Warehouse(spark, warehouse)
+    results = Warehouse(spark, out) if out else stored
+    results.publish(name, ANALYSES[name](Sources(stored, results, as_of or now(), extract)))
 
 
 def unused_folders(spark: SparkSession, warehouse: str) -> None:

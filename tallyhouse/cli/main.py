@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 from tallyhouse.cli import analyses, commands
 from tallyhouse.incremental.maintainers import MAINTAINERS
 from tallyhouse.quality.checks import DataQualityError
+from tallyhouse.quality.rules import CHECKS
 from tallyhouse.session import session_builder
+from tallyhouse.sources.scratch import release_checkpoints
 from tallyhouse.sources.warehouse import NotBuiltError
 
 COMMANDS = (
@@ -21,9 +23,11 @@ COMMANDS = (
     commands.check,
     commands.dashboard,
     commands.report,
+    commands.query,
     commands.audit_drop,
     commands.ingest,
     commands.export,
+    commands.inject_faults,
     commands.quarantine,
     commands.reconcile,
     commands.merge,
@@ -48,16 +52,25 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "channel": {"help": "WEB, POS or All"},
     "country": {"help": "a country code, or All"},
     "tables": {"nargs": "+", "choices": tuple(MAINTAINERS), "help": "the tables to keep current"},
+    "history": {"action": "store_true", "help": "the feeds hold everything received so far"},
+    "only": {"nargs": "+", "choices": tuple(CHECKS), "help": "the tables to check"},
+    "sql": {"help": "a SELECT statement"},
+    "web_rate": {"type": float, "help": "the share of web orders to spoil"},
+    "pos_rate": {"type": float, "help": "the share of till receipts to spoil"},
     "dimension": {"choices": tuple(commands.DIMENSION_KEYS), "help": "the table to keep dated"},
     "job": {"choices": commands.STREAM_JOBS, "help": "what to keep current"},
     "every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; else catch up and stop"},
     "name": {"choices": tuple(analyses.ANALYSES), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "extract": {"metavar": "FOLDER", "help": "where the catalogue, stores and account links are"},
+    "extract": {"metavar": "FOLDER", "help": "the Parquet feeds, catalogue, stores and links"},
 }
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail sales warehouse jobs.")
+    parser = argparse.ArgumentParser(
+        prog="tallyhouse",
+        description="Retail sales warehouse jobs.",
+        epilog="Where --web and --pos are optional, the ingested raw tables are read by default.",
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         about = inspect.getdoc(command)
@@ -86,4 +99,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (DataQualityError, NotBuiltError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
+    finally:
+        release_checkpoints()
     return 0

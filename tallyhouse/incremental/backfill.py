@@ -16,8 +16,10 @@ from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def sales_between(raw: DataFrame, feed: Feed, first: date, last: date, as_of: datetime) -> DataFrame:
-    """A feed's cleaned sales dated ``first`` to ``last``, with winners chosen over all its rows.
+def sales_between(
+    raw: DataFrame, feed: Feed, first: date, last: date, as_of: datetime
+) -> DataFrame:
+    """A feed's core sales dated ``first`` to ``last``, with winners chosen over all its rows.
 
     A version from before the range cannot beat one inside it, so those are not read. A later or
     undated one always does, so of those only the ids are read.
@@ -25,10 +27,10 @@ def sales_between(raw: DataFrame, feed: Feed, first: date, last: date, as_of: da
     sale_time = F.col(feed.raw_name("sale_time"))
     start = wall_time(datetime.combine(first, time.min))
     end = wall_time(datetime.combine(last + timedelta(days=1), time.min))
-    inside = silver.feed_winners(raw.where((sale_time >= start) & (sale_time < end)), feed)
+    inside = silver.core_sales({feed: raw.where((sale_time >= start) & (sale_time < end))}, as_of)
     later = silver.conform_columns(raw.where(sale_time.isNull() | (sale_time >= end)), feed)
     moved_on = later.select("order_id").distinct()
-    return silver.clean_sales(join_null_safe(inside, moved_on, ["order_id"], "anti"), as_of)
+    return join_null_safe(inside, moved_on, ["order_id"], "anti")
 
 
 def backfill_daily_mart(

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import in_utc, wall_time
-from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.plans.silver import ORDER_KEY
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import join_null_safe, lookup_join
+from tallyhouse.plans.gold import fct_sales
+from tallyhouse.plans.silver import ORDER_KEY, clean_sales, comes_due, latest_versions
+from tallyhouse.sources.scratch import Scratch, checkpoint
 from tallyhouse.sources.warehouse import Layout, Warehouse
 
 _CURRENT = "true"
@@ -26,7 +29,8 @@ def pair_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The paired rows that differ, with their ``change_type`` and ``changed_columns``."""
     before, after = F.col("old"), F.col("new")
-    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(new.columns))
+    names = sorted(new.columns)
+    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in names)
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
         pair_rows(old, new, key)
@@ -49,6 +53,28 @@ def fact_changes(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
     )
 
 
+def changes_from_updates(
+    earlier: DataFrame, updates: DataFrame, refreshed_at: datetime, as_of: datetime
+) -> DataFrame:
+    """The ``fact_changes`` between a refresh and the next, without building either fact in full.
+
+    Only an order with an update, or with a version dated between the two clocks, can differ.
+
+    Args:
+        earlier: The versions that the refresh at ``refreshed_at`` saw.
+        updates: The versions that the later refresh at ``as_of`` sees as well.
+    """
+    news = stack([updates, earlier.where(comes_due(refreshed_at, as_of))])
+    with Scratch(earlier.sparkSession) as scratch:
+        orders = scratch.checkpoint(news.select(*ORDER_KEY).distinct())
+        their_versions = lookup_join(earlier, orders, ORDER_KEY, "semi", null_safe=True)
+        before = checkpoint(latest_versions(their_versions))
+    after = latest_versions(stack([before, updates]))
+    return fact_changes(
+        fct_sales(clean_sales(before, refreshed_at)), fct_sales(clean_sales(after, as_of))
+    )
+
+
 def merge_snapshot(
     warehouse: Warehouse, name: str, snapshot: DataFrame, key: Sequence[str], taken_at: datetime
 ) -> DataFrame:
@@ -78,6 +104,7 @@ def merge_snapshot(
         )
         versions = F.when(unchanged, F.array(before)).otherwise(F.array(closed, after))
         pairs = pair_rows(history.read([_CURRENT]), opened, key)
-        history = history.without([_CURRENT]).append(pairs.select(F.inline(F.array_compact(versions))))
+        merged = pairs.select(F.inline(F.array_compact(versions)))
+        history = history.without([_CURRENT]).append(merged)
     warehouse.commit({name: history}, {note: taken_at.isoformat()})
     return history.read()

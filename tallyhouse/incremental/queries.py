@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import wall_time
 from tallyhouse.incremental.backfill import backfill_daily_mart
-from tallyhouse.incremental.history import fact_changes, merge_snapshot, pair_rows
-from tallyhouse.incremental.ledger import apply_versions
+from tallyhouse.incremental.history import changes_from_updates, merge_snapshot, pair_rows
+from tallyhouse.incremental.ledger import apply_versions, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS
 from tallyhouse.plans.extract import EXTRACTED_AT, UPDATED_AT, Extract, new_warehouse
 from tallyhouse.plans.gold import MART_KEY
-from tallyhouse.plans.silver import all_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, PRODUCTS
-from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.layouts import MART_BY_DAY
 
 
@@ -27,10 +25,10 @@ def _before_and_after(
     """A table as loaded from the feeds, and after the updates, in batches that end at ``cuts``."""
     extract, warehouse = Extract(spark, data_dir), new_warehouse(spark)
     maintainers = [MAINTAINERS[name]]
-    apply_versions(warehouse, all_versions(extract.feeds()), EXTRACTED_AT, maintainers)
+    load_history(warehouse, extract.versions(), EXTRACTED_AT, maintainers)
     before = warehouse.read(name)
 
-    waiting = all_versions({feed: extract.updates(feed) for feed in FEEDS})
+    waiting = extract.update_versions()
     for cut in cuts:
         arrived = F.col("loaded_at") <= wall_time(cut)
         apply_versions(warehouse, waiting.where(arrived), cut, maintainers)
@@ -76,7 +74,8 @@ def daily_mart_backfill(
 def fct_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the updates cause in the fact."""
     extract = Extract(spark, data_dir)
-    return fact_changes(extract.fact(), extract.updated().fact())
+    earlier, updates = extract.versions(), extract.update_versions()
+    return changes_from_updates(earlier, updates, EXTRACTED_AT, UPDATED_AT)
 
 
 def dim_products_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

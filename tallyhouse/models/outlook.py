@@ -117,8 +117,9 @@ def train_spend(warehouse: Warehouse, days: DataFrame, cutoff: date) -> None:
 
 
 def score_spend(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
-    """Add ``predicted_spend``: the stored model's number of sales times the customer's mean sale."""
+    """Add ``predicted_spend``: the predicted number of sales times the customer's mean sale."""
     typical = profiles.agg(F.sum("past_spend") / F.sum("past_sales")).first()[0] or 0.0
-    mean_sale = (F.col("past_spend") + _PRIOR_SALES * typical) / (F.col("past_sales") + _PRIOR_SALES)
+    prior_spend = _PRIOR_SALES * typical
+    mean_sale = (F.col("past_spend") + prior_spend) / (F.col("past_sales") + _PRIOR_SALES)
     spend = F.greatest("prediction", F.lit(0.0)) * mean_sale
     return registry.score(warehouse, NEXT_QUARTER_SALES, profiles, "predicted_spend", spend)

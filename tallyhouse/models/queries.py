@@ -28,7 +28,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.assign_segments(warehouse, features)
 
 
-def return_risk_scores(spark: SparkSession, data_dir: str, start: date = HOLDOUT_START) -> DataFrame:
+def return_risk_scores(
+    spark: SparkSession, data_dir: str, start: date = HOLDOUT_START
+) -> DataFrame:
     """The probability of a return for each web order from ``start`` on."""
     orders = checkpoint(returns.settled_orders(Extract(spark, data_dir).silver(WEB)))
     warehouse = new_warehouse(spark)
@@ -41,7 +43,7 @@ def repurchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = QUARTER_END
 ) -> DataFrame:
     """The probability that each customer buys again in the quarter after ``cutoff``."""
-    days = checkpoint(outlook.customer_days(Extract(spark, data_dir).sales()))
+    days = checkpoint(outlook.customer_days(Extract(spark, data_dir).core_sales()))
     warehouse = new_warehouse(spark)
     outlook.train_repurchase(warehouse, days, cutoff)
     scored = outlook.score_repurchase(warehouse, outlook.profiles_at(days, cutoff))
@@ -53,7 +55,7 @@ def customer_value_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = QUARTER_END
 ) -> DataFrame:
     """Each customer's predicted spend in the quarter after ``cutoff``."""
-    days = checkpoint(outlook.customer_days(Extract(spark, data_dir).sales()))
+    days = checkpoint(outlook.customer_days(Extract(spark, data_dir).core_sales()))
     warehouse = new_warehouse(spark)
     outlook.train_spend(warehouse, days, cutoff)
     scored = outlook.score_spend(warehouse, checkpoint(outlook.profiles_at(days, cutoff)))
@@ -72,6 +74,6 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, start: date = HOLDOUT_START
 ) -> DataFrame:
     """Store ten products for every known customer that they had not bought before ``start``."""
-    history = checkpoint(recommendations.purchase_history(Extract(spark, data_dir).sales()))
+    history = checkpoint(recommendations.purchase_history(Extract(spark, data_dir).core_sales()))
     picks = recommendations.recommend(history, before=start)
     return new_warehouse(spark).publish(recommendations.RECOMMENDATIONS, picks)

@@ -79,11 +79,13 @@ def recommend(history: DataFrame, before: date, count: int = 10) -> DataFrame:
     linked = lookup_join(owned, checkpoint(_links(owned)), ["product"], "inner")
     most_popular = F.sequence(F.lit(1), F.least(F.col("count") + count, F.lit(totals["product"])))
     popular = owned.groupBy("customer_id").count().withColumn("product", F.explode(most_popular))
+    by_customer = purchases.repartition("customer_id")
+    # Shuffled by customer before they expand into candidates. A customer has a row per product.
     evidence = stack(
         [
-            linked.select("customer_id", F.inline("links")),
+            linked.repartition("customer_id").select("customer_id", F.inline("links")),
             popular.select("customer_id", "product", F.lit(0).alias("strength")),
-            purchases.select("customer_id", "product", early.alias("owned")),
+            by_customer.select("customer_id", "product", early.alias("owned")),
         ]
     )
     score = F.sum("strength") / _UNIT + _POPULARITY_WEIGHT / F.col("product")

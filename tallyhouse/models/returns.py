@@ -52,7 +52,8 @@ def train_return_risk(warehouse: Warehouse, orders: DataFrame, before: date) ->
         regression = LogisticRegression(
             weightCol="count", regParam=_PRIOR_STRENGTH / seen, standardization=False
         )
-        stages = Pipeline(stages=[CountVectorizer(inputCol="traits", outputCol="features"), regression])
+        encode = CountVectorizer(inputCol="traits", outputCol="features")
+        stages = Pipeline(stages=[encode, regression])
         registry.fit_and_store(warehouse, RETURN_RISK, stages, examples)
 
 

@@ -1,11 +1,15 @@
-"""Turning sparse dated rows into series without gaps."""
+"""Gaps in series of dates or numbers: filling them, and finding them."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.running import running_sums
+
+_WORD_BITS = 64
+
 
 def fill_calendar(
     rows: DataFrame, series: Sequence[str], day: str, through: date, step: str = "day"
@@ -30,3 +34,39 @@ def fill_calendar(
         .withColumn("_date", F.explode(dates))
         .select(*series, F.col("_date").alias(day), *figures)
     )
+
+
+def missing_ranges(rows: DataFrame, series: Sequence[str], number: str) -> DataFrame:
+    """The ``first_missing`` and ``last_missing`` of each hole in a series of whole numbers.
+
+    Numbers are packed into bit masks before the shuffle, and only the edges of their runs are put
+    in order. The work after the scan therefore grows with the holes and not with the rows.
+    """
+    value, zero = F.col(number), F.lit(0).cast("long")
+
+    def mask(shift: int) -> Column:
+        bit = F.call_function("shiftleft", zero + 1, F.pmod("_value", _WORD_BITS).cast("int"))
+        return F.bit_or(F.when(F.col("_shift") == shift, bit).otherwise(zero))
+
+    # An edge is a number that is present while the one before it is not, or the reverse.
+    words = (
+        rows.dropna(subset=number)
+        .select(*series, F.posexplode(F.array(value, value + 1)).alias("_shift", "_value"))
+        .groupBy(*series, (F.col("_value") - F.pmod("_value", _WORD_BITS)).alias("_start"))
+        .agg(mask(0).bitwiseXOR(mask(1)).alias("_edges"))
+    )
+    edges = (
+        words.where(F.col("_edges") != 0)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.bit_get("_edges", "_bit") == 1)
+        .select(*series, (F.col("_start") + F.col("_bit")).alias("_edge"))
+    )
+    # Every run has two edges, so a hole reaches from each even-numbered edge to the next.
+    order = [F.asc(column) for column in (*series, "_edge")]
+    numbered = running_sums(edges, order, {"_position": F.lit(1)}).rows
+    return (
+        numbered.groupBy(*series, F.shiftright("_position", 1).alias("_hole"))
+        .agg(F.min("_edge").alias("first_missing"), (F.max("_edge") - 1).alias("last_missing"))
+        .where(F.col("first_missing") <= F.col("last_missing"))
+        .drop("_hole")
+    )

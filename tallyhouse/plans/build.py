@@ -28,6 +28,7 @@ PASSED = "passed"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+_NUMBER_NOTE = "build.number"
 _CLOCK_NOTE = "build.clock"
 _ATTEMPT_NOTE = "build.attempt"
 
@@ -55,11 +56,21 @@ def build_warehouse(
     table it needs did not pass, keeps the rows it had. With ``only``, the build stops after the
     named tables and leaves the rest to ``resume_build``.
     """
-    no_progress = {_outcome_note(name): None for name in MODELS}
-    warehouse.commit({}, {_CLOCK_NOTE: in_utc(as_of).isoformat(), _ATTEMPT_NOTE: 0, **no_progress})
+    fresh_start = {
+        _NUMBER_NOTE: (latest_build(warehouse) or 0) + 1,
+        _CLOCK_NOTE: in_utc(as_of).isoformat(),
+        _ATTEMPT_NOTE: 0,
+        **{_outcome_note(name): None for name in MODELS},
+    }
+    warehouse.commit({}, fresh_start)
     return resume_build(warehouse, feeds, only)
 
 
+def latest_build(warehouse: Warehouse) -> int | None:
+    """The number of the full refresh that was started last, if there has been one."""
+    return warehouse.notes.get(_NUMBER_NOTE)
+
+
 def build_from_csv(
     warehouse: Warehouse, locations: Mapping[Feed, str], as_of: datetime
 ) -> list[Outcome]:

@@ -66,9 +66,13 @@ class Extract:
         """The raw rows of both feeds."""
         return {feed: self.raw(feed) for feed in FEEDS}
 
-    def versions(self, feed: Feed) -> DataFrame:
-        """The raw rows of a feed under the shared column names."""
-        return silver.conform_columns(self.raw(feed), feed)
+    def versions(self) -> DataFrame:
+        """The raw rows of both feeds under the shared column names."""
+        return silver.all_versions(self.feeds())
+
+    def update_versions(self) -> DataFrame:
+        """The later deliveries of both feeds under the shared column names."""
+        return silver.all_versions({feed: self.updates(feed) for feed in FEEDS})
 
     def silver(self, feed: Feed) -> DataFrame:
         """The cleaned sales of one feed."""
@@ -78,21 +82,25 @@ class Extract:
         """The conformed sales of both feeds."""
         return silver.conformed_sales(*map(self.silver, FEEDS))
 
+    def core_sales(self) -> DataFrame:
+        """The conformed sales without time, payment, status and platform, which is cheaper."""
+        return silver.core_sales(self.feeds(), self.as_of)
+
     def fact(self) -> DataFrame:
         """The sales fact."""
         return gold.fct_sales(self.sales())
 
     def customers(self) -> DataFrame:
         """The customer dimension."""
-        return gold.dim_customers(self.sales())
+        return gold.dim_customers(self.core_sales())
 
     def products(self) -> DataFrame:
         """The product dimension."""
-        return gold.dim_products(self.sales())
+        return gold.dim_products(self.core_sales())
 
     def daily(self) -> DataFrame:
         """The daily mart."""
-        return gold.daily_channel_performance(self.sales())
+        return gold.daily_channel_performance(self.core_sales())
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -14,19 +14,6 @@ from tallyhouse.sources.feeds import ANONYMOUS_IDS, POS, WEB
 MARKET = ("sales_channel", "country")
 MART_KEY = ("order_date", *MARKET)
 
-# All that the dimensions and the mart need to know about a sale.
-SUMMARIZED_COLUMNS = (
-    "order_id",
-    *MART_KEY,
-    "customer_id",
-    "customer_name",
-    "product_id",
-    "category",
-    "quantity",
-    "unit_price",
-    "total_amount",
-)
-
 # The customer tiers, and the number of orders at which the upper two begin.
 VIP_TIER = "VIP / High Frequency"
 REPEAT_TIER = "Repeat Customer"

@@ -54,17 +54,18 @@ def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension."""
-    return _stored(spark, data_dir, tables.CUSTOMERS)
+    return new_warehouse(spark).publish(tables.CUSTOMERS, Extract(spark, data_dir).customers())
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product dimension."""
-    return _stored(spark, data_dir, tables.PRODUCTS)
+    return new_warehouse(spark).publish(tables.PRODUCTS, Extract(spark, data_dir).products())
 
 
 def daily_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily mart, and return it newest day first."""
-    return gold.daily_mart_ordered(_stored(spark, data_dir, tables.DAILY_MART))
+    mart = new_warehouse(spark).publish(tables.DAILY_MART, Extract(spark, data_dir).daily())
+    return gold.daily_mart_ordered(mart)
 
 
 def ingest_web_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +111,12 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = extract.updated()
     outcomes = build.build_warehouse(warehouse, updated.feeds(), updated.as_of)
     after = build.stored_totals(warehouse).toDF("table_name", "rows_after", "revenue_after")
+    figures = ("rows_before", "rows_after", "revenue_after", "failed_checks")
     return (
         build.outcome_report(spark, outcomes)
         .join(before, "table_name")
         .join(after, "table_name")
-        .select("table_name", "status", "rows_before", "rows_after", "revenue_after", "failed_checks")
+        .select("table_name", "status", *figures)
     )
 
 

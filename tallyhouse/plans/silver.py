@@ -8,7 +8,7 @@ that one set of rules serves the full refresh, the audits, the merges and the st
 3. What remains is tidied and priced.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -24,8 +24,8 @@ from tallyhouse.sources.feeds import POS, WEB, Feed
 
 ORDER_KEY = ("sales_channel", "order_id")
 
-# Either feed's columns after its id and time, in file order.
-VERSION_DETAILS = (
+# Either feed's columns after its id and time, in file order: up to the price, and all of them.
+CORE_DETAILS = (
     "customer_id",
     "customer_name",
     "store_location",
@@ -34,6 +34,9 @@ VERSION_DETAILS = (
     "category",
     "quantity",
     "unit_price",
+)
+VERSION_DETAILS = (
+    *CORE_DETAILS,
     "payment_method",
     "order_status",
     "platform",
@@ -41,7 +44,7 @@ VERSION_DETAILS = (
     "cashier_id",
 )
 
-_SALE_DETAILS = (
+_PURCHASE = (
     "customer_id",
     "customer_name",
     "country",
@@ -50,12 +53,11 @@ _SALE_DETAILS = (
     "quantity",
     "unit_price",
     "total_amount",
-    "payment_method",
-    "order_status",
-    "platform",
 )
+_SALE_DETAILS = (*_PURCHASE, "payment_method", "order_status", "platform")
 _TILL = ("store_location", "register_no", "cashier_id")
 _ORIGIN = ("sales_channel", "_transformed_at")
+CORE_COLUMNS = (*ORDER_KEY, "order_date", *_PURCHASE)
 CONFORMED_COLUMNS = ("order_id", "order_date", "transaction_timestamp", *_SALE_DETAILS, *_ORIGIN)
 SILVER_COLUMNS = {
     WEB: CONFORMED_COLUMNS,
@@ -103,17 +105,16 @@ def all_versions(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return stack(conform_columns(raw, feed) for feed, raw in feeds.items())
 
 
-def version_order(versions: DataFrame) -> list[Column]:
+def version_order(versions: DataFrame, details: Sequence[str] = VERSION_DETAILS) -> list[Column]:
     """The ranking of an order's versions, winner first.
 
-    The latest sale time wins, a missing one counting as latest; then the latest load. The other
-    columns settle what is still tied, so the winner never depends on the order of the input.
+    The latest sale time wins, a missing one counting as latest; then the latest load. The
+    ``details`` settle what is still tied, so the winner never depends on the order of the input.
     """
-    details = [column for column in VERSION_DETAILS if column in versions.columns]
     return [
         F.desc_nulls_first("sale_time"),
         F.desc_nulls_last("loaded_at"),
-        *map(F.asc_nulls_last, details),
+        *(F.asc_nulls_last(column) for column in details if column in versions.columns),
     ]
 
 
@@ -122,14 +123,14 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return dedup_latest(versions, ORDER_KEY, version_order(versions))
 
 
-def feed_winners(raw: DataFrame, feed: Feed) -> DataFrame:
+def feed_winners(raw: DataFrame, feed: Feed, details: Sequence[str] = VERSION_DETAILS) -> DataFrame:
     """The winning version of every order of one feed.
 
     Both feeds come out partitioned by the id alone, so Spark can count distinct orders over
     their union without shuffling the sales again.
     """
     versions = conform_columns(raw, feed)
-    return dedup_latest(versions, ["order_id"], version_order(versions))
+    return dedup_latest(versions, ["order_id"], version_order(versions, details))
 
 
 def _validity_rules(as_of: datetime | None) -> dict[str, Column]:
@@ -152,6 +153,12 @@ def invalid_reason(as_of: datetime | None) -> Column:
     return F.coalesce(*(F.when(holds, None).otherwise(reason) for reason, holds in rules.items()))
 
 
+def comes_due(previous: datetime, as_of: datetime) -> Column:
+    """Whether a version lay in the future by the ``previous`` clock, and no longer does."""
+    sale_time = F.col("sale_time")
+    return (sale_time > clock_time(previous)) & (sale_time <= clock_time(as_of))
+
+
 def filter_valid(versions: DataFrame, as_of: datetime | None) -> DataFrame:
     """The valid versions."""
     return versions.where(is_valid(as_of))
@@ -215,6 +222,18 @@ def conformed_sales(*silver_tables: DataFrame) -> DataFrame:
     return stack(sales.select(*CONFORMED_COLUMNS) for sales in silver_tables)
 
 
+def core_sales(feeds: Mapping[Feed, DataFrame], as_of: datetime) -> DataFrame:
+    """Who bought what, when and for how much: the part of the conformed sales that gets summed.
+
+    The columns after the price only decide between versions that agree in all of these. They are
+    left out of the ranking, and so are neither read nor shuffled.
+    """
+    return stack(
+        clean_sales(feed_winners(raw, feed, CORE_DETAILS), as_of).select(*CORE_COLUMNS)
+        for feed, raw in feeds.items()
+    )
+
+
 def mark_shared_orders(sales: DataFrame) -> DataFrame:
     """Add ``shared_order_id``: the order id if both channels have it, as after a store pickup.
 

@@ -82,7 +82,8 @@ def _tables(prefix: str, versions: str, clock: str) -> str:
     SELECT md5(ifnull(order_id, '') || '_' || ifnull(product_id, '') || '_' || sales_channel)
             AS sales_key,
         order_id, sales_channel, order_date, transaction_timestamp, customer_id, product_id,
-        category, country, quantity, unit_price, total_amount, payment_method, order_status, platform
+        category, country, quantity, unit_price, total_amount, payment_method, order_status,
+        platform
     FROM {prefix}sales
 ),
 {prefix}customers AS (

@@ -15,6 +15,10 @@ from tallyhouse.functions.clock import wall_time
 from tallyhouse.functions.keys import digest_bucket
 from tallyhouse.sources.feeds import POS, WEB, Feed
 
+# The share of each feed's rows that is spoiled by default.
+WEB_RATE = 0.08
+POS_RATE = 0.06
+
 _BUCKETS = 1000
 
 
@@ -42,7 +46,7 @@ def _inject(
     return marked.withColumns(spoiled).drop("_bucket")
 
 
-def inject_web_anomalies(orders: DataFrame, as_of: datetime, rate: float = 0.08) -> DataFrame:
+def inject_web_anomalies(orders: DataFrame, as_of: datetime, rate: float = WEB_RATE) -> DataFrame:
     """Spoil about ``rate`` of the raw web orders, each in one of six ways."""
     faults = {
         "null_customer": ("customer_id", F.lit(None)),
@@ -55,7 +59,7 @@ def inject_web_anomalies(orders: DataFrame, as_of: datetime, rate: float = 0.08)
     return _inject(orders, WEB, rate, faults)
 
 
-def inject_pos_anomalies(receipts: DataFrame, as_of: datetime, rate: float = 0.06) -> DataFrame:
+def inject_pos_anomalies(receipts: DataFrame, as_of: datetime, rate: float = POS_RATE) -> DataFrame:
     """Spoil about ``rate`` of the raw till receipts, each in one of five ways."""
     days_ahead = F.timestamp_add("DAY", _between(5, 30), wall_time(as_of))
     faults = {

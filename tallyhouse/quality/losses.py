@@ -92,7 +92,7 @@ def revenue_bridge(feeds: Mapping[Feed, DataFrame], daily: DataFrame, as_of: dat
     Duplicates are the raw rows less the winning ones, so the losing rows are never shuffled.
     """
     always, invalid = F.lit(True), silver.invalid_reason(as_of).isNotNull()
-    winners = stack(silver.feed_winners(raw, feed) for feed, raw in feeds.items())
+    winners = stack(silver.feed_winners(feeds[feed], feed, silver.CORE_DETAILS) for feed in feeds)
     published = daily.select(
         F.col("sales_channel").alias("feed"),
         month_of("order_date").alias("sale_month"),

@@ -1,12 +1,13 @@
 """Describing the data as it arrives: its columns, dominant keys, lateness and odd prices."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from tallyhouse.functions.money import TOTAL
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.joins import lookup_join
 
 
@@ -15,41 +16,37 @@ def _as_text(value: Column, data_type: DataType) -> Column:
     return F.substring_index(text, ".", 1) if isinstance(data_type, TimestampNTZType) else text
 
 
-def _column_figures(column: StructField) -> Column:
-    value = F.col(column.name)
-    is_text = isinstance(column.dataType, StringType)
-    return F.struct(
-        F.lit(column.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        _as_text(F.min(value), column.dataType).alias("min_value"),
-        _as_text(F.max(value), column.dataType).alias("max_value"),
-        (F.max(F.length(value)) if is_text else F.lit(None).cast("int")).alias("max_length"),
-    )
-
-
 def _cells(table: DataFrame) -> DataFrame:
     as_text = table.select(*(F.col(column).cast("string") for column in table.columns))
     return as_text.unpivot([], table.columns, "column_name", "value")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """One row per column: its nulls, exact distinct values, range and greatest text length."""
-    figures = table.agg(F.array(*map(_column_figures, table.schema)).alias("figures"))
-    distinct = _cells(table).dropna().distinct().groupBy("column_name").count()
-    return (
-        figures.select(F.inline("figures"))
-        .join(distinct, "column_name", "left")
-        .withColumn("distinct_count", F.coalesce("count", F.lit(0)))
-        .select(
-            "column_name",
-            "row_count",
-            "null_count",
-            "distinct_count",
-            "min_value",
-            "max_value",
-            "max_length",
-        )
+    """One row per column: its nulls, exact distinct values, range and greatest text length.
+
+    One scan counts every value of every column, and all figures are read from these counts.
+    """
+    value = F.col("value")
+
+    def typed(data_type: DataType) -> Column:
+        names = [column.name for column in table.schema if column.dataType == data_type]
+        return F.when(F.col("column_name").isin(names), value.cast(data_type))
+
+    def extreme(pick: Callable[[Column], Column]) -> Column:
+        types = dict.fromkeys(column.dataType for column in table.schema)
+        return F.coalesce(*(_as_text(pick(typed(data_type)), data_type) for data_type in types))
+
+    counts = _cells(table).groupBy("column_name", value).count()
+    # So that the columns of an empty table are listed too.
+    no_nulls = [(name, None, 0) for name in table.columns]
+    counts = counts.union(small_frame(table.sparkSession, no_nulls, counts.schema))
+    return counts.groupBy("column_name").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(value.isNull(), F.col("count")).otherwise(0)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        extreme(F.min).alias("min_value"),
+        extreme(F.max).alias("max_value"),
+        F.max(F.length(typed(StringType()))).alias("max_length"),
     )
 
 

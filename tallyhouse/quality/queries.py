@@ -1,46 +1,12 @@
 """Ready-made checks and audits over a folder of Parquet extracts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import stack
 from tallyhouse.plans.extract import EXTRACTED_AT, Extract, new_warehouse
-from tallyhouse.plans.silver import conform_columns
 from tallyhouse.plans.tables import DAILY_MART, store_tables
-from tallyhouse.quality import checks, faults, losses, profiles, rules
-from tallyhouse.session import side_by_side
+from tallyhouse.quality import audits, checks, completeness, faults, losses, profiles, rules
 from tallyhouse.sources.csv_lines import audit_files
-from tallyhouse.sources.feeds import FEEDS, POS, WEB, Feed
-
-# What the source systems are meant to deliver: the columns always filled, and the known codes.
-REQUIRED_COLUMNS = {
-    WEB: ("order_id", "customer_id", "product_id", "quantity", "unit_price"),
-    POS: ("receipt_no", "item_code", "qty", "item_price"),
-}
-ALLOWED_CODES = {
-    WEB: {"order_status": ("Completed", "Cancelled", "Returned")},
-    POS: {"tender_type": ("Card", "Cash", "Contactless")},
-}
-
-
-def _per_feed(spark: SparkSession, audit: Callable[[Feed], DataFrame]) -> DataFrame:
-    results = side_by_side(spark, audit, FEEDS)
-    return stack(
-        rows.select(F.lit(feed.channel).alias("feed"), "*") for feed, rows in zip(FEEDS, results)
-    )
-
-
-def _evidence(offenders: DataFrame, feed: Feed, finding: str) -> DataFrame:
-    """A finding, and the raw values that identify its row, named alike for both feeds."""
-    details = ("customer_id", "country", "product_id", "quantity", "unit_price")
-    return offenders.select(
-        finding,
-        F.col(feed.raw_name("order_id")).alias("order_id"),
-        F.col(feed.raw_name("sale_time")).cast("timestamp_ntz").alias("sale_time"),
-        *(F.col(feed.raw_name(column)).alias(column) for column in details),
-    )
+from tallyhouse.sources.feeds import FEEDS, POS, WEB
 
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,36 +16,27 @@ def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.contract_report(warehouse.read)
 
 
+def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the seven tables once all updates are in, and list the rows that fail a check."""
+    extract, warehouse = Extract(spark, data_dir).updated(), new_warehouse(spark)
+    store_tables(warehouse, extract.feeds(), extract.as_of)
+    return rules.offending_rows(warehouse.read, rules.contract_report(warehouse.read))
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and receipt numbers that occur more than once in their raw feed."""
-    raw = Extract(spark, data_dir).raw
-    return _per_feed(spark, lambda feed: checks.check_unique(raw(feed), feed.raw_name("order_id")))
+    return audits.repeated_ids(Extract(spark, data_dir).feeds())
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that lack a required value, once for each that they lack."""
-
-    def audit(feed: Feed) -> DataFrame:
-        raw = Extract(spark, data_dir).raw(feed)
-        return _evidence(checks.check_not_null(raw, *REQUIRED_COLUMNS[feed]), feed, "column_name")
-
-    return _per_feed(spark, audit)
+    return audits.missing_values(Extract(spark, data_dir).feeds())
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses and tender types that are not known, and the countries that have no store."""
     extract = Extract(spark, data_dir)
-    countries = {"country": extract.table("pos_stores").select("country")}
-
-    def audit(feed: Feed) -> DataFrame:
-        return stack(
-            checks.check_accepted_values(extract.raw(feed), column, allowed).select(
-                F.lit(column).alias("column_name"), "*"
-            )
-            for column, allowed in (ALLOWED_CODES[feed] | countries).items()
-        )
-
-    return _per_feed(spark, audit)
+    return audits.unknown_codes(extract.feeds(), extract.table("pos_stores"))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +70,8 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw row that cleaning drops, and list each with its reason."""
     warehouse = new_warehouse(spark)
     losses.quarantine(warehouse, Extract(spark, data_dir).feeds(), EXTRACTED_AT)
-    return _per_feed(
-        spark, lambda feed: _evidence(warehouse.read(losses.quarantine_table(feed)), feed, "reason")
-    )
+    rejected = {feed: warehouse.read(losses.quarantine_table(feed)) for feed in FEEDS}
+    return audits.evidence(rejected, "reason")
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +83,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose invalid latest version hides a valid one."""
-    raw = Extract(spark, data_dir).raw
-    return _per_feed(spark, lambda feed: losses.lost_orders(raw(feed), feed, EXTRACTED_AT))
+    return audits.lost_orders(Extract(spark, data_dir).feeds(), EXTRACTED_AT)
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,32 +93,31 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and length of every column of both raw feeds."""
-    raw = Extract(spark, data_dir).raw
-    return _per_feed(spark, lambda feed: profiles.column_profile(raw(feed)))
+    return audits.column_profiles(Extract(spark, data_dir).feeds())
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order, customer and product ids that fill 1% or more of a raw feed."""
-
-    def audit(feed: Feed) -> DataFrame:
-        ids = [feed.raw_name(column) for column in ("order_id", "customer_id", "product_id")]
-        return profiles.dominant_values(Extract(spark, data_dir).raw(feed), ids)
-
-    return _per_feed(spark, audit)
+    return audits.dominant_ids(Extract(spark, data_dir).feeds())
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's updates are, and how far back they reach."""
     extract = Extract(spark, data_dir)
+    return audits.late_arrivals({feed: extract.updates(feed) for feed in FEEDS}, extract.feeds())
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a store or a whole feed fell silent, and whether it still is."""
+    return completeness.outages(Extract(spark, data_dir).versions(), EXTRACTED_AT.date())
 
-    def audit(feed: Feed) -> DataFrame:
-        updates = conform_columns(extract.updates(feed), feed)
-        return profiles.late_arrivals(updates, extract.versions(feed))
 
-    return _per_feed(spark, audit)
+def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of order and receipt numbers that never arrived."""
+    return completeness.number_gaps(Extract(spark, data_dir).versions())
 
 
 def price_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales priced outside their product's catalogue range."""
     extract = Extract(spark, data_dir)
-    return profiles.price_band_violations(extract.sales(), extract.table("product_catalog"))
+    return profiles.price_band_violations(extract.core_sales(), extract.table("product_catalog"))

@@ -6,60 +6,90 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import stack
-from tallyhouse.plans.gold import TIERS
+from tallyhouse.operators.frames import small_frame, stack
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.plans.gold import MART_KEY, TIERS
+from tallyhouse.plans.silver import ORDER_KEY
 from tallyhouse.plans.tables import CONFORMED_SALES, CUSTOMERS, DAILY_MART, FACT, PRODUCTS, Reader
 from tallyhouse.quality.checks import check_relationships, check_unique
 from tallyhouse.sources.feeds import CHANNELS, POS, WEB
 
+# What identifies a row in the tables that do not hold single sales.
+_ROW_KEYS = {CUSTOMERS: ("customer_id",), PRODUCTS: ("product_id",), DAILY_MART: MART_KEY}
+
 
 class Check(NamedTuple):
-    """A rule for one column.
+    """A rule for one column. Both functions take the table and a way to read the other tables.
 
-    ``failures`` takes the table and a way to read the other tables, and gives an expression that
-    counts the offences within an aggregate over the whole table.
+    Attributes:
+        failures: Gives an expression that counts the offences within an aggregate over the table.
+        offenders: Gives the table's rows that break the rule.
     """
 
     name: str
     column: str
     failures: Callable[[DataFrame, Reader], Column]
+    offenders: Callable[[DataFrame, Reader], DataFrame]
 
 
 def _size(offenders: DataFrame) -> Column:
     return offenders.agg(F.count("*")).scalar()
 
 
-def unique(column: str) -> Check:
-    """No value occurs twice. Counts the values that do."""
-    return Check("unique", column, lambda table, read: _size(check_unique(table, column)))
+def _row_check(name: str, column: str, offends: Callable[[Column], Column]) -> Check:
+    return Check(
+        name,
+        column,
+        failures=lambda table, read: F.count_if(offends(F.col(column))),
+        offenders=lambda table, read: table.where(offends(F.col(column))),
+    )
 
 
 def not_null(column: str) -> Check:
     """Every row has a value. Counts the rows that do not."""
-    return Check("not_null", column, lambda table, read: F.count_if(F.col(column).isNull()))
+    return _row_check("not_null", column, F.isnull)
 
 
 def positive(column: str) -> Check:
     """Every value is above zero. Counts the rows where it is not."""
-    return Check("positive", column, lambda table, read: F.count_if(F.col(column) <= 0))
+    return _row_check("positive", column, lambda value: value <= 0)
 
 
 def accepted_values(column: str, *allowed: str) -> Check:
     """Every value is one of ``allowed``. Counts the distinct values that are not."""
 
+    def offends(value: Column) -> Column:
+        return ~value.isin(*allowed)
+
+    def failures(table: DataFrame, read: Reader) -> Column:
+        return F.count_distinct(F.when(offends(F.col(column)), F.col(column)))
+
+    return _row_check("accepted_values", column, offends)._replace(failures=failures)
+
+
+def unique(column: str) -> Check:
+    """No value occurs twice. Counts the values that do."""
+
     def failures(table: DataFrame, read: Reader) -> Column:
-        return F.count_distinct(F.when(~F.col(column).isin(*allowed), F.col(column)))
+        return _size(check_unique(table, column))
 
-    return Check("accepted_values", column, failures)
+    def offenders(table: DataFrame, read: Reader) -> DataFrame:
+        repeated = check_unique(table, column).select(F.col("value").alias(column))
+        return lookup_join(table, repeated, [column], "semi")
+
+    return Check("unique", column, failures, offenders)
 
 
 def relationships(column: str, parent: str) -> Check:
     """Every value occurs in the same column of ``parent``. Counts the rows where it does not."""
 
     def failures(table: DataFrame, read: Reader) -> Column:
-        return _size(check_relationships(table.select(column), column, read(parent), column))
+        return _size(offenders(table.select(column), read))
+
+    def offenders(table: DataFrame, read: Reader) -> DataFrame:
+        return check_relationships(table, column, read(parent), column)
 
-    return Check("relationships", column, failures)
+    return Check("relationships", column, failures, offenders)
 
 
 # What the warehouse promises its readers about each table.
@@ -139,3 +169,22 @@ def contract_report(read: Reader, table_names: Sequence[str] = tuple(CHECKS)) ->
         "failures",
         (F.col("failures") == 0).alias("passed"),
     )
+
+
+def offending_rows(read: Reader, report: DataFrame) -> DataFrame:
+    """The rows behind each failed check of a ``contract_report``, by ``row_key`` and ``value``.
+
+    Only the tables with a failed check are read again.
+    """
+    labels = ("table_name", "column_name", "check_name")
+    schema = ", ".join(f"{column} string" for column in (*labels, "row_key", "value"))
+    found = small_frame(report.sparkSession, [], schema)
+    failed = set(map(tuple, report.where(~F.col("passed")).select(*labels).collect()))
+    for name, checks in CHECKS.items():
+        key = F.array(*(F.col(part).cast("string") for part in _ROW_KEYS.get(name, ORDER_KEY)))
+        for check in checks:
+            if (label := (name, check.column, check.name)) in failed:
+                details = (F.array_join(key, "/", ""), F.col(check.column).cast("string"))
+                offenders = check.offenders(read(name), read)
+                found = found.union(offenders.select(*map(F.lit, label), *details))
+    return found

@@ -1,5 +1,7 @@
 """What the checks and audits return, stated in DuckDB SQL for the tests to compare them with."""
 
+from collections.abc import Iterator
+
 from tallyhouse.plans.sql import (
     EXTRACT_CLOCK,
     POS_THROUGH_CSV,
@@ -68,28 +70,33 @@ _TABLES = {
 }
 
 
-def _check_results(prefix: str) -> str:
-    results = []
+def _rules(prefix: str) -> Iterator[tuple[str, str, str, str, str]]:
+    """Each check's table, column and name, the table's rows, and the test for an offending row."""
     for name, (source, _, key, required, allowed) in _TABLES.items():
         rows = f"(FROM {prefix}{source})"
-        offenders = [(column, "not_null", f"{column} IS NULL") for column in required.split()]
-        offenders += [
-            (column, "accepted_values", f"{column} NOT IN ({values}) GROUP BY {column}")
-            for column, values in allowed.items()
-        ]
+        for column in required.split():
+            yield name, column, "not_null", rows, f"{column} IS NULL"
+        for column, values in allowed.items():
+            yield name, column, "accepted_values", rows, f"{column} NOT IN ({values})"
         if key:
-            offenders.append((key, "unique", f"{key} IS NOT NULL GROUP BY {key} HAVING count() > 1"))
+            repeated = f"SELECT {key} FROM {rows} GROUP BY {key} HAVING count() > 1"
+            yield name, key, "unique", rows, f"{key} IN ({repeated})"
         if name == "fct_sales":
             parents = f"SELECT product_id FROM {prefix}products WHERE product_id IS NOT NULL"
             orphan = f"product_id IS NOT NULL AND product_id NOT IN ({parents})"
-            offenders.append(("product_id", "relationships", orphan))
-            offenders.append(("total_amount", "positive", "total_amount <= 0"))
-        results += [
+            yield name, "product_id", "relationships", rows, orphan
+            yield name, "total_amount", "positive", rows, "total_amount <= 0"
+
+
+def _check_results(prefix: str) -> str:
+    results = []
+    for name, column, check, rows, offends in _rules(prefix):
+        counted = f"DISTINCT {column}" if check in ("unique", "accepted_values") else "*"
+        results.append(
             f"""SELECT '{name}' AS table_name, '{column}' AS column_name, '{check}' AS check_name,
                 (SELECT count() FROM {rows}) AS rows_checked,
-                (SELECT count() FROM (SELECT {column} FROM {rows} WHERE {condition})) AS failures"""
-            for column, check, condition in offenders
-        ]
+                (SELECT count({counted}) FROM {rows} WHERE {offends}) AS failures"""
+        )
     return " UNION ALL ".join(results)
 
 
@@ -185,7 +192,9 @@ def _with_fault(table: str, key: str, limit: int, faults: str) -> str:
     FROM {table})"""
 
 
-_WEB_FAULTS = "null_customer negative_quantity invalid_price future_date invalid_country duplicate_order"
+_WEB_FAULTS = (
+    "null_customer negative_quantity invalid_price future_date invalid_country duplicate_order"
+)
 _POS_FAULTS = "negative_qty_return zero_price duplicate_receipt invalid_country future_timestamp"
 
 INJECT_WEB_ANOMALIES = f"""
@@ -292,3 +301,45 @@ SELECT sales_channel, order_id, product_id, quantity, unit_price,
     (quantity * abs(unit_price - bound))::DECIMAL(18,2) AS amount_outside
 FROM sales JOIN product_catalog USING (product_id)
 WHERE unit_price NOT BETWEEN base_price_min AND base_price_max"""
+
+_SALE_KEY = "concat(sales_channel, '/', order_id)"
+_ROW_KEYS = {
+    "dim_customers": "concat(customer_id)",
+    "dim_products": "concat(product_id)",
+    "daily_channel_performance": "concat(order_date, '/', sales_channel, '/', country)",
+}
+FAILED_CHECK_ROWS = WITH_UPDATED_TABLES + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, '{column}' AS column_name, '{check}' AS check_name,
+    {_ROW_KEYS.get(name, _SALE_KEY)} AS row_key, {column}::VARCHAR AS value
+FROM {rows} WHERE {offends}"""
+    for name, column, check, rows, offends in _rules("new_")
+)
+
+ORDER_NUMBER_GAPS = f"""{WITH_TABLES},
+numbers AS (
+    SELECT DISTINCT feed, order_id[5:]::BIGINT AS number FROM judged
+    WHERE regexp_full_match(order_id, '(WEB|POS)-[1-9][0-9]{{0,17}}') AND order_id[:3] = feed
+)
+SELECT feed, number + 1 AS first_missing,
+    lead(number) OVER (PARTITION BY feed ORDER BY number) - 1 AS last_missing,
+    last_missing - number AS missing_numbers
+FROM numbers QUALIFY missing_numbers > 0"""
+
+FEED_OUTAGES = f"""{WITH_TABLES},
+dated AS (SELECT *, sale_time::DATE AS day FROM judged WHERE day <= {EXTRACT_CLOCK}::DATE),
+sent AS (
+    SELECT feed, NULL::VARCHAR AS store_location, day FROM dated
+    UNION ALL SELECT feed, name_or_store, day FROM dated
+    WHERE feed = 'POS' AND name_or_store IS NOT NULL
+),
+sources AS (
+    SELECT feed, store_location, count() AS sent_rows, max(day) - min(day) + 1 AS trading_days,
+        list_sort(list(DISTINCT day)) AS days
+    FROM sent GROUP BY ALL
+)
+SELECT feed, store_location, day + 1 AS first_day,
+    ifnull(next_day, {EXTRACT_CLOCK}::DATE) - 1 AS last_day, (last_day - day)::INT AS silent_days,
+    silent_days * sent_rows / trading_days AS expected_rows, next_day IS NULL AS ongoing
+FROM (SELECT * EXCLUDE (days), unnest(days) AS day, unnest(days[2:]) AS next_day FROM sources)
+WHERE expected_rows >= 10"""

@@ -78,7 +78,7 @@ def kpis_by_filter(daily: DataFrame) -> DataFrame:
         F.explode(F.array("country", F.lit(ALL))).alias("country"),
         *(F.when(selects_row, F.col(measure)).alias(measure) for measure in measures),
     )
-    unfiltered = small_frame(daily.sparkSession, [(ALL, ALL)], "sales_channel string, country string")
+    unfiltered = small_frame(daily.sparkSession, [(ALL, ALL)], daily.select(*MARKET).schema)
     return stack([contributions, unfiltered]).groupBy(*MARKET).agg(*_kpis())
 
 

@@ -12,10 +12,9 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def _gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    sales = Extract(spark, data_dir).sales().select(*gold.SUMMARIZED_COLUMNS)
     warehouse = new_warehouse(spark)
     with Scratch(spark) as scratch:
-        sales = scratch.checkpoint(sales)
+        sales = scratch.checkpoint(Extract(spark, data_dir).core_sales())
         warehouse.publish_all(
             {
                 DAILY_MART: gold.daily_channel_performance(sales),

@@ -59,7 +59,8 @@ GROUP BY c.sales_channel, c.country"""
 
 DASHBOARD_REFRESH = f"""{_WITH_PANELS}
 SELECT panel, order_date, sales_channel, label, revenue, orders, units, customers, aov FROM (
-    SELECT 'kpi' AS panel, total_revenue AS revenue, total_orders AS orders, total_units AS units, aov
+    SELECT 'kpi' AS panel, total_revenue AS revenue, total_orders AS orders,
+        total_units AS units, aov
     FROM (SELECT {_KPIS} FROM mart WHERE sales_channel = 'WEB')
     UNION ALL BY NAME
     SELECT 'trend' AS panel, order_date, sales_channel, country AS label, total_revenue AS revenue

@@ -6,7 +6,7 @@ to the feed that its first folder names, ``web/`` or ``pos/``.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegerType, TimestampNTZType
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.feeds import FEEDS, RAW_PRICE, Feed
@@ -15,10 +15,10 @@ from tallyhouse.sources.scratch import checkpoint
 
 REFUSED_FILE = "refused_file"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# An RFC 4180 field and its comma. Possessive, so that a long field needs no backtracking stack.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# An RFC 4180 field. Possessive, so that a long one needs no backtracking stack.
+_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 # How a filled field of each type must be written. It must then also be a real value of the type.
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -71,38 +71,44 @@ def is_header(feed: Feed) -> Column:
     return in_place & F.col("line").isin(header, _BYTE_ORDER_MARK + header)
 
 
-def _field_text(index: int) -> Column:
-    field = F.get("_fields", index)
+def _unquoted(field: Column) -> Column:
     inside_quotes = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inside_quotes).otherwise(field)
-    return F.when(~field.isin("", '""'), text)
+    return F.when(field.startswith('"'), inside_quotes).otherwise(field)
+
+
+def _fields_of(line: Column) -> Column:
+    """The texts of a line's fields; null if its quoting is broken."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z"), F.transform(quoted_fields, _unquoted)
+    )
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    """A field's value; null if the field is empty or not written as its type demands."""
+    if data_type not in _NOTATIONS:
+        return F.when(text != "", text)
+    return F.when(text.rlike(rf"\A{_NOTATIONS[data_type]}\z"), text.try_cast(data_type))
 
 
 def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's twelve typed columns to each line, and the ``reason`` if it is malformed."""
     line, fields = F.col("line"), F.col("_fields")
-    split = lines.withColumn(
-        "_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    )
-    texts = split.withColumns({name: _field_text(i) for i, name in enumerate(feed.columns)})
-
-    typed = {
-        column.name: F.when(
-            F.col(column.name).rlike(rf"\A{_NOTATIONS[column.dataType]}\z"),
-            F.col(column.name).try_cast(column.dataType),
-        )
-        for column in feed.schema
-        if column.dataType in _NOTATIONS
-    }
+    texts = {name: F.get(fields, index) for index, name in enumerate(feed.columns)}
     reason = (
         F.when(line == "", "blank_line")
         .when(line == ",".join(feed.columns), "repeated_header")
-        .when(F.array_join(fields, ",") != line, "bad_quoting")
+        .when(fields.isNull(), "bad_quoting")
         .when(F.size(fields) != len(feed.columns), "wrong_field_count")
     )
-    for name, value in typed.items():
-        reason = reason.when(F.col(name).isNotNull() & value.isNull(), f"bad_{name}")
-    return texts.withColumns({"reason": reason, **typed}).drop("_fields")
+    for name in (column.name for column in feed.schema if column.dataType in _NOTATIONS):
+        reason = reason.when(F.col(name).isNull() & (texts[name] != ""), f"bad_{name}")
+    return (
+        lines.withColumn("_fields", _fields_of(line))
+        .withColumns({item.name: _typed(texts[item.name], item.dataType) for item in feed.schema})
+        .withColumn("reason", reason)
+        .drop("_fields")
+    )
 
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -37,14 +37,29 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        """Remove the folder, with everything that was written to it."""
+        file_system, own_folder = locate(self._spark, self._folder)
+        file_system.delete(own_folder, True)
+
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, own_folder = locate(self._spark, self._folder)
-        file_system.delete(own_folder, True)
+        self.remove()
+
+
+_in_use: list[Scratch] = []
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``Scratch.checkpoint``, for rows that a returned DataFrame still has to read."""
-    return Scratch(rows.sparkSession).checkpoint(rows)
+    scratch = Scratch(rows.sparkSession)
+    _in_use.append(scratch)
+    return scratch.checkpoint(rows)
+
+
+def release_checkpoints() -> None:
+    """Remove what ``checkpoint`` has written in this process, once all results are stored."""
+    while _in_use:
+        _in_use.pop().remove()

@@ -92,8 +92,12 @@ class Table:
         kept = {label: held for label, held in self.partitions.items() if label not in labels}
         return replace(self, partitions=kept)
 
-    def append(self, rows: DataFrame) -> "Table":
-        """Write ``rows`` to a new folder and return this table with them added."""
+    def append(self, rows: DataFrame, clustered: bool = False) -> "Table":
+        """Write ``rows`` to a new folder and return this table with them added.
+
+        Args:
+            clustered: Whether each partition's rows lie together already, which saves a shuffle.
+        """
         write_id = uuid4().hex
         target = f"{self.root}/{write_id}"
         rows = rows.select(*self.schema.fieldNames())
@@ -101,7 +105,9 @@ class Table:
             rows.write.parquet(target)
             written = {_WHOLE_TABLE: write_id}
         else:
-            self._clustered(rows).write.partitionBy(_PARTITION_COLUMN).parquet(target)
+            rows = rows if clustered else self.cluster(rows)
+            labelled = rows.withColumn(_PARTITION_COLUMN, self._label())
+            labelled.write.partitionBy(_PARTITION_COLUMN).parquet(target)
             written = {
                 unquote(name.partition("=")[2]): f"{write_id}/{name}"
                 for name in files.list_names(self.spark, target)
@@ -109,12 +115,14 @@ class Table:
         grown = {label: [*self.partitions.get(label, []), new] for label, new in written.items()}
         return replace(self, partitions={**self.partitions, **grown})
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; a large partition still goes to many tasks."""
-        labelled = rows.withColumn(_PARTITION_COLUMN, self._label())
+        if self.layout is None:
+            return rows
         if self.layout.small:
-            return labelled.repartition(shuffle_partitions(self.spark), _PARTITION_COLUMN)
-        return labelled.hint("rebalance", _PARTITION_COLUMN)
+            return rows.repartition(shuffle_partitions(self.spark), self._label())
+        labelled = rows.withColumn(_PARTITION_COLUMN, self._label())
+        return labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
 
     def _label(self) -> Column:
         if self.layout is None:
@@ -134,11 +142,15 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._lock = Lock()
-        commits = files.list_names(spark, f"{self.folder}/commits")
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
+        self.version = 0
         self._state: dict[str, Any] = {"tables": {}, "notes": {}}
-        if commits:
-            self._state = json.loads(files.read_text(spark, self._commit_file(self.version)))
+        if commits := files.list_names(spark, f"{self.folder}/commits"):
+            self._load(int(commits[-1].removesuffix(".json")))
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed since, without listing every commit."""
+        while files.exists(self.spark, self._commit_file(self.version + 1)):
+            self._load(self.version + 1)
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -167,9 +179,12 @@ class Warehouse:
         rows = self.table(name).read()
         return rows.select(*columns) if columns else rows
 
-    def stage(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Table:
+    def stage(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, clustered: bool = False
+    ) -> Table:
         """Write ``rows`` as the next version of a table, without showing it to readers yet."""
-        return Table(self.spark, f"{self.folder}/{name}", rows.schema, layout).append(rows)
+        empty = Table(self.spark, f"{self.folder}/{name}", rows.schema, layout)
+        return empty.append(rows, clustered)
 
     def commit(self, tables: Mapping[str, Table], notes: Mapping[str, Any] | None = None) -> None:
         """Show new versions of some tables, and record some notes, in one step."""
@@ -200,6 +215,11 @@ class Warehouse:
         staged = side_by_side(self.spark, lambda name: self.stage(name, contents[name]), contents)
         self.commit(dict(zip(contents, staged)))
 
+    def publish_views(self) -> None:
+        """Make every table available to SQL in this session under its name."""
+        for name in self.table_names:
+            publish_view(self.read(name), name)
+
     def unused_folders(self) -> list[str]:
         """The written folders that no committed table refers to: replaced rows and stopped writes.
 
@@ -215,6 +235,10 @@ class Warehouse:
                 unused += [part for part in parts if part not in used]
         return unused
 
+    def _load(self, version: int) -> None:
+        self._state = json.loads(files.read_text(self.spark, self._commit_file(version)))
+        self.version = version
+
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
 

@@ -20,6 +20,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
 
@@ -67,10 +68,10 @@ def start_job(
     Spark repeats the last batch after a stop. The number of each batch is committed along with
     its effects, so a batch that had already been applied is recognised.
     """
-    note = f"stream.{job}.batch"
+    note, warehouse = f"stream.{job}.batch", Warehouse(stream.sparkSession, warehouse_folder)
 
     def handle_once(rows: DataFrame, number: int) -> None:
-        warehouse = Warehouse(stream.sparkSession, warehouse_folder)
+        warehouse.refresh()
         if warehouse.notes.get(note) == number:
             # The batch must still run, to rebuild the stream's own state.
             rows.write.format("noop").mode("append").save()

@@ -13,7 +13,8 @@ SELECT customer_id, last_order_date, total_orders, lifetime_spend, customer_tier
 
 _WITH_TAKINGS = f"""{WITH_TABLES},
 takings AS (
-    SELECT name_or_store AS store_location, status_or_till AS register_no, sale_time, quantity, amount
+    SELECT name_or_store AS store_location, status_or_till AS register_no,
+        sale_time, quantity, amount
     FROM (SELECT DISTINCT * EXCLUDE (place) FROM judged WHERE feed = 'POS' AND fault IS NULL)
 )"""
 

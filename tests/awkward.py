@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyhouse.sources.feeds import FEEDS, POS, WEB, Feed
 
 CUSTOMERS = [*["C1"] * 9, *"C2 C3 C4 C5 C6 C7 c1".split(), "", "CUST-GUEST", "WALK-IN", None, None]
-NAMES = ["Ann Lee", " lee,ANN ", "Ann\tLee\n", "Straße", "STRASSE", 'B "b" \\', "𐐀", "ｷ", "", ",", None]
+SPELLINGS = ["Ann Lee", " lee,ANN ", "Ann\tLee\n", "Straße", "STRASSE"]
+NAMES = [*SPELLINGS, 'B "b" \\', "𐐀", "ｷ", "", ",", None]
 STORES = ["S1", "S1", "S1", "S2, Hall", "s1", "Pop-up", None]
 COUNTRIES = [*["US"] * 9, "DE", "DE", " us ", "US\t", "all", "", " unknown ", "UNKNOWN", "XX", None]
 PRODUCTS = [*["P1"] * 5, "P2", "P2", "P3", "P4", "P5", "p1", "", None]
@@ -30,7 +31,7 @@ DAYS = [
     *(date(2025, 6, day) for day in (1, 1, 2, 15, 16, 30, 30)),
     *(date(2025, 7, day) for day in (1, 7, 8)),
 ]
-# Seconds since midnight: around the session gap, the clock, and the hour that daylight saving skips.
+# Seconds since midnight: around the session gap, the clock, and the hour lost to daylight saving.
 TIMES = [0, 0, 900, 1800.5, 1801, 9000, 9000, 64_800, 64_800.000001, 86_399]
 
 _GOOD_LINES = {
@@ -72,7 +73,7 @@ def _csv_lines() -> list[tuple[str, int, str]]:
             for field in fields
         ]
         broken = ["", header, good + ",extra", good[:20], good + '"', "," * 11]
-        files[f"{feed.name}/mixed.csv"] = ["﻿" + header, good, *varied, *broken]
+        files[f"{feed.name}/mixed.csv"] = ["\ufeff" + header, good, *varied, *broken]
         files[f"{feed.name}/clean.csv"] = [header, good, good]
         files[f"{feed.name}/empty.csv"] = [header]
         files[f"{feed.name}/headless.csv"] = [good, header]

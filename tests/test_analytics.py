@@ -62,7 +62,10 @@ def many_sales(spark):
         F.when(number == 1, "ALL").when(drawn(2, 4) == 0, "DE").otherwise("US").alias("country"),
         customer.otherwise(drawn(4, 60_000).cast("string")).alias("customer_id"),
         product.cast("string").alias("product_id"),
-        F.when(product > 20, product).when(product > 0, product % 3).cast("string").alias("category"),
+        F.when(product > 20, product)
+        .when(product > 0, product % 3)
+        .cast("string")
+        .alias("category"),
         (F.pow(drawn(5, 900), 2) / 100).cast("decimal(10,2)").alias("total_amount"),
     )
     exact = sales.withColumn("sale_month", F.trunc("order_date", "month")).toArrow().to_pandas()

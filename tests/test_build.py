@@ -14,7 +14,7 @@ CLEAN = [order("W1"), order("W2", order_date=date(2025, 7, 1)), receipt("R1", qt
 
 
 def not_passed(outcomes):
-    return {outcome.table_name: outcome.status for outcome in outcomes if outcome.status != "passed"}
+    return {name: status for name, status, *_ in outcomes if status != "passed"}
 
 
 def test_a_failed_table_is_stored_but_its_dependants_keep_their_earlier_rows(spark, warehouse):

@@ -1,13 +1,17 @@
 """The commands, from files on disk to exit status and output."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+from tallyhouse.cli import commands
 from tallyhouse.cli.analyses import ANALYSES
 from tallyhouse.cli.main import main
 from tallyhouse.plans.tables import DAILY_MART, FACT
-from tallyhouse.sources.csv_files import export_feed
+from tallyhouse.sources.csv_files import export_feed, read_feed
+from tallyhouse.sources.feeds import POS, WEB
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import AS_OF, data_dir, feeds_of, order, receipt, values
 
@@ -62,11 +66,14 @@ def test_failures_show_in_the_exit_status(spark, warehouse, tmp_path, capsys):
     for command in ("build", "resume"):
         assert main([command, *feeds, *target]) == 1
         assert f"{FACT} failed, {DAILY_MART} skipped" in capsys.readouterr().err
-    assert main(["check", *target, "--tables", FACT]) == 1
-    assert "1 of 10 checks failed" in capsys.readouterr().err
+    findings = str(tmp_path / "findings")
+    assert main(["check", *target, "--only", FACT, WEB.silver_table, "--out", findings]) == 1
+    assert "1 of 17 checks failed" in capsys.readouterr().err
+    offenders = values(Warehouse(spark, findings).read("failed_check_rows"))
+    assert offenders == [(FACT, "total_amount", "positive", "WEB/W1", "0.00")]
 
 
-def test_a_drop_of_files_is_audited_and_loaded(spark, warehouse, tmp_path, capsys):
+def test_a_drop_of_files_is_audited_loaded_built_and_queried(spark, warehouse, tmp_path, capsys):
     for feed, raw in feeds_of(spark, order("W1"), receipt("R1")).items():
         export_feed(raw, feed, f"{tmp_path}/drop/{feed.name}")
     (tmp_path / "drop" / "web" / "stray.csv").write_text("not a feed\n")
@@ -74,7 +81,29 @@ def test_a_drop_of_files_is_audited_and_loaded(spark, warehouse, tmp_path, capsy
     assert main(["audit-drop", *drop]) == 0
     assert [file["verdict"] for file in printed(capsys)] == ["clean", "clean", "refused"]
     assert main(["ingest", *drop, "--warehouse", warehouse.folder]) == 0
-    assert values(Warehouse(spark, warehouse.folder).read("raw_pos_sales", "receipt_no")) == [("R1",)]
+    assert values(Warehouse(spark, warehouse.folder).read(POS.raw_table, "receipt_no")) == [("R1",)]
+
+    assert main(["build", "--warehouse", warehouse.folder]) == 0
+    sql = f"SELECT count(*) AS sales FROM {FACT} JOIN dim_customers USING (customer_id)"
+    assert main(["query", "--warehouse", warehouse.folder, "--sql", sql]) == 0
+    assert printed(capsys)[-1] == {"sales": 2}
+
+
+def test_a_command_leaves_no_scratch_folders_behind(spark, built):
+    scratch_space = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch_space.iterdir())
+    assert main(["analyze", "--name", "product_ranking", "--warehouse", built[0]]) == 0
+    assert set(scratch_space.iterdir()) <= before
+    assert not Warehouse(spark, built[0]).read("product_ranking").isEmpty()
+
+
+def test_faults_are_injected_at_each_feeds_own_rate(spark, tmp_path):
+    feeds = csv_feeds(spark, tmp_path / "clean", order("W1"), receipt("R1"))
+    rates = ["--web-rate", "1", "--pos-rate", "0"]
+    assert main(["inject-faults", *feeds, *rates, "--out", str(tmp_path)]) == 0
+    (web,), (pos,) = (values(read_feed(spark, f, f"{tmp_path}/{f.raw_table}")) for f in (WEB, POS))
+    assert web != tuple(order("W1").values())
+    assert pos == tuple(receipt("R1").values())
 
 
 def test_deliveries_are_merged_and_can_be_restated(spark, warehouse, tmp_path, capsys):
@@ -84,30 +113,36 @@ def test_deliveries_are_merged_and_can_be_restated(spark, warehouse, tmp_path, c
     target = ["--warehouse", warehouse.folder]
     history = csv_feeds(spark, tmp_path / "history", order("W1"), order("W2", quantity=0))
     news = csv_feeds(spark, tmp_path / "news", order("W1", quantity=4))
-    assert main(["merge", *history, *target]) == 0
+    assert main(["merge", *history, *target, "--history"]) == 0
     assert main(["merge", *news, *target, "--loaded-at", str(AS_OF), "--tables", DAILY_MART]) == 0
     assert units() == [(4,)]
-    assert main(["backfill", *history, *target, "--first", "2025-06-02", "--last", "2025-06-02"]) == 0
+    one_day = ["--first", "2025-06-02", "--last", "2025-06-02"]
+    assert main(["backfill", *history, *target, *one_day]) == 0
     assert units() == [(1,)]
 
     assert main(["unused-folders", *target]) == 0
     assert capsys.readouterr().out.count(DAILY_MART) == 2
     assert main(["snapshot", *target]) == main(["quarantine", *history, *target]) == 0
     stored = Warehouse(spark, warehouse.folder)
-    assert stored.read("dim_products_history").count() == stored.read("rejected_web_sales").count() == 1
+    assert stored.read("dim_products_history").count() == 1
+    assert stored.read("rejected_web_sales").count() == 1
 
 
 def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
     for feed, raw in feeds_of(spark, order("W1"), receipt("R1")).items():
         raw.write.parquet(f"{tmp_path}/{feed.name}")
-    folders = ["--web", f"{tmp_path}/web", "--pos", f"{tmp_path}/pos", "--warehouse", warehouse.folder]
-    assert main(["stream", "--job", "gold", *folders, "--tables", FACT]) == 0
+    folders = ["--web", f"{tmp_path}/web", "--pos", f"{tmp_path}/pos"]
+    target = ["--warehouse", warehouse.folder, "--tables", FACT]
+    assert main(["stream", "--job", "gold", *folders, *target]) == 0
     assert values(Warehouse(spark, warehouse.folder).read(FACT, "order_id")) == [("R1",), ("W1",)]
 
 
-def test_every_analysis_runs_on_a_stored_warehouse(spark, built):
-    folder, _ = built
-    options = ["--warehouse", folder, "--extract", data_dir("sf0.001"), *CLOCK]
-    for name in ANALYSES:
-        assert main(["analyze", "--name", name, *options]) == 0
-        assert not Warehouse(spark, folder).read(name).isEmpty(), name
+def test_every_analysis_runs_beside_the_others_on_a_stored_warehouse(spark, built, tmp_path):
+    # The smallest extract has too few receipts a day for any silence to stand out.
+    def has_rows(name):
+        extract = data_dir("sf0.01" if name == "feed_outages" else "sf0.001")
+        commands.analyze(spark, name, built[0], f"{tmp_path}/{name}", AS_OF, extract)
+        return not Warehouse(spark, f"{tmp_path}/{name}").read(name).isEmpty()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert dict(zip(ANALYSES, pool.map(has_rows, ANALYSES))) == dict.fromkeys(ANALYSES, True)

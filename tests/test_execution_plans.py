@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -41,11 +42,16 @@ def test_copies_of_an_order_are_dropped_before_its_only_shuffle(extract, plan_of
 @pytest.mark.parametrize("dimension", [Extract.customers, Extract.products])
 def test_dimensions_shuffle_single_sales_only_to_deduplicate(extract, plan_of, dimension):
     found = steps(plan_of(dimension(extract)))
-    feeding_a_shuffle = [step for step, following in zip(found, found[1:]) if following == "Exchange"]
+    feeding_a_shuffle = [step for step, following in pairwise(found) if following == "Exchange"]
     assert feeding_a_shuffle[:2] == ["WindowGroupLimit"] * 2
     assert all(step.endswith("Aggregate") for step in feeding_a_shuffle[2:])
 
 
+def test_summaries_do_not_read_the_columns_after_the_price(extract, plan_of):
+    scanned = re.findall(r"ReadSchema: .*", plan_of(extract.daily()))
+    assert [columns.endswith("price:decimal(18,4)>") for columns in scanned] == [True, True]
+
+
 def test_the_mart_does_not_multiply_rows_to_count_distinct_values(extract, plan_of):
     assert "Expand" not in steps(plan_of(extract.daily()))
 
@@ -55,11 +61,13 @@ def test_best_sellers_need_no_full_sort(extract, plan_of):
 
 
 def test_a_check_reads_only_its_column(extract, plan_of):
-    assert "ReadSchema: struct<order_id:string>" in plan_of(check_unique(extract.raw(WEB), "order_id"))
+    plan = plan_of(check_unique(extract.raw(WEB), "order_id"))
+    assert "ReadSchema: struct<order_id:string>" in plan
 
 
 def test_the_dashboard_selection_reaches_the_scan(extract, warehouse, plan_of):
-    plan = plan_of(panels.executive_kpis(warehouse.publish(DAILY_MART, extract.daily()), "WEB", "US"))
+    mart = warehouse.publish(DAILY_MART, extract.daily())
+    plan = plan_of(panels.executive_kpis(mart, "WEB", "US"))
     assert "EqualTo(sales_channel,WEB), EqualTo(country,US)" in plan
 
 

@@ -27,7 +27,10 @@ def test_nothing_sums_to_zero_and_has_no_mean(spark):
 def test_quotient_agrees_with_decimal_arithmetic(spark):
     draw = random.Random(0)
     cases = [
-        (Decimal(draw.randrange(-(10**digits), 10**digits)) / 100, draw.choice([1, 2, 3, 8, 10**12]))
+        (
+            Decimal(draw.randrange(-(10**digits), 10**digits)) / 100,
+            draw.choice([1, 2, 3, 8, 10**12]),
+        )
         for digits in range(1, 18)
         for _ in range(20)
     ]

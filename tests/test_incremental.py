@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.incremental.backfill import backfill_daily_mart
 from tallyhouse.incremental.history import merge_snapshot
-from tallyhouse.incremental.ledger import LEDGER, apply_versions
+from tallyhouse.incremental.ledger import LEDGER, apply_versions, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS, TIER_CHANGES
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import gold
+from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.extract import Extract
 from tallyhouse.plans.silver import all_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, PRODUCTS
 from tallyhouse.sources.layouts import MART_BY_DAY, PERIOD_SETTING
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 from tests.support import AS_OF, assert_same, feeds_of, order, sales_of, settings, values
 
 LATER = datetime(2025, 7, 7, 18)
@@ -100,6 +101,19 @@ def test_a_table_that_missed_a_batch_catches_up(warehouse):
     assert values(warehouse.read(FACT), "order_id") == [("W1",), ("W2",), ("W3",)]
 
 
+def test_a_delivery_cannot_replace_the_tables_of_a_full_refresh(spark, warehouse):
+    merge(warehouse, order("W1"))
+    everything = feeds_of(spark, order("W1"), order("W2"))
+    build_warehouse(warehouse, everything, AS_OF)
+    with pytest.raises(NotBuiltError, match="load the history"):
+        merge(warehouse, order("W3"))
+    assert values(warehouse.read(FACT), "order_id") == [("W1",), ("W2",)]
+
+    load_history(warehouse, all_versions(everything), AS_OF, [MAINTAINERS[FACT]])
+    merge(warehouse, order("W3"))
+    assert values(warehouse.read(FACT), "order_id") == [("W1",), ("W2",), ("W3",)]
+
+
 def test_tier_changes_are_logged_as_customers_appear_fall_and_vanish(warehouse):
     merge(warehouse, order("W1"), order("W2"), order("W3", customer_id="C2"), tables=[CUSTOMERS])
     moved, voided = correction("W2", 1, customer_id="C3"), correction("W3", 1, quantity=0)
@@ -117,7 +131,8 @@ def test_tier_changes_are_logged_as_customers_appear_fall_and_vanish(warehouse):
 @pytest.mark.parametrize("layout", [MART_BY_DAY, None])
 def test_backfill_restates_its_range_and_nothing_else(spark, warehouse, layout):
     published = [order("W1", order_date=JANUARY), order("W2")]
-    warehouse.publish(DAILY_MART, gold.daily_channel_performance(sales_of(spark, *published)), layout)
+    earlier_mart = gold.daily_channel_performance(sales_of(spark, *published))
+    warehouse.publish(DAILY_MART, earlier_mart, layout)
     last = date(2025, 6, 3)
     outside = correction("W1", 1, order_date=JANUARY, quantity=9)
     moved_out, new = order("W2", order_date=JULY), order("W3", order_date=last)

@@ -58,7 +58,9 @@ def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark):
     assert cost <= 1.05 * min(converged_cost(points, seed) for seed in range(10))
 
 
-@pytest.mark.parametrize("spends", [[], [1.0], [1.0, 2.0], [1.0, 1.0001, 1.0002, 1.0003, 1.0004, 9.0]])
+@pytest.mark.parametrize(
+    "spends", [[], [1.0], [1.0, 2.0], [1.0, 1.0001, 1.0002, 1.0003, 1.0004, 9.0]]
+)
 def test_few_distinct_customers_fill_as_many_segments_as_they_can(spark, warehouse, spends):
     schema = ", ".join(f"{name} double" for name in segments.FEATURES)
     features = small_frame(spark, [(0.1, 0.7, spend) for spend in spends * 3], schema)
@@ -103,7 +105,8 @@ def test_scoring_needs_a_trained_model(spark, warehouse):
 def test_repurchase_beats_the_overall_share_and_matches_recency(spark):
     scored = result_of(queries.repurchase_propensity, spark).sort_values("customer_id")
     wanted = exact(
-        "SELECT customer_id, DATE '2025-03-31' - max(order_date) FILTER (order_date < '2025-04-01'), "
+        "SELECT customer_id, "
+        "DATE '2025-03-31' - max(order_date) FILTER (order_date < '2025-04-01'), "
         "max(order_date) >= '2025-04-01' FROM known GROUP BY 1 "
         "HAVING min(order_date) < '2025-04-01' ORDER BY 1"
     )
@@ -148,7 +151,8 @@ def test_sales_after_the_cutoff_do_not_move_a_customer_outlook(spark, warehouse)
         scored = outlook.score_repurchase(warehouse, spend)
         return scored.select("customer_id", "repurchase_probability", "predicted_spend")
 
-    assert_same(predictions(everything), predictions(everything.where(F.col("order_date") <= cutoff)))
+    up_to_cutoff = everything.where(F.col("order_date") <= cutoff)
+    assert_same(predictions(everything), predictions(up_to_cutoff))
 
 
 def test_revenue_forecast_beats_repeating_the_last_week(spark):
@@ -192,7 +196,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
         assert list(theirs.position) == list(range(1, 11))
         assert theirs.score.is_monotonic_decreasing
         assert len(set(theirs.product_id) - owned[customer]) == 10
-        assert list(theirs.bought_later) == [(customer, pick) in later for pick in theirs.product_id]
+        bought = [(customer, pick) in later for pick in theirs.product_id]
+        assert list(theirs.bought_later) == bought
 
     buyers = early.groupby("product_id").customer_id.nunique()
     best_sellers = list(buyers.sort_values(ascending=False, kind="stable").index)

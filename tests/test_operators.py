@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -17,14 +17,16 @@ from tallyhouse.operators.graph import connected_components, pagerank
 from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.operators.running import running_sums
 from tallyhouse.operators.sampling import stratified_sample
-from tallyhouse.operators.series import fill_calendar
+from tallyhouse.operators.series import fill_calendar, missing_ranges
 from tests.support import settings, values
 
 
 def skewed_rows(count=300):
     draw = random.Random(0)
     keys = ["hot", "hot", "hot", None]
-    return [(draw.choice([*keys, f"k{draw.randrange(40)}"]), draw.randrange(9)) for _ in range(count)]
+    return [
+        (draw.choice([*keys, f"k{draw.randrange(40)}"]), draw.randrange(9)) for _ in range(count)
+    ]
 
 
 @pytest.mark.usefixtures("as_at_scale")
@@ -82,6 +84,26 @@ def test_running_sums_continue_from_block_to_block(spark, count):
     assert totals == {"place": count, "sum": sums[-1] if sums else 0}
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_missing_ranges_agree_with_walking_the_sorted_numbers(spark):
+    draw = random.Random(0)
+    series = {
+        "dense": [draw.randrange(-200, 200) for _ in range(500)],
+        "word edges": [0, 63, 64, 127, 192, 10**17],
+        "whole": list(range(130)),
+        None: [5, 7],
+        "single": [1],
+    }
+    rows = [(name, number) for name in series for number in [*series[name], None]]
+    found = missing_ranges(small_frame(spark, rows, "name string, number long"), ["name"], "number")
+    assert Counter(map(tuple, found.collect())) == Counter(
+        (name, low + 1, high - 1)
+        for name, numbers in series.items()
+        for low, high in pairwise(sorted(numbers))
+        if high - low > 1
+    )
+
+
 def test_calendar_is_filled_from_each_first_date_to_the_end(spark):
     rows = [("a", date(2025, 1, 1), 5), ("a", date(2025, 3, 1), 7), ("b", date(2025, 5, 1), 1)]
     frame = small_frame(spark, rows, "series string, month date, sold int")
@@ -94,7 +116,10 @@ def test_latest_before_agrees_with_trying_every_pair(spark):
     draw, within = random.Random(0), timedelta(days=2)
     times = [None, *(datetime(2025, 3, 1) + timedelta(hours=8 * step) for step in range(60))]
     events, history = (
-        [(draw.choice(["hot", "hot", "hot", "rare", None]), draw.choice(times), n) for n in range(size)]
+        [
+            (draw.choice(["hot", "hot", "hot", "rare", None]), draw.choice(times), number)
+            for number in range(size)
+        ]
         for size in (200, 50)
     )
 

@@ -1,14 +1,14 @@
 """Checks fail on bad tables, audits add up, and injected faults are the ones cleaning catches."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import gold, silver
-from tallyhouse.quality import faults, losses, profiles, rules
+from tallyhouse.quality import completeness, faults, losses, profiles, rules
 from tallyhouse.quality.checks import DataQualityError
 from tallyhouse.sources.feeds import POS, WEB
 from tests.support import AS_OF, feeds_of, order, raw, receipt, sales_of, values
@@ -33,6 +33,14 @@ def test_every_kind_of_check_counts_its_offences(spark):
     summary = rules.check_summary(table, list(checks), {"parent": parent}.get).first()
     assert summary.rows_checked == 7
     assert [result.failures for result in summary.results] == list(checks.values())
+    offenders = [values(check.offenders(table, {"parent": parent}.get), "code") for check in checks]
+    assert ["".join(code or "-" for (code,) in rows) for rows in offenders] == [
+        "aaa",
+        "--",
+        "aaac",
+        "aaac",
+        "aa",
+    ]
 
 
 def test_quarantine_keeps_whole_raw_rows_with_the_first_reason_that_applies(spark, warehouse):
@@ -53,6 +61,30 @@ def test_reconciliation_fails_when_the_mart_lost_a_sale(spark):
         losses.reconcile_revenue(feeds_of(spark, order("W1"), order("W2")), stale_mart, AS_OF)
 
 
+def test_only_a_feeds_own_running_numbers_can_leave_gaps(spark):
+    orders = map(order, ["WEB-0", "WEB-7", "WEB-7", "WEB-8", "WEB-010", "WEB-12", "web-9", None])
+    receipts = map(receipt, ["POS-1", "POS-3", "WEB-11", "POS-" + "9" * 30])
+    versions = silver.all_versions(feeds_of(spark, *orders, *receipts))
+    assert values(completeness.number_gaps(versions)) == [("POS", 2, 2, 1), ("WEB", 9, 11, 3)]
+
+
+def test_a_silence_is_an_outage_only_where_rows_were_to_be_expected(spark):
+    def trade(store, days, receipts_a_day):
+        times = [datetime(2025, 6, day, 9) for day in days] * receipts_a_day
+        return [receipt("R1", store_location=store, sale_datetime=time) for time in times]
+
+    receipts = [
+        *trade("interrupted", [1, 2, 5, 6, 7], 7),
+        *trade("stopped", [1, 2, 3, 4, 30], 5),
+        *trade("small", [1, 7], 1),
+    ]
+    versions = silver.all_versions(feeds_of(spark, *receipts))
+    assert values(completeness.outages(versions, date(2025, 6, 7)).drop("feed")) == [
+        ("interrupted", date(2025, 6, 3), date(2025, 6, 4), 2, 10.0, False),
+        ("stopped", date(2025, 6, 5), date(2025, 6, 6), 2, 10.0, True),
+    ]
+
+
 def test_an_empty_feed_still_has_a_profile_of_every_column(spark):
     profile = profiles.column_profile(raw(spark, WEB, []))
     assert values(profile) == [(name, 0, 0, 0, None, None, None) for name in sorted(WEB.columns)]

@@ -32,7 +32,8 @@ def assert_sorted(rows, column, falling=False):
 def test_the_selection_reaches_only_kpis_and_trend(built):
     everything = by_series(publish.dashboard(built))
     selected = by_series(publish.dashboard(built, "POS", "DE"))
-    assert [panel for panel in everything if everything[panel] != selected[panel]] == ["kpi", "trend"]
+    changed = [panel for panel in everything if everything[panel] != selected[panel]]
+    assert changed == ["kpi", "trend"]
     assert {(point.sales_channel, point.label) for point in selected["trend"]} == {("POS", "DE")}
     assert selected["kpi"][0].revenue == sum(point.revenue for point in selected["trend"])
 

@@ -41,7 +41,7 @@ def test_an_export_replaces_the_last_one_and_is_plain_text(spark, tmp_path):
 
 
 def test_a_file_saved_by_a_spreadsheet_loads(spark, tmp_path):
-    (tmp_path / "web.csv").write_bytes(f"﻿{HEADER}\r\n{RECORD}\r\n".encode())
+    (tmp_path / "web.csv").write_bytes(f"\ufeff{HEADER}\r\n{RECORD}\r\n".encode())
     assert_same(read_feed(spark, WEB, str(tmp_path)), raw(spark, WEB, [order("W1")]))
 
 

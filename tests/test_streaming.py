@@ -85,7 +85,8 @@ def test_hourly_sales_count_each_row_once_across_a_stop(deliver, monkeypatch, af
 
 def test_a_late_receipt_joins_two_sessions(deliver):
     def sessions_after(*receipts):
-        slots = deliver(monitors.stream_register_slots, POS, *receipts).read(monitors.REGISTER_SLOTS)
+        warehouse = deliver(monitors.stream_register_slots, POS, *receipts)
+        slots = warehouse.read(monitors.REGISTER_SLOTS)
         found = values(monitors.register_sessions(slots), "session_start", "session_end")
         return [[(time - NINE).total_seconds() / 60 for time in session] for session in found]
 

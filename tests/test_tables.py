@@ -20,7 +20,9 @@ EXAMPLE = [
     order("W1", customer_name=" Ann ", country=" us ", quantity=2),
     order("W2"),
     order("W2", order_date=date(2025, 7, 15)),
-    order("W3", **GADGET, customer_id=None, quantity=3, unit_price="1.115", order_status="Cancelled"),
+    order(
+        "W3", **GADGET, customer_id=None, quantity=3, unit_price="1.115", order_status="Cancelled"
+    ),
     order("W4", quantity=-1),
     order("W5", unit_price="-15.00"),
     order("W6", country="UNKNOWN"),

@@ -12,7 +12,7 @@ from tallyhouse.sources.feeds import ANONYMOUS_IDS
 from tallyhouse.sources.scratch import checkpoint
 
 CUSTOMER_SKETCHES = "daily_customer_sketches"
-AUDITED_COLUMNS = ("sales_key", "order_id", *MARKET, "order_date", "total_amount")
+AUDITED_COLUMNS = ("order_id", *MARKET, "order_date", "total_amount")
 
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -97,4 +97,4 @@ def category_overlap(sales: DataFrame) -> DataFrame:
 
 def audit_sample(fact: DataFrame, one_in: int = 100) -> DataFrame:
     """A repeatable sample of sales that covers every channel and country, however small."""
-    return stratified_sample(fact.select(*AUDITED_COLUMNS), MARKET, ORDER_KEY, one_in)
+    return stratified_sample(fact.select("sales_key", *AUDITED_COLUMNS), MARKET, ORDER_KEY, one_in)

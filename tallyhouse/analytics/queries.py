@@ -70,7 +70,7 @@ def cross_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account that is probably behind each guest web order."""
-    return identity.attribute_guests(Extract(spark, data_dir).silver(WEB))
+    return identity.attribute_guests(Extract(spark, data_dir).core_sales([WEB]))
 
 
 def star_schema_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,5 +186,5 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of sales for auditors that covers every channel and country."""
-    fact = Extract(spark, data_dir).fact()
-    return estimates.audit_sample(checkpoint(fact.select(*estimates.AUDITED_COLUMNS)))
+    sales = Extract(spark, data_dir).core_sales().select("product_id", *estimates.AUDITED_COLUMNS)
+    return estimates.audit_sample(gold.with_sales_key(checkpoint(sales)))

@@ -1,46 +1,67 @@
-"""Forecasting each market's daily revenue as its own level times its channel's weekly rhythm."""
+"""Forecasting a market's daily revenue: its own level times its channel's trend and rhythm.
+
+All three are medians, which promotions and outages hardly move. A small market borrows the trend
+and the weekly rhythm of its whole channel, since its own would be mostly noise.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import market_series
+from tallyhouse.functions.money import share
 from tallyhouse.plans.gold import MARKET, MART_KEY
 
+_BEAT = ["sales_channel", "weekday"]
+
+# With fewer days to compare, a single promotion could set the trend, and none is assumed.
+_LEAST_TREND_DAYS = 28
+
+
+def _channel_patterns(history: DataFrame, weeks_apart: int) -> DataFrame:
+    """Per channel and weekday: the daily ``growth``, and the ``usual`` revenue as of day 0."""
+    takings, apart = F.col("takings"), 7 * weeks_apart
+    channel = Window.partitionBy("sales_channel")
+    earlier = F.lag(takings, apart).over(channel.orderBy("day"))
+    enough_days = F.count("growth").over(channel) >= _LEAST_TREND_DAYS
+    trend = F.when(enough_days, F.percentile("growth", 0.5).over(channel)).otherwise(0.0)
+    return (
+        history.groupBy(*_BEAT, "day")
+        .agg(F.sum("revenue").alias("takings"))
+        .withColumn("growth", F.log(share(takings, earlier)) / apart)
+        .withColumn("growth", trend)
+        .groupBy(*_BEAT, "growth")
+        .agg(F.median(takings / F.exp(F.col("growth") * F.col("day"))).alias("usual"))
+    )
+
 
 def forecast_revenue(
     daily: DataFrame, last_known: date, days: int = 28, history_weeks: int = 20
 ) -> DataFrame:
-    """Forecast the ``days`` after ``last_known`` from the mart's rows up to that day.
-
-    Rhythm and level are medians, which promotions and outages hardly move. A small market
-    borrows the rhythm of its whole channel, since its own would be mostly noise.
-    """
-    weekday = F.dayofweek("order_date")
+    """Forecast the ``days`` after ``last_known`` from the mart's rows up to that day."""
+    calendar = {
+        "weekday": F.dayofweek("order_date"),
+        "day": F.datediff("order_date", F.lit(last_known)),
+    }
     history = (
         market_series(daily, last_known)
         .where(F.col("order_date") > last_known - timedelta(weeks=history_weeks))
-        .withColumn("weekday", weekday)
-    )
-    beat = ["sales_channel", "weekday"]
-    rhythm = (
-        history.groupBy(*beat, "order_date")
-        .agg(F.sum("revenue").alias("channel_revenue"))
-        .groupBy(*beat)
-        .agg(F.median("channel_revenue").alias("usual"))
+        .withColumns(calendar)
     )
+    patterns = _channel_patterns(history, weeks_apart=max(history_weeks // 2, 1))
+    channel_revenue = F.col("usual") * F.exp(F.col("growth") * F.col("day"))
     levels = (
-        history.join(rhythm, beat)
+        history.join(patterns, _BEAT)
         .groupBy(*MARKET)
-        .agg(F.median(F.try_divide("revenue", "usual")).alias("level"))
+        .agg(F.median(F.try_divide("revenue", channel_revenue)).alias("level"))
     )
     horizon = F.sequence(F.lit(last_known + timedelta(1)), F.lit(last_known + timedelta(days)))
-    forecast = F.coalesce(F.col("level") * F.col("usual"), F.lit(0.0))
+    forecast = F.coalesce(F.col("level") * channel_revenue, F.lit(0.0))
     return (
         levels.withColumn("order_date", F.explode(horizon))
-        .withColumn("weekday", weekday)
-        .join(rhythm, beat, "left")
+        .withColumns(calendar)
+        .join(patterns, _BEAT, "left")
         .select(*MARKET, "order_date", forecast.alias("forecast_revenue"))
     )
 

@@ -1,5 +1,6 @@
 """A folder of Parquet extracts, and the warehouse's tables as lazy views over it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -82,9 +83,9 @@ class Extract:
         """The conformed sales of both feeds."""
         return silver.conformed_sales(*map(self.silver, FEEDS))
 
-    def core_sales(self) -> DataFrame:
+    def core_sales(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """The conformed sales without time, payment, status and platform, which is cheaper."""
-        return silver.core_sales(self.feeds(), self.as_of)
+        return silver.core_sales({feed: self.raw(feed) for feed in feeds}, self.as_of)
 
     def fact(self) -> DataFrame:
         """The sales fact."""

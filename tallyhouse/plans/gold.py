@@ -32,10 +32,15 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("customer_id").isin(*ANONYMOUS_IDS))
 
 
+def with_sales_key(sales: DataFrame) -> DataFrame:
+    """Add the ``sales_key`` that a sale has in every run."""
+    return sales.withColumn("sales_key", surrogate_key("order_id", "product_id", "sales_channel"))
+
+
 def fct_sales(sales: DataFrame) -> DataFrame:
-    """The sales fact: every conformed sale under a key that is the same in every run."""
-    return sales.select(
-        surrogate_key("order_id", "product_id", "sales_channel").alias("sales_key"),
+    """The sales fact: every conformed sale under its key."""
+    return with_sales_key(sales).select(
+        "sales_key",
         "order_id",
         "sales_channel",
         "order_date",

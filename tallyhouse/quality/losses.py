@@ -62,7 +62,7 @@ def lost_orders(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
         .where(F.col("valid_versions").between(1, F.col("versions") - 1))
     )
     contenders = lookup_join(versions, checkpoint(disputed), ["order_id"], "inner")
-    order = silver.version_order(versions)
+    order = silver.version_order(versions, silver.CORE_DETAILS)
     best_of_each_kind = dedup_latest(contenders, ["order_id", "valid"], order)
     ranked = top_per_key(best_of_each_kind, ["order_id"], order, 2, "place")
     hidden = ranked.where(F.col("valid") & (F.col("place") == 2))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.extract import EXTRACTED_AT, Extract, new_warehouse
+from tallyhouse.plans.gold import with_sales_key
 from tallyhouse.plans.tables import DAILY_MART, store_tables
 from tallyhouse.quality import audits, checks, completeness, faults, losses, profiles, rules
 from tallyhouse.sources.csv_lines import audit_files
@@ -42,7 +43,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose product is missing from the catalogue."""
     extract = Extract(spark, data_dir)
-    sales = extract.fact().select(
+    sales = with_sales_key(extract.core_sales()).select(
         "sales_key", "order_id", "sales_channel", "order_date", "product_id", "total_amount"
     )
     catalog = extract.table("product_catalog")
@@ -51,8 +52,8 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_positive_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose total rounds to nothing, once all updates are in."""
-    fact = Extract(spark, data_dir).updated().fact()
-    offenders = checks.check_positive(fact, "total_amount")
+    sales = with_sales_key(Extract(spark, data_dir).updated().core_sales())
+    offenders = checks.check_positive(sales, "total_amount")
     return offenders.select("sales_key", "order_id", "sales_channel", "total_amount")
 
 

@@ -184,6 +184,18 @@ def test_revenue_forecast_follows_the_week_and_ignores_spikes_and_the_future(spa
     ]
 
 
+def test_revenue_forecast_keeps_up_with_steady_growth(spark):
+    # With many sales the noise averages out, and lagging behind the trend is the only error left.
+    def revenue(day):
+        return 1e6 * (1 + day.weekday()) * 1.002 ** (day - MAY).days
+
+    days = [MAY - timedelta(age) for age in range(200)]
+    rows = [(day, "WEB", "US", Decimal(f"{revenue(day):.2f}")) for day in days]
+    schema = "order_date date, sales_channel string, country string, total_revenue decimal(18,2)"
+    found = values(forecast.forecast_revenue(small_frame(spark, rows, schema), MAY))
+    assert [predicted / revenue(day) for *_, day, predicted in found] == pytest.approx([1] * 28)
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark):
     sales = exact("SELECT customer_id, product_id, order_date FROM known").dropna()
     early = sales[sales.order_date < MAY]

@@ -4,6 +4,8 @@ Cancelled and returned orders count like any other, and both dimensions are summ
 sales: a product that never sold has no row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ REPEAT_ORDERS = 2
 # The names shown for the two placeholder customers.
 ANONYMOUS_NAMES = {WEB.anonymous_id: "Guest Web Shopper", POS.anonymous_id: "Anonymous Walk-in"}
 
+# The figures of a dimension's totals that are an extreme of its sales. All others are sums.
+LEAST_FIGURES = ("first_day", "lowest_price")
+GREATEST_FIGURES = ("label", "last_day", "highest_price")
+
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that belong to a known customer rather than to a placeholder."""
@@ -92,17 +98,17 @@ def sales_in(channel: str) -> Column:
     return F.count_if(F.col("sales_channel") == channel)
 
 
-def _per_label(sales: DataFrame, key: str, label: str, **figures: Column) -> DataFrame:
-    """Sum the sales of each ``key`` under each of its labels, counting every order once per key.
+def _totals(sales: DataFrame, key: Sequence[str], label: str, **figures: Column) -> DataFrame:
+    """Sum the sales of each ``key``, counting every order once and keeping the greatest label.
 
-    Picking the greatest of several texts makes Spark sort instead of hash, so the dimensions do
-    that on these few rows. The one shuffle of single sales is by order, where no key is hot.
+    Picking the greatest of several texts makes Spark sort instead of hash, so the sales are first
+    summed per label. The one shuffle of single sales is by order, where no key is hot.
     """
-    same_order = Window.partitionBy("order_id", key).orderBy("sales_channel")
+    same_order = Window.partitionBy("order_id", *key).orderBy("sales_channel")
     counted_id = F.when(F.row_number().over(same_order) == 1, F.col("order_id"))
-    return (
+    per_label = (
         sales.withColumn("counted_id", counted_id)
-        .groupBy(key, label)
+        .groupBy(*key, F.col(label).alias("label"))
         .agg(
             F.count("*").alias("sales"),
             F.count("counted_id").alias("orders"),
@@ -111,54 +117,80 @@ def _per_label(sales: DataFrame, key: str, label: str, **figures: Column) -> Dat
             *(figure.alias(name) for name, figure in figures.items()),
         )
     )
+    extremes = dict.fromkeys(LEAST_FIGURES, F.min) | dict.fromkeys(GREATEST_FIGURES, F.max)
+    return per_label.groupBy(*key).agg(
+        *(
+            extremes.get(figure.name, F.sum)(figure.name).cast(figure.dataType).alias(figure.name)
+            for figure in per_label.drop(*key).schema
+        )
+    )
 
 
-def dim_customers(sales: DataFrame) -> DataFrame:
-    """One row per customer with lifetime figures, display name, preferred channel and tier."""
-    names = _per_label(
+def customer_totals(sales: DataFrame, *also_by: str) -> DataFrame:
+    """The sums and extremes from which each customer is described."""
+    return _totals(
         sales,
-        "customer_id",
+        ["customer_id", *also_by],
         "customer_name",
         first_day=F.min("order_date"),
         last_day=F.max("order_date"),
         web_sales=sales_in(WEB.channel),
-        pos_sales=sales_in(POS.channel),
     )
-    customer_id = F.col("customer_id")
-    return names.groupBy(customer_id).agg(
-        customer_display_name(customer_id, F.max("customer_name")).alias("customer_name"),
-        F.min("first_day").alias("first_order_date"),
-        F.max("last_day").alias("last_order_date"),
-        F.sum("orders").alias("total_orders"),
-        F.sum("units").alias("total_units_purchased"),
-        money_sum("revenue").alias("lifetime_spend"),
-        exact_quotient(F.sum("revenue"), F.sum("sales")).alias("avg_order_value"),
-        preferred_channel(F.sum("web_sales"), F.sum("pos_sales")).alias("preferred_channel"),
-        customer_tier(customer_id, F.sum("orders")).alias("customer_tier"),
+
+
+def describe_customers(totals: DataFrame) -> DataFrame:
+    """The rows of the customer dimension for some ``customer_totals``."""
+    customer_id, sales, web_sales = map(F.col, ("customer_id", "sales", "web_sales"))
+    return totals.select(
+        customer_id,
+        customer_display_name(customer_id, F.col("label")).alias("customer_name"),
+        F.col("first_day").alias("first_order_date"),
+        F.col("last_day").alias("last_order_date"),
+        F.col("orders").alias("total_orders"),
+        F.col("units").alias("total_units_purchased"),
+        F.col("revenue").alias("lifetime_spend"),
+        exact_quotient(F.col("revenue"), sales).alias("avg_order_value"),
+        preferred_channel(web_sales, sales - web_sales).alias("preferred_channel"),
+        customer_tier(customer_id, F.col("orders")).alias("customer_tier"),
     )
 
 
-def dim_products(sales: DataFrame) -> DataFrame:
-    """One row per product sold, under the greatest of the labels that the feeds gave it."""
-    labels = _per_label(
+def dim_customers(sales: DataFrame) -> DataFrame:
+    """One row per customer with lifetime figures, display name, preferred channel and tier."""
+    return describe_customers(customer_totals(sales))
+
+
+def product_totals(sales: DataFrame, *also_by: str) -> DataFrame:
+    """The sums and extremes from which each product is described."""
+    return _totals(
         sales,
-        "product_id",
+        ["product_id", *also_by],
         "category",
         lowest_price=F.min("unit_price"),
         highest_price=F.max("unit_price"),
         all_prices=money_sum("unit_price"),
     )
-    return labels.groupBy("product_id").agg(
-        F.max("category").alias("category"),
-        F.min("lowest_price").alias("min_unit_price"),
-        F.max("highest_price").alias("max_unit_price"),
-        exact_quotient(F.sum("all_prices"), F.sum("sales")).alias("avg_unit_price"),
-        F.sum("units").alias("total_units_sold"),
-        money_sum("revenue").alias("total_revenue"),
-        F.sum("orders").alias("total_orders"),
+
+
+def describe_products(totals: DataFrame) -> DataFrame:
+    """The rows of the product dimension for some ``product_totals``."""
+    return totals.select(
+        "product_id",
+        F.col("label").alias("category"),
+        F.col("lowest_price").alias("min_unit_price"),
+        F.col("highest_price").alias("max_unit_price"),
+        exact_quotient(F.col("all_prices"), F.col("sales")).alias("avg_unit_price"),
+        F.col("units").alias("total_units_sold"),
+        F.col("revenue").alias("total_revenue"),
+        F.col("orders").alias("total_orders"),
     )
 
 
+def dim_products(sales: DataFrame) -> DataFrame:
+    """One row per product sold, under the greatest of the labels that the feeds gave it."""
+    return describe_products(product_totals(sales))
+
+
 def daily_channel_performance(fact: DataFrame) -> DataFrame:
     """The daily mart: orders, customers, units and revenue per day, channel and country.
 

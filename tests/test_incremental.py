@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.incremental.backfill import backfill_daily_mart
 from tallyhouse.incremental.history import merge_snapshot
-from tallyhouse.incremental.ledger import LEDGER, apply_versions, load_history
+from tallyhouse.incremental.ledger import LEDGER, Batch, apply_versions, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS, TIER_CHANGES
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import gold
@@ -17,7 +17,7 @@ from tallyhouse.plans.silver import all_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, PRODUCTS
 from tallyhouse.sources.layouts import MART_BY_DAY, PERIOD_SETTING
 from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
-from tests.support import AS_OF, assert_same, feeds_of, order, sales_of, settings, values
+from tests.support import AS_OF, assert_same, feeds_of, order, receipt, sales_of, settings, values
 
 LATER = datetime(2025, 7, 7, 18)
 JANUARY, JUNE, JULY = date(2025, 1, 5), date(2025, 6, 2), date(2025, 7, 3)
@@ -114,6 +114,20 @@ def test_a_delivery_cannot_replace_the_tables_of_a_full_refresh(spark, warehouse
     assert values(warehouse.read(FACT), "order_id") == [("W1",), ("W2",), ("W3",)]
 
 
+def test_a_customers_history_is_read_again_only_when_an_extreme_falls_back(warehouse, monkeypatch):
+    def figures_after(*rows):
+        merge(warehouse, *rows, tables=[CUSTOMERS])
+        figures = ("customer_name", "first_order_date", "total_orders", "lifetime_spend")
+        return values(warehouse.read(CUSTOMERS), *figures)
+
+    figures_after(order("W1", order_date=JANUARY, customer_name="Zoe"), order("W2"))
+    with monkeypatch.context() as patch:
+        patch.delattr(Batch, "sales")
+        assert figures_after(receipt("W2", loyalty_card_no="C1")) == [("Zoe", JANUARY, 2, 30)]
+        assert figures_after(correction("W2", 1, quantity=0)) == [("Zoe", JANUARY, 2, 20)]
+    assert figures_after(correction("W1", 1, quantity=0)) == [("In-Store Customer", JUNE, 1, 10)]
+
+
 def test_tier_changes_are_logged_as_customers_appear_fall_and_vanish(warehouse):
     merge(warehouse, order("W1"), order("W2"), order("W3", customer_id="C2"), tables=[CUSTOMERS])
     moved, voided = correction("W2", 1, customer_id="C3"), correction("W3", 1, quantity=0)

@@ -5,12 +5,11 @@ knows how far a build got, and a build that was stopped can be resumed from ther
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from tallyhouse.operators.frames import small_frame, stack
 from tallyhouse.plans.bronze import publish_bronze
 from tallyhouse.plans.tables import MODELS, Inputs, Model
 from tallyhouse.quality.rules import CHECKS, check_summary
+from tallyhouse.session import background_jobs
 from tallyhouse.sources.csv_files import read_feed
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
@@ -103,9 +103,9 @@ def resume_build(
             return Outcome(model.name, SKIPPED)
         return _store_and_check(warehouse, model, Inputs(bronze, as_of, read_when_done), attempt)
 
-    with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
+    with background_jobs(warehouse.spark, len(MODELS)) as start:
         for name, model in MODELS.items():
-            started[name] = pool.submit(inheritable_thread_target(warehouse.spark)(finish), model)
+            started[name] = start(finish, model)
     return [future.result() for future in started.values()]
 
 

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,17 +11,22 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Calls a function with the given arguments in the background.
+Starter = Callable[..., Future]
+
 
 def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
     """A builder with the settings the jobs count on; master and sizing are left to the caller.
 
     ANSI mode makes an amount that overflows its column fail the job instead of turning null.
-    Adaptive execution sizes the shuffles and splits oversized partitions.
+    Adaptive execution sizes the shuffles and splits oversized partitions. The larger code cache
+    lets a stream reuse the code that Spark generated for its earlier batches.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "UTC")
     )
 
@@ -30,11 +36,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def background_jobs(spark: SparkSession, count: int) -> Iterator[Starter]:
+    """Gives a function that starts up to ``count`` jobs at once. The block ends when all have."""
+    with ThreadPoolExecutor(max_workers=max(count, 1)) as pool:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``job`` for a handful of items at once, so that none waits on another's stragglers."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with background_jobs(spark, len(items)) as start:
+        running = [start(job, item) for item in items]
     return [future.result() for future in running]

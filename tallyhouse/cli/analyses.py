@@ -11,10 +11,11 @@ from tallyhouse.cli.sources import Sources
 from tallyhouse.models import forecast, outlook, recommendations, returns, segments
 from tallyhouse.plans.silver import all_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, PRODUCTS
-from tallyhouse.quality import audits, completeness, profiles
+from tallyhouse.quality import audits, checks, completeness, profiles
 from tallyhouse.reports import panels
 from tallyhouse.sources.feeds import FEEDS, POS, WEB
 from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.streaming import monitors
 
 # Web orders younger than this may still come back, so they are scored and not learned from.
 _RETURN_WINDOW = timedelta(days=60)
@@ -109,7 +110,11 @@ ANALYSES: dict[str, Callable[[Sources], DataFrame]] = {
         data.feeds[POS], data[POS.silver_table]
     ),
     "store_pickup_orders": lambda data: stores.pickup_orders(data[FACT]),
+    "register_sessions": lambda data: monitors.register_sessions(data[monitors.REGISTER_SLOTS]),
     # Products
+    "check_relationships": lambda data: checks.check_relationships(
+        data[FACT], "product_id", data.extract.table("product_catalog"), "product_id"
+    ),
     "product_ranking": lambda data: panels.product_ranking(data[PRODUCTS]),
     "top_products_by_market": lambda data: products.top_products_by_market(data[FACT]),
     "product_abc_classes": lambda data: products.abc_classes(

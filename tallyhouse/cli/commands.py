@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cli.analyses import ANALYSES
-from tallyhouse.cli.sources import Paths, Sources, feed_files, open_feeds
+from tallyhouse.cli.sources import Paths, Sources, feed_files, feed_stream, open_feeds
 from tallyhouse.functions.clock import now, wall_time
 from tallyhouse.incremental.backfill import backfill_daily_mart
-from tallyhouse.incremental.history import merge_snapshot
+from tallyhouse.incremental.history import FACT_CHANGES, changes_between, merge_snapshot
 from tallyhouse.incremental.ledger import apply_versions, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS
-from tallyhouse.operators.frames import stack
 from tallyhouse.plans.build import PASSED, Outcome, build_warehouse, resume_build
 from tallyhouse.plans.ingest import ingest_feed
 from tallyhouse.plans.silver import all_versions
@@ -30,7 +29,7 @@ from tallyhouse.sources.feeds import FEEDS, POS, WEB
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import monitors
-from tallyhouse.streaming.runner import arriving_files, await_all
+from tallyhouse.streaming.runner import await_all
 from tallyhouse.streaming.tables import stream_bronze, stream_gold
 
 DIMENSION_KEYS = {CUSTOMERS: "customer_id", PRODUCTS: "product_id"}
@@ -196,6 +195,17 @@ def merge(
     load(target, versions, as_of or now(), [MAINTAINERS[name] for name in tables])
 
 
+def changes(spark: SparkSession, warehouse: str, since: int, out: str) -> None:
+    """Store the inserts, updates and deletes in the fact since an earlier warehouse version.
+
+    Prints the version that they lead up to, which is the next run's --since.
+    """
+    latest = Warehouse(spark, warehouse)
+    found = changes_between(Warehouse(spark, warehouse, since), latest)
+    stored = Warehouse(spark, out).publish(FACT_CHANGES, found)
+    _print({"version": latest.version, "changes": stored.count()})
+
+
 def backfill(
     spark: SparkSession,
     warehouse: str,
@@ -229,10 +239,11 @@ def stream(
     as_of: datetime | None = None,
     every: str | None = None,
     tables: Sequence[str] = tuple(MAINTAINERS),
+    feed_format: str = "csv",
 ) -> None:
-    """Follow the Parquet files that arrive in the feeds' folders, resuming where it left off."""
+    """Follow the files that arrive in the feeds' folders, resuming where it left off."""
     feeds = {
-        feed: stack(arriving_files(spark, folder, feed.updates_schema) for folder in folders)
+        feed: feed_stream(spark, feed, folders, feed_format)
         for feed, folders in ((WEB, web), (POS, pos))
     }
     timing = {"as_of": as_of, "every": every}
@@ -266,6 +277,15 @@ def analyze(
     results.publish(name, ANALYSES[name](Sources(stored, results, as_of or now(), extract)))
 
 
+def describe(spark: SparkSession, warehouse: str) -> None:
+    """Print each table's columns, and the Parquet folders from which other tools can read it."""
+    stored = Warehouse(spark, warehouse)
+    for name in stored.table_names:
+        table = stored.table(name)
+        columns = {column.name: column.dataType.simpleString() for column in table.schema}
+        _print(dict(table=name, version=stored.version, columns=columns, folders=table.folders()))
+
+
 def unused_folders(spark: SparkSession, warehouse: str) -> None:
     """List the table folders that the newest commit no longer refers to."""
     for folder in Warehouse(spark, warehouse).unused_folders():

@@ -31,10 +31,12 @@ COMMANDS = (
     commands.quarantine,
     commands.reconcile,
     commands.merge,
+    commands.changes,
     commands.backfill,
     commands.snapshot,
     commands.stream,
     commands.analyze,
+    commands.describe,
     commands.unused_folders,
 )
 
@@ -54,6 +56,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "tables": {"nargs": "+", "choices": tuple(MAINTAINERS), "help": "the tables to keep current"},
     "history": {"action": "store_true", "help": "the feeds hold everything received so far"},
     "only": {"nargs": "+", "choices": tuple(CHECKS), "help": "the tables to check"},
+    "since": {"type": int, "metavar": "VERSION", "help": "as printed by describe or the last run"},
     "sql": {"help": "a SELECT statement"},
     "web_rate": {"type": float, "help": "the share of web orders to spoil"},
     "pos_rate": {"type": float, "help": "the share of till receipts to spoil"},

@@ -6,12 +6,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.clock import in_utc
+from tallyhouse.functions.clock import clock_time, in_utc
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.extract import Extract
-from tallyhouse.sources.csv_files import read_feed
+from tallyhouse.sources.csv_files import read_feed, stream_feed
 from tallyhouse.sources.feeds import FEEDS, POS, WEB, Feed
 from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
+from tallyhouse.streaming.runner import arriving_files
 
 Paths = Sequence[str]
 
@@ -23,6 +24,14 @@ def feed_files(spark: SparkSession, feed: Feed, paths: Paths, feed_format: str)
     return spark.read.schema(feed.updates_schema).parquet(*paths)
 
 
+def feed_stream(spark: SparkSession, feed: Feed, folders: Paths, feed_format: str) -> DataFrame:
+    """A stream of a feed's arriving files. A CSV row's ``loaded_at`` is the time of its batch."""
+    if feed_format == "csv":
+        rows = stack(stream_feed(spark, feed, folder) for folder in folders)
+        return rows.withColumn("loaded_at", clock_time(None))
+    return stack(arriving_files(spark, folder, feed.updates_schema) for folder in folders)
+
+
 def open_feeds(
     warehouse: Warehouse, web: Paths, pos: Paths, feed_format: str
 ) -> dict[Feed, DataFrame]:

@@ -14,7 +14,7 @@ from tallyhouse.plans.ingest import ingest_feed
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import export_feed, read_feed
 from tallyhouse.sources.feeds import FEEDS, POS, WEB, Feed
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import Scratch, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -24,8 +24,7 @@ def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return warehouse.read(name)
 
 
-def _exported(extract: Extract) -> dict[Feed, str]:
-    folder = scratch_folder(extract.spark, "export")
+def _exported(extract: Extract, folder: str) -> dict[Feed, str]:
     written = side_by_side(
         extract.spark, lambda feed: export_feed(extract.raw(feed), feed, folder), FEEDS
     )
@@ -82,9 +81,10 @@ def ingest_pos_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both feeds as CSV files, and return what a recipient reads from them."""
+    locations = _exported(Extract(spark, data_dir), scratch_folder(spark, "export"))
     return stack(
         read_feed(spark, feed, folder).select(F.lit(feed.channel).alias("feed"), "*")
-        for feed, folder in _exported(Extract(spark, data_dir)).items()
+        for feed, folder in locations.items()
     )
 
 
@@ -97,8 +97,9 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the feeds over as CSV, run a checked full refresh from the files, and report on it."""
-    locations = _exported(Extract(spark, data_dir))
-    outcomes = build.build_from_csv(new_warehouse(spark), locations, EXTRACTED_AT)
+    with Scratch(spark) as scratch:
+        locations = _exported(Extract(spark, data_dir), scratch.new_path())
+        outcomes = build.build_from_csv(new_warehouse(spark), locations, EXTRACTED_AT)
     return build.outcome_report(spark, outcomes).drop("attempt")
 
 

@@ -1,7 +1,8 @@
 """Feeds as header CSV files that load back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.sources.feeds import RAW_PRICE, Feed
@@ -37,12 +38,21 @@ def export_feed(raw: DataFrame, feed: Feed, folder: str) -> str:
 
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read a feed from a CSV file or folder; a wrong header or unreadable value fails the job."""
+    return _load(spark.read, feed, path)
+
+
+def stream_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """Like ``read_feed``, as a stream of the CSV files that appear anywhere below ``folder``."""
+    return _load(spark.readStream.option("recursiveFileLookup", True), feed, folder)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:
     # Spark's CSV reader drops commas from decimals, reading "12,50" as 1250. A cast refuses it.
     price = feed.raw_name("unit_price")
     price_as_text = StructType(
         [StructField(price, StringType()) if item.name == price else item for item in feed.schema]
     )
-    reader = spark.read.options(
+    reader = reader.options(
         **_DIALECT,
         multiLine=True,
         mode="FAILFAST",

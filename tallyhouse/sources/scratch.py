@@ -31,9 +31,13 @@ class Scratch:
         self._spark = spark
         self._folder = scratch_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """The path of a new subfolder."""
+        return f"{self._folder}/{uuid4().hex}"
+
     def checkpoint(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into Parquet and return them without their lineage."""
-        path = f"{self._folder}/{uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

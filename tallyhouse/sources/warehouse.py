@@ -132,19 +132,23 @@ class Table:
 
 
 class Warehouse:
-    """The tables in a folder, as of the newest commit at the time of opening.
+    """The tables in a folder, as of a given ``version`` or else the newest commit.
 
     There may be many readers but one writing job: a commit fails if another job committed since
     this one opened the warehouse.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._lock = Lock()
         self.version = 0
         self._state: dict[str, Any] = {"tables": {}, "notes": {}}
-        if commits := files.list_names(spark, f"{self.folder}/commits"):
+        if version is not None:
+            if not files.exists(spark, self._commit_file(version)):
+                raise NotBuiltError(f"there is no version {version} in {self.folder}")
+            self._load(version)
+        elif commits := files.list_names(spark, f"{self.folder}/commits"):
             self._load(int(commits[-1].removesuffix(".json")))
 
     def refresh(self) -> None:

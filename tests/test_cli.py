@@ -35,6 +35,8 @@ def built(spark, tmp_path_factory):
     assert main(["export", "--web", *tables, "--out", str(folder)]) == 0
     feeds = ["--web", f"{folder}/raw_web_sales", "--pos", f"{folder}/raw_pos_sales"]
     assert main(["build", *feeds, "--warehouse", f"{folder}/warehouse", *CLOCK]) == 0
+    registers = ["stream", "--job", "registers", *feeds, "--warehouse", f"{folder}/warehouse"]
+    assert main([*registers, *CLOCK]) == 0
     return f"{folder}/warehouse", feeds
 
 
@@ -128,13 +130,28 @@ def test_deliveries_are_merged_and_can_be_restated(spark, warehouse, tmp_path, c
     assert stored.read("rejected_web_sales").count() == 1
 
 
-def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
-    for feed, raw in feeds_of(spark, order("W1"), receipt("R1")).items():
-        raw.write.parquet(f"{tmp_path}/{feed.name}")
-    folders = ["--web", f"{tmp_path}/web", "--pos", f"{tmp_path}/pos"]
-    target = ["--warehouse", warehouse.folder, "--tables", FACT]
-    assert main(["stream", "--job", "gold", *folders, *target]) == 0
-    assert values(Warehouse(spark, warehouse.folder).read(FACT, "order_id")) == [("R1",), ("W1",)]
+def test_a_stream_of_csv_files_corrects_the_fact_and_the_change_is_handed_on(
+    spark, warehouse, tmp_path, capsys
+):
+    def deliver(number, *rows):
+        for feed, raw in feeds_of(spark, *rows).items():
+            export_feed(raw, feed, f"{tmp_path}/{feed.name}/{number}")
+        folders = ["--web", f"{tmp_path}/web", "--pos", f"{tmp_path}/pos"]
+        assert main(["stream", "--job", "gold", *folders, *target, "--tables", FACT]) == 0
+
+    target = ["--warehouse", warehouse.folder]
+    deliver(1, order("W1"), receipt("R1"))
+    assert main(["describe", *target]) == 0
+    fact = next(table for table in printed(capsys) if table["table"] == FACT)
+    assert values(spark.read.parquet(*fact["folders"]), "order_id") == [("R1",), ("W1",)]
+
+    deliver(2, order("W1", quantity=3))
+    out = str(tmp_path / "changes")
+    assert main(["changes", *target, "--since", str(fact["version"]), "--out", out]) == 0
+    assert printed(capsys) == [{"version": 2, "changes": 1}]
+    change = values(Warehouse(spark, out).read("fct_sales_changes"), "order_id", "changed_columns")
+    assert change == [("W1", "quantity,total_amount")]
+    assert main(["changes", *target, "--since", "9", "--out", out]) == 1
 
 
 def test_every_analysis_runs_beside_the_others_on_a_stored_warehouse(spark, built, tmp_path):

@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         description="Retail sales warehouse jobs.",
         epilog="Where --web and --pos are optional, the ingested raw tables are read by default.",
     )
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         about = inspect.getdoc(command)
@@ -96,7 +97,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data failed a check or is not there."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    builder = session_builder().config("spark.ui.enabled", options.pop("spark_ui"))
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         command(spark, **options)
     except (DataQualityError, NotBuiltError) as error:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallyhouse.cli import analyses, commands
@@ -93,16 +95,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _explain(error: Exception) -> str:
+    """The message of an error, followed by those of its causes in the JVM."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error)
+    messages, cause = [], error.java_exception
+    while cause is not None:
+        messages.append(cause.toString().partition("\n")[0])
+        cause = cause.getCause()
+    return "\n  caused by ".join(messages)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data failed a check or is not there."""
+    """Run one command. The exit status is 1 if the data is bad or missing, or a job fails."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     builder = session_builder().config("spark.ui.enabled", options.pop("spark_ui"))
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         command(spark, **options)
-    except (DataQualityError, NotBuiltError) as error:
-        print(f"tallyhouse: {error}", file=sys.stderr)
+    except (DataQualityError, NotBuiltError, PySparkException, Py4JJavaError) as error:
+        print(f"tallyhouse: {_explain(error)}", file=sys.stderr)
         return 1
     finally:
         release_checkpoints()

@@ -13,7 +13,7 @@ from tallyhouse.functions.clock import slot_start
 from tallyhouse.functions.money import TOTAL, line_total, money_sum
 from tallyhouse.plans import silver
 from tallyhouse.sources.feeds import POS
-from tallyhouse.streaming.runner import start_upserts
+from tallyhouse.streaming.runner import start_totals, start_upserts
 
 STORE_HOURS = "store_hourly_sales"
 REGISTER_SLOTS = "register_activity"
@@ -23,47 +23,45 @@ SESSION_GAP_MINUTES = 15
 _REGISTER = ("store_location", "register_no")
 
 
-def till_takings(receipts: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The valid till rows with their ``amount``. Exact resends count once, other versions too.
+def new_takings(receipts: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The valid rows of a till stream with their ``revenue``, each in the first batch that has it.
 
-    A stream remembers a digest of each row rather than the row, to keep its state small.
+    Exact resends count once, and other versions of a receipt count too. This is an aggregate
+    rather than ``dropDuplicates``, which would send all copies of a row to one task: here they
+    are combined before the shuffle. A digest stands in for the columns that are not needed.
     """
     valid = silver.filter_valid(silver.conform_columns(receipts, POS), as_of)
     content = [F.col(POS.shared_name(column)).cast("string") for column in POS.columns]
-    return valid.select(
+    takings = valid.select(
         F.unhex(F.sha2(F.to_json(F.array(*content)), 256)).alias("digest"),
         *_REGISTER,
         "sale_time",
         "quantity",
-        line_total(F.col("quantity"), F.col("unit_price"), TOTAL).alias("amount"),
-    ).dropDuplicates(["digest"])
+        line_total(F.col("quantity"), F.col("unit_price"), TOTAL).alias("revenue"),
+    )
+    return (
+        takings.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*takings.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("digest", "is_new")
+    )
 
 
-def hourly_sales(takings: DataFrame) -> DataFrame:
-    """Sales, units and revenue per store and clock hour."""
-    hour = slot_start(F.col("sale_time"), 60).alias("hour_start")
-    return takings.groupBy("store_location", hour).agg(
-        F.count("*").alias("sale_count"),
-        F.sum("quantity").alias("units"),
-        money_sum("amount").alias("revenue"),
+def _sum_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("store_location", "hour_start").agg(
+        F.sum("sale_count").alias("sale_count"),
+        F.sum("units").alias("units"),
+        money_sum("revenue").alias("revenue"),
     )
 
 
-def register_slots(takings: DataFrame) -> DataFrame:
-    """Each register's sales per slot of time as long as the gap that ends a session.
-
-    Such a slot never spans two sessions, and a late row changes only its own slot.
-    """
-    slot = slot_start(F.col("sale_time"), SESSION_GAP_MINUTES).alias("slot_start")
-    return (
-        takings.dropna(subset=_REGISTER)
-        .groupBy(*_REGISTER, slot)
-        .agg(
-            F.min("sale_time").alias("first_sale"),
-            F.max("sale_time").alias("last_sale"),
-            F.count("*").alias("sale_count"),
-            money_sum("amount").alias("revenue"),
-        )
+def _sum_slots(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(*_REGISTER, "slot_start").agg(
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+        F.sum("sale_count").alias("sale_count"),
+        money_sum("revenue").alias("revenue"),
     )
 
 
@@ -106,19 +104,35 @@ def fault_rates(versions: DataFrame, as_of: datetime | None, alert_percent: int
 def stream_hourly_sales(
     receipts: DataFrame, folder: str, as_of: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Publish the store hours that each batch of till rows changes to the warehouse ``folder``."""
-    hours = hourly_sales(till_takings(receipts, as_of))
-    key = ("store_location", "hour_start")
-    return start_upserts(hours, folder, STORE_HOURS, key, "hour_start", every)
+    """Keep the sales, units and revenue per store and hour current in the warehouse ``folder``."""
+    hours = new_takings(receipts, as_of).withColumns(
+        {
+            "hour_start": slot_start(F.col("sale_time"), 60),
+            "sale_count": F.lit(1),
+            "units": F.col("quantity"),
+        }
+    )
+    return start_totals(hours, folder, STORE_HOURS, _sum_hours, "hour_start", every)
 
 
 def stream_register_slots(
     receipts: DataFrame, folder: str, as_of: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the slots that ``register_sessions`` reads current in the warehouse ``folder``."""
-    slots = register_slots(till_takings(receipts, as_of))
-    key = (*_REGISTER, "slot_start")
-    return start_upserts(slots, folder, REGISTER_SLOTS, key, "slot_start", every)
+    """Keep the slots that ``register_sessions`` reads current in the warehouse ``folder``.
+
+    A slot is as long as the gap that ends a session. It therefore never spans two sessions, and a
+    late row changes only its own slot.
+    """
+    time = F.col("sale_time")
+    slots = new_takings(receipts.dropna(subset=_REGISTER), as_of).withColumns(
+        {
+            "slot_start": slot_start(time, SESSION_GAP_MINUTES),
+            "first_sale": time,
+            "last_sale": time,
+            "sale_count": F.lit(1),
+        }
+    )
+    return start_totals(slots, folder, REGISTER_SLOTS, _sum_slots, "slot_start", every)
 
 
 def stream_fault_rates(

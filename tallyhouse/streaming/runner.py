@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.incremental.merge import merge_rows
 from tallyhouse.sources.layouts import by_period
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 
 # State that grows with the data belongs on disk, and only its changes in each checkpoint.
 _STATE_ON_DISK = {
@@ -87,6 +87,22 @@ def start_job(
         return triggered(writer, every).start()
 
 
+def _merging(
+    table: str, time_column: str, merge: Callable[[Table, DataFrame], Table]
+) -> BatchHandler:
+    """Stores the first batch as a table partitioned by period, and merges the later ones in."""
+
+    def handle(warehouse: Warehouse, rows: DataFrame, notes: Mapping[str, Any]) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            if table in warehouse:
+                merged = merge(warehouse.table(table), scratch.checkpoint(rows))
+            else:
+                merged = warehouse.stage(table, rows, by_period(warehouse.spark, time_column))
+            warehouse.commit({table: merged}, notes)
+
+    return handle
+
+
 def start_upserts(
     aggregate: DataFrame,
     warehouse_folder: str,
@@ -100,13 +116,31 @@ def start_upserts(
     ``time_column`` is the part of ``key`` that the table is partitioned by.
     """
 
-    def upsert(warehouse: Warehouse, changed: DataFrame, notes: Mapping[str, Any]) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            changed = scratch.checkpoint(changed)
-            if table in warehouse:
-                merged = merge_rows(warehouse.table(table), key, delete=changed, insert=changed)
-            else:
-                merged = warehouse.stage(table, changed, by_period(warehouse.spark, time_column))
-            warehouse.commit({table: merged}, notes)
+    def upsert(stored: Table, changed: DataFrame) -> Table:
+        return merge_rows(stored, key, delete=changed, insert=changed)
+
+    handle = _merging(table, time_column, upsert)
+    return start_job(aggregate, warehouse_folder, table, handle, every)
+
+
+def start_totals(
+    stream: DataFrame,
+    warehouse_folder: str,
+    table: str,
+    add_up: Callable[[DataFrame], DataFrame],
+    time_column: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Keep a table equal to ``add_up`` of all rows so far, by adding each batch to it.
+
+    ``add_up`` must accept its own result as input, and group by ``time_column`` among others.
+    """
+
+    def add(stored: Table, sums: DataFrame) -> Table:
+        periods = stored.labels_of(sums)
+        return stored.without(periods).append(add_up(stored.read(periods).unionByName(sums)))
+
+    def handle(warehouse: Warehouse, rows: DataFrame, notes: Mapping[str, Any]) -> None:
+        _merging(table, time_column, add)(warehouse, add_up(rows), notes)
 
-    return start_job(aggregate, warehouse_folder, table, upsert, every)
+    return start_job(stream, warehouse_folder, table, handle, every)

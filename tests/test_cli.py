@@ -75,6 +75,16 @@ def test_failures_show_in_the_exit_status(spark, warehouse, tmp_path, capsys):
     assert offenders == [(FACT, "total_amount", "positive", "WEB/W1", "0.00")]
 
 
+def test_an_unreadable_feed_stops_the_build_and_names_the_file(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "wrong.csv").write_text("order_id,oops\n1,2\n")
+    _, _, *till_feed = csv_feeds(spark, tmp_path, receipt("R1"))
+    web_feed = ["--web", str(tmp_path / "wrong.csv")]
+    assert main(["build", *web_feed, *till_feed, "--warehouse", warehouse.folder]) == 1
+    message = capsys.readouterr().err
+    assert "wrong.csv" in message and "CSV header" in message
+    assert Warehouse(spark, warehouse.folder).table_names == [POS.silver_table]
+
+
 def test_a_drop_of_files_is_audited_loaded_built_and_queried(spark, warehouse, tmp_path, capsys):
     for feed, raw in feeds_of(spark, order("W1"), receipt("R1")).items():
         export_feed(raw, feed, f"{tmp_path}/drop/{feed.name}")

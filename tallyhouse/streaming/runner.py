@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,8 +24,22 @@ _STATE_ON_DISK = {
 }
 _STARTING = Lock()
 
-# Applies a batch to the warehouse, and commits the given notes together with its effects.
-BatchHandler = Callable[[Warehouse, DataFrame, Mapping[str, Any]], None]
+
+class MicroBatch(NamedTuple):
+    """One batch of a stream, and the warehouse to apply it to.
+
+    Attributes:
+        is_first: Whether the stream begins here, be it new or started over without its checkpoint.
+        notes: What has to be committed together with the batch's effects.
+    """
+
+    warehouse: Warehouse
+    rows: DataFrame
+    is_first: bool
+    notes: Mapping[str, Any]
+
+
+BatchHandler = Callable[[MicroBatch], None]
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -66,17 +80,18 @@ def start_job(
     """Start or resume a job that hands each batch of ``stream`` to ``handle``.
 
     Spark repeats the last batch after a stop. The number of each batch is committed along with
-    its effects, so a batch that had already been applied is recognised.
+    its effects, so a batch that had already been applied is recognised. The first batch is always
+    handed over, as it may come from a stream that was started over and now holds more rows.
     """
     note, warehouse = f"stream.{job}.batch", Warehouse(stream.sparkSession, warehouse_folder)
 
     def handle_once(rows: DataFrame, number: int) -> None:
         warehouse.refresh()
-        if warehouse.notes.get(note) == number:
+        if number > 0 and warehouse.notes.get(note) == number:
             # The batch must still run, to rebuild the stream's own state.
             rows.write.format("noop").mode("append").save()
         else:
-            handle(warehouse, rows, {note: number})
+            handle(MicroBatch(warehouse, rows, number == 0, {note: number}))
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -87,20 +102,17 @@ def start_job(
         return triggered(writer, every).start()
 
 
-def _merging(
-    table: str, time_column: str, merge: Callable[[Table, DataFrame], Table]
-) -> BatchHandler:
-    """Stores the first batch as a table partitioned by period, and merges the later ones in."""
-
-    def handle(warehouse: Warehouse, rows: DataFrame, notes: Mapping[str, Any]) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            if table in warehouse:
-                merged = merge(warehouse.table(table), scratch.checkpoint(rows))
-            else:
-                merged = warehouse.stage(table, rows, by_period(warehouse.spark, time_column))
-            warehouse.commit({table: merged}, notes)
-
-    return handle
+def _store(
+    batch: MicroBatch, table: str, time_column: str, merge: Callable[[Table, DataFrame], Table]
+) -> None:
+    """Begin a table anew with a stream's first batch, or merge a later batch into it."""
+    warehouse = batch.warehouse
+    with Scratch(warehouse.spark) as scratch:
+        if batch.is_first:
+            merged = warehouse.stage(table, batch.rows, by_period(warehouse.spark, time_column))
+        else:
+            merged = merge(warehouse.table(table), scratch.checkpoint(batch.rows))
+    warehouse.commit({table: merged}, batch.notes)
 
 
 def start_upserts(
@@ -119,7 +131,9 @@ def start_upserts(
     def upsert(stored: Table, changed: DataFrame) -> Table:
         return merge_rows(stored, key, delete=changed, insert=changed)
 
-    handle = _merging(table, time_column, upsert)
+    def handle(batch: MicroBatch) -> None:
+        _store(batch, table, time_column, upsert)
+
     return start_job(aggregate, warehouse_folder, table, handle, every)
 
 
@@ -140,7 +154,7 @@ def start_totals(
         periods = stored.labels_of(sums)
         return stored.without(periods).append(add_up(stored.read(periods).unionByName(sums)))
 
-    def handle(warehouse: Warehouse, rows: DataFrame, notes: Mapping[str, Any]) -> None:
-        _merging(table, time_column, add)(warehouse, add_up(rows), notes)
+    def handle(batch: MicroBatch) -> None:
+        _store(batch._replace(rows=add_up(batch.rows)), table, time_column, add)
 
     return start_job(stream, warehouse_folder, table, handle, every)

@@ -1,5 +1,6 @@
 """The streams publish after every batch, take late rows, and survive stops at awkward moments."""
 
+import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -71,8 +72,11 @@ def test_a_batch_repeated_after_a_stop_does_not_log_tier_changes_twice(deliver,
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before_commit", "after_commit"])
-def test_hourly_sales_count_each_row_once_across_a_stop(deliver, monkeypatch, after):
+@pytest.mark.parametrize("running", [False, True], ids=["first_batch", "later_batch"])
+def test_hourly_sales_count_each_row_once_across_a_stop(deliver, monkeypatch, after, running):
     job = monitors.stream_hourly_sales
+    if running:
+        deliver(job, POS, at(0))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         die_around_commit(patch, after)
         deliver(job, POS, at(0), at(0), at(60))
@@ -83,6 +87,13 @@ def test_hourly_sales_count_each_row_once_across_a_stop(deliver, monkeypatch, af
     assert values(hours) == [(NINE, 3), (NINE.replace(hour=10), 1)]
 
 
+def test_a_stream_started_over_neither_doubles_nor_loses_rows(deliver):
+    folder = deliver(monitors.stream_hourly_sales, POS, at(0)).folder
+    shutil.rmtree(Path(folder, "streams"))
+    warehouse = deliver(monitors.stream_hourly_sales, POS, at(1))
+    assert values(warehouse.read(monitors.STORE_HOURS, "hour_start", "sale_count")) == [(NINE, 2)]
+
+
 def test_a_late_receipt_joins_two_sessions(deliver):
     def sessions_after(*receipts):
         warehouse = deliver(monitors.stream_register_slots, POS, *receipts)

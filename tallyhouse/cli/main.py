@@ -96,9 +96,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _explain(error: Exception) -> str:
-    """The message of an error, followed by those of its causes in the JVM."""
+    """The first line of an error, followed by those of its causes in the JVM."""
     if not isinstance(error, Py4JJavaError):
-        return str(error)
+        return str(error).partition("\n")[0]
     messages, cause = [], error.java_exception
     while cause is not None:
         messages.append(cause.toString().partition("\n")[0])

@@ -88,9 +88,10 @@ def register_sessions(slots: DataFrame) -> DataFrame:
 
 def fault_rates(versions: DataFrame, as_of: datetime | None, alert_percent: int = 20) -> DataFrame:
     """Each feed's rows and invalid rows per six hours of loading, starting at every full hour."""
-    rows, invalid = F.count("*"), F.count(silver.invalid_reason(as_of))
+    rows, invalid = F.count("*"), F.count("fault")
     return (
-        versions.groupBy("sales_channel", F.window("loaded_at", "6 hours", "1 hour"))
+        versions.withColumn("fault", silver.invalid_reason(as_of))
+        .groupBy("sales_channel", F.window("loaded_at", "6 hours", "1 hour"))
         .agg(
             rows.alias("row_count"),
             invalid.alias("invalid_rows"),

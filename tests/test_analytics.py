@@ -1,26 +1,65 @@
-"""Wide baskets against brute force, and the estimates against exact counts."""
+"""Small cases worked by hand, wide baskets against brute force, and estimates against counts."""
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import baskets, estimates, queries
+from tallyhouse.analytics import baskets, customers, estimates, products, queries, revenue, stores
 from tallyhouse.operators.frames import small_frame
-from tests.support import data_dir, values
+from tests.support import data_dir, order, receipt, sales_of, values
+
+MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
+
+
+def test_the_bridge_separates_volume_price_and_range(spark):
+    sales = sales_of(
+        spark,
+        order("W1", order_date=MAY, quantity=2, unit_price="10.00"),
+        order("W2", order_date=JUNE, quantity=3, unit_price="12.00"),
+        order("W3", order_date=MAY, product_id="lapsed", unit_price="7.00"),
+        order("W4", order_date=JUNE, product_id=None, unit_price="5.00"),
+    )
+    assert values(revenue.price_volume_bridge(sales, JUNE)) == [
+        (MAY, "WEB", 0, 0, 0, 27, 0, 27),
+        (JUNE, "WEB", 27, 10, 6, 5, -7, 41),
+    ]
+
+
+def test_a_sale_counts_for_the_tier_held_that_morning(spark):
+    first_day = [order(f"W{number}", order_date=MAY) for number in range(5)]
+    sales = sales_of(spark, *first_day, order("W5"), order("W6", customer_id=None))
+    assert values(customers.revenue_by_tier_at_sale(sales)) == [
+        (MAY, "New Customer", 1, 5, 50),
+        (JUNE, "VIP / High Frequency", 1, 1, 10),
+    ]
+
+
+def test_a_pickup_is_counted_twice_only_if_it_is_the_same_product(spark):
+    pickups = [receipt("W1", item_price="8.00"), receipt("W2", item_code="P2"), receipt(None)]
+    sales = sales_of(spark, *map(order, ["W1", "W2", "W3", None]), *pickups)
+    found = values(stores.pickup_orders(sales), "order_id", "counted_twice")
+    assert found == [("W1", 8), ("W2", 0)]
+
+
+def test_different_labels_in_the_two_channels_are_no_relabelling(spark):
+    at_till = receipt("R1", sale_datetime=datetime(2025, 6, 9))
+    sales = sales_of(spark, order("W1", order_date=MAY, category="Toys"), order("W2"), at_till)
+    history = values(products.label_history(sales), "sales_channel", "category", "is_current")
+    assert history == [("WEB", "Books", True), ("WEB", "Toys", False)]
 
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_affinity_is_exact_for_baskets_of_every_width(spark):
     draw, first_day = random.Random(0), date(2025, 1, 1)
-    products = [f"P{number}" for number in range(2 * baskets.TILE_SIDE + 5)]
+    on_sale = [f"P{number}" for number in range(2 * baskets.TILE_SIDE + 5)]
     limit = baskets.WIDEST_LISTED_BASKET
     sizes = {("reseller", day): draw.choice([1, limit, limit + 1, 70]) for day in range(140)}
     sizes |= {(f"C{number}", 3): draw.choice([1, 2, 3, 40]) for number in range(50)}
-    contents = {basket: sorted(draw.sample(products, size)) for basket, size in sizes.items()}
+    contents = {basket: sorted(draw.sample(on_sale, size)) for basket, size in sizes.items()}
     rows = [
         (customer, first_day + timedelta(day), product)
         for (customer, day), basket in contents.items()
@@ -76,14 +115,14 @@ def test_merged_sketches_estimate_unique_customers(many_sales):
     sales, exact = many_sales
     rows = estimates.monthly_unique_customers(estimates.daily_customer_sketches(sales)).collect()
     assert len(rows) == 2 * 3 * 3 + 2
-    for month, channel, country, sale_count, customers in rows:
+    for month, channel, country, sale_count, estimate in rows:
         selected = exact[
             (exact.sale_month == month)
             & ((exact.sales_channel == channel) | (channel == "All"))
             & ((exact.country == country) | (country == "All"))
         ]
         assert sale_count == len(selected)
-        assert customers == pytest.approx(selected.customer_id.nunique(), rel=0.03)
+        assert estimate == pytest.approx(selected.customer_id.nunique(), rel=0.03)
 
 
 def test_quantiles_are_real_amounts_near_their_rank(many_sales):

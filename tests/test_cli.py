@@ -13,6 +13,8 @@ from tallyhouse.plans.tables import DAILY_MART, FACT
 from tallyhouse.sources.csv_files import export_feed, read_feed
 from tallyhouse.sources.feeds import POS, WEB
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming import monitors
+from tallyhouse.streaming.tables import read_bronze
 from tests.support import AS_OF, data_dir, feeds_of, order, receipt, values
 
 CLOCK = ["--as-of", str(AS_OF)]
@@ -164,6 +166,17 @@ def test_a_stream_of_csv_files_corrects_the_fact_and_the_change_is_handed_on(
     assert main(["changes", *target, "--since", "9", "--out", out]) == 1
 
 
+def test_the_other_streams_read_the_same_deliveries(spark, warehouse, tmp_path):
+    feeds = csv_feeds(spark, tmp_path / "feeds", order("W1", quantity=0), receipt("R1"))
+    for job in ("bronze", "store-hours", "fault-rates"):
+        assert main(["stream", "--job", job, *feeds, "--warehouse", warehouse.folder]) == 0
+    warehouse.refresh()
+    assert values(read_bronze(spark, WEB, warehouse.folder), "order_id") == [("W1",)]
+    assert values(warehouse.read(monitors.STORE_HOURS), "revenue") == [(10,)]
+    alerts = warehouse.read(monitors.FAULT_RATES, "feed", "alert").distinct()
+    assert values(alerts) == [("POS", False), ("WEB", True)]
+
+
 def test_every_analysis_runs_beside_the_others_on_a_stored_warehouse(spark, built, tmp_path):
     # The smallest extract has too few receipts a day for any silence to stand out.
     def has_rows(name):

@@ -6,7 +6,7 @@ Such wide baskets are instead folded into one bit mask of days per product, so t
 are compared once for 64 days, in tiles of bounded size that spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import pagerank
@@ -23,36 +23,35 @@ _BASKET = ("customer_id", "order_date")
 _STRETCH = ("customer_id", "stretch")
 
 
-def _piece_number(group: tuple[str, ...], size: int) -> Column:
-    """Numbers consecutive runs of ``size`` products within a group, from 0."""
-    position = F.row_number().over(Window.partitionBy(*group).orderBy("product_id")) - 1
-    return F.floor(position / size)
-
-
-def _basket_pieces(sales: DataFrame) -> DataFrame:
-    """Each basket as sorted arrays of bounded length; only a ``wide`` one needs more than one."""
-    contents = identified(sales).select(*_BASKET, "product_id").dropna().distinct()
+def _basket_contents(sales: DataFrame) -> DataFrame:
+    """Each product of each basket with the ``later`` products in it, unless it is ``wide``."""
+    basket = Window.partitionBy(*_BASKET).orderBy("product_id")
+    position = F.row_number().over(basket)
+    later = F.collect_list("product_id").over(basket.rowsBetween(1, WIDEST_LISTED_BASKET))
     return (
-        contents.withColumn("piece", _piece_number(_BASKET, WIDEST_LISTED_BASKET))
-        .groupBy(*_BASKET, "piece")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .withColumn("wide", F.max("piece").over(Window.partitionBy(*_BASKET)) > 0)
+        identified(sales)
+        .select(*_BASKET, "product_id")
+        .dropna()
+        .distinct()
+        .withColumns({"position": position, "later": later})
+        .withColumn("wide", F.col("position") + F.size("later") > WIDEST_LISTED_BASKET)
+        .withColumn("later", F.when(~F.col("wide"), F.col("later")))
     )
 
 
-def _listed_pairs(baskets: DataFrame) -> DataFrame:
-    firsts = baskets.select("products", F.posexplode("products").alias("index", "product_a"))
-    later = F.explode(F.slice("products", F.col("index") + 2, F.size("products")))
-    return firsts.select("product_a", later.alias("product_b"), F.lit(1).alias("baskets"))
+def _listed_pairs(contents: DataFrame) -> DataFrame:
+    pairs = contents.select("product_id", F.explode("later"), F.lit(1))
+    return pairs.toDF("product_a", "product_b", "baskets")
 
 
 def _masked_pairs(contents: DataFrame) -> DataFrame:
     day = F.unix_date("order_date")
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
+    position = F.row_number().over(Window.partitionBy(*_STRETCH).orderBy("product_id"))
     strips = (
         contents.groupBy("customer_id", F.shiftright(day, 6).alias("stretch"), "product_id")
         .agg(F.bit_or(day_bit).alias("days"))
-        .withColumn("strip", _piece_number(_STRETCH, TILE_SIDE))
+        .withColumn("strip", F.ceil(position / TILE_SIDE))
         .groupBy(*_STRETCH, "strip")
         .agg(F.collect_list(F.struct("product_id", "days")).alias("masks"))
     )
@@ -76,12 +75,12 @@ def _masked_pairs(contents: DataFrame) -> DataFrame:
 
 def product_affinity(sales: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with their lift."""
-    pieces = checkpoint(_basket_pieces(sales))
-    contents = pieces.select(*_BASKET, "wide", F.explode("products").alias("product_id"))
+    contents = checkpoint(_basket_contents(sales))
     common = checkpoint(contents.groupBy("product_id").count().where(F.col("count") >= min_baskets))
-    wide_contents = lookup_join(contents.where("wide"), common, ["product_id"], "semi")
+    in_wide_baskets = contents.where("wide").select(*_BASKET, "product_id")
+    wide_contents = lookup_join(in_wide_baskets, common, ["product_id"], "semi")
     pairs = checkpoint(
-        _listed_pairs(pieces.where(~F.col("wide")))
+        _listed_pairs(contents)
         .union(_masked_pairs(wide_contents))
         .groupBy("product_a", "product_b")
         .agg(F.sum("baskets").alias("pair_baskets"))
@@ -92,7 +91,7 @@ def product_affinity(sales: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) ->
     for side in "ab":
         counts = common.toDF(f"product_{side}", f"baskets_{side}")
         described = lookup_join(described, counts, [f"product_{side}"], "inner", skewed_like=pairs)
-    all_baskets = float(pieces.where(F.col("piece") == 0).count())
+    all_baskets = float(contents.where(F.col("position") == 1).count())
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("pair_baskets") * all_baskets / by_chance
     return described.select(*pairs.columns, "baskets_a", "baskets_b", lift.alias("lift"))

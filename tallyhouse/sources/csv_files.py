@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.sources.feeds import RAW_PRICE, Feed
+from tallyhouse.sources.files import file_stream
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 _DIALECT = {
@@ -43,7 +44,7 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """Like ``read_feed``, as a stream of the CSV files that appear anywhere below ``folder``."""
-    return _load(spark.readStream.option("recursiveFileLookup", True), feed, folder)
+    return _load(file_stream(spark), feed, folder)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:

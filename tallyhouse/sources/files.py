@@ -1,9 +1,18 @@
-"""The few file operations Spark has no call for, on whichever file system a path names."""
+"""Watching, listing and moving files, on whichever file system a path names."""
 
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+BATCH_SIZE_SETTING = "spark.tallyhouse.bytesPerBatch"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that appear anywhere below a folder. A backlog comes in parts."""
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, "500g")
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_size)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.incremental.merge import merge_rows
+from tallyhouse.sources.files import file_stream
 from tallyhouse.sources.layouts import by_period
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -44,7 +45,7 @@ BatchHandler = Callable[[MicroBatch], None]
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the rows of the Parquet files that appear anywhere below ``folder``."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return file_stream(spark).schema(schema).parquet(folder)
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:

@@ -11,11 +11,12 @@ from tallyhouse.incremental.maintainers import TIER_CHANGES
 from tallyhouse.plans.silver import conform_columns
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART
 from tallyhouse.sources.feeds import POS, WEB
+from tallyhouse.sources.files import BATCH_SIZE_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import monitors
 from tallyhouse.streaming.runner import arriving_files, await_all
 from tallyhouse.streaming.tables import read_bronze, stream_bronze, stream_gold
-from tests.support import AS_OF, order, raw, receipt, values
+from tests.support import AS_OF, order, raw, receipt, settings, values
 
 NINE = datetime(2025, 6, 2, 9)
 
@@ -94,6 +95,15 @@ def test_a_stream_started_over_neither_doubles_nor_loses_rows(deliver):
     assert values(warehouse.read(monitors.STORE_HOURS, "hour_start", "sale_count")) == [(NINE, 2)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, deliver, tmp_path):
+    for backlog in ([at(0)], [at(0), at(1)], [at(1), at(2)]):
+        raw(spark, POS, backlog).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    with settings(spark, {BATCH_SIZE_SETTING: "1"}):
+        warehouse = deliver(monitors.stream_hourly_sales, POS)
+    assert warehouse.version == 3
+    assert values(warehouse.read(monitors.STORE_HOURS, "hour_start", "sale_count")) == [(NINE, 3)]
+
+
 def test_a_late_receipt_joins_two_sessions(deliver):
     def sessions_after(*receipts):
         warehouse = deliver(monitors.stream_register_slots, POS, *receipts)

@@ -1,12 +1,14 @@
 """Feeds as header CSV files that load back without loss."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.sources import files
 from tallyhouse.sources.feeds import RAW_PRICE, Feed
-from tallyhouse.sources.files import file_stream
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 _DIALECT = {
@@ -26,14 +28,19 @@ RECORDS_PER_FILE = 1_000_000
 def export_feed(raw: DataFrame, feed: Feed, folder: str) -> str:
     """Write a feed to its own subfolder of ``folder``, replacing its last export there.
 
-    Returns the subfolder. Empty text is written like null, and times to the second.
+    Returns the subfolder. Empty text is written like null, and times to the second. The last
+    export stays in place until the new one is complete, and is then kept under ``_earlier``.
     """
-    target = f"{folder}/{feed.raw_table}"
+    spark, export_id = raw.sparkSession, f"{feed.raw_table}-{uuid4().hex}"
+    target, draft = f"{folder}/{feed.raw_table}", f"{folder}/_draft-{export_id}"
     (
         raw.select(*feed.columns)
         .write.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-        .csv(target, mode="overwrite")
+        .csv(draft)
     )
+    if files.exists(spark, target):
+        files.move(spark, target, f"{folder}/_earlier/{export_id}")
+    files.move(spark, draft, target)
     return target
 
 
@@ -44,7 +51,7 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """Like ``read_feed``, as a stream of the CSV files that appear anywhere below ``folder``."""
-    return _load(file_stream(spark), feed, folder)
+    return _load(files.file_stream(spark), feed, folder)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:

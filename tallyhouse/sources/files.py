@@ -7,11 +7,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 BATCH_SIZE_SETTING = "spark.tallyhouse.bytesPerBatch"
+DEFAULT_BATCH_BYTES = 500 * 10**9
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of the files that appear anywhere below a folder. A backlog comes in parts."""
-    batch_size = spark.conf.get(BATCH_SIZE_SETTING, "500g")
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_size)
 
 

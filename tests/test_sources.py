@@ -40,6 +40,15 @@ def test_an_export_replaces_the_last_one_and_is_plain_text(spark, tmp_path):
     ]
 
 
+def test_an_export_that_fails_or_reads_the_last_one_does_not_destroy_it(spark, tmp_path):
+    folder = export_feed(raw(spark, WEB, [order("W1")]), WEB, str(tmp_path))
+    unwritable = read_feed(spark, WEB, folder).withColumn("quantity", F.col("order_id").cast("int"))
+    with pytest.raises(JOB_FAILURE):
+        export_feed(unwritable, WEB, str(tmp_path))
+    export_feed(read_feed(spark, WEB, folder).withColumn("quantity", F.lit(2)), WEB, str(tmp_path))
+    assert values(read_feed(spark, WEB, folder), "order_id", "quantity") == [("W1", 2)]
+
+
 def test_a_file_saved_by_a_spreadsheet_loads(spark, tmp_path):
     (tmp_path / "web.csv").write_bytes(f"\ufeff{HEADER}\r\n{RECORD}\r\n".encode())
     assert_same(read_feed(spark, WEB, str(tmp_path)), raw(spark, WEB, [order("W1")]))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache, partial
 
 import numpy as np
@@ -32,7 +33,7 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer is of a kind in which nothing reaches across ``_word_start``."""
     setup = json.loads(tokenizer.to_str())
     if setup["model"].get("dropout") or any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
+        token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[^\s.,]*", token["content"])
         for token in setup["added_tokens"]
     ):
         return False
@@ -50,7 +51,8 @@ def _word_start(previous: np.ndarray, current: np.ndarray, following: np.ndarray
     """At the last blank before something visible, and at a full stop or comma after a letter."""
     # Every white-space character beyond ASCII begins with the byte C2, E1, E2 or E3.
     visible = (following > SPACE) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))
-    blank = (current == SPACE) | (current == ord("\n"))
+    # A special token ends the text before it, which keeps the blanks there together.
+    blank = ((current == SPACE) | (current == ord("\n"))) & (following != ord("<"))
     letter = (previous >= ord("a")) & (previous <= ord("z"))
     return blank & visible | letter & ((current == ord(".")) | (current == ord(",")))
 

@@ -1,6 +1,10 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.files import locate
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -15,8 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -54,12 +62,13 @@ class Scratch:
 
 
 _in_use: list[Scratch] = []
+_passing: ContextVar[list[Scratch]] = ContextVar("passing_checkpoints")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``Scratch.checkpoint``, for rows that a returned DataFrame still has to read."""
     scratch = Scratch(rows.sparkSession)
-    _in_use.append(scratch)
+    _passing.get(_in_use).append(scratch)
     return scratch.checkpoint(rows)
 
 
@@ -67,3 +76,16 @@ def release_checkpoints() -> None:
     """Remove what ``checkpoint`` has written in this process, once all results are stored."""
     while _in_use:
         _in_use.pop().remove()
+
+
+@contextmanager
+def passing_checkpoints() -> Iterator[None]:
+    """Remove what ``checkpoint`` writes in this thread during a block that stores its result."""
+    made: list[Scratch] = []
+    outer = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for scratch in made:
+            scratch.remove()

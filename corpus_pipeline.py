@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import language, mixing, queries, simhash, substrings
 from tallyhouse.llm.staging import workspace
 from tallyhouse.llm.words import tokenizer_file
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, passing_checkpoints
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with workspace(spark) as scratch:
         for _, stage in earlier:
-            docs = scratch.checkpoint(stage(spark, docs, sf_dir))
+            with passing_checkpoints():
+                docs = scratch.checkpoint(stage(spark, docs, sf_dir))
         return checkpoint(last(spark, docs, sf_dir))

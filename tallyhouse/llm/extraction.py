@@ -24,6 +24,7 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.page_features import FEATURE_VALUES, FEATURES, Zone, node_features, zones
 from tallyhouse.llm.page_tree import Hint, Kind, Node, page_tree
 from tallyhouse.llm.tree_model import TreeModel, Trees
+from tallyhouse.sources.scratch import checkpoint
 
 # One training page in this many is shown without the markup that names its content.
 _UNMARKED_EVERY = 4
@@ -43,6 +44,12 @@ def _trees(table: np.ndarray) -> Trees:
     return Trees(np.arange(len(table)) - table[:, 0], table[:, 1], features)
 
 
+def _sample(pages: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` pages, drawn by the hash of their ``html``. Few others leave their task."""
+    draw = F.pmod(F.xxhash64("html"), max(pages.count(), 1))
+    return pages.where(draw < 2 * size).orderBy(F.xxhash64("html")).limit(size)
+
+
 def _marked_blocks(pages: pa.Array) -> pa.Array:
     found = []
     for html in pages.to_pylist():
@@ -59,7 +66,7 @@ def label_by_markup(pages: DataFrame, html: str = "html", max_pages: int = 500)
 
     Returns their ``html``, and as ``content`` the article's blocks of text without its furniture.
     """
-    sample = pages.select(F.col(html).alias("html")).orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = checkpoint(_sample(pages.select(F.col(html).alias("html")), max_pages))
     content = map_texts(sample, "html", _marked_blocks, "array<string>")
     return sample.withColumn("content", content).where(F.size("content") > 0)
 
@@ -100,7 +107,7 @@ def train_extractor(
     pages = labelled.where(F.col(content).isNotNull()).select(
         whole_text(html).alias("html"), F.col(content).alias("content")
     )
-    sample = pages.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(max_pages)
+    sample = _sample(pages, max_pages).withColumn("draw", F.xxhash64("html"))
     examples = sorted(map_batches(sample, _make_examples, _EXAMPLES).collect())
     table = np.frombuffer(b"".join(nodes for _, nodes in examples), np.int32)
     table = table.reshape(-1, FEATURES + 3)

@@ -31,8 +31,8 @@ def zones(nodes: list[Node]) -> list[Zone]:
     for node in nodes[1:]:
         zone = found[node.parent]
         if node.hint == Hint.FURNITURE:
-            wraps_page = node.has_headline and 2 * _prose(node) > _prose(nodes[0])
-            if node.has_headline and zone == Zone.CONTENT and node.tag != "article":
+            wraps_page = node.has_landmark and 2 * _prose(node) > _prose(nodes[0])
+            if node.has_landmark and zone == Zone.CONTENT and node.tag != "article":
                 zone = Zone.TITLE_BLOCK if node.tag == "header" or not wraps_page else zone
             elif not (wraps_page and node.tag in ("form", "div", "section", "article")):
                 zone = Zone.FURNITURE

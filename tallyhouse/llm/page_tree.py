@@ -71,7 +71,7 @@ class Node:
 
     Attributes:
         chars, link_chars: The characters at or below the node, and those of them within links.
-        has_headline: Whether there is a top heading at or below it.
+        has_landmark: Whether there is a top heading or the ``main`` element at or below it.
     """
 
     parent: int
@@ -82,7 +82,7 @@ class Node:
     text: str = ""
     chars: int = 0
     link_chars: int = 0
-    has_headline: bool = False
+    has_landmark: bool = False
 
 
 def _kind(tag: str) -> Kind:
@@ -188,6 +188,18 @@ class _TreeBuilder:
             self._in_link = False
 
 
+def _settle_kinds(nodes: list[Node]) -> None:
+    """Go by use: a table cell with a heading lays out a page; a bare box beside one is prose."""
+    headed = {node.parent for node in nodes if node.tag in _HEADINGS}
+    nested = {node.parent for node in nodes if node.kind != Kind.TEXT}
+    for number, node in enumerate(nodes):
+        bare = node.tag == "div" and number not in nested and 2 * node.link_chars < node.chars
+        if node.tag == "td" and number in headed:
+            node.kind = Kind.CONTAINER
+        elif bare and node.parent in headed:
+            node.kind = Kind.PARAGRAPH
+
+
 def page_tree(html: str) -> list[Node]:
     """The nodes of a page in page order, the root first. Any string is a page.
 
@@ -208,5 +220,6 @@ def page_tree(html: str) -> list[Node]:
         parent = nodes[node.parent]
         parent.chars += node.chars
         parent.link_chars += node.link_chars
-        parent.has_headline |= node.has_headline or parent.kind == Kind.HEADLINE
+        parent.has_landmark |= node.has_landmark or parent.tag in ("h1", "main")
+    _settle_kinds(nodes)
     return nodes

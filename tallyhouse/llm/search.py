@@ -182,4 +182,5 @@ def top_matches(
     found = map_batches(pairs, partial(_search_shards, bm25, k, block_docs), _PARTIAL)
     by_batch = found.repartition("batch").sortWithinPartitions("batch")
     matches = map_batches(by_batch, partial(_merge_matches, k), _MATCHES)
-    return matches.withColumns({id_: F.nullif(id_, F.lit(_NO_ID)) for id_ in ("query_id", "doc_id")})
+    ids = {name: F.nullif(name, F.lit(_NO_ID)) for name in ("query_id", "doc_id")}
+    return matches.withColumns(ids)

@@ -172,7 +172,7 @@ def _read_files(address: str, batches: Batches) -> Batches:
         chunk = np.cumsum(counts[frames]) * ID_TYPE.itemsize // CHUNK_BYTES
         for chosen in np.split(frames, np.flatnonzero(np.diff(chunk)) + 1):
             runs = np.split(chosen, np.flatnonzero(np.diff(chosen) > 1) + 1)
-            content = b"".join(frame for run in runs for frame in reader.frames(run[0], run[-1] + 1))
+            content = b"".join(part for run in runs for part in reader.frames(run[0], run[-1] + 1))
             ids = np.frombuffer(content, id_type).astype(ID_TYPE)
             bounds = np.append(0, np.cumsum(counts[chosen])) * ID_TYPE.itemsize
             figures = [doc_ids.take(chosen), starts[chosen], counts[chosen]]

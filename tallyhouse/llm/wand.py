@@ -142,7 +142,7 @@ class Searcher:
         self._bm25 = bm25
         self._block_docs = block_docs
         self._starts = np.cumsum(queries.frequencies) - queries.frequencies
-        self._weights = queries.counts * np.repeat(bm25.idf(corpus_frequencies), queries.frequencies)
+        self._weights = queries.counts * bm25.idf(corpus_frequencies).repeat(queries.frequencies)
         self.best = TopK(len(queries.ids), k)
         self.skipped = 0
 

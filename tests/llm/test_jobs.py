@@ -65,8 +65,8 @@ def test_similar_documents(spark, docs):
 def test_repeated_passages(spark, docs):
     wanted = []
     for (doc_id, text), (spans, kept) in zip(docs, count_every_window([d[1] for d in docs], 400)):
-        size = len(text.encode())
-        wanted.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        wanted.append((doc_id, size, size - len(kept), len(spans), digest))
     assert result_of(spark, queries.repeated_passages) == wanted
 
 
@@ -84,12 +84,13 @@ def test_packed_documents(spark):
 
 def test_source_mix(spark, docs):
     found = result_of(spark, queries.source_mix)
-    assert [(row.doc_id, row.size) for row in found] == [(i, len(t.encode().split())) for i, t in docs]
+    assert [row[:2] for row in found] == [(id_, len(text.encode().split())) for id_, text in docs]
     sources = {(row.source_size, row.target) for row in found}
     assert sum(target for _, target in sources) == pytest.approx(sum(row.size for row in found))
     for source in sources:
         own = [row for row in found if (row.source_size, row.target) == source]
-        assert abs(sum(row.taken for row in own) - source[1]) <= max(row.size for row in own) / 2 + 1
+        miss = abs(sum(row.taken for row in own) - source[1])
+        assert miss <= max(row.size for row in own) / 2 + 1
         assert all(row.taken <= 3 * row.size for row in own)
 
 

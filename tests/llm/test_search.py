@@ -61,8 +61,10 @@ def test_short_queries_skip_most_blocks_and_lose_nothing(block_docs):
     searcher = Searcher(batch, frequencies, Bm25(1600, 40, 1.2, 0.75), 3, block_docs)
     searcher.search(shard)
 
-    best = searcher.best
-    found = [(batch.ids[q], at + 1, best.ids[q, at], s) for (q, at), s in np.ndenumerate(best.scores)]
+    found = [
+        (batch.ids[query], place + 1, searcher.best.ids[query, place], score)
+        for (query, place), score in np.ndenumerate(searcher.best.scores)
+    ]
     assert sorted(row for row in found if row[3]) == score_everything(docs, queries, 3)
     assert searcher.skipped > 0.7 * len(queries) * len(docs) / block_docs
 

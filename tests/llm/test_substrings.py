@@ -51,7 +51,8 @@ def test_spans_equal_those_of_counting_every_window(spark, as_at_scale, length,
     found = repeated_substrings(corpus.documents(spark, rows), length, core_limit=core_limit)
     wanted = count_every_window([text for _, text in rows], length)
     assert Counter(
-        (row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept_bytes) for row in found.collect()
+        (row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept_bytes)
+        for row in found.collect()
     ) == Counter((row[0], *result) for row, result in zip(rows, wanted))
 
 
@@ -78,7 +79,7 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_merging_sorts_and_reads_no_known_prefix_again(monkeypatch, run_count):
     random = Random(run_count)
     runs = [
-        sorted(b"same start" + bytes(random.choices(b"ab", k=random.randint(0, 9))) for _ in range(n))
+        sorted(b"shared" + bytes(random.choices(b"ab", k=random.randint(0, 9))) for _ in range(n))
         for n in [60, 0, 7, 90][:run_count] + [25] * (run_count - 4)
     ]
     coded = [

@@ -1,12 +1,13 @@
 """Forecasting a market's daily revenue: its own level times its channel's trend and rhythm.
 
-All three are medians, which promotions and outages hardly move. A small market borrows the trend
-and the weekly rhythm of its whole channel, since its own would be mostly noise.
+All three are medians, which promotions and outages hardly move. They are taken over all known days,
+with recent ones weighing more. A small market borrows the trend and the weekly rhythm of its whole
+channel, since its own would be mostly noise.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import market_series
@@ -15,46 +16,54 @@ from tallyhouse.plans.gold import MARKET, MART_KEY
 
 _BEAT = ["sales_channel", "weekday"]
 
-# With fewer days to compare, a single promotion could set the trend, and none is assumed.
-_LEAST_TREND_DAYS = 28
+# The trend compares each day with the one ten weeks before. Over about four weeks of such pairs, a
+# single promotion could still set it.
+_TREND_SPAN_DAYS = 70
+_SHAKY_TREND_DAYS = 28
+# The weight of the last known day. Weights are whole numbers, and no day's is below 1.
+_FULL_WEIGHT = 1_000_000
 
 
-def _channel_patterns(history: DataFrame, weeks_apart: int) -> DataFrame:
-    """Per channel and weekday: the daily ``growth``, and the ``usual`` revenue as of day 0."""
-    takings, apart = F.col("takings"), 7 * weeks_apart
+def _weighted_median(value: Column) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
+
+
+def _channel_patterns(history: DataFrame) -> DataFrame:
+    """Per channel and weekday: the daily ``growth``, and the ``usual`` revenue as of day 0.
+
+    The trend shrinks towards none by as much as it is uncertain.
+    """
+    takings, growth = F.col("takings"), F.col("growth")
     channel = Window.partitionBy("sales_channel")
-    earlier = F.lag(takings, apart).over(channel.orderBy("day"))
-    enough_days = F.count("growth").over(channel) >= _LEAST_TREND_DAYS
-    trend = F.when(enough_days, F.percentile("growth", 0.5).over(channel)).otherwise(0.0)
+    earlier = F.lag(takings, _TREND_SPAN_DAYS).over(channel.orderBy("day"))
+    trend, pairs = _weighted_median(growth).over(channel), F.count(growth).over(channel)
+    doubt = F.variance(growth).over(channel) * F.try_divide(pairs + _SHAKY_TREND_DAYS**2, pairs**2)
     return (
-        history.groupBy(*_BEAT, "day")
+        history.groupBy(*_BEAT, "day", "weight")
         .agg(F.sum("revenue").alias("takings"))
-        .withColumn("growth", F.log(share(takings, earlier)) / apart)
-        .withColumn("growth", trend)
+        .withColumn("growth", F.log(share(takings, earlier)) / _TREND_SPAN_DAYS)
+        .withColumn("growth", F.coalesce(F.try_divide(trend**3, trend**2 + doubt), F.lit(0.0)))
         .groupBy(*_BEAT, "growth")
-        .agg(F.median(takings / F.exp(F.col("growth") * F.col("day"))).alias("usual"))
+        .agg(_weighted_median(F.try_divide(takings, F.exp(growth * F.col("day")))).alias("usual"))
     )
 
 
 def forecast_revenue(
-    daily: DataFrame, last_known: date, days: int = 28, history_weeks: int = 20
+    daily: DataFrame, last_known: date, days: int = 28, half_life_days: float = 70
 ) -> DataFrame:
-    """Forecast the ``days`` after ``last_known`` from the mart's rows up to that day."""
+    """Forecast the ``days`` after ``last_known`` from all of the mart's rows up to that day."""
     calendar = {
         "weekday": F.dayofweek("order_date"),
         "day": F.datediff("order_date", F.lit(last_known)),
     }
-    history = (
-        market_series(daily, last_known)
-        .where(F.col("order_date") > last_known - timedelta(weeks=history_weeks))
-        .withColumns(calendar)
-    )
-    patterns = _channel_patterns(history, weeks_apart=max(history_weeks // 2, 1))
+    weight = F.floor(_FULL_WEIGHT * F.pow(2, F.col("day") / half_life_days)) + 1
+    history = market_series(daily, last_known).withColumns(calendar).withColumn("weight", weight)
+    patterns = _channel_patterns(history)
     channel_revenue = F.col("usual") * F.exp(F.col("growth") * F.col("day"))
     levels = (
         history.join(patterns, _BEAT)
         .groupBy(*MARKET)
-        .agg(F.median(F.try_divide("revenue", channel_revenue)).alias("level"))
+        .agg(_weighted_median(F.try_divide("revenue", channel_revenue)).alias("level"))
     )
     horizon = F.sequence(F.lit(last_known + timedelta(1)), F.lit(last_known + timedelta(days)))
     forecast = F.coalesce(F.col("level") * channel_revenue, F.lit(0.0))

@@ -74,6 +74,6 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, start: date = HOLDOUT_START
 ) -> DataFrame:
     """Store ten products for every known customer that they had not bought before ``start``."""
-    history = checkpoint(recommendations.purchase_history(Extract(spark, data_dir).core_sales()))
+    history = recommendations.purchase_history(Extract(spark, data_dir).core_sales())
     picks = recommendations.recommend(history, before=start)
     return new_warehouse(spark).publish(recommendations.RECOMMENDATIONS, picks)

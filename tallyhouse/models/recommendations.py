@@ -1,32 +1,29 @@
-"""Recommending products from what other customers first bought around the same time.
+"""Recommending products by factorizing who bought what.
 
-A customer's products, in the order of first purchase, read like a sentence. A product's *links*
-are the products that stand near it in a notable share of these sentences. A candidate scores the
-total strength of the links that lead to it from the customer's products, plus a little for being
-popular. The work grows with the length of a history and not with its square.
+Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008) learns a short vector
+for each customer and product from every purchase. Its work grows with the length of a history and
+not with its square, so even a reseller's is used whole.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import small_frame, stack
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import running_sums
 from tallyhouse.plans.gold import identified
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import Scratch, checkpoint
 
 RECOMMENDATIONS = "product_recommendations"
 
-_CONTEXT = 5
-_NOTABLE_SHARE = 0.01
-_PRIOR_SIGHTINGS = 10
-_POPULARITY_WEIGHT = 0.01
-
-# Strengths are whole millionths, so that their sums do not depend on the order of adding.
-_UNIT = 1_000_000
+_FACTORIZATION = {"rank": 32, "alpha": 10.0, "regParam": 0.6, "maxIter": 8, "seed": 0}
+_CUSTOMERS_PER_BLOCK = 10_000
+_LIST_GROWTH = 8.0
 
 
 def purchase_history(sales: DataFrame) -> DataFrame:
@@ -35,71 +32,57 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     return purchases.agg(F.min("order_date").alias("first_day"))
 
 
-def _links(owned: DataFrame) -> DataFrame:
-    """Each product's ``links``. Their strengths add up to less than 1, so they are few."""
-    shuffled = F.xxhash64("customer_id", "product")
-    in_order = Window.partitionBy("customer_id").orderBy("first_day", shuffled)
-    offsets = [offset for offset in range(-_CONTEXT, _CONTEXT + 1) if offset]
-    nearby = F.array(*(F.lag("product", offset).over(in_order) for offset in offsets))
-    sightings = (
-        owned.withColumn("nearby", nearby)
-        .select("product", F.explode("nearby").alias("linked"))
-        .dropna()
-        .groupBy("product", "linked")
-        .count()
-    )
-    # One sighting is put down to chance.
-    all_sightings = F.sum("count").over(Window.partitionBy("product"))
-    strength = F.floor(_UNIT * (F.col("count") - 1) / (all_sightings + _PRIOR_SIGHTINGS))
-    return (
-        sightings.withColumn("strength", strength)
-        .where(F.col("strength") >= _UNIT * _NOTABLE_SHARE)
-        .groupBy("product")
-        .agg(F.collect_list(F.struct(F.col("linked").alias("product"), "strength")).alias("links"))
-    )
+def _numbered(purchases: DataFrame, key: str, number: str) -> DataFrame:
+    """Each value of ``key`` with a ``number`` of its own and its ``count`` of purchases."""
+    rows = running_sums(purchases.groupBy(key).count(), [F.asc(key)], {number: F.lit(1)}).rows
+    return rows.withColumn(number, F.col(number).cast("int"))
+
+
+def _candidates(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """Each customer's best scored products: ``count`` more than they own, or somewhat more still.
+
+    List lengths are rounded up to a few sizes, as the model ranks for one length at a time.
+    """
+    spark = owned.sparkSession
+    steps = F.ceil(F.log(_LIST_GROWTH, (F.col("count") + count) / (2 * count)))
+    length = (2 * count * F.pow(_LIST_GROWTH, steps)).cast("int")
+    lengths = dict(customers.groupBy(length).count().collect())
+    if not lengths:
+        return small_frame(spark, [], "user int, item int, rating float")
+    blocks = min(sum(lengths.values()) // _CUSTOMERS_PER_BLOCK + 1, shuffle_partitions(spark))
+    factorize = ALS(implicitPrefs=True, **_FACTORIZATION).setNumBlocks(blocks)
+    model = factorize.fit(owned.withColumn("rating", F.lit(1.0)))
+    lists = (model.recommendForUserSubset(customers.where(length == n), n) for n in lengths)
+    return stack(lists).select("user", F.inline("recommendations"))
 
 
 def recommend(history: DataFrame, before: date, count: int = 10) -> DataFrame:
     """Each customer's best ``count`` products not yet bought, learned from before ``before``.
 
-    ``bought_later`` says whether they went on to buy it. Products are numbered by popularity.
-    Unlinked ones rank by that alone, so the best of them are sure to be among the first ``count``
-    plus as many as the customer owns. ``history`` is read several times.
+    ``bought_later`` says whether they went on to buy it.
     """
     early = F.col("first_day") < before
-    numbered, totals = running_sums(
-        history.where(early).groupBy("product_id").count(),
-        [F.desc("count"), F.asc("product_id")],
-        {"product": F.lit(1)},
-    )
-    numbers = checkpoint(numbered.drop("count"))
-    purchases = checkpoint(lookup_join(history, numbers, ["product_id"], "inner"))
-    owned = purchases.where(early)
-
-    linked = lookup_join(owned, checkpoint(_links(owned)), ["product"], "inner")
-    most_popular = F.sequence(F.lit(1), F.least(F.col("count") + count, F.lit(totals["product"])))
-    popular = owned.groupBy("customer_id").count().withColumn("product", F.explode(most_popular))
-    by_customer = purchases.repartition("customer_id")
-    # Shuffled by customer before they expand into candidates. A customer has a row per product.
-    evidence = stack(
-        [
-            linked.repartition("customer_id").select("customer_id", F.inline("links")),
-            popular.select("customer_id", "product", F.lit(0).alias("strength")),
-            by_customer.select("customer_id", "product", early.alias("owned")),
-        ]
-    )
-    score = F.sum("strength") / _UNIT + _POPULARITY_WEIGHT / F.col("product")
-    candidates = (
-        evidence.groupBy("customer_id", "product")
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
-        .where(F.col("score").isNotNull() & ~F.col("owned").eqNullSafe(True))
-    )
-    best_first = [F.desc("score"), F.asc("product")]
-    best = top_per_key(candidates, ["customer_id"], best_first, count, "position")
-    return lookup_join(best, numbers, ["product"], "inner", skewed_like=popular).select(
-        "customer_id",
-        "position",
-        "product_id",
-        "score",
-        F.col("owned").isNotNull().alias("bought_later"),
-    )
+    with Scratch(history.sparkSession) as scratch:
+        history = scratch.checkpoint(history)
+        customers = scratch.checkpoint(_numbered(history.where(early), "customer_id", "user"))
+        products = scratch.checkpoint(_numbered(history.where(early), "product_id", "item"))
+        purchases = history
+        for numbers, key in ((customers, "customer_id"), (products, "product_id")):
+            purchases = lookup_join(purchases, numbers, [key], "inner", skewed_like=history)
+        purchases = scratch.checkpoint(purchases.select("user", "item", early.alias("owned")))
+
+        candidates = (
+            _candidates(purchases.where("owned"), customers, count)
+            .join(purchases, ["user", "item"], "left")
+            .where(~F.col("owned").eqNullSafe(True))
+        )
+        best = top_per_key(candidates, ["user"], [F.desc("rating"), "item"], count, "position")
+        best = scratch.checkpoint(best.join(customers, "user"))
+        picks = lookup_join(best, products, ["item"], "inner").select(
+            "customer_id",
+            "position",
+            "product_id",
+            F.col("rating").cast("double").alias("score"),
+            F.col("owned").isNotNull().alias("bought_later"),
+        )
+        return checkpoint(picks)

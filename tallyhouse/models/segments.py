@@ -17,8 +17,6 @@ from tallyhouse.sources.warehouse import Warehouse
 SEGMENT_CENTRES = "customer_segment_centres"
 FEATURES = ("recency_log", "orders_log", "spend_log")
 
-_CELLS_PER_DEVIATION = 16
-
 # Each start can end in a different local optimum. The random one cannot lose a centre, as
 # k-means|| may on very few points.
 _STARTS = ("k-means||", "k-means||", "k-means||", "random")
@@ -34,29 +32,25 @@ def segment_features(customers: DataFrame, today: date) -> DataFrame:
 def train_segments(warehouse: Warehouse, features: DataFrame, segments: int = 5) -> None:
     """Store each segment's ``centre`` in scaled terms, with the ``scaling`` of the features.
 
-    Customers are pooled in the cells of a fine grid, whose number hardly grows with theirs, and
-    k-means runs on the cells' weighted means. Segments are numbered by rising spend.
+    K-means runs on every distinct point, weighted by the customers who share it. Segments are
+    numbered by rising spend.
     """
     spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
     scaling = [1 / spread if spread else 0.0 for spread in features.agg(*spreads).first()]
     point = [F.col(name) * factor for name, factor in zip(FEATURES, scaling)]
-    pooled = array_to_vector(F.array(*map(F.avg, point))).alias("features")
+    pooled = features.groupBy(F.array(*point).alias("features")).count()
     with Scratch(warehouse.spark) as scratch:
-        for cell in ([F.floor(value * _CELLS_PER_DEVIATION) for value in point], point):
-            cells = features.groupBy(*cell).agg(pooled, F.count("*").alias("customers"))
-            cells = scratch.checkpoint(cells.select("features", "customers"))
-            if (cell_count := cells.count()) >= 20 * segments:
-                break
+        points = scratch.checkpoint(pooled.withColumn("features", array_to_vector("features")))
 
         def fit(seed: int) -> KMeansModel:
             kmeans = KMeans(k=segments, initMode=_STARTS[seed], seed=seed, maxIter=100, tol=0.002)
-            return kmeans.setWeightCol("customers").fit(cells)
+            return kmeans.setWeightCol("count").fit(points)
 
-        if cell_count > segments:
+        if points.count() > segments:
             fits = side_by_side(warehouse.spark, fit, range(len(_STARTS)))
             centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
         else:
-            centres = [row.features.toArray() for row in cells.collect()]
+            centres = [row.features.toArray() for row in points.collect()]
 
     by_spend = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
     rows = [(segment, centre, scaling) for segment, centre in enumerate(by_spend)]

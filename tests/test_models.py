@@ -196,6 +196,18 @@ def test_revenue_forecast_keeps_up_with_steady_growth(spark):
     assert [predicted / revenue(day) for *_, day, predicted in found] == pytest.approx([1] * 28)
 
 
+def test_a_week_long_ago_still_moves_the_revenue_forecast(spark):
+    takings = np.random.default_rng(0).integers(900, 1100, 300).tolist()
+    schema = "order_date date, sales_channel string, country string, total_revenue decimal(18,2)"
+
+    def predicted(first_week):
+        amounts = [*takings[:-7], *[first_week] * 7]
+        rows = [(MAY - timedelta(age), "WEB", "US", Decimal(x)) for age, x in enumerate(amounts)]
+        return values(forecast.forecast_revenue(small_frame(spark, rows, schema), MAY))
+
+    assert predicted(100) != predicted(9000)
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark):
     sales = exact("SELECT customer_id, product_id, order_date FROM known").dropna()
     early = sales[sales.order_date < MAY]
@@ -227,4 +239,20 @@ def test_a_customer_with_few_candidates_gets_all_of_them(spark):
     rows += [("some", "A", APRIL), ("some", "C", MAY), ("some", "new", MAY), ("late", "A", MAY)]
     history = small_frame(spark, rows, "customer_id string, product_id string, first_day date")
     picks = recommendations.recommend(history, before=MAY)
-    assert values(picks.drop("score")) == [("some", 1, "B", False), ("some", 2, "C", True)]
+    assert values(picks.drop("score", "position")) == [("some", "B", False), ("some", "C", True)]
+    assert values(picks, "position") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("partners", ["XY", "YX"])
+def test_purchases_far_apart_in_a_history_still_count(spark, partners):
+    fillers = [f"F{number}" for number in range(12)]
+    rows = [
+        (f"{first}{customer}", product, APRIL + timedelta(day))
+        for first, last in zip("AB", partners)
+        for customer in range(10)
+        for day, product in enumerate([first, *fillers, last])
+    ]
+    schema = "customer_id string, product_id string, first_day date"
+    rows += [("asked", product, APRIL) for product in ["A", *fillers]]
+    picks = recommendations.recommend(small_frame(spark, rows, schema), before=MAY, count=1)
+    assert values(picks.where("customer_id = 'asked'"), "product_id") == [(partners[0],)]

@@ -58,7 +58,7 @@ def _outlook(data: Sources) -> DataFrame:
 
 
 def _recommendations(data: Sources) -> DataFrame:
-    history = checkpoint(recommendations.purchase_history(data[FACT]))
+    history = recommendations.purchase_history(data[FACT])
     return recommendations.recommend(history, data.today + timedelta(days=1)).drop("bought_later")
 
 
@@ -73,7 +73,9 @@ ANALYSES: dict[str, Callable[[Sources], DataFrame]] = {
     "approx_hot_keys": lambda data: audits.dominant_ids(data.feeds),
     "lost_orders_report": lambda data: audits.lost_orders(data.feeds, data.as_of),
     "late_arrival_report": _late_arrivals,
-    "feed_outages": lambda data: completeness.outages(all_versions(data.feeds), data.today),
+    "feed_outages": lambda data: completeness.outages(
+        all_versions(data.feeds), data.extract.table("pos_stores"), data.today
+    ),
     "order_number_gaps": lambda data: completeness.number_gaps(all_versions(data.feeds)),
     # Customers
     "tier_channel_summary": lambda data: panels.tier_channel_summary(data[CUSTOMERS]),

@@ -1,11 +1,16 @@
 """Finding what never arrived. No check of the rows that did arrive can show that."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.series import missing_ranges
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.series import fill_calendar, missing_ranges
+from tallyhouse.sources.feeds import POS
+from tallyhouse.sources.scratch import checkpoint
+
+_SOURCE = ("feed", "store_location")
 
 
 def number_gaps(versions: DataFrame) -> DataFrame:
@@ -22,38 +27,76 @@ def number_gaps(versions: DataFrame) -> DataFrame:
     return missing_ranges(numbers, ["feed"], "number").withColumn("missing_numbers", missing)
 
 
-def outages(versions: DataFrame, today: date, least_expected: int = 10) -> DataFrame:
-    """The runs of whole days on which a store, or a feed as a whole, recorded nothing.
+def _source_days(versions: DataFrame, last_day: date) -> DataFrame:
+    """The ``rows`` of each store and each whole feed on every day since it began to trade.
 
-    A silence counts if the source would have sent ``least_expected`` rows in it at its mean daily
-    rate, so that a small store's quiet day is not reported. It is ``ongoing`` if nothing has come
-    since. ``store_location`` is null where the whole feed was silent.
+    Its first and last hundredth of rows may be misdated, so ``trading`` leaves those days out.
     """
-    day, store = F.col("day"), F.col("store_location")
-    store_days = (
-        versions.withColumn("day", F.col("sale_time").cast("date"))
-        .where(day <= today)
-        .groupBy(F.col("sales_channel").alias("feed"), store, day)
+    day, store, rows = F.col("day"), F.col("store_location"), F.col("rows")
+    counted = (
+        versions.withColumns({"feed": F.col("sales_channel"), "day": F.to_date("sale_time")})
+        .groupBy(*_SOURCE, day)
         .count()
+        .withColumn("store_location", F.explode(F.array_distinct(F.array(store, F.lit(None)))))
+        .groupBy(*_SOURCE, day)
+        .agg(F.sum("count").alias("rows"))
+    )
+    source = Window.partitionBy(*_SOURCE)
+    so_far, total = F.sum(rows).over(source.orderBy(day)), F.sum(rows).over(source)
+    return (
+        fill_calendar(counted, _SOURCE, "day", last_day)
+        .withColumns({"begun": 100 * so_far > total, "trading": 100 * (so_far - rows) < 99 * total})
+        .where("begun")
     )
-    source_days = (
-        store_days.withColumn(
-            "store_location", F.explode(F.array_distinct(F.array(store, F.lit(None))))
+
+
+def outages(
+    versions: DataFrame,
+    stores: DataFrame,
+    today: date,
+    most_percent: int = 10,
+    least_expected: int = 10,
+) -> DataFrame:
+    """The runs of whole days on which a store, or a feed as a whole, recorded next to nothing.
+
+    Misdated rows and later versions land on every day, so a day is silent if it has no more than
+    ``most_percent`` of the source's median for that weekday. A run of such days counts if
+    ``least_expected`` rows were due in it, so that a small store's quiet day is not reported. It is
+    ``ongoing`` if it reaches the day before ``today``. ``store_location`` is null where the whole
+    feed was silent. A listed store that never sent a row is silent throughout, and nothing is
+    known of its ``expected_rows``.
+    """
+    day, rows, last_day = F.col("day"), F.col("rows"), today - timedelta(days=1)
+    days = checkpoint(_source_days(versions, last_day))
+    weekday = Window.partitionBy(*_SOURCE, F.dayofweek(day))
+    usual = F.coalesce(F.median(F.when(F.col("trading"), rows)).over(weekday), F.lit(0))
+    silent = 100 * rows <= most_percent * F.col("usual")
+    runs = (
+        days.withColumn("usual", usual)
+        .withColumn("run", F.count_if(~silent).over(Window.partitionBy(*_SOURCE).orderBy(day)))
+        .where(silent)
+        .groupBy(*_SOURCE, "run")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.sum(rows).alias("actual_rows"),
+            F.sum("usual").alias("expected_rows"),
         )
-        .groupBy("feed", store, day)
-        .agg(F.sum("count").alias("rows"))
+        .where(F.col("expected_rows") >= least_expected)
+    )
+    never_heard = stores.join(days, "store_location", "anti").select(
+        F.lit(POS.channel).alias("feed"),
+        "store_location",
+        days.agg(F.min(day)).scalar().alias("first_day"),
+        F.lit(last_day).alias("last_day"),
+        F.lit(0).alias("actual_rows"),
     )
-    source = Window.partitionBy("feed", store)
-    next_day = F.lead(day).over(source.orderBy(day))
-    silent_days = F.datediff(F.coalesce(next_day, F.lit(today)), day) - 1
-    trading_days = F.datediff(F.max(day).over(source), F.min(day).over(source)) + 1
-    silences = source_days.select(
-        "feed",
-        store,
-        F.date_add(day, 1).alias("first_day"),
-        F.date_add(day, silent_days).alias("last_day"),
-        silent_days.alias("silent_days"),
-        (silent_days * F.sum("rows").over(source) / trading_days).alias("expected_rows"),
-        next_day.isNull().alias("ongoing"),
+    return stack([runs, never_heard.dropna()]).select(
+        *_SOURCE,
+        "first_day",
+        "last_day",
+        (F.datediff("last_day", "first_day") + 1).alias("silent_days"),
+        "actual_rows",
+        "expected_rows",
+        (F.col("last_day") == last_day).alias("ongoing"),
     )
-    return silences.where((F.col("silent_days") > 0) & (F.col("expected_rows") >= least_expected))

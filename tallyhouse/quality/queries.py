@@ -110,7 +110,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a store or a whole feed fell silent, and whether it still is."""
-    return completeness.outages(Extract(spark, data_dir).versions(), EXTRACTED_AT.date())
+    extract, today = Extract(spark, data_dir), EXTRACTED_AT.date()
+    return completeness.outages(extract.versions(), extract.table("pos_stores"), today)
 
 
 def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -327,19 +327,46 @@ SELECT feed, number + 1 AS first_missing,
 FROM numbers QUALIFY missing_numbers > 0"""
 
 FEED_OUTAGES = f"""{WITH_TABLES},
-dated AS (SELECT *, sale_time::DATE AS day FROM judged WHERE day <= {EXTRACT_CLOCK}::DATE),
+dated AS (SELECT *, sale_time::DATE AS day FROM judged WHERE day < {EXTRACT_CLOCK}::DATE),
 sent AS (
     SELECT feed, NULL::VARCHAR AS store_location, day FROM dated
     UNION ALL SELECT feed, name_or_store, day FROM dated
     WHERE feed = 'POS' AND name_or_store IS NOT NULL
 ),
 sources AS (
-    SELECT feed, store_location, count() AS sent_rows, max(day) - min(day) + 1 AS trading_days,
-        list_sort(list(DISTINCT day)) AS days
-    FROM sent GROUP BY ALL
+    SELECT feed, store_location, list(day ORDER BY day)[count() // 100 + 1] AS opened,
+        list(day ORDER BY day DESC)[count() // 100 + 1] AS closed
+    FROM sent GROUP BY feed, store_location
+),
+calendar AS (
+    SELECT *, unnest(range(opened, {EXTRACT_CLOCK}::DATE, INTERVAL 1 DAY))::DATE AS day FROM sources
+),
+counted AS (
+    SELECT calendar.*, count(sent.day) AS sent_rows FROM calendar LEFT JOIN sent
+        ON (calendar.feed, calendar.day) = (sent.feed, sent.day)
+        AND calendar.store_location IS NOT DISTINCT FROM sent.store_location
+    GROUP BY ALL
+),
+silent AS (
+    SELECT *, ifnull(median(if(day <= closed, sent_rows, NULL)) OVER (
+        PARTITION BY feed, store_location, dayofweek(day)
+    ), 0) AS usual
+    FROM counted QUALIFY 10 * sent_rows <= usual
+),
+runs AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY feed, store_location ORDER BY day))::INT AS run
+    FROM silent
+),
+found AS (
+    SELECT feed, store_location, min(day) AS first_day, max(day) AS last_day,
+        sum(sent_rows)::BIGINT AS actual_rows, sum(usual) AS expected_rows
+    FROM runs GROUP BY feed, store_location, run HAVING expected_rows >= 10
+    UNION ALL
+    SELECT 'POS', store_location, (SELECT min(opened) FROM sources) AS first_day,
+        {EXTRACT_CLOCK}::DATE - 1, 0, NULL
+    FROM pos_stores ANTI JOIN sources USING (store_location)
+    WHERE store_location IS NOT NULL AND EXISTS (FROM sources)
 )
-SELECT feed, store_location, day + 1 AS first_day,
-    ifnull(next_day, {EXTRACT_CLOCK}::DATE) - 1 AS last_day, (last_day - day)::INT AS silent_days,
-    silent_days * sent_rows / trading_days AS expected_rows, next_day IS NULL AS ongoing
-FROM (SELECT * EXCLUDE (days), unnest(days) AS day, unnest(days[2:]) AS next_day FROM sources)
-WHERE expected_rows >= 10"""
+SELECT feed, store_location, first_day, last_day, (last_day - first_day + 1)::INT AS silent_days,
+    actual_rows, expected_rows, last_day = {EXTRACT_CLOCK}::DATE - 1 AS ongoing
+FROM found"""

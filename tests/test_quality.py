@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import gold, silver
-from tallyhouse.quality import completeness, faults, losses, profiles, rules
+from tallyhouse.quality import completeness, faults, losses, profiles, queries, rules
 from tallyhouse.quality.checks import DataQualityError
 from tallyhouse.sources.feeds import POS, WEB
-from tests.support import AS_OF, feeds_of, order, raw, receipt, sales_of, values
+from tests.support import AS_OF, data_dir, feeds_of, order, raw, receipt, sales_of, values
 
 
 def test_the_warehouse_has_39_checks():
@@ -74,17 +74,27 @@ def test_a_silence_is_an_outage_only_where_rows_were_to_be_expected(spark):
         return [receipt("R1", store_location=store, sale_datetime=time) for time in times]
 
     receipts = [
-        *trade("interrupted", [1, 2, 5, 6, 7], 7),
-        *trade("stopped", [1, 2, 3, 4, 30], 5),
-        *trade("small", [1, 7], 1),
+        *trade("interrupted", [*range(1, 10), *range(12, 29)], 20),
+        *trade("interrupted", [10, 10, 11], 1),
+        *trade("stopped", [*range(1, 27), 30], 5),
+        *trade("small", [1, 7, 28], 1),
     ]
     versions = silver.all_versions(feeds_of(spark, *receipts))
-    assert values(completeness.outages(versions, date(2025, 6, 7)).drop("feed")) == [
-        ("interrupted", date(2025, 6, 3), date(2025, 6, 4), 2, 10.0, False),
-        ("stopped", date(2025, 6, 5), date(2025, 6, 6), 2, 10.0, True),
+    listed = small_frame(spark, [["stopped"], ["unheard"]], "store_location string")
+    assert values(completeness.outages(versions, listed, date(2025, 6, 29)).drop("feed")) == [
+        ("interrupted", date(2025, 6, 10), date(2025, 6, 11), 2, 3, 40.0, False),
+        ("stopped", date(2025, 6, 27), date(2025, 6, 28), 2, 0, 10.0, True),
+        ("unheard", date(2025, 6, 1), date(2025, 6, 28), 28, 0, None, True),
     ]
 
 
+def test_stray_rows_do_not_hide_the_outages_of_a_large_extract(spark):
+    whole_feeds = queries.feed_outages(spark, data_dir("sf0.1")).where("store_location IS NULL")
+    found = set(values(whole_feeds, "feed", "first_day"))
+    assert {("POS", date(2025, 1, 17)), ("WEB", date(2024, 8, 15))} <= found
+    assert len(found) < 10
+
+
 def test_an_empty_feed_still_has_a_profile_of_every_column(spark):
     profile = profiles.column_profile(raw(spark, WEB, []))
     assert values(profile) == [(name, 0, 0, 0, None, None, None) for name in sorted(WEB.columns)]

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import find_hot_keys
 
+# The largest Bloom filter, in words of 64 bits, and the bits that a key sets in its word.
+_MOST_FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, key, how)``, except that null matches null."""
@@ -18,10 +22,53 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*aliases.values())
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` by Spark's measure, which for stored rows is that of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold`` by Spark's measure."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return size_in_bytes(rows) <= limit
+
+
+def _may_be_among(keys: DataFrame) -> Column:
+    """A Bloom filter of bounded size: true for every row with one of the keys, and few others."""
+    words = min(size_in_bytes(keys) // 8 + 1, _MOST_FILTER_WORDS)
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(digest, 32) % words
+    mask = F.lit(0)
+    for bit in range(_BITS_PER_KEY):
+        place = F.shiftright(digest, 6 * bit).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
+    blank = keys.sparkSession.range(words, numPartitions=1).withColumn("mask", one - one)
+    bits = (
+        blank.union(keys.select(word, mask))
+        .groupBy("id")
+        .agg(F.bit_or("mask").alias("mask"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "mask")))["mask"])
+    )
+    return F.get(bits.scalar(), word.cast("int")).bitwiseAND(mask) == mask
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of the stored ``keys``; null matches null.
+
+    The table as a whole is never shuffled. Keys that are few enough are left to Spark to
+    broadcast, and otherwise a Bloom filter holds back nearly all other rows at the scan.
+    """
+    candidates = rows if fits_broadcast(keys) else rows.where(_may_be_among(keys))
+    return join_null_safe(candidates, keys, keys.columns, "semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out, again without shuffling the table as a whole."""
+    if fits_broadcast(keys):
+        return join_null_safe(rows, keys, keys.columns, "anti")
+    candidate = _may_be_among(keys)
+    cleared = join_null_safe(rows.where(candidate), keys, keys.columns, "anti")
+    return rows.where(~candidate).union(cleared)
 
 
 def lookup_join(

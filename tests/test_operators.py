@@ -14,7 +14,7 @@ from tallyhouse.operators.asof import join_latest_before
 from tallyhouse.operators.dedup import discarded_rows
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.graph import connected_components, pagerank
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join, with_keys, without_keys
 from tallyhouse.operators.running import running_sums
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.operators.series import fill_calendar, missing_ranges
@@ -174,3 +174,14 @@ def test_sample_is_exact_even_and_repeatable(spark):
     spread = np.sort([row[0] for row in drawn if row[1] == "large"]) / sizes["large"]
     assert np.abs(spread - np.linspace(0, 1, len(spread))).max() < 2 / math.sqrt(len(spread))
     assert values(stratified_sample(rows.repartition(3), ["stratum"], ["id"], one_in=100)) == drawn
+
+
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize("wanted", [[], [None, 3, 3, 999, 5000]])
+def test_keys_split_a_table_exactly_without_a_broadcast(spark, wanted):
+    everything = [None, *range(1000)]
+    rows, keys = (small_frame(spark, zip(ids), "id long") for ids in (everything, wanted))
+    matched = [row.id for row in with_keys(rows, keys).collect()]
+    others = [row.id for row in without_keys(rows, keys).collect()]
+    assert set(matched) == set(wanted) & set(everything)
+    assert Counter(matched + others) == Counter(everything)

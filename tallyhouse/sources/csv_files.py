@@ -1,12 +1,14 @@
 """Feeds as header CSV files that load back without loss."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.sources import files
 from tallyhouse.sources.feeds import RAW_PRICE, Feed
 
@@ -20,6 +22,17 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "enableDateTimeParsingFallback": False,
+}
+
+# Plain digits with no more decimals than a raw price holds, so that loading rounds nothing.
+_PRICE_NOTATION = r"\A-?[0-9]+(\.[0-9]{1,4})?\z"
 
 # Fields may hold line breaks, so one task has to read a whole file. This keeps files near 128 MB.
 RECORDS_PER_FILE = 1_000_000
@@ -45,26 +58,71 @@ def export_feed(raw: DataFrame, feed: Feed, folder: str) -> str:
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Read a feed from a CSV file or folder; a wrong header or unreadable value fails the job."""
-    return _load(spark.read, feed, path)
+    """Read a feed from a CSV file or folder.
+
+    A header that is not exactly the feed's, an unreadable value or a quote that is never closed
+    fails the job, which names the file.
+    """
+    lines = _lines(spark.read, path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # In a sound file the lines that open a quote and those that close one pair off.
+    unpaired = (
+        lines.where(_miscased_header(feed) | (quotes % 2 == 1))
+        .groupBy("file")
+        .count()
+        .agg(F.count(F.when(F.col("count") % 2 == 1, _refusal("a quote is never closed"))))
+    )
+    return _records(spark.read, feed, path).where(unpaired.scalar() == 0).drop("file")
 
 
 def stream_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Like ``read_feed``, as a stream of the CSV files that appear anywhere below ``folder``."""
-    return _load(files.file_stream(spark), feed, folder)
+    """Like ``read_feed``, as a stream of the CSV files that appear anywhere below ``folder``.
+
+    A stream cannot count a file's quotes. The one open quote that the parser lets pass is in a
+    record's last field, which then runs on to the end of the file. So that field may neither end
+    in a line break nor hold a line with as many commas as a record.
+    """
+    runs_on = F.col(feed.columns[-1]).rlike(rf"\n(\z|([^,\n]*,){{{len(feed.columns) - 1}}})")
+    records = _records(files.file_stream(spark), feed, folder)
+    sound = records.where(F.when(runs_on, _refusal("a quote is never closed")).otherwise(True))
+    no_rows = _lines(files.file_stream(spark), folder).where(_miscased_header(feed))
+    return stack([sound, no_rows.select("file")]).drop("file")
+
+
+def feed_files(
+    spark: SparkSession, feed: Feed, paths: Sequence[str], feed_format: str
+) -> DataFrame:
+    """A feed's rows from files. Those from Parquet get a ``loaded_at``, null if not stored."""
+    if feed_format == "csv":
+        return stack(read_feed(spark, feed, path) for path in paths)
+    return spark.read.schema(feed.updates_schema).parquet(*paths)
+
+
+def _refusal(problem: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{problem} in "), F.col("file")))
+
+
+def _miscased_header(feed: Feed) -> Column:
+    """Fails on a header in other case, which Spark's own check accepts; false for other lines."""
+    header, line = ",".join(feed.columns), F.col("value")
+    alike = (F.octet_length(line) == len(header)) & (F.lower(line) == header)
+    return F.when(alike & (line != header), _refusal("the header is wrong")).otherwise(False)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.text(path).withColumn("file", F.col("_metadata.file_path"))
 
 
-def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:
-    # Spark's CSV reader drops commas from decimals, reading "12,50" as 1250. A cast refuses it.
-    price = feed.raw_name("unit_price")
+def _records(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:
+    # Spark's CSV reader takes "12,50" and "1e3" for decimals, so the price is read as text.
+    name = feed.raw_name("unit_price")
     price_as_text = StructType(
-        [StructField(price, StringType()) if item.name == price else item for item in feed.schema]
+        [StructField(name, StringType()) if item.name == name else item for item in feed.schema]
     )
-    reader = reader.options(
-        **_DIALECT,
-        multiLine=True,
-        mode="FAILFAST",
-        enforceSchema=False,
-        enableDateTimeParsingFallback=False,
+    unreadable = F.when(~F.col(name).rlike(_PRICE_NOTATION), _refusal(f"{name} is unreadable"))
+    return (
+        reader.options(**READ_OPTIONS)
+        .csv(path, price_as_text)
+        .withColumn("file", F.col("_metadata.file_path"))
+        .withColumn(name, unreadable.otherwise(F.col(name).cast(RAW_PRICE)))
     )
-    return reader.csv(path, price_as_text).withColumn(price, F.col(price).cast(RAW_PRICE))

@@ -13,7 +13,7 @@ from tallyhouse.operators.graph import pagerank
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.gold import identified
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import Scratch, checkpoint
 
 MIN_SHARED_BASKETS = 3
 WIDEST_LISTED_BASKET = 32
@@ -75,23 +75,25 @@ def _masked_pairs(contents: DataFrame) -> DataFrame:
 
 def product_affinity(sales: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with their lift."""
-    contents = checkpoint(_basket_contents(sales))
-    common = checkpoint(contents.groupBy("product_id").count().where(F.col("count") >= min_baskets))
-    in_wide_baskets = contents.where("wide").select(*_BASKET, "product_id")
-    wide_contents = lookup_join(in_wide_baskets, common, ["product_id"], "semi")
-    pairs = checkpoint(
-        _listed_pairs(contents)
-        .union(_masked_pairs(wide_contents))
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("baskets").alias("pair_baskets"))
-        .where(F.col("pair_baskets") >= min_baskets)
-    )
+    with Scratch(sales.sparkSession) as scratch:
+        contents = scratch.checkpoint(_basket_contents(sales))
+        all_baskets = float(contents.where(F.col("position") == 1).count())
+        per_product = contents.groupBy("product_id").count()
+        common = checkpoint(per_product.where(F.col("count") >= min_baskets))
+        in_wide_baskets = contents.where("wide").select(*_BASKET, "product_id")
+        wide_contents = lookup_join(in_wide_baskets, common, ["product_id"], "semi")
+        pairs = checkpoint(
+            _listed_pairs(contents)
+            .union(_masked_pairs(wide_contents))
+            .groupBy("product_a", "product_b")
+            .agg(F.sum("baskets").alias("pair_baskets"))
+            .where(F.col("pair_baskets") >= min_baskets)
+        )
 
     described = pairs
     for side in "ab":
         counts = common.toDF(f"product_{side}", f"baskets_{side}")
         described = lookup_join(described, counts, [f"product_{side}"], "inner", skewed_like=pairs)
-    all_baskets = float(contents.where(F.col("position") == 1).count())
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("pair_baskets") * all_baskets / by_chance
     return described.select(*pairs.columns, "baskets_a", "baskets_b", lift.alias("lift"))

@@ -128,7 +128,9 @@ def label_history(sales: DataFrame) -> DataFrame:
     """When each product was sold under each of its labels, for products that changed label.
 
     The dimension shows a product's greatest label, which need not be the one that ``is_current``:
-    the label of the channel's latest sale. Sales without a product or a label are left out.
+    the label of the channel's latest sale. A label ``is_stray``, a slip rather than a change, if it
+    has under a twentieth of the sales and the product was sold under others both before and after
+    it. Sales without a product or a label are left out.
     """
     periods = (
         sales.dropna(subset=["product_id", "category"])
@@ -142,8 +144,14 @@ def label_history(sales: DataFrame) -> DataFrame:
     )
     labels = Window.partitionBy("product_id", "sales_channel")
     latest_first = labels.orderBy(F.desc("last_sale_date"), F.desc("first_sale_date"), "category")
+    is_stray = (
+        (20 * F.col("sale_count") < F.sum("sale_count").over(labels))
+        & (F.col("first_sale_date") > F.min("first_sale_date").over(labels))
+        & (F.col("last_sale_date") < F.max("last_sale_date").over(labels))
+    )
     return (
         periods.withColumn("is_current", F.row_number().over(latest_first) == 1)
+        .withColumn("is_stray", is_stray)
         .withColumn("relabelled", F.count("*").over(labels) > 1)
         .where("relabelled")
         .drop("relabelled")

@@ -366,6 +366,9 @@ periods AS (
 )
 SELECT *, category = first(category) OVER (
         labels ORDER BY last_sale_date DESC, first_sale_date DESC, category
-    ) AS is_current
+    ) AS is_current,
+    20 * sale_count < sum(sale_count) OVER labels
+        AND first_sale_date > min(first_sale_date) OVER labels
+        AND last_sale_date < max(last_sale_date) OVER labels AS is_stray
 FROM periods WINDOW labels AS (PARTITION BY product_id, sales_channel)
 QUALIFY count() OVER labels > 1"""

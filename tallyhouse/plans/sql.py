@@ -42,8 +42,11 @@ def fault_at(clock: str) -> str:
 
 def tier_for(orders: str) -> str:
     """SQL for the tier of a known customer."""
-    labels = "['One-Time Customer', 'Repeat Customer', 'VIP / High Frequency']"
-    return f"{labels}[1 + ({orders} >= 2)::INT + ({orders} >= 5)::INT]"
+    return f"""CASE
+        WHEN {orders} >= 5 THEN 'VIP / High Frequency'
+        WHEN {orders} >= 2 THEN 'Repeat Customer'
+        ELSE 'One-Time Customer'
+    END"""
 
 
 def _tables(prefix: str, versions: str, clock: str) -> str:

@@ -10,7 +10,7 @@ from tallyhouse.analytics import baskets, customers, estimates, identity, produc
 from tallyhouse.plans import gold
 from tallyhouse.plans.extract import EXTRACTED_AT, Extract, new_warehouse
 from tallyhouse.sources.feeds import POS, WEB
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import Scratch, checkpoint
 
 _TODAY = EXTRACTED_AT.date()
 
@@ -75,8 +75,11 @@ def guest_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by month, product category and customer tier, with every subtotal."""
-    sales = checkpoint(Extract(spark, data_dir).core_sales())
-    return revenue.rollup(sales, gold.dim_products(sales), gold.dim_customers(sales))
+    with Scratch(spark) as scratch:
+        sales = scratch.checkpoint(Extract(spark, data_dir).core_sales())
+        shared_ids = scratch.checkpoint(gold.shared_order_ids(sales))
+        dimensions = gold.dim_products(sales, shared_ids), gold.dim_customers(sales, shared_ids)
+        return checkpoint(revenue.rollup(sales, *dimensions))
 
 
 def revenue_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,4 +190,5 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of sales for auditors that covers every channel and country."""
     sales = Extract(spark, data_dir).core_sales().select("product_id", *estimates.AUDITED_COLUMNS)
-    return estimates.audit_sample(gold.with_sales_key(checkpoint(sales)))
+    with Scratch(spark) as scratch:
+        return checkpoint(estimates.audit_sample(gold.with_sales_key(scratch.checkpoint(sales))))

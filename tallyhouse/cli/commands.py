@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cli.analyses import ANALYSES
-from tallyhouse.cli.sources import Paths, Sources, feed_files, feed_stream, open_feeds
+from tallyhouse.cli.sources import Paths, Sources, feed_stream, open_feeds
 from tallyhouse.functions.clock import now, wall_time
 from tallyhouse.incremental.backfill import backfill_daily_mart
 from tallyhouse.incremental.history import FACT_CHANGES, changes_between, merge_snapshot
-from tallyhouse.incremental.ledger import apply_versions, load_history
+from tallyhouse.incremental.ledger import apply_versions, compact_tables, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS
+from tallyhouse.plans.bronze import record_sources, register_bronze, restore_bronze
 from tallyhouse.plans.build import PASSED, Outcome, build_warehouse, resume_build
 from tallyhouse.plans.ingest import ingest_feed
 from tallyhouse.plans.silver import all_versions
@@ -23,7 +24,7 @@ from tallyhouse.quality.checks import DataQualityError
 from tallyhouse.quality.rules import CHECKS, contract_report, offending_rows
 from tallyhouse.reports import publish
 from tallyhouse.reports.panels import ALL
-from tallyhouse.sources.csv_files import export_feed
+from tallyhouse.sources.csv_files import export_feed, feed_files
 from tallyhouse.sources.csv_lines import audit_files, read_lines
 from tallyhouse.sources.feeds import FEEDS, POS, WEB
 from tallyhouse.sources.scratch import checkpoint
@@ -61,8 +62,10 @@ def build(
     feed_format: str = "csv",
 ) -> None:
     """Rebuild and check all seven tables from the feeds; fail unless every table passes."""
-    target = Warehouse(spark, warehouse)
-    _conclude(build_warehouse(target, open_feeds(target, web, pos, feed_format), as_of or now()))
+    target, as_of = Warehouse(spark, warehouse), as_of or now()
+    feeds = open_feeds(target, web, pos, feed_format)
+    record_sources(target, {WEB: web, POS: pos}, feed_format, as_of)
+    _conclude(build_warehouse(target, feeds, as_of))
 
 
 def resume(
@@ -96,11 +99,22 @@ def dashboard(spark: SparkSession, warehouse: str, channel: str = ALL, country:
 
 
 def query(spark: SparkSession, warehouse: str, sql: str) -> None:
-    """Print the result of a Spark SQL query over the warehouse's tables."""
-    Warehouse(spark, warehouse).publish_views()
+    """Print the result of a Spark SQL query over the warehouse's tables and bronze views."""
+    stored = Warehouse(spark, warehouse)
+    stored.publish_views()
+    # The feeds' files may be gone by now, which must not stop a query that does not need them.
+    if any(feed.bronze_table in sql.lower() for feed in FEEDS):
+        restore_bronze(stored)
     _print_rows(spark.sql(sql))
 
 
+def register(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Give the tables and bronze views names in Spark's catalog that follow every later commit."""
+    stored = Warehouse(spark, warehouse)
+    stored.register(database)
+    register_bronze(stored)
+
+
 def report(spark: SparkSession, warehouse: str, out: str) -> None:
     """Write the four series of the static report."""
     publish.static_report(Warehouse(spark, warehouse), out)
@@ -195,6 +209,11 @@ def merge(
     load(target, versions, as_of or now(), [MAINTAINERS[name] for name in tables])
 
 
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Fold the changes that merges have written into the tables' own partitions."""
+    compact_tables(Warehouse(spark, warehouse))
+
+
 def changes(spark: SparkSession, warehouse: str, since: int, out: str) -> None:
     """Store the inserts, updates and deletes in the fact since an earlier warehouse version.
 
@@ -278,12 +297,16 @@ def analyze(
 
 
 def describe(spark: SparkSession, warehouse: str) -> None:
-    """Print each table's columns, and the Parquet folders from which other tools can read it."""
+    """Print each table's columns and Parquet folders, and how many of those are patches.
+
+    Other tools can read the folders of a table without patches as they are.
+    """
     stored = Warehouse(spark, warehouse)
     for name in stored.table_names:
         table = stored.table(name)
         columns = {column.name: column.dataType.simpleString() for column in table.schema}
-        _print(dict(table=name, version=stored.version, columns=columns, folders=table.folders()))
+        files = {"folders": table.folders(), "patches": len(table.patches)}
+        _print({"table": name, "version": stored.version, "columns": columns, **files})
 
 
 def unused_folders(spark: SparkSession, warehouse: str) -> None:

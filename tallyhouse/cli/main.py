@@ -26,6 +26,7 @@ COMMANDS = (
     commands.dashboard,
     commands.report,
     commands.query,
+    commands.register,
     commands.audit_drop,
     commands.ingest,
     commands.export,
@@ -33,6 +34,7 @@ COMMANDS = (
     commands.quarantine,
     commands.reconcile,
     commands.merge,
+    commands.compact,
     commands.changes,
     commands.backfill,
     commands.snapshot,
@@ -59,6 +61,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "history": {"action": "store_true", "help": "the feeds hold everything received so far"},
     "only": {"nargs": "+", "choices": tuple(CHECKS), "help": "the tables to check"},
     "since": {"type": int, "metavar": "VERSION", "help": "as printed by describe or the last run"},
+    "database": {"help": "a database of Spark's catalog, which is created if need be"},
     "sql": {"help": "a SELECT statement"},
     "web_rate": {"type": float, "help": "the share of web orders to spoil"},
     "pos_rate": {"type": float, "help": "the share of till receipts to spoil"},

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.clock import clock_time, in_utc
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.extract import Extract
-from tallyhouse.sources.csv_files import read_feed, stream_feed
+from tallyhouse.sources.csv_files import feed_files, stream_feed
 from tallyhouse.sources.feeds import FEEDS, POS, WEB, Feed
 from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 from tallyhouse.streaming.runner import arriving_files
@@ -17,13 +17,6 @@ from tallyhouse.streaming.runner import arriving_files
 Paths = Sequence[str]
 
 
-def feed_files(spark: SparkSession, feed: Feed, paths: Paths, feed_format: str) -> DataFrame:
-    """A feed's rows from files. Those from Parquet get a ``loaded_at``, null if not stored."""
-    if feed_format == "csv":
-        return stack(read_feed(spark, feed, path) for path in paths)
-    return spark.read.schema(feed.updates_schema).parquet(*paths)
-
-
 def feed_stream(spark: SparkSession, feed: Feed, folders: Paths, feed_format: str) -> DataFrame:
     """A stream of a feed's arriving files. A CSV row's ``loaded_at`` is the time of its batch."""
     if feed_format == "csv":

@@ -13,7 +13,8 @@ from tallyhouse.plans.gold import fct_sales
 from tallyhouse.plans.silver import ORDER_KEY, clean_sales, comes_due, latest_versions
 from tallyhouse.plans.tables import FACT
 from tallyhouse.sources.scratch import Scratch, checkpoint
-from tallyhouse.sources.warehouse import Layout, Warehouse
+from tallyhouse.sources.tables import Layout
+from tallyhouse.sources.warehouse import Warehouse
 
 FACT_CHANGES = "fct_sales_changes"
 
@@ -59,7 +60,7 @@ def fact_changes(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
 def changes_between(earlier: Warehouse, later: Warehouse) -> DataFrame:
     """The ``fact_changes`` between two versions of a warehouse, from the periods that differ."""
     old, new = earlier.table(FACT), later.table(FACT)
-    periods = {*old.partitions, *new.partitions}
+    periods = old.labels | new.labels
     rewritten = {period for period in periods if old.folders([period]) != new.folders([period])}
     return fact_changes(old.read(rewritten), new.read(rewritten))
 

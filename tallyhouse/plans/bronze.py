@@ -1,12 +1,18 @@
 """Bronze: the feeds as received, stamped with the time of loading."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.clock import instant
-from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.warehouse import publish_view
+from tallyhouse.functions.clock import in_utc, instant
+from tallyhouse.sources.catalog import sql_name, sql_text
+from tallyhouse.sources.csv_files import READ_OPTIONS, feed_files
+from tallyhouse.sources.feeds import FEEDS, Feed
+from tallyhouse.sources.files import qualified
+from tallyhouse.sources.warehouse import Warehouse, publish_view
+
+_SOURCES_NOTE = "bronze.sources"
 
 
 def bronze(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -17,3 +23,50 @@ def bronze(raw: DataFrame, as_of: datetime) -> DataFrame:
 def publish_bronze(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """Publish a feed as the view ``bronze_web_sales`` or ``bronze_pos_sales``."""
     return publish_view(bronze(raw, as_of), feed.bronze_table)
+
+
+def record_sources(
+    warehouse: Warehouse, paths: Mapping[Feed, Sequence[str]], feed_format: str, as_of: datetime
+) -> None:
+    """Note where a build reads its feeds, so that the bronze views outlast its session.
+
+    A feed without paths is read from its ingested raw table.
+    """
+    places = {feed.name: [qualified(warehouse.spark, p) for p in paths[feed]] for feed in FEEDS}
+    sources = {"paths": places, "format": feed_format, "clock": in_utc(as_of).isoformat()}
+    warehouse.commit({}, {_SOURCES_NOTE: sources})
+    register_bronze(warehouse)
+
+
+def restore_bronze(warehouse: Warehouse) -> None:
+    """Publish the bronze views of the latest build in this session."""
+    if sources := warehouse.notes.get(_SOURCES_NOTE):
+        as_of = datetime.fromisoformat(sources["clock"])
+        for feed in FEEDS:
+            if paths := sources["paths"][feed.name]:
+                raw = feed_files(warehouse.spark, feed, paths, sources["format"])
+            else:
+                raw = warehouse.read(feed.raw_table)
+            publish_bronze(raw.select(*feed.columns), feed, as_of)
+
+
+def register_bronze(warehouse: Warehouse) -> None:
+    """Put the bronze views of the latest build in the warehouse's database, if it has one."""
+    sources, spark = warehouse.notes.get(_SOURCES_NOTE), warehouse.spark
+    if not (sources and warehouse.database):
+        return
+    options = ", ".join(f"{name} {sql_text(str(value))}" for name, value in READ_OPTIONS.items())
+    for feed in FEEDS:
+        tables = []
+        for number, path in enumerate(sources["paths"][feed.name]):
+            name = f"{feed.bronze_table}_files_{warehouse.version}_{number}"
+            tables.append(sql_name(warehouse.database, name))
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {tables[-1]} ({feed.schema.toDDL()}) "
+                f"USING {sources['format']} OPTIONS ({options}) LOCATION {sql_text(path)}"
+            )
+        columns = f"{', '.join(feed.columns)}, TIMESTAMP '{sources['clock']}Z' AS _loaded_at"
+        tables = tables or [sql_name(warehouse.database, feed.raw_table)]
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM {table}" for table in tables)
+        view = sql_name(warehouse.database, feed.bronze_table)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import in_utc
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.frames import small_frame, stack
-from tallyhouse.plans.bronze import publish_bronze
+from tallyhouse.plans.bronze import publish_bronze, record_sources
 from tallyhouse.plans.tables import MODELS, Inputs, Model
 from tallyhouse.quality.rules import CHECKS, check_summary
 from tallyhouse.session import background_jobs
 from tallyhouse.sources.csv_files import read_feed
 from tallyhouse.sources.feeds import Feed
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 
 PASSED = "passed"
@@ -29,6 +30,7 @@ FAILED = "failed"
 SKIPPED = "skipped"
 
 _NUMBER_NOTE = "build.number"
+_STORED_NOTE = "build.last_to_store"
 _CLOCK_NOTE = "build.clock"
 _ATTEMPT_NOTE = "build.attempt"
 
@@ -57,7 +59,7 @@ def build_warehouse(
     named tables and leaves the rest to ``resume_build``.
     """
     fresh_start = {
-        _NUMBER_NOTE: (latest_build(warehouse) or 0) + 1,
+        _NUMBER_NOTE: warehouse.notes.get(_NUMBER_NOTE, 0) + 1,
         _CLOCK_NOTE: in_utc(as_of).isoformat(),
         _ATTEMPT_NOTE: 0,
         **{_outcome_note(name): None for name in MODELS},
@@ -66,9 +68,9 @@ def build_warehouse(
     return resume_build(warehouse, feeds, only)
 
 
-def latest_build(warehouse: Warehouse) -> int | None:
-    """The number of the full refresh that was started last, if there has been one."""
-    return warehouse.notes.get(_NUMBER_NOTE)
+def latest_build(warehouse: Warehouse) -> str | None:
+    """Which attempt of which full refresh was the last to replace a table, if any has."""
+    return warehouse.notes.get(_STORED_NOTE)
 
 
 def build_from_csv(
@@ -76,6 +78,7 @@ def build_from_csv(
 ) -> list[Outcome]:
     """Run a full refresh from each feed's CSV file or folder."""
     feeds = {feed: read_feed(warehouse.spark, feed, path) for feed, path in locations.items()}
+    record_sources(warehouse, {feed: [path] for feed, path in locations.items()}, "csv", as_of)
     return build_warehouse(warehouse, feeds, as_of)
 
 
@@ -101,9 +104,11 @@ def resume_build(
         upstream = [started[name].result().status for name in model.needs]
         if model.name not in only or any(status != PASSED for status in upstream):
             return Outcome(model.name, SKIPPED)
-        return _store_and_check(warehouse, model, Inputs(bronze, as_of, read_when_done), attempt)
+        return _store_and_check(warehouse, model, inputs, attempt)
 
-    with background_jobs(warehouse.spark, len(MODELS)) as start:
+    spark = warehouse.spark
+    with Scratch(spark) as scratch, background_jobs(spark, len(MODELS)) as start:
+        inputs = Inputs(bronze, as_of, read_when_done, scratch)
         for name, model in MODELS.items():
             started[name] = start(finish, model)
     return [future.result() for future in started.values()]
@@ -138,7 +143,8 @@ def _store_and_check(warehouse: Warehouse, model: Model, inputs: Inputs, attempt
     status = FAILED if failed else PASSED
     outcome = Outcome(model.name, status, attempt, found.rows_checked, found.revenue, failed)
     record = outcome._asdict() | {"revenue": str(outcome.revenue)}
-    warehouse.commit({model.name: table}, {_outcome_note(model.name): record})
+    build = f"{warehouse.notes[_NUMBER_NOTE]}.{attempt}"
+    warehouse.commit({model.name: table}, {_outcome_note(model.name): record, _STORED_NOTE: build})
     return outcome
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.money import exact_quotient, money_mean, money_sum
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import with_keys
 from tallyhouse.sources.feeds import ANONYMOUS_IDS, POS, WEB
 
 MARKET = ("sales_channel", "country")
@@ -82,10 +84,12 @@ def tier_for_orders(orders: Column, vip: int = VIP_ORDERS, repeat: int = REPEAT_
     )
 
 
-def customer_tier(customer_id: Column, orders: Column) -> Column:
+def customer_tier(
+    customer_id: Column, orders: Column, vip: int = VIP_ORDERS, repeat: int = REPEAT_ORDERS
+) -> Column:
     """The tier of any customer: placeholders stay anonymous however much they buy."""
     anonymous = customer_id.isin(*ANONYMOUS_IDS)
-    return F.when(anonymous, ANONYMOUS_TIER).otherwise(tier_for_orders(orders))
+    return F.when(anonymous, ANONYMOUS_TIER).otherwise(tier_for_orders(orders, vip, repeat))
 
 
 def in_channel(channel: str, column: str) -> Column:
@@ -98,39 +102,67 @@ def sales_in(channel: str) -> Column:
     return F.count_if(F.col("sales_channel") == channel)
 
 
-def _totals(sales: DataFrame, key: Sequence[str], label: str, **figures: Column) -> DataFrame:
+def shared_order_ids(sales: DataFrame) -> DataFrame:
+    """The few ids that both channels have, as after a store pickup. Only ids are shuffled."""
+    ids = sales.select("order_id").dropna()
+    return ids.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+
+
+def _totals(
+    sales: DataFrame,
+    key: str,
+    also_by: Sequence[str],
+    shared_ids: DataFrame | None,
+    label: str,
+    **figures: Column,
+) -> DataFrame:
     """Sum the sales of each ``key``, counting every order once and keeping the greatest label.
 
     Picking the greatest of several texts makes Spark sort instead of hash, so the sales are first
-    summed per label. The one shuffle of single sales is by order, where no key is hot.
+    summed per label. Sales fresh from deduplication lie by order, and a window finds an order's
+    second sale at no cost. For stored sales it is applied only to those with ``shared_ids``.
     """
-    same_order = Window.partitionBy("order_id", *key).orderBy("sales_channel")
-    counted_id = F.when(F.row_number().over(same_order) == 1, F.col("order_id"))
+    same_order = Window.partitionBy("order_id", key).orderBy("sales_channel")
+    repeats_order = F.col("order_id").isNotNull() & (F.row_number().over(same_order) > 1)
+    in_line = repeats_order if shared_ids is None else F.lit(False)
+    group = [key, *also_by]
     per_label = (
-        sales.withColumn("counted_id", counted_id)
-        .groupBy(*key, F.col(label).alias("label"))
+        sales.withColumn("repeats_order", in_line)
+        .groupBy(*group, F.col(label).alias("label"))
         .agg(
             F.count("*").alias("sales"),
-            F.count("counted_id").alias("orders"),
+            (F.count("order_id") - F.count_if("repeats_order")).alias("orders"),
             F.sum("quantity").alias("units"),
             money_sum("total_amount").alias("revenue"),
             *(figure.alias(name) for name, figure in figures.items()),
         )
     )
+    if shared_ids is not None:
+        correction = (-repeats_order.cast("long")).alias("orders")
+        per_label = stack([per_label, with_keys(sales, shared_ids).select(*group, correction)])
+    return combine_totals(per_label, *group)
+
+
+def combine_totals(totals: DataFrame, *key: str) -> DataFrame:
+    """One row of totals for each ``key``, from any number of them."""
     extremes = dict.fromkeys(LEAST_FIGURES, F.min) | dict.fromkeys(GREATEST_FIGURES, F.max)
-    return per_label.groupBy(*key).agg(
+    return totals.groupBy(*key).agg(
         *(
             extremes.get(figure.name, F.sum)(figure.name).cast(figure.dataType).alias(figure.name)
-            for figure in per_label.drop(*key).schema
+            for figure in totals.drop(*key).schema
         )
     )
 
 
-def customer_totals(sales: DataFrame, *also_by: str) -> DataFrame:
+def customer_totals(
+    sales: DataFrame, *also_by: str, shared_ids: DataFrame | None = None
+) -> DataFrame:
     """The sums and extremes from which each customer is described."""
     return _totals(
         sales,
-        ["customer_id", *also_by],
+        "customer_id",
+        also_by,
+        shared_ids,
         "customer_name",
         first_day=F.min("order_date"),
         last_day=F.max("order_date"),
@@ -138,7 +170,9 @@ def customer_totals(sales: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def describe_customers(totals: DataFrame) -> DataFrame:
+def describe_customers(
+    totals: DataFrame, vip: int = VIP_ORDERS, repeat: int = REPEAT_ORDERS
+) -> DataFrame:
     """The rows of the customer dimension for some ``customer_totals``."""
     customer_id, sales, web_sales = map(F.col, ("customer_id", "sales", "web_sales"))
     return totals.select(
@@ -151,20 +185,34 @@ def describe_customers(totals: DataFrame) -> DataFrame:
         F.col("revenue").alias("lifetime_spend"),
         exact_quotient(F.col("revenue"), sales).alias("avg_order_value"),
         preferred_channel(web_sales, sales - web_sales).alias("preferred_channel"),
-        customer_tier(customer_id, F.col("orders")).alias("customer_tier"),
+        customer_tier(customer_id, F.col("orders"), vip, repeat).alias("customer_tier"),
     )
 
 
-def dim_customers(sales: DataFrame) -> DataFrame:
-    """One row per customer with lifetime figures, display name, preferred channel and tier."""
-    return describe_customers(customer_totals(sales))
+def dim_customers(
+    sales: DataFrame,
+    shared_ids: DataFrame | None = None,
+    vip: int = VIP_ORDERS,
+    repeat: int = REPEAT_ORDERS,
+) -> DataFrame:
+    """One row per customer with lifetime figures, display name, preferred channel and tier.
+
+    Args:
+        shared_ids: For stored sales, their stored ``shared_order_ids``, which save a shuffle.
+        vip, repeat: The orders at which those two tiers begin.
+    """
+    return describe_customers(customer_totals(sales, shared_ids=shared_ids), vip, repeat)
 
 
-def product_totals(sales: DataFrame, *also_by: str) -> DataFrame:
+def product_totals(
+    sales: DataFrame, *also_by: str, shared_ids: DataFrame | None = None
+) -> DataFrame:
     """The sums and extremes from which each product is described."""
     return _totals(
         sales,
-        ["product_id", *also_by],
+        "product_id",
+        also_by,
+        shared_ids,
         "category",
         lowest_price=F.min("unit_price"),
         highest_price=F.max("unit_price"),
@@ -186,9 +234,9 @@ def describe_products(totals: DataFrame) -> DataFrame:
     )
 
 
-def dim_products(sales: DataFrame) -> DataFrame:
+def dim_products(sales: DataFrame, shared_ids: DataFrame | None = None) -> DataFrame:
     """One row per product sold, under the greatest of the labels that the feeds gave it."""
-    return describe_products(product_totals(sales))
+    return describe_products(product_totals(sales, shared_ids=shared_ids))
 
 
 def daily_channel_performance(fact: DataFrame) -> DataFrame:

@@ -130,9 +130,12 @@ def preferred_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extract(spark, data_dir).customers().select("customer_id", "preferred_channel")
 
 
-def customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tier of each customer."""
-    return Extract(spark, data_dir).customers().select("customer_id", "customer_tier")
+def customer_tier(
+    spark: SparkSession, data_dir: str, vip: int = gold.VIP_ORDERS, repeat: int = gold.REPEAT_ORDERS
+) -> DataFrame:
+    """The tier of each customer, the upper two beginning at ``vip`` and ``repeat`` orders."""
+    customers = gold.dim_customers(Extract(spark, data_dir).core_sales(), vip=vip, repeat=repeat)
+    return customers.select("customer_id", "customer_tier")
 
 
 def daily_mart_ordered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """The seven stored tables of the warehouse: what each is built from, and how."""
 
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans import gold, silver
-from tallyhouse.session import side_by_side
+from tallyhouse.session import background_jobs
 from tallyhouse.sources.feeds import POS, WEB, Feed
 from tallyhouse.sources.layouts import by_period
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 CONFORMED_SALES = "conformed_sales"
 FACT = "fct_sales"
@@ -21,13 +25,26 @@ DAILY_MART = "daily_channel_performance"
 Reader = Callable[[str], DataFrame]
 
 
-@dataclass(frozen=True)
 class Inputs:
     """What a build has to work from: the feeds, its clock, and the tables built so far."""
 
-    feeds: Mapping[Feed, DataFrame]
-    as_of: datetime
-    read: Reader
+    def __init__(
+        self, feeds: Mapping[Feed, DataFrame], as_of: datetime, read: Reader, scratch: Scratch
+    ) -> None:
+        self.feeds = feeds
+        self.as_of = as_of
+        self.read = read
+        self._scratch = scratch
+        self._shared_ids: DataFrame | None = None
+        self._finding = Lock()
+
+    def shared_ids(self) -> DataFrame:
+        """The order ids that both channels have, found once for both dimensions."""
+        with self._finding:
+            if self._shared_ids is None:
+                found = gold.shared_order_ids(self.read(CONFORMED_SALES))
+                self._shared_ids = self._scratch.checkpoint(found)
+        return self._shared_ids
 
 
 @dataclass(frozen=True)
@@ -57,18 +74,26 @@ def _derived(name: str, derive: Callable[..., DataFrame], *needs: str, **options
     return Model(name, needs, lambda inputs: derive(*map(inputs.read, needs)), **options)
 
 
-# Each layer needs only the layers before it.
-LAYERS = (
-    (_cleaned(WEB), _cleaned(POS)),
-    (_derived(CONFORMED_SALES, silver.conformed_sales, WEB.silver_table, POS.silver_table),),
-    (
-        _derived(CUSTOMERS, gold.dim_customers, CONFORMED_SALES, revenue_column="lifetime_spend"),
-        _derived(PRODUCTS, gold.dim_products, CONFORMED_SALES, revenue_column="total_revenue"),
+def _dimension(name: str, derive: Callable[..., DataFrame], revenue_column: str) -> Model:
+    def compute(inputs: Inputs) -> DataFrame:
+        return derive(inputs.read(CONFORMED_SALES), inputs.shared_ids())
+
+    return Model(name, (CONFORMED_SALES,), compute, revenue_column)
+
+
+# Each table comes after those that it needs.
+MODELS = {
+    model.name: model
+    for model in (
+        _cleaned(WEB),
+        _cleaned(POS),
+        _derived(CONFORMED_SALES, silver.conformed_sales, WEB.silver_table, POS.silver_table),
+        _dimension(CUSTOMERS, gold.dim_customers, "lifetime_spend"),
+        _dimension(PRODUCTS, gold.dim_products, "total_revenue"),
         _derived(FACT, gold.fct_sales, CONFORMED_SALES, partition_date="order_date"),
-    ),
-    (_derived(DAILY_MART, gold.daily_channel_performance, FACT, revenue_column="total_revenue"),),
-)
-MODELS = {model.name: model for layer in LAYERS for model in layer}
+        _derived(DAILY_MART, gold.daily_channel_performance, FACT, revenue_column="total_revenue"),
+    )
+}
 
 
 def store_tables(
@@ -81,15 +106,23 @@ def store_tables(
 
     A table that one of them needs but that is not named is computed on the way and not stored.
     """
+    if unknown := set(names) - set(MODELS):
+        raise ValueError(f"not tables of the warehouse: {', '.join(sorted(unknown))}")
+    started: dict[str, Future] = {}
 
     def read(name: str) -> DataFrame:
-        return warehouse.read(name) if name in names else MODELS[name].compute(inputs)
+        if name not in names:
+            return MODELS[name].compute(inputs)
+        started[name].result()
+        return warehouse.read(name)
 
     def publish(model: Model) -> None:
         warehouse.commit({model.name: model.stage(warehouse, inputs)})
 
-    inputs = Inputs(feeds, as_of, read)
-    if unknown := set(names) - set(MODELS):
-        raise ValueError(f"not tables of the warehouse: {', '.join(sorted(unknown))}")
-    for layer in LAYERS:
-        side_by_side(warehouse.spark, publish, [model for model in layer if model.name in names])
+    with Scratch(warehouse.spark) as scratch, background_jobs(warehouse.spark, len(names)) as start:
+        inputs = Inputs(feeds, as_of, read, scratch)
+        for name, model in MODELS.items():
+            if name in names:
+                started[name] = start(publish, model)
+    for future in started.values():
+        future.result()

@@ -6,6 +6,7 @@ from tallyhouse.plans import gold
 from tallyhouse.plans.extract import Extract, new_warehouse
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, PRODUCTS
 from tallyhouse.reports import panels, publish
+from tallyhouse.session import background_jobs
 from tallyhouse.sources.feeds import WEB
 from tallyhouse.sources.scratch import Scratch, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -13,15 +14,13 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def _gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, background_jobs(spark, 1) as start:
         sales = scratch.checkpoint(Extract(spark, data_dir).core_sales())
-        warehouse.publish_all(
-            {
-                DAILY_MART: gold.daily_channel_performance(sales),
-                CUSTOMERS: gold.dim_customers(sales),
-                PRODUCTS: gold.dim_products(sales),
-            }
-        )
+        mart = start(warehouse.publish, DAILY_MART, gold.daily_channel_performance(sales))
+        shared_ids = scratch.checkpoint(gold.shared_order_ids(sales))
+        dimensions = {CUSTOMERS: gold.dim_customers, PRODUCTS: gold.dim_products}
+        warehouse.publish_all({name: of(sales, shared_ids) for name, of in dimensions.items()})
+        mart.result()
     return warehouse
 
 

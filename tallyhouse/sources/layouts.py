@@ -2,25 +2,29 @@
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.warehouse import Layout
+from tallyhouse.sources.tables import Layout
 
 PERIOD_SETTING = "spark.tallyhouse.partitionPeriod"
 BUCKETS_SETTING = "spark.tallyhouse.dimensionBuckets"
 
-MART_BY_DAY = Layout("order_date", small=True)
+MART_BY_DAY = Layout("order_date", small=True, time_column="order_date")
+
+
+def by_day(time_column: str) -> Layout:
+    """One partition per day."""
+    return Layout(f"cast({time_column} as date)", time_column=time_column)
 
 
 def by_period(spark: SparkSession, time_column: str) -> Layout:
     """One partition per ``month``, or per ``week`` or ``day`` if the session asks for that.
 
-    A merge rewrites the periods that it touches, so a period should be as short as it can be
-    while still filling a few files.
+    A period is what a date filter skips and a compaction rewrites, so it should be as short as it
+    can be while still filling a few files.
     """
-    period = spark.conf.get(PERIOD_SETTING, "month")
+    period, daily = spark.conf.get(PERIOD_SETTING, "month"), by_day(time_column)
     if period not in ("day", "week", "month"):
         raise ValueError(f"{PERIOD_SETTING} must be day, week or month, not {period}")
-    day = f"cast({time_column} as date)"
-    return Layout(day if period == "day" else f"trunc({day}, '{period}')")
+    return daily if period == "day" else daily._replace(label=f"trunc({daily.label}, '{period}')")
 
 
 def by_bucket(spark: SparkSession, key_column: str) -> Layout:

@@ -8,26 +8,20 @@ job that stops at any point leaves the previous state intact. Nothing is changed
     <warehouse>/<table>/<write id>/[part=<label>/]*.parquet
 """
 
-import hashlib
 import json
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from datetime import date
 from threading import Lock
-from typing import Any, NamedTuple
-from urllib.parse import unquote
-from uuid import uuid4
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import small_frame
-from tallyhouse.session import shuffle_partitions, side_by_side
-from tallyhouse.sources import files
+from tallyhouse.session import side_by_side
+from tallyhouse.sources import catalog, files
+from tallyhouse.sources.tables import Layout, Table
 
-_PARTITION_COLUMN = "part"
-_WHOLE_TABLE = "all"
-_NO_VALUE = "none"
+_DATABASE_NOTE = "catalog.database"
 _VIEW_NAMES = Lock()
 
 
@@ -35,102 +29,6 @@ class NotBuiltError(LookupError):
     """A job needs a table, a model or an earlier build that the warehouse does not hold."""
 
 
-class Layout(NamedTuple):
-    """How a table is cut into partitions.
-
-    Attributes:
-        label: SQL expression whose value names a row's partition.
-        small: Whether a partition always has few rows, however many sales there are.
-    """
-
-    label: str
-    small: bool = False
-
-
-@dataclass(frozen=True)
-class Table:
-    """One version of a table. Writing gives a new version, private until it is committed.
-
-    Attributes:
-        layout: None for a table that is one single partition.
-        partitions: For each label, the folders below ``root`` that hold its rows.
-    """
-
-    spark: SparkSession
-    root: str
-    schema: StructType
-    layout: Layout | None = None
-    partitions: Mapping[str, list[str]] = field(default_factory=dict)
-
-    @property
-    def fingerprint(self) -> str:
-        """A digest that tells this version of the table from any with other files."""
-        return hashlib.sha256(json.dumps(self.partitions, sort_keys=True).encode()).hexdigest()
-
-    def folders(self, labels: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders of the whole table, or of the partitions with these labels."""
-        return [
-            f"{self.root}/{folder}"
-            for label, folders in self.partitions.items()
-            if labels is None or label in labels
-            for folder in folders
-        ]
-
-    def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of the partitions with these labels."""
-        folders = self.folders(labels)
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def labels_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the partitions that ``rows`` belong in."""
-        return {label for (label,) in rows.select(self._label()).distinct().collect()}
-
-    def without(self, labels: Collection[str]) -> "Table":
-        """This table less the partitions with these labels."""
-        kept = {label: held for label, held in self.partitions.items() if label not in labels}
-        return replace(self, partitions=kept)
-
-    def append(self, rows: DataFrame, clustered: bool = False) -> "Table":
-        """Write ``rows`` to a new folder and return this table with them added.
-
-        Args:
-            clustered: Whether each partition's rows lie together already, which saves a shuffle.
-        """
-        write_id = uuid4().hex
-        target = f"{self.root}/{write_id}"
-        rows = rows.select(*self.schema.fieldNames())
-        if self.layout is None:
-            rows.write.parquet(target)
-            written = {_WHOLE_TABLE: write_id}
-        else:
-            rows = rows if clustered else self.cluster(rows)
-            labelled = rows.withColumn(_PARTITION_COLUMN, self._label())
-            labelled.write.partitionBy(_PARTITION_COLUMN).parquet(target)
-            written = {
-                unquote(name.partition("=")[2]): f"{write_id}/{name}"
-                for name in files.list_names(self.spark, target)
-            }
-        grown = {label: [*self.partitions.get(label, []), new] for label, new in written.items()}
-        return replace(self, partitions={**self.partitions, **grown})
-
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; a large partition still goes to many tasks."""
-        if self.layout is None:
-            return rows
-        if self.layout.small:
-            return rows.repartition(shuffle_partitions(self.spark), self._label())
-        labelled = rows.withColumn(_PARTITION_COLUMN, self._label())
-        return labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
-
-    def _label(self) -> Column:
-        if self.layout is None:
-            return F.lit(_WHOLE_TABLE)
-        value = F.expr(self.layout.label).cast("string")
-        return F.when(value != "", value).otherwise(_NO_VALUE)
-
-
 class Warehouse:
     """The tables in a folder, as of a given ``version`` or else the newest commit.
 
@@ -169,18 +67,27 @@ class Warehouse:
         """What jobs have recorded beside the tables, such as their clock and progress."""
         return self._state["notes"]
 
+    @property
+    def database(self) -> str | None:
+        """The database of Spark's catalog in which ``register`` has named the tables."""
+        return self.notes.get(_DATABASE_NOTE)
+
     def table(self, name: str) -> Table:
         """The committed version of a table."""
         if name not in self:
             raise NotBuiltError(f"table {name} has not been built in {self.folder}")
-        entry = self._state["tables"][name]
-        schema = StructType.fromJson(entry["schema"])
-        layout = entry["layout"] and Layout(*entry["layout"])
-        return Table(self.spark, f"{self.folder}/{name}", schema, layout, entry["partitions"])
-
-    def read(self, name: str, *columns: str) -> DataFrame:
-        """The committed rows of a table, with all of its columns or only the named ones."""
-        rows = self.table(name).read()
+        entry = dict(self._state["tables"][name])
+        entry["schema"] = StructType.fromJson(entry["schema"])
+        entry["layout"] = entry["layout"] and Layout(*entry["layout"])
+        return Table(self.spark, f"{self.folder}/{name}", **entry)
+
+    def read(self, name: str, *columns: str, days: tuple[date, date] | None = None) -> DataFrame:
+        """The committed rows of a table, with all of its columns or only the named ones.
+
+        Args:
+            days: The first and last day to read. Other days' partitions are not opened.
+        """
+        rows = self.table(name).read_days(*days) if days else self.table(name).read()
         return rows.select(*columns) if columns else rows
 
     def stage(
@@ -197,6 +104,8 @@ class Warehouse:
                 "schema": table.schema.jsonValue(),
                 "layout": table.layout,
                 "partitions": table.partitions,
+                "patches": table.patches,
+                "key": table.key,
             }
             for name, table in tables.items()
         }
@@ -208,6 +117,8 @@ class Warehouse:
             files.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
             self._state = state
             self.version += 1
+            for name in tables if self.database else ():
+                catalog.point_view(self.database, name, tables[name])
 
     def publish(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Store ``rows`` as a table, replacing its earlier contents, and read them back."""
@@ -224,6 +135,13 @@ class Warehouse:
         for name in self.table_names:
             publish_view(self.read(name), name)
 
+    def register(self, database: str) -> None:
+        """Name every table in a database of Spark's catalog, from now on and after each commit."""
+        place = catalog.sql_text(files.qualified(self.spark, f"{self.folder}/catalog"))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog.sql_name(database)} LOCATION {place}")
+        tables = {name: self.table(name) for name in self.table_names}
+        self.commit(tables, {_DATABASE_NOTE: database})
+
     def unused_folders(self) -> list[str]:
         """The written folders that no committed table refers to: replaced rows and stopped writes.
 

@@ -1,6 +1,7 @@
 """Live views of the raw streams: takings per hour, busy registers, and bad deliveries.
 
-None has a watermark, because no row may be dropped for being late.
+None has a watermark, because no row may be dropped for being late. The two till monitors keep
+nothing in Spark's state: what they have seen lies in a table by day of sale.
 """
 
 from datetime import datetime
@@ -21,35 +22,29 @@ FAULT_RATES = "feed_fault_rates"
 
 SESSION_GAP_MINUTES = 15
 _REGISTER = ("store_location", "register_no")
+_HOUR = ("store_location", "hour_start")
+_SLOT = (*_REGISTER, "slot_start")
 
 
-def new_takings(receipts: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The valid rows of a till stream with their ``revenue``, each in the first batch that has it.
+def takings(receipts: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The valid rows of a till stream with their ``revenue``.
 
-    Exact resends count once, and other versions of a receipt count too. This is an aggregate
-    rather than ``dropDuplicates``, which would send all copies of a row to one task: here they
-    are combined before the shuffle. A digest stands in for the columns that are not needed.
+    A ``digest`` of all twelve columns tells an exact resend, which counts once, from another
+    version of the receipt, which counts too.
     """
     valid = silver.filter_valid(silver.conform_columns(receipts, POS), as_of)
     content = [F.col(POS.shared_name(column)).cast("string") for column in POS.columns]
-    takings = valid.select(
+    return valid.select(
         F.unhex(F.sha2(F.to_json(F.array(*content)), 256)).alias("digest"),
         *_REGISTER,
         "sale_time",
         "quantity",
         line_total(F.col("quantity"), F.col("unit_price"), TOTAL).alias("revenue"),
     )
-    return (
-        takings.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*takings.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("digest", "is_new")
-    )
 
 
 def _sum_hours(hours: DataFrame) -> DataFrame:
-    return hours.groupBy("store_location", "hour_start").agg(
+    return hours.groupBy(*_HOUR).agg(
         F.sum("sale_count").alias("sale_count"),
         F.sum("units").alias("units"),
         money_sum("revenue").alias("revenue"),
@@ -57,7 +52,7 @@ def _sum_hours(hours: DataFrame) -> DataFrame:
 
 
 def _sum_slots(slots: DataFrame) -> DataFrame:
-    return slots.groupBy(*_REGISTER, "slot_start").agg(
+    return slots.groupBy(*_SLOT).agg(
         F.min("first_sale").alias("first_sale"),
         F.max("last_sale").alias("last_sale"),
         F.sum("sale_count").alias("sale_count"),
@@ -106,14 +101,14 @@ def stream_hourly_sales(
     receipts: DataFrame, folder: str, as_of: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the sales, units and revenue per store and hour current in the warehouse ``folder``."""
-    hours = new_takings(receipts, as_of).withColumns(
+    hours = takings(receipts, as_of).withColumns(
         {
             "hour_start": slot_start(F.col("sale_time"), 60),
             "sale_count": F.lit(1),
             "units": F.col("quantity"),
         }
     )
-    return start_totals(hours, folder, STORE_HOURS, _sum_hours, "hour_start", every)
+    return start_totals(hours, folder, STORE_HOURS, _sum_hours, _HOUR, every)
 
 
 def stream_register_slots(
@@ -125,7 +120,7 @@ def stream_register_slots(
     late row changes only its own slot.
     """
     time = F.col("sale_time")
-    slots = new_takings(receipts.dropna(subset=_REGISTER), as_of).withColumns(
+    slots = takings(receipts.dropna(subset=_REGISTER), as_of).withColumns(
         {
             "slot_start": slot_start(time, SESSION_GAP_MINUTES),
             "first_sale": time,
@@ -133,7 +128,7 @@ def stream_register_slots(
             "sale_count": F.lit(1),
         }
     )
-    return start_totals(slots, folder, REGISTER_SLOTS, _sum_slots, "slot_start", every)
+    return start_totals(slots, folder, REGISTER_SLOTS, _sum_slots, _SLOT, every)
 
 
 def stream_fault_rates(

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.incremental.merge import merge_rows
+from tallyhouse.operators.joins import with_keys
 from tallyhouse.sources.files import file_stream
-from tallyhouse.sources.layouts import by_period
+from tallyhouse.sources.layouts import by_day, by_period
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on disk, and only its changes in each checkpoint.
 _STATE_ON_DISK = {
@@ -103,19 +105,6 @@ def start_job(
         return triggered(writer, every).start()
 
 
-def _store(
-    batch: MicroBatch, table: str, time_column: str, merge: Callable[[Table, DataFrame], Table]
-) -> None:
-    """Begin a table anew with a stream's first batch, or merge a later batch into it."""
-    warehouse = batch.warehouse
-    with Scratch(warehouse.spark) as scratch:
-        if batch.is_first:
-            merged = warehouse.stage(table, batch.rows, by_period(warehouse.spark, time_column))
-        else:
-            merged = merge(warehouse.table(table), scratch.checkpoint(batch.rows))
-    warehouse.commit({table: merged}, batch.notes)
-
-
 def start_upserts(
     aggregate: DataFrame,
     warehouse_folder: str,
@@ -129,11 +118,15 @@ def start_upserts(
     ``time_column`` is the part of ``key`` that the table is partitioned by.
     """
 
-    def upsert(stored: Table, changed: DataFrame) -> Table:
-        return merge_rows(stored, key, delete=changed, insert=changed)
-
     def handle(batch: MicroBatch) -> None:
-        _store(batch, table, time_column, upsert)
+        warehouse = batch.warehouse
+        with Scratch(warehouse.spark) as scratch:
+            if batch.is_first:
+                merged = warehouse.stage(table, batch.rows, by_period(warehouse.spark, time_column))
+            else:
+                changed = scratch.checkpoint(batch.rows)
+                merged = merge_rows(warehouse.table(table), key, delete=changed, insert=changed)
+        warehouse.commit({table: merged}, batch.notes)
 
     return start_job(aggregate, warehouse_folder, table, handle, every)
 
@@ -143,19 +136,38 @@ def start_totals(
     warehouse_folder: str,
     table: str,
     add_up: Callable[[DataFrame], DataFrame],
-    time_column: str,
+    key: Sequence[str],
     every: str | None,
 ) -> StreamingQuery:
-    """Keep a table equal to ``add_up`` of all rows so far, by adding each batch to it.
+    """Keep a table equal to ``add_up`` of all distinct rows so far, by adding each batch to it.
 
-    ``add_up`` must accept its own result as input, and group by ``time_column`` among others.
+    ``add_up`` must accept its own result as input, and group by ``key``, which ends in a time.
+    Equal rows have the same ``digest`` and so the same time. The digests are kept by day and
+    committed with the totals, and a batch is compared with its own days only, however late it is.
     """
-
-    def add(stored: Table, sums: DataFrame) -> Table:
-        periods = stored.labels_of(sums)
-        return stored.without(periods).append(add_up(stored.read(periods).unionByName(sums)))
+    time_column, seen_table = key[-1], f"{table}_seen"
+
+    def begin(warehouse: Warehouse, rows: DataFrame) -> dict[str, Table]:
+        digests = rows.select("digest", time_column)
+        return {
+            table: warehouse.stage(table, add_up(rows), by_period(warehouse.spark, time_column)),
+            seen_table: warehouse.stage(seen_table, digests, by_day(time_column)),
+        }
+
+    def add(warehouse: Warehouse, rows: DataFrame, scratch: Scratch) -> dict[str, Table]:
+        totals, seen = warehouse.table(table), warehouse.table(seen_table)
+        resent = with_keys(seen.read(seen.labels_of(rows)), rows.select("digest"))
+        new = scratch.checkpoint(rows.join(resent, "digest", "anti"))
+        earlier = with_keys(totals.read(totals.labels_of(new)), new.select(*key))
+        changed = scratch.checkpoint(add_up(earlier.unionByName(add_up(new))))
+        merged = merge_rows(totals, key, delete=changed.select(*key), insert=changed)
+        return {table: merged, seen_table: seen.append(new)}
 
     def handle(batch: MicroBatch) -> None:
-        _store(batch._replace(rows=add_up(batch.rows)), table, time_column, add)
+        warehouse = batch.warehouse
+        with Scratch(warehouse.spark) as scratch:
+            rows = scratch.checkpoint(batch.rows.distinct())
+            tables = begin(warehouse, rows) if batch.is_first else add(warehouse, rows, scratch)
+        warehouse.commit(tables, batch.notes)
 
     return start_job(stream, warehouse_folder, table, handle, every)

@@ -1,6 +1,7 @@
 """The commands, from files on disk to exit status and output."""
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -61,6 +62,24 @@ def test_dashboard_report_and_reconciliation_agree_on_revenue(spark, built, caps
     assert sum(months) == pytest.approx(revenue) == float(sum(day.revenue for day in trend))
 
 
+def test_table_names_outlast_a_session_and_follow_a_rebuild(spark, warehouse, tmp_path, capsys):
+    target = ["--warehouse", warehouse.folder]
+    assert main(["build", *csv_feeds(spark, tmp_path / "old", order("W1")), *target, *CLOCK]) == 0
+    assert main(["register", *target, "--database", "retail"]) == 0
+    feeds = csv_feeds(spark, tmp_path / "new files", order("W2"), receipt("R2"))
+    assert main(["build", *feeds, *target, *CLOCK]) == 0
+
+    reader = spark.newSession()
+    june = reader.sql(f"SELECT order_id FROM retail.{FACT} WHERE part = DATE '2025-06-01'")
+    assert values(june) == [("R2",), ("W2",)]
+    assert values(reader.table(f"retail.{WEB.bronze_table}"), "order_id") == [("W2",)]
+    capsys.readouterr()
+    june.explain("formatted")
+    assert re.search(r"PartitionFilters: .*part.* = 2025-06-01", capsys.readouterr().out)
+    commands.query(reader, warehouse.folder, f"SELECT receipt_no FROM {POS.bronze_table}")
+    assert printed(capsys) == [{"receipt_no": "R2"}]
+
+
 def test_failures_show_in_the_exit_status(spark, warehouse, tmp_path, capsys):
     target = ["--warehouse", warehouse.folder]
     assert main(["dashboard", *target]) == 1

@@ -1,18 +1,21 @@
 """The properties of the physical plans that the jobs need in order to scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 
 import pytest
 
 from tallyhouse.incremental.backfill import sales_between
+from tallyhouse.incremental.ledger import LEDGER, apply_versions, load_history
+from tallyhouse.plans import gold
 from tallyhouse.plans.extract import Extract
 from tallyhouse.plans.tables import DAILY_MART
 from tallyhouse.quality.checks import check_unique
 from tallyhouse.reports import panels
 from tallyhouse.sources.feeds import FEEDS, WEB
-from tests.support import AS_OF, data_dir
+from tallyhouse.sources.scratch import Scratch
+from tests.support import AS_OF, data_dir, settings
 
 
 @pytest.fixture
@@ -47,6 +50,45 @@ def test_dimensions_shuffle_single_sales_only_to_deduplicate(extract, plan_of, d
     assert all(step.endswith("Aggregate") for step in feeding_a_shuffle[2:])
 
 
+def shuffled_rows(rows):
+    """Run a query, and count the rows that its largest shuffle wrote."""
+
+    def largest(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return largest(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return largest(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        below = (largest(node.children().apply(n)) for n in range(node.children().size()))
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    rows.collect()
+    return largest(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("dimension", [gold.dim_customers, gold.dim_products])
+def test_dimensions_of_stored_sales_shuffle_only_sums(spark, warehouse, dimension):
+    sales = warehouse.publish("sales", Extract(spark, data_dir("sf0.01")).core_sales().coalesce(1))
+    shared_ids = warehouse.publish("shared", gold.shared_order_ids(sales))
+    assert shuffled_rows(dimension(sales, shared_ids)) < sales.count() / 3
+
+
+@pytest.mark.parametrize("broadcast_limit", ["20k", "-1"])
+def test_a_merge_does_not_shuffle_the_ledger(spark, warehouse, monkeypatch, broadcast_limit):
+    extract = Extract(spark, data_dir("sf0.01"))
+    load_history(warehouse, extract.versions(), AS_OF, [])
+    store, shuffles = Scratch.checkpoint, []
+
+    def measured(scratch, rows):
+        shuffles.append(shuffled_rows(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "checkpoint", measured)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        apply_versions(warehouse, extract.update_versions().limit(10), datetime(2025, 7, 1), [])
+    assert max(shuffles) < warehouse.read(LEDGER).count() / 10
+
+
 def test_summaries_do_not_read_the_columns_after_the_price(extract, plan_of):
     scanned = re.findall(r"ReadSchema: .*", plan_of(extract.daily()))
     assert [columns.endswith("price:decimal(18,4)>") for columns in scanned] == [True, True]

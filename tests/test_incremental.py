@@ -3,21 +3,41 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.incremental.backfill import backfill_daily_mart
-from tallyhouse.incremental.history import merge_snapshot
-from tallyhouse.incremental.ledger import LEDGER, Batch, apply_versions, load_history
+from tallyhouse.incremental.history import changes_between, merge_snapshot
+from tallyhouse.incremental.ledger import (
+    LEDGER,
+    Batch,
+    apply_versions,
+    compact_tables,
+    load_history,
+)
 from tallyhouse.incremental.maintainers import MAINTAINERS, TIER_CHANGES
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.incremental.merge import merge_rows
+from tallyhouse.operators.frames import small_frame, stack
 from tallyhouse.plans import gold
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.extract import Extract
-from tallyhouse.plans.silver import all_versions
+from tallyhouse.plans.silver import all_versions, clean_sales, conform_columns, latest_versions
 from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, PRODUCTS
+from tallyhouse.sources.feeds import WEB
 from tallyhouse.sources.layouts import MART_BY_DAY, PERIOD_SETTING
+from tallyhouse.sources.tables import Layout
 from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
-from tests.support import AS_OF, assert_same, feeds_of, order, receipt, sales_of, settings, values
+from tests.support import (
+    AS_OF,
+    assert_same,
+    data_dir,
+    feeds_of,
+    order,
+    receipt,
+    sales_of,
+    settings,
+    values,
+)
 
 LATER = datetime(2025, 7, 7, 18)
 JANUARY, JUNE, JULY = date(2025, 1, 5), date(2025, 6, 2), date(2025, 7, 3)
@@ -114,18 +134,77 @@ def test_a_delivery_cannot_replace_the_tables_of_a_full_refresh(spark, warehouse
     assert values(warehouse.read(FACT), "order_id") == [("W1",), ("W2",), ("W3",)]
 
 
-def test_a_customers_history_is_read_again_only_when_an_extreme_falls_back(warehouse, monkeypatch):
+def test_a_build_that_stored_nothing_does_not_hold_up_merges(spark, warehouse):
+    merge(warehouse, order("W1"))
+    feeds = feeds_of(spark, order("W1"), receipt("R1"))
+    unreadable = F.col("country").cast("int").cast("string")
+    broken = {feed: rows.withColumn("country", unreadable) for feed, rows in feeds.items()}
+    with pytest.raises(PySparkException):
+        build_warehouse(warehouse, broken, AS_OF)
+    merge(warehouse, order("W2"))
+    assert values(warehouse.read(FACT), "order_id") == [("W1",), ("W2",)]
+
+
+def test_a_small_batch_writes_few_rows_to_large_tables(spark, warehouse):
+    history = Extract(spark, data_dir("sf0.01"))
+    maintainers = [MAINTAINERS[FACT], MAINTAINERS[CUSTOMERS]]
+    load_history(warehouse, history.versions(), AS_OF, maintainers)
+    earlier = Warehouse(spark, warehouse.folder)
+    some_orders = history.raw(WEB).orderBy(F.xxhash64("order_id")).limit(10)
+    voids = some_orders.withColumns({"quantity": F.lit(0), "order_date": F.lit(date(2025, 6, 30))})
+    apply_versions(warehouse, conform_columns(voids, WEB), AS_OF, maintainers)
+
+    for name in (LEDGER, FACT, CUSTOMERS, f"{CUSTOMERS}_by_period"):
+        (patch,) = warehouse.table(name).read_patches()
+        assert warehouse.table(name).partitions == earlier.table(name).partitions
+        assert patch.count() <= 20
+    versions = stack([history.versions(), conform_columns(voids, WEB)])
+    sales = clean_sales(latest_versions(versions), AS_OF)
+    assert_same(warehouse.read(CUSTOMERS), gold.dim_customers(sales))
+    deleted = earlier.read(FACT).count() - sales.count()
+    assert values(changes_between(earlier, warehouse), "change_type") == [("delete",)] * deleted
+
+    compact_tables(warehouse)
+    assert not warehouse.table(FACT).patches
+    assert_same(warehouse.read(FACT), gold.fct_sales(sales))
+    compacted = warehouse.table(CUSTOMERS).folders()
+    merge(warehouse, tables=[CUSTOMERS])
+    assert warehouse.table(CUSTOMERS).folders() == compacted
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_patches_apply_in_order_for_the_library_and_the_catalog(spark, warehouse):
+    numbers = spark.range(20_000).select("id", F.sha2(F.hex("id"), 256).alias("value"))
+    warehouse.publish("numbers", numbers, Layout("left(value, 1) < '8'"))
+    warehouse.register("patched")
+    wanted = dict(numbers.collect())
+    steps = [{1: "0", 2: None, None: "9"}, {1: "9", 3: "0"}, {2: "1", 3: None}]
+    for step in [*steps, {None: "1"}, {1: None}, {1: "5", 4: "f"}]:
+        delete = [(key, wanted.pop(key)) for key in step if key in wanted]
+        insert = [(key, value) for key, value in step.items() if value]
+        wanted.update(insert)
+        changes = (small_frame(spark, rows, "id long, value string") for rows in (delete, insert))
+        warehouse.commit({"numbers": merge_rows(warehouse.table("numbers"), ["id"], *changes)})
+    table = warehouse.table("numbers")
+    assert len(table.patches) == 2
+    assert_same(spark.table("patched.numbers"), table.read())
+    assert (dict(table.read().collect()), table.read().count()) == (wanted, len(wanted))
+    assert dict(table.read(["true"]).collect()) == {k: v for k, v in wanted.items() if v < "8"}
+
+
+def test_an_extreme_that_falls_back_is_found_without_the_whole_ledger(warehouse, monkeypatch):
     def figures_after(*rows):
         merge(warehouse, *rows, tables=[CUSTOMERS])
         figures = ("customer_name", "first_order_date", "total_orders", "lifetime_spend")
         return values(warehouse.read(CUSTOMERS), *figures)
 
-    figures_after(order("W1", order_date=JANUARY, customer_name="Zoe"), order("W2"))
-    with monkeypatch.context() as patch:
-        patch.delattr(Batch, "sales")
-        assert figures_after(receipt("W2", loyalty_card_no="C1")) == [("Zoe", JANUARY, 2, 30)]
-        assert figures_after(correction("W2", 1, quantity=0)) == [("Zoe", JANUARY, 2, 20)]
-    assert figures_after(correction("W1", 1, quantity=0)) == [("In-Store Customer", JUNE, 1, 10)]
+    later = date(2025, 1, 20)
+    first = order("W1", order_date=JANUARY, customer_name="Zoe")
+    figures_after(first, order("W2"), order("W3", order_date=later))
+    monkeypatch.delattr(Batch, "sales")
+    assert figures_after(receipt("W3", loyalty_card_no="C1")) == [("Zoe", JANUARY, 3, 40)]
+    assert figures_after(correction("W1", 1, quantity=0)) == [("In-Store Customer", later, 2, 30)]
+    assert figures_after(correction("W3", 1, quantity=0)) == [("In-Store Customer", JUNE, 2, 20)]
 
 
 def test_tier_changes_are_logged_as_customers_appear_fall_and_vanish(warehouse):

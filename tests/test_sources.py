@@ -1,6 +1,6 @@
 """CSV files, the warehouse's commits, and scratch space."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans.ingest import ingest_feed, unreadable_lines_table
-from tallyhouse.sources.csv_files import export_feed, read_feed
+from tallyhouse.sources.csv_files import export_feed, read_feed, stream_feed
 from tallyhouse.sources.csv_lines import read_lines
 from tallyhouse.sources.feeds import POS, WEB
+from tallyhouse.sources.layouts import by_period
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Layout, NotBuiltError, Warehouse
+from tallyhouse.sources.tables import Layout
+from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 from tests.support import AS_OF, assert_same, order, raw, receipt, settings, values
 
 JOB_FAILURE = (Py4JJavaError, PySparkException)
@@ -22,6 +24,17 @@ HEADER = ",".join(WEB.columns)
 RECORD = "W1,2025-06-02,C1,Ann,US,P1,Books,1,10.00,Wallet,Completed,Browser"
 
 
+def streamed(spark, folder):
+    rows = []
+    writer = stream_feed(spark, WEB, folder).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: rows.extend(batch.collect())).start().awaitTermination()
+    return rows
+
+
+def loaded(spark, folder):
+    return read_feed(spark, WEB, folder).collect()
+
+
 def test_awkward_text_survives_an_export(spark, tmp_path):
     # Made up for the test: text that CSV writers and readers tend to damage.
     texts = [" x ", "\t", '"', '""', 'a\\"', "\\", "a\r\nb", "\r", "\n", ",", "#a", "null", "ｷ\0"]
@@ -65,12 +78,25 @@ def test_a_file_saved_by_a_spreadsheet_loads(spark, tmp_path):
         ("2025-06-02", "2025-06-31"),
         ("Browser", "Browser,again"),
         (",Completed,Browser", ""),
+        (HEADER, HEADER.upper()),
+        ("10.00", "1e3"),
+        ("10.00", "1.00495"),
+        ("Browser", '"Browser'),
+        ("Browser\n", f'"Browser\n{RECORD}\n{RECORD}'),
+        ("Browser", f'"Browser\n{RECORD}'.replace("Ann", '"Ann"')),
     ],
 )
-def test_a_wrong_header_or_value_stops_the_load(spark, tmp_path, good, bad):
+@pytest.mark.parametrize("load", [loaded, streamed])
+def test_a_wrong_header_or_value_stops_the_load(spark, tmp_path, load, good, bad):
     (tmp_path / "web.csv").write_text(f"{HEADER}\n{RECORD}\n".replace(good, bad))
-    with pytest.raises(JOB_FAILURE):
-        read_feed(spark, WEB, str(tmp_path)).collect()
+    with pytest.raises(JOB_FAILURE, match="web.csv"):
+        load(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("load", [loaded, streamed])
+def test_quoted_line_breaks_load(spark, tmp_path, load):
+    orders = raw(spark, WEB, [order("W1", customer_name=f"A\n{RECORD}\n", platform='"a"\nb')])
+    assert load(spark, export_feed(orders, WEB, str(tmp_path))) == orders.collect()
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
@@ -147,6 +173,24 @@ def test_partitions_can_have_any_label(spark, warehouse):
     assert warehouse.unused_folders() == table.folders(["50%"])
 
 
+def test_reading_a_day_opens_one_partition(spark, warehouse):
+    days = [date(2025, 1, 31), date(2025, 2, 1), date(2025, 2, 9), date(2025, 3, 1), None]
+    orders = raw(spark, WEB, [order("W1", order_date=day) for day in days])
+    warehouse.publish("orders", orders, by_period(spark, "order_date"))
+    one_day = warehouse.read("orders", "order_date", days=(days[2], days[2]))
+    assert values(one_day) == [(days[2],)]
+    assert {Path(file).parent.name for file in one_day.inputFiles()} == {"part=2025-02-01"}
+    assert warehouse.read("orders", days=(date(2024, 1, 1), days[1])).count() == 2
+
+
+def test_a_partition_does_not_gather_folders_without_end(spark, warehouse):
+    table = warehouse.stage("numbers", spark.range(1, numPartitions=1))
+    for number in range(1, 18):
+        table = table.append(spark.range(number, number + 1, numPartitions=1))
+    assert len(table.folders()) == 2
+    assert_same(table.read(), spark.range(18))
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(root.iterdir())

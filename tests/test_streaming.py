@@ -88,6 +88,15 @@ def test_hourly_sales_count_each_row_once_across_a_stop(deliver, monkeypatch, af
     assert values(hours) == [(NINE, 3), (NINE.replace(hour=10), 1)]
 
 
+def test_resends_are_remembered_by_day_and_not_in_sparks_state(deliver):
+    years_late = receipt("R0", sale_datetime=datetime(2020, 1, 1, 9))
+    for receipts in ([at(0)], [years_late, at(0)], [years_late]):
+        warehouse = deliver(monitors.stream_hourly_sales, POS, *receipts)
+    assert values(warehouse.read(monitors.STORE_HOURS), "sale_count") == [(1,), (1,)]
+    assert warehouse.table(f"{monitors.STORE_HOURS}_seen").labels == {"2020-01-01", "2025-06-02"}
+    assert not Path(warehouse.folder, "streams", monitors.STORE_HOURS, "state").exists()
+
+
 def test_a_stream_started_over_neither_doubles_nor_loses_rows(deliver):
     folder = deliver(monitors.stream_hourly_sales, POS, at(0)).folder
     shutil.rmtree(Path(folder, "streams"))

@@ -138,3 +138,10 @@ def test_an_overflowing_amount_fails_the_job_unless_its_row_is_dropped(spark):
     assert sales_of(spark, order("W1", **huge, country="UNKNOWN")).collect() == []
     with pytest.raises(ArithmeticException):
         sales_of(spark, order("W1", **huge)).collect()
+
+
+def test_tiers_begin_where_they_are_asked_to(spark):
+    orders = [order(f"W{n}", customer_id=f"C{count}") for n, count in enumerate("223334444")]
+    tiers = gold.dim_customers(sales_of(spark, *orders), vip=4, repeat=3)
+    wanted = [("C2", gold.ONE_TIME_TIER), ("C3", gold.REPEAT_TIER), ("C4", gold.VIP_TIER)]
+    assert values(tiers, "customer_id", "customer_tier") == wanted

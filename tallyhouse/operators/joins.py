@@ -33,7 +33,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= limit
 
 
-def _may_be_among(keys: DataFrame) -> Column:
+def may_be_among(keys: DataFrame) -> Column:
     """A Bloom filter of bounded size: true for every row with one of the keys, and few others."""
     words = min(size_in_bytes(keys) // 8 + 1, _MOST_FILTER_WORDS)
     digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
@@ -58,7 +58,7 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The table as a whole is never shuffled. Keys that are few enough are left to Spark to
     broadcast, and otherwise a Bloom filter holds back nearly all other rows at the scan.
     """
-    candidates = rows if fits_broadcast(keys) else rows.where(_may_be_among(keys))
+    candidates = rows if fits_broadcast(keys) else rows.where(may_be_among(keys))
     return join_null_safe(candidates, keys, keys.columns, "semi")
 
 
@@ -66,7 +66,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out, again without shuffling the table as a whole."""
     if fits_broadcast(keys):
         return join_null_safe(rows, keys, keys.columns, "anti")
-    candidate = _may_be_among(keys)
+    candidate = may_be_among(keys)
     cleared = join_null_safe(rows.where(candidate), keys, keys.columns, "anti")
     return rows.where(~candidate).union(cleared)
 

@@ -211,8 +211,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the piece probabilities of each language on a bounded sample of whole texts.
 
-    Rows without a label or a text teach nothing; with no others, the model knows no language. The
-    priors are the languages' shares of all labelled rows.
+    Rows without a label or a text teach nothing; with no others, the model knows no language.
+    Copies of a text count once. The priors are the languages' shares of all labelled rows.
 
     Args:
         vocabulary_file: A SentencePiece model that every executor can read. Only its list of
@@ -236,7 +236,7 @@ def train_language_model(
         language.alias("language"), whole_text("text").alias("text")
     )
     with workspace(labelled.sparkSession) as scratch:
-        counted = map_batches(sample, _count_words, _WORDS).groupBy("language", "word")
+        counted = map_batches(sample.distinct(), _count_words, _WORDS).groupBy("language", "word")
         words = scratch.checkpoint(counted.agg(F.sum("weight").alias("weight")))
         for _ in range(iterations):
             log_probs = _reestimate(words, vocabulary_file, log_probs)

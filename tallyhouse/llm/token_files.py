@@ -13,8 +13,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +126,7 @@ def _write_file(
     id_type = "<u2" if max(encoder.greatest_id, end_id) < 1 << 16 else "<u4"
     number = first["number"][0].as_py()
     name = f"tokens-{number:06}-{uuid4().hex}.zst"
-    file_system, folder = pa.fs.FileSystem.from_uri(address)
+    file_system, folder = FileSystem.from_uri(address)
     file_system.create_dir(folder)
     doc_ids, n_tokens = [], 0
     with file_system.open_output_stream(f"{folder}/{name}", None, CHUNK_BYTES) as sink:
@@ -147,7 +146,7 @@ def _write_file(
 
 def _open_files(address: str, batches: Batches) -> Iterator[tuple[dict, FrameReader, pa.Table]]:
     """Each row of the manifest with its open file and that file's note."""
-    file_system, folder = pa.fs.FileSystem.from_uri(address)
+    file_system, folder = FileSystem.from_uri(address)
     for batch in batches:
         for row in batch.to_pylist():
             with file_system.open_input_file(f"{folder}/{row['file']}") as source:

@@ -3,8 +3,9 @@
 The posting lists are cut at the same documents, so their blocks line up (Dimopoulos, Nepomnyachiy
 and Suel, 2013) and a whole batch of queries can walk through the shard in step. A query stops at a
 block only if the greatest scores of its terms there add up to its current threshold, which is the
-worst of its best matches so far. Terms that most queries and documents share are scored as one
-matrix product, and all others posting by posting.
+worst of its best matches so far. Within the block its pivots are the documents that the lists of
+its rare terms, with the block maxima of its common ones, lift over that threshold. The long lists
+of the common terms are read only for pivots, as one matrix product.
 """
 
 from dataclasses import dataclass, fields
@@ -204,25 +205,36 @@ class Searcher:
         docs: np.ndarray,
         scores: np.ndarray,
     ) -> None:
-        width, thresholds = self._block_docs, self.best.thresholds()
-        bounds = common_weights @ common_scores.max(axis=1) + self._upper_bounds(terms, scores)
-        stops = bounds > thresholds
+        thresholds = self.best.thresholds()
+        common_bounds = common_weights @ common_scores.max(axis=1)
+        stops = common_bounds + self._upper_bounds(terms, scores) > thresholds
         live = np.flatnonzero(stops)
         self.skipped += len(stops) - len(live)
         if not len(live):
             return
 
+        totals = self._rare_scores(stops, terms, docs, scores)
+        pivots = totals > (thresholds - common_bounds)[live, None]
+        asking, pivot_docs = pivots.any(axis=1), np.flatnonzero(pivots.any(axis=0))
+        live, totals = live[asking], totals[asking].take(pivot_docs, axis=1)
+        totals += common_weights[live] @ common_scores[:, pivot_docs]
+
+        row, column = np.nonzero(totals > thresholds[live, None])
+        rounded = np.maximum(totals[row, column].round(SCORE_DECIMALS), _SLACK)
+        self.best.offer(live[row], ids[pivot_docs[column]], rounded)
+
+    def _rare_scores(
+        self, stops: np.ndarray, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray
+    ) -> np.ndarray:
+        """What these postings give each document of a block, for each query that ``stops``."""
         firsts = np.flatnonzero(np.diff(terms, prepend=-1))
         counts, query, weight = self._askers(terms[firsts])
         stopping = stops[query]
         run = np.repeat(np.arange(len(firsts)), counts)[stopping]
         lengths = np.diff(firsts, append=len(terms))[run]
         postings = ranges(firsts[run], lengths)
-        first_cell = (np.cumsum(stops) - 1) * width
+        first_cell = (np.cumsum(stops) - 1) * self._block_docs
         cells = np.repeat(first_cell[query[stopping]], lengths) + docs[postings]
-        totals = common_weights[live] @ common_scores
+        totals = np.zeros((stops.sum(), self._block_docs))
         np.add.at(totals.ravel(), cells, np.repeat(weight[stopping], lengths) * scores[postings])
-
-        row, doc = np.nonzero(totals > thresholds[live, None])
-        rounded = np.maximum(totals[row, doc].round(SCORE_DECIMALS), _SLACK)
-        self.best.offer(live[row], ids[doc], rounded)
+        return totals

@@ -1,4 +1,4 @@
-"""Comparing the members of hash buckets in tiles of bounded size, and grouping those that link."""
+"""Comparing the members of hash buckets in tiles of bounded size."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, whole_groups
-from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import Scratch
 
 _TILE = ("bucket", "low", "high")
 
@@ -69,51 +67,3 @@ def read_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[Tile]]]:
             else:
                 tiles.append(Tile(rows[own[rows] == low[rows]], rows[own[rows] == high[rows]]))
         yield batch, tiles
-
-
-class Forest:
-    """Union-find over the rows of a batch, which stands for any number of links with few edges."""
-
-    def __init__(self, members: pa.Array) -> None:
-        coded = members.dictionary_encode()
-        self._members = coded.dictionary
-        self._node = coded.indices.to_numpy()
-        self._parent = np.arange(len(self._members))
-
-    def _roots(self, nodes: np.ndarray) -> np.ndarray:
-        roots = self._parent[nodes]
-        while ((above := self._parent[roots]) != roots).any():
-            self._parent[nodes] = roots = above
-        return roots
-
-    def link(self, one: np.ndarray, other: np.ndarray) -> None:
-        """Join the members in rows ``one`` to those in rows ``other``."""
-        one, other = self._node[one], self._node[other]
-        while len(one):
-            one, other = self._roots(one), self._roots(other)
-            one, other = one[one != other], other[one != other]
-            np.minimum.at(self._parent, np.maximum(one, other), np.minimum(one, other))
-
-    def edges(self) -> list[pa.Array]:
-        """Each linked member but a tree's root, and that root."""
-        nodes = np.arange(len(self._parent))
-        roots = self._roots(nodes)
-        return [self._members.take(ends[nodes != roots]) for ends in (nodes, roots)]
-
-
-def with_group_first(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lower each ``member``'s ``first`` to the least among all that ``links`` lead to.
-
-    ``links`` has the columns ``member`` and ``root``. Members with one copy and no link are left
-    out, since nothing is to be said about them.
-    """
-    components = connected_components(links, "member", "root").select(
-        F.col("node").alias("member"), "component"
-    )
-    grouped = scratch.checkpoint(
-        members.join(components, "member", "left")
-        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
-        .withColumn("component", F.coalesce("component", "member"))
-    )
-    firsts = scratch.checkpoint(grouped.groupBy("component").agg(F.min("first").alias("first")))
-    return lookup_join(grouped.drop("first"), firsts, ["component"], "inner").drop("component")

@@ -16,14 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, map_batches, ship_library
-from tallyhouse.llm.buckets import (
-    Forest,
-    Tile,
-    crowded_buckets,
-    deal_into_tiles,
-    read_tiles,
-    with_group_first,
-)
+from tallyhouse.llm.buckets import Tile, crowded_buckets, deal_into_tiles, read_tiles
+from tallyhouse.llm.links import Forest, with_group_first
 from tallyhouse.llm.staging import digest, unwrap, workspace, wrap
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup_join

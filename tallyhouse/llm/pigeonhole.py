@@ -10,15 +10,17 @@ searches wider in another (Qin and others, "GPH: Similarity Search in Hamming Sp
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Batches, map_batches
-from tallyhouse.llm.buckets import Forest, crowded_buckets, deal_into_tiles, read_tiles
+from tallyhouse.llm.batches import Batches, map_batches, whole_groups
+from tallyhouse.llm.links import Forest
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch
 
 BITS = 64
@@ -27,10 +29,10 @@ BITS = 64
 _CELL_BITS = 11
 _PROBE_COST = 16
 
-_INDEXED, _PROBING = 1, 2
+_TILE = ("bucket", "probe_slice", "index_slice")
 
 _TALLIES = pa.schema({"slot": pa.int32(), "tally": pa.int64()})
-_ENTRIES = pa.schema({"bucket": pa.int64(), "member": pa.int64(), "role": pa.int8()})
+_ENTRIES = pa.schema({"bucket": pa.int64(), "member": pa.int64(), "probing": pa.bool_()})
 _LINKS = pa.schema({"member": pa.int64(), "root": pa.int64()})
 
 
@@ -158,25 +160,56 @@ def _index_and_probe(partitions: Sequence[Partition], distance: int, batches: Ba
         thresholds = allocate_thresholds([part.costs(matrix, distance) for part in partitions])
         for partition, threshold in zip(partitions, thresholds):
             own = prints & _flips(partition.bits, len(partition.bits))
-            roles = np.where(threshold >= 0, _INDEXED | _PROBING, _INDEXED).astype(np.int8)
-            yield pa.record_batch([own, prints, roles], _ENTRIES)
-            for radius in range(1, threshold.max(initial=0) + 1):
+            yield pa.record_batch([own, prints, np.zeros(len(own), bool)], _ENTRIES)
+            for radius in range(threshold.max(initial=0) + 1):
                 flips, reaching = _flips(partition.bits, radius), threshold >= radius
                 probed = (own[reaching, None] ^ flips).ravel()
                 probing = np.repeat(prints[reaching], len(flips))
-                roles = np.full(len(probed), _PROBING, np.int8)
-                yield pa.record_batch([probed, probing, roles], _ENTRIES)
+                yield pa.record_batch([probed, probing, np.ones(len(probed), bool)], _ENTRIES)
+
+
+def _meet(entries: DataFrame, slice_rows: int, scratch: Scratch) -> DataFrame:
+    """Bring each bucket's probes to its indexed fingerprints, one slice of either at a time.
+
+    A bucket in which no probe meets another fingerprint goes no further, however full it is.
+    """
+    probing = F.col("probing")
+    slices = scratch.checkpoint(
+        entries.groupBy("bucket")
+        .agg(
+            F.ceil(F.count_if(probing) / slice_rows).alias("probe_slices"),
+            F.ceil(F.count_if(~probing) / slice_rows).alias("index_slices"),
+            (F.min("member") < F.max("member")).alias("mixed"),
+        )
+        .where(F.col("mixed") & (F.least("probe_slices", "index_slices") > 0))
+    )
+
+    def visited(count: str, own_side: Column) -> Column:
+        own_slice = F.array(F.pmod(F.hash("member"), count))
+        every_slice = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(own_side, own_slice).otherwise(every_slice))
+
+    return (
+        lookup_join(entries, slices, ["bucket"], "inner")
+        .withColumn("probe_slice", visited("probe_slices", probing))
+        .withColumn("index_slice", visited("index_slices", ~probing))
+        .select(*_TILE, "member", "probing")
+        .repartition(shuffle_partitions(entries.sparkSession), *_TILE)
+        .sortWithinPartitions(*_TILE)
+    )
 
 
 def _verify(distance: int, batches: Batches) -> Batches:
-    for batch, tiles in read_tiles(batches):
+    for batch, bounds in whole_groups(batches, _TILE):
         prints = batch["member"].to_numpy().view(np.uint64)
-        roles = batch["role"].to_numpy()
+        probing = batch["probing"].to_numpy(zero_copy_only=False)
         forest = Forest(batch["member"])
-        for tile in tiles:
-            close = np.bitwise_count(prints[tile.left, None] ^ prints[tile.right]) <= distance
-            candidates = roles[tile.left, None] | roles[tile.right] == _INDEXED | _PROBING
-            forest.link(*tile.pairs(candidates & close))
+        for start, stop in pairwise(bounds):
+            rows = np.arange(start, stop)
+            probes, indexed = rows[probing[rows]], rows[~probing[rows]]
+            apart = np.bitwise_count(prints[probes, None] ^ prints[indexed])
+            one, other = np.nonzero((apart > 0) & (apart <= distance))
+            forest.link(probes[one], indexed[other])
         yield pa.record_batch(forest.edges(), _LINKS)
 
 
@@ -190,5 +223,5 @@ def hamming_links(
     prints = prints.select("member")
     probe = partial(_index_and_probe, _fit_partitions(prints, distance, partitions), distance)
     entries = scratch.checkpoint(map_batches(prints, probe, _ENTRIES))
-    tiles = deal_into_tiles(entries, scratch.checkpoint(crowded_buckets(entries, slice_rows)))
+    tiles = _meet(entries, slice_rows, scratch)
     return scratch.checkpoint(map_batches(tiles, partial(_verify, distance), _LINKS).distinct())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import map_texts
-from tallyhouse.llm.buckets import with_group_first
+from tallyhouse.llm.links import with_group_first
 from tallyhouse.llm.pigeonhole import BITS, hamming_links
 from tallyhouse.llm.staging import numbered, unwrap, workspace
 from tallyhouse.operators.joins import lookup_join

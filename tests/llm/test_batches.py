@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import chunk_bounds, groups
-from tallyhouse.llm.buckets import Forest, crowded_buckets, deal_into_tiles, read_tiles
+from tallyhouse.llm.buckets import crowded_buckets, deal_into_tiles, read_tiles
+from tallyhouse.llm.links import Forest
 from tallyhouse.llm.words import WordMemo
 from tallyhouse.operators.frames import small_frame
 

@@ -72,6 +72,10 @@ def _encode_in_pieces(tokenizer_file: str, end_id: int, capacity: int, texts: pa
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), pieces)
 
 
+def _count_ids(tokenizer_file: str, end_id: int, texts: pa.Array) -> pa.Array:
+    return pa.array(np.diff(encoder_for(tokenizer_file).encode(texts, end_id)[1]))
+
+
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, text: str = "text"
 ) -> DataFrame:
@@ -161,6 +165,36 @@ def pack(
     return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int,
+    plan: Evolution = Evolution(),
+    text: str = "text",
+) -> DataFrame:
+    """Like ``pack`` of ``cut_into_pieces``, with the ``ids``, but without storing or moving those.
+
+    Ids take more room than their text. So only lengths are packed, and a text is encoded again
+    once its pieces have their places.
+    """
+    count = map_texts(docs, text, partial(_count_ids, tokenizer_file, end_id), "long")
+    rows = numbered(docs, tokens=count)
+    starts = F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(capacity))
+    pieces = rows.select("row", "tokens", F.explode(starts).alias("start"))
+    length = F.least(F.col("tokens") - F.col("start"), F.lit(capacity))
+    places = (
+        pack(pieces.withColumn("length", length), capacity, plan)
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "sequence_id", "offset"))).alias("at"))
+    )
+    placed = rows.join(places, "row").withColumn("text", F.col("record")[text])
+    cut = cut_into_pieces(placed, tokenizer_file, end_id, capacity)
+    own = {name: F.col(name) for name in ("piece", "start", "length", "ids")}
+    place = F.get("at", "piece")
+    return unwrap(cut, **own, sequence_id=place["sequence_id"], offset=place["offset"]).drop(text)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``length``, its ``ids`` and their ``offsets``."""
     return packed.groupBy("sequence_id").agg(

@@ -23,6 +23,7 @@ NEAR_COPIES = simhash.SimHash(shingle_words=3, max_distance=2)
 REPEAT_BYTES = 400
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -98,18 +99,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of the documents, with its ids' checksum and its place in a training sequence."""
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    pieces = packing.cut_into_pieces(docs.select("doc_id", "text"), vocabulary, 1, CONTEXT_TOKENS)
+    docs, vocabulary = _texts(spark, data_dir), tokenizer_file(WORD_VOCABULARY)
+    pieces = packing.cut_into_pieces(docs, vocabulary, WORD_END_ID, CONTEXT_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(_texts(spark, data_dir))
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a reweighted mix of the corpus's own size takes from each document."""
     docs = read_table(spark, data_dir, "documents")

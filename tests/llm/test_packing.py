@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.genetic import Island
-from tallyhouse.llm.packing import Evolution, assemble_sequences, cut_into_pieces, pack
+from tallyhouse.llm.packing import (
+    Evolution,
+    assemble_sequences,
+    cut_into_pieces,
+    pack,
+    pack_documents,
+)
 from tallyhouse.llm.words import tokenizer_file
 from tallyhouse.operators.frames import small_frame
 from tests.llm import corpus
@@ -41,8 +47,8 @@ def test_pieces_and_sequences_hold_every_id(spark, as_at_scale):
     random = Random(17)
     texts = [corpus.prose(random, random.randint(1, 50)) for _ in range(150)]
     rows = corpus.with_odd_rows([*texts, "a " * 63, "a " * 64, corpus.prose(random, 8_000)])
-    pieces = cut_into_pieces(corpus.documents(spark, rows), VOCABULARY, 1, 64)
-    packed = pack(pieces, 64, Evolution(lot_pieces=200))
+    plan = Evolution(lot_pieces=200)
+    packed = pack_documents(corpus.documents(spark, rows), VOCABULARY, 1, 64, plan)
     placed = packed.collect()
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
 

@@ -8,7 +8,7 @@ table, with the results that its operator in ``tallyhouse.llm`` describes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, mixing, queries, simhash, substrings
+from tallyhouse.llm import language, mixing, packing, queries, simhash, substrings
 from tallyhouse.llm.staging import workspace
 from tallyhouse.llm.words import tokenizer_file
 from tallyhouse.sources.scratch import checkpoint, passing_checkpoints
@@ -39,8 +39,10 @@ def reweight_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy of every document, and place its pieces in training sequences."""
-    return queries.packing_plan(docs)
+    """Give the ids of every copy of every document, in pieces placed in training sequences."""
+    texts, vocabulary = docs.select("doc_id", "text"), tokenizer_file(queries.WORD_VOCABULARY)
+    pieces = packing.pack_documents(texts, vocabulary, queries.WORD_END_ID, queries.CONTEXT_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

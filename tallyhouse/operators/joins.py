@@ -34,7 +34,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def may_be_among(keys: DataFrame) -> Column:
-    """A Bloom filter of bounded size: true for every row with one of the keys, and few others."""
+    """A Bloom filter of bounded size: true for every row with one of the keys, and few others.
+
+    The rows must have the columns of the stored ``keys``, with the same types.
+    """
     words = min(size_in_bytes(keys) // 8 + 1, _MOST_FILTER_WORDS)
     digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
     word = F.shiftrightunsigned(digest, 32) % words

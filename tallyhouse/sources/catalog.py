@@ -27,6 +27,8 @@ def point_view(database: str, name: str, table: Table) -> None:
     period. A filter on it keeps Spark from opening the other periods.
     """
     spark, root = table.spark, qualified(table.spark, table.root)
+    home = sql_text(f"{root.rpartition('/')[0]}/catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {home}")
     schema = ", ".join(f"{sql_name(c.name)} {c.dataType.simpleString()}" for c in table.schema)
     shape = hashlib.sha256(f"{root} {schema}".encode()).hexdigest()[:12]
     stored = sql_name(database, f"{name}_files_{shape}")

@@ -137,8 +137,6 @@ class Warehouse:
 
     def register(self, database: str) -> None:
         """Name every table in a database of Spark's catalog, from now on and after each commit."""
-        place = catalog.sql_text(files.qualified(self.spark, f"{self.folder}/catalog"))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog.sql_name(database)} LOCATION {place}")
         tables = {name: self.table(name) for name in self.table_names}
         self.commit(tables, {_DATABASE_NOTE: database})
 

@@ -14,7 +14,7 @@ a run holds one copy. Hashes only rule out and route; bytes decide every match.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import attrgetter
@@ -32,6 +32,7 @@ from tallyhouse.llm.batches import (
     chunk_bounds,
     groups,
     map_batches,
+    ranges,
     whole_text,
 )
 from tallyhouse.llm.staging import digest, unwrap, workspace, wrap
@@ -51,14 +52,7 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
 _ANCHORS = pa.schema(
-    {
-        "doc": pa.binary(),
-        "start": pa.int32(),
-        "core": pa.int64(),
-        "at": pa.int32(),
-        "before": pa.int32(),
-        "after": pa.int32(),
-    }
+    {"doc": pa.binary(), "start": pa.int32(), "core": pa.int64(), "anchor": pa.int64()}
 )
 _RUN = pa.list_(
     pa.struct(
@@ -83,7 +77,7 @@ _CUT = pa.struct(
 
 
 def _anchors(text: bytes, length: int, spread: int) -> Iterator[np.ndarray]:
-    """Rows of a position and how far the windows that pick it reach before and after it.
+    """Slabs of positions, and of how far the windows that pick them reach before and after.
 
     A window picks the lowest ranked of its first ``spread`` positions, a power of two.
     """
@@ -98,56 +92,69 @@ def _anchors(text: bytes, length: int, spread: int) -> Iterator[np.ndarray]:
             lowest = np.minimum(lowest[: -(1 << power)], lowest[1 << power :])
         bounds = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [windows]))
         at = (lowest[bounds[:-1]] & _POSITION_BITS).astype(np.int64)
-        yield np.array([first + at, at - bounds[:-1], bounds[1:] - 1 + length - at], np.int32).T
+        yield np.array([first + at, at - bounds[:-1], bounds[1:] - 1 + length - at], np.int32)
 
 
 def _list_anchors(length: int, spread: int, batches: Batches) -> Batches:
+    """The hash of the ``core`` at each ``anchor`` of each stretch, numbered from 0."""
     core = length - spread + 1
     for batch in batches:
         for start, stop in chunk_bounds(batch["text"]):
-            rows, cores, places = [], [], []
-            for row, text in enumerate(batch["text"][start:stop].to_pylist(), start):
-                for found in _anchors(text, length, spread):
-                    heads = (text[at : at + core] for at in found[:, 0].tolist())
-                    cores.append(np.fromiter(map(xxh3_64_intdigest, heads), np.uint64))
-                    rows.append(np.full(len(found), row))
-                    places.append(found)
-            if rows:
-                owners = batch.select(["doc", "start"]).take(np.concatenate(rows)).columns
-                hashes = np.concatenate(cores).view(np.int64)
-                yield pa.record_batch([*owners, hashes, *np.concatenate(places).T], _ANCHORS)
-
-
-def _marked_suffixes(batches: Batches) -> Iterator[tuple[Suffix, bool]]:
+            cores = []
+            for text in batch["text"][start:stop].to_pylist():
+                places = (at for slab in _anchors(text, length, spread) for at in slab[0].tolist())
+                heads = (text[at : at + core] for at in places)
+                cores.append(np.fromiter(map(xxh3_64_intdigest, heads), np.uint64))
+            counts = np.array([len(own) for own in cores])
+            owners = batch.select(["doc", "start"]).take(np.arange(start, stop).repeat(counts))
+            found = [np.concatenate(cores).view(np.int64), ranges(np.zeros_like(counts), counts)]
+            yield pa.record_batch([*owners.columns, *found], _ANCHORS)
+
+
+def _marked_suffixes(length: int, spread: int, batches: Batches) -> Iterator[tuple[Suffix, bool]]:
     """The suffix at each marked anchor, and whether its core is crowded."""
     for batch in batches:
-        for start, stop in chunk_bounds(batch["text"]):
-            for row in batch[start:stop].to_pylist():
-                for mark in row["marks"]:
-                    at, before, after, crowded = mark.values()
-                    text, context = row["text"][at : at + after], row["text"][at - before : at]
-                    yield Suffix(text, context[::-1], row["doc"], row["start"] + at), crowded
+        for row in zip(*batch.select(["doc", "start", "text", "marks"]).columns):
+            doc, start, text = (value.as_py() for value in row[:3])
+            numbers, crowded = np.divmod(np.sort(row[3].values.to_numpy()), 2)
+            anchors = np.concatenate(list(_anchors(text, length, spread)), axis=1)
+            for mark in np.column_stack([anchors.T[numbers], crowded]):
+                at, before, after, in_crowd = mark.tolist()
+                context = text[at - before : at][::-1]
+                yield Suffix(text[at : at + after], context, doc, start + at), bool(in_crowd)
+
+
+def _coalesced(spans: Iterable[tuple]) -> list[tuple]:
+    """Spans, each ending in a start and a stop, with those that touch and else agree made one."""
+    joined: list[tuple] = []
+    for span in sorted(spans):
+        if joined and joined[-1][:-2] == span[:-2] and span[-2] <= joined[-1][-1]:
+            joined[-1] = (*joined[-1][:-1], max(span[-1], joined[-1][-1]))
+        else:
+            joined.append(span)
+    return joined
 
 
 def _stretch(suffix: Suffix) -> tuple[bytes, int, int]:
     return suffix.doc, suffix.position - len(suffix.context), suffix.position + len(suffix.text)
 
 
-def _sort_into_runs(core: int, buckets: int, batches: Batches) -> Batches:
-    content = attrgetter("text", "context")
-    marked = _marked_suffixes(batches)
+def _sort_into_runs(length: int, spread: int, buckets: int, batches: Batches) -> Batches:
+    core, content = length - spread + 1, attrgetter("text", "context")
+    marked = _marked_suffixes(length, spread, batches)
     while portion := list(islice(marked, _SUFFIXES_PER_SORT)):
         crowded_cores = {suffix.text[:core] for suffix, crowded in portion if crowded}
-        rows, runs = [], defaultdict(list)
+        rows, repeats, runs = [], [], defaultdict(list)
         for _, equal in groupby(sorted((suffix for suffix, _ in portion), key=content), content):
             suffix, *copies = equal
             if copies:
-                rows += [(*_stretch(copy), None, None, None) for copy in (suffix, *copies)]
+                repeats += map(_stretch, (suffix, *copies))
             if suffix.text[:core] in crowded_cores:
                 doc, start, _ = _stretch(suffix)
                 rows.append((doc, start, None, suffix.context[::-1] + suffix.text, None, None))
             else:
                 runs[xxh3_64_intdigest(suffix.text[:core]) % buckets].append(suffix)
+        rows += [(*span, None, None, None) for span in _coalesced(repeats)]
         rows += [(*[None] * 4, bucket, list(front_code(run))) for bucket, run in runs.items()]
         yield batch_of(rows, _SORTED)
 
@@ -161,7 +168,7 @@ def _merge_buckets(length: int, core: int, batches: Batches) -> Batches:
             (found.doc, found.position - found.reach_back, found.position + found.reach_on)
             for found in find_repeats(merged, length, core)
         ]
-        yield batch_of(spans, _SPANS)
+        yield batch_of(_coalesced(spans), _SPANS)
 
 
 def _mark_shared_anchors(
@@ -174,7 +181,7 @@ def _mark_shared_anchors(
         )
         shared = passing.checkpoint(anchors.groupBy("core").count().where(F.col("count") > 1))
         crowded = (F.col("count") > core_limit) & F.lit(spread > 1)
-        mark = F.struct("at", "before", "after", crowded.alias("crowded"))
+        mark = 2 * F.col("anchor") + crowded.cast("long")
         marks = (
             lookup_join(anchors, shared, ["core"], "inner")
             .groupBy("doc", "start")
@@ -197,9 +204,8 @@ def _repeated_spans(texts: DataFrame, length: int, core_limit: int) -> DataFrame
             marks, count = _mark_shared_anchors(stretches, length, spread, core_limit, scratch)
             buckets = max(count // _SUFFIXES_PER_BUCKET, _BUCKETS_PER_TASK * tasks)
             marked = lookup_join(stretches, marks, ["doc", "start"], "inner")
-            found = scratch.checkpoint(
-                map_batches(marked, partial(_sort_into_runs, core, buckets), _SORTED)
-            )
+            sort = partial(_sort_into_runs, length, spread, buckets)
+            found = scratch.checkpoint(map_batches(marked, sort, _SORTED))
             runs = found.where(F.col("bucket").isNotNull()).select("bucket", "run")
             exchanged = runs.repartition(tasks, "bucket").sortWithinPartitions("bucket")
             spans.append(map_batches(exchanged, partial(_merge_buckets, length, core), _SPANS))
@@ -211,12 +217,7 @@ def _repeated_spans(texts: DataFrame, length: int, core_limit: int) -> DataFrame
 
 
 def _cut(text: bytes, spans: list[dict], whole_characters: bool) -> tuple[list[tuple], bytes]:
-    removed: list[tuple[int, int]] = []
-    for start, stop in sorted((span["start"], span["stop"]) for span in spans):
-        if removed and start <= removed[-1][1]:
-            removed[-1] = removed[-1][0], max(stop, removed[-1][1])
-        else:
-            removed.append((start, stop))
+    removed = _coalesced((span["start"], span["stop"]) for span in spans)
     bounds = [0, *(bound for span in removed for bound in span), len(text)]
     parts = [text[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
     if removed and whole_characters:

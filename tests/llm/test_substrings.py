@@ -61,12 +61,14 @@ def test_cutting_keeps_whole_characters_and_clean_texts(spark):
     passage, long = corpus.prose(random, 100), corpus.prose(random, 120_000)
     rows = [(1, f"one ä{passage}é one"), (2, f"two Ĥ{passage}è two"), (3, f" {passage}\n")]
     rows += [(4, None), (5, ""), (6, "clean"), (7, f"{long}<{passage}>")]
+    rows += [(8, f"[{'a' * 600_000}]")]
     cut = remove_repeated_substrings(corpus.documents(spark, rows))
     assert sorted(cut.select("doc_id", "text").collect()) == [
         (1, "one  one"),
         (2, "two  two"),
         *rows[3:6],
         (7, f"{long}<>"),
+        (8, "[]"),
     ]
     corpus.assert_clashes_kept(cut)
 

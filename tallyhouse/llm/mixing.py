@@ -18,7 +18,7 @@ from tallyhouse.operators.running import running_sums
 MAX_PATTERNS = 200_000
 
 _PATTERNS = (
-    "pattern string, number int, before long, pattern_size long, "
+    "pattern string, number int, before long, pattern_size long, mean_size double, "
     "stretches array<struct<source: string, low: long, high: long>>"
 )
 _SOURCES = "source string, source_size long, target double, routed long"
@@ -99,10 +99,10 @@ def mix_sources(
         docs,
         pattern=F.to_json(F.sort_array(members)),
         size=F.greatest(size.cast("long"), F.lit(0)),
-        draw=F.xxhash64(F.lit(seed), doc_id),
+        draw=F.xxhash64(F.lit(seed), doc_id) / 2.0**64 + 0.5,
     )
-    totals = sorted(_collect_bounded(rows.groupBy("pattern").agg(F.sum("size"))))
-    sizes: dict[Pattern, int] = {tuple(json.loads(name)): total for name, total in totals}
+    totals = sorted(_collect_bounded(rows.groupBy("pattern").agg(F.sum("size"), F.count("*"))))
+    sizes: dict[Pattern, int] = {tuple(json.loads(name)): total for name, total, _ in totals}
     source_sizes: Counter[Source] = Counter()
     for pattern, total in sizes.items():
         source_sizes.update(dict.fromkeys(pattern, total))
@@ -112,19 +112,37 @@ def mix_sources(
     flow = cheapest_flow(sizes, {name: round(aim) for name, aim in targets.items()}, max_repeats)
 
     layout, before = [], 0
-    for number, ((name, total), pattern) in enumerate(zip(totals, sizes)):
+    for number, ((name, total, count), pattern) in enumerate(zip(totals, sizes)):
         ends = pairwise(accumulate((flow[source][pattern] for source in pattern), initial=0))
-        layout.append((name, number, before, total, [(s, *end) for s, end in zip(pattern, ends)]))
+        stretches = [(source, low, high) for source, (low, high) in zip(pattern, ends)]
+        layout.append((name, number, before, total, total / count, stretches))
         before += total
     figures = [(name, source_sizes[name], aim, flow[name].total()) for name, aim in targets.items()]
     uses = _select(rows.drop("record"), F.broadcast(small_frame(spark, layout, _PATTERNS)))
     return Mix(rows.join(uses, "row"), small_frame(spark, figures, _SOURCES))
 
 
+def _place_in_ring() -> Column:
+    """A document's draw from 0 to 1, but for a long one as far as can be from a stretch's end.
+
+    It stays on its side of each end, and short documents make up the difference.
+    """
+    draw, lap = F.col("draw"), F.greatest("pattern_size", F.lit(1))
+    ends = F.transform("stretches", lambda stretch: stretch["high"] % lap / lap)
+    below = F.array_max(F.filter(ends, lambda end: (end > 0) & (end <= draw)))
+    above = F.array_min(F.filter(ends, lambda end: end > draw))
+    return (
+        F.when(F.col("size") <= 2 * F.col("mean_size"), draw)
+        .when(below.isNull(), draw - 1)
+        .when(above.isNull(), draw + 1)
+        .otherwise((below + above) / 2)
+    )
+
+
 def _select(rows: DataFrame, layout: DataFrame) -> DataFrame:
     """Each ``row`` with the source of each of its ``uses``."""
     order = [F.col(name) for name in ("number", "draw", "size", "row")]
-    lined_up = rows.join(layout.select("pattern", "number"), "pattern").drop("pattern")
+    lined_up = rows.join(layout, "pattern").withColumn("draw", _place_in_ring()).select(*order)
     ring = running_sums(lined_up, order, {"through": F.col("size")}).rows.join(layout, "number")
     middle = F.col("through") - F.col("before") - F.shiftright("size", 1) - 1
 

@@ -70,6 +70,15 @@ def test_shared_documents_go_where_they_save_repeats(spark, as_at_scale):
     corpus.assert_clashes_kept(mix.documents())
 
 
+def test_short_documents_make_up_for_long_ones(spark):
+    rows = [(number, [f"s{number % 4}"], 2 if number >= 80 else 100) for number in range(8_000)]
+    docs, weights = small_frame(spark, rows, OVERLAPPING), {"s0": 15, "s1": 6, "s2": 5, "s3": 14}
+    mix = mix_sources(docs, weights, F.col("sources"), F.col("words"))
+    taken = mix.documents().groupBy(F.col("sources")[0]).agg(F.sum("words"))
+    targets = mix.sources.select("source", "target")
+    assert dict(taken.collect()) == pytest.approx(dict(targets.collect()), abs=2)
+
+
 def test_nulls_and_repeated_rows(spark):
     rows = [(1, ["a"], 10)] * 20 + [(None, [None], 10), (2, None, 5), (3, [], 5), (4, ["a"], None)]
     docs = small_frame(spark, [*rows, (5, ["unweighted"], 10)], OVERLAPPING)

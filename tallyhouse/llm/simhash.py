@@ -13,8 +13,8 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.links import with_group_first
 from tallyhouse.llm.pigeonhole import BITS, hamming_links
-from tallyhouse.llm.staging import numbered, unwrap, workspace
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.llm.staging import computed_once, digest, numbered, unwrap, workspace, wrap
+from tallyhouse.operators.joins import lookup_join, with_keys, without_keys
 from tallyhouse.sources.scratch import checkpoint
 
 # The seed of Spark's own ``xxhash64``.
@@ -103,6 +103,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, method: SimHash = SimHash(), text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``, with its least id and all columns."""
-    rows = _with_first_of_group(docs, fingerprint(docs, text, method.shingle_words), method, doc_id)
-    return unwrap(rows.where(F.col("row") == F.col("first.row")))
+    """Keep one row of each of the ``near_duplicate_groups``, with its least id and all columns.
+
+    The documents are not stored, but read again to be filtered.
+    """
+    key, bits = digest(doc_id, text), fingerprint(docs, text, method.shingle_words)
+    prints = docs.select(F.col(doc_id).alias("id"), key.alias("key"), bits.alias("bits"))
+    stays = F.bool_or(F.col("row") == F.col("first.row"))
+    thinned = checkpoint(
+        _with_first_of_group(prints, F.col("bits"), method, "id")
+        .groupBy("record.key")
+        .agg(stays.alias("stays"), F.count("*").alias("rows"))
+        .where(~F.col("stays") | (F.col("rows") > 1))
+    )
+    keyed = wrap(docs, key=computed_once(key))
+    repeated = with_keys(keyed, thinned.where("stays").select("key")).dropDuplicates(["key"])
+    return unwrap(without_keys(keyed, thinned.select("key")).unionByName(repeated))

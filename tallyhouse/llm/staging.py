@@ -33,6 +33,11 @@ def digest(*columns: Column | str) -> Column:
     return F.unhex(F.concat(*halves))
 
 
+def computed_once(column: Column) -> Column:
+    """A costly column that filters read, where Spark would otherwise compute it for each use."""
+    return F.explode(F.array(column))
+
+
 def wrap(rows: DataFrame, **derived: Column) -> DataFrame:
     """The caller's columns as one struct, ``record``, so that none clashes with ``derived``."""
     named = (column.alias(name) for name, column in derived.items())

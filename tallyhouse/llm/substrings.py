@@ -35,10 +35,10 @@ from tallyhouse.llm.batches import (
     ranges,
     whole_text,
 )
-from tallyhouse.llm.staging import digest, unwrap, workspace, wrap
+from tallyhouse.llm.staging import computed_once, digest, unwrap, workspace, wrap
 from tallyhouse.llm.suffix_merge import Suffix, decode, find_repeats, front_code, merge_runs
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, may_be_among
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
@@ -203,7 +203,8 @@ def _repeated_spans(texts: DataFrame, length: int, core_limit: int) -> DataFrame
             core = length - spread + 1
             marks, count = _mark_shared_anchors(stretches, length, spread, core_limit, scratch)
             buckets = max(count // _SUFFIXES_PER_BUCKET, _BUCKETS_PER_TASK * tasks)
-            marked = lookup_join(stretches, marks, ["doc", "start"], "inner")
+            candidates = stretches.where(may_be_among(marks.select("doc")))
+            marked = lookup_join(candidates, marks, ["doc", "start"], "inner")
             sort = partial(_sort_into_runs, length, spread, buckets)
             found = scratch.checkpoint(map_batches(marked, sort, _SORTED))
             runs = found.where(F.col("bucket").isNotNull()).select("bucket", "run")
@@ -236,11 +237,14 @@ def _with_cut(
                 yield pa.array([_cut(one, own or [], whole_characters) for one, own in rows], _CUT)
 
     # Equal texts lose the same bytes, so a text's digest serves as its key and no id is needed.
-    keyed = wrap(docs, text=whole_text(text).cast("binary")).withColumn("doc", digest("text"))
+    keyed = wrap(docs, text=whole_text(text).cast("binary"))
+    keyed = keyed.withColumn("doc", computed_once(digest("text")))
     spans = _repeated_spans(keyed.select("doc", "text"), length, core_limit)
-    joined = lookup_join(keyed.drop("text"), spans, ["doc"])
-    content = whole_text(F.col("record")[text]).cast("binary")
-    return joined.withColumn("cut", cut.asNondeterministic()(content, "spans"))
+    suspect = may_be_among(spans.select("doc"))
+    joined = lookup_join(keyed.where(suspect).drop("text"), spans, ["doc"])
+    cuts = cut.asNondeterministic()(whole_text(F.col("record")[text]).cast("binary"), "spans")
+    whole = keyed.where(~suspect).select("record", F.struct(F.array(), "text").cast(cut.returnType))
+    return joined.select("record", cuts.alias("cut")).union(whole)
 
 
 def repeated_substrings(

@@ -46,6 +46,8 @@ _WINDOWS_PER_SLAB = 1 << 18
 _SUFFIXES_PER_SORT = 50_000
 _SUFFIXES_PER_BUCKET = 50_000
 _BUCKETS_PER_TASK = 4
+# A core with fewer suffixes is not worth another pass, however small a bucket is.
+_LEAST_CROWD = 1_000
 _NARROWING = 16
 # 2^64 divided by the golden ratio, which scatters the eight bytes that rank a position.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +69,7 @@ _RUN = pa.list_(
 )
 _SPANS = pa.schema({"doc": pa.binary(), "start": pa.int32(), "stop": pa.int32()})
 # A sorting task gives spans that it saw repeat, stretches that start over, and runs.
-_SORTED = pa.schema([*_SPANS, ("text", pa.binary()), ("bucket", pa.int64()), ("run", _RUN)])
+_SORTED = pa.schema([*_SPANS, ("text", pa.binary()), ("bucket", pa.int32()), ("run", _RUN)])
 _CUT = pa.struct(
     {
         "spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
@@ -174,20 +176,28 @@ def _merge_buckets(length: int, core: int, batches: Batches) -> Batches:
 def _mark_shared_anchors(
     stretches: DataFrame, length: int, spread: int, core_limit: int, scratch: Scratch
 ) -> tuple[DataFrame, int]:
-    """Each stretch's anchors whose core occurs again, and the number of all such anchors."""
-    with Scratch(stretches.sparkSession) as passing:
+    """Each stretch's anchors whose core occurs again, and the number of buckets that they need.
+
+    A mark is twice the anchor's number, plus one if its core is crowded: if it would make its
+    bucket twice as large as the others.
+    """
+    spark = stretches.sparkSession
+    with Scratch(spark) as passing:
         anchors = passing.checkpoint(
             map_batches(stretches, partial(_list_anchors, length, spread), _ANCHORS)
         )
         shared = passing.checkpoint(anchors.groupBy("core").count().where(F.col("count") > 1))
-        crowded = (F.col("count") > core_limit) & F.lit(spread > 1)
+        total, tasks = shared.agg(F.sum("count")).first()[0] or 0, shuffle_partitions(spark)
+        buckets = tasks * max(total // (tasks * _SUFFIXES_PER_BUCKET), _BUCKETS_PER_TASK)
+        most = min(max(total // buckets, _LEAST_CROWD), core_limit)
+        crowded = (F.col("count") > most) & F.lit(spread > 1)
         mark = 2 * F.col("anchor") + crowded.cast("long")
         marks = (
             lookup_join(anchors, shared, ["core"], "inner")
             .groupBy("doc", "start")
             .agg(F.collect_set(mark).alias("marks"))
         )
-        return scratch.checkpoint(marks), shared.agg(F.sum("count")).first()[0] or 0
+        return scratch.checkpoint(marks), buckets
 
 
 def _repeated_spans(texts: DataFrame, length: int, core_limit: int) -> DataFrame:
@@ -201,14 +211,13 @@ def _repeated_spans(texts: DataFrame, length: int, core_limit: int) -> DataFrame
     with workspace(texts.sparkSession) as scratch:
         while not spans or not stretches.isEmpty():
             core = length - spread + 1
-            marks, count = _mark_shared_anchors(stretches, length, spread, core_limit, scratch)
-            buckets = max(count // _SUFFIXES_PER_BUCKET, _BUCKETS_PER_TASK * tasks)
+            marks, buckets = _mark_shared_anchors(stretches, length, spread, core_limit, scratch)
             candidates = stretches.where(may_be_among(marks.select("doc")))
             marked = lookup_join(candidates, marks, ["doc", "start"], "inner")
             sort = partial(_sort_into_runs, length, spread, buckets)
             found = scratch.checkpoint(map_batches(marked, sort, _SORTED))
             runs = found.where(F.col("bucket").isNotNull()).select("bucket", "run")
-            exchanged = runs.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+            exchanged = runs.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
             spans.append(map_batches(exchanged, partial(_merge_buckets, length, core), _SPANS))
             spans.append(found.where(F.col("stop").isNotNull()).select(*_SPANS.names))
             stretches = found.where(F.col("text").isNotNull()).select("doc", "start", "text")

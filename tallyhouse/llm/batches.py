@@ -50,12 +50,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _tidily(steps: Iterable) -> Iterator:
+    """Go through steps of work, after each giving the memory that Arrow has freed to the system."""
+    for step in steps:
+        yield step
+        pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    return rows.mapInArrow(lambda batches: function(_tidily(batches)), from_arrow_schema(schema))
 
 
 def whole_text(text: Column | str) -> Column:
@@ -72,7 +79,7 @@ def map_texts(
     @F.arrow_udf(result_type)
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for start, stop in chunk_bounds(texts):
+            for start, stop in _tidily(chunk_bounds(texts)):
                 yield function(texts[start:stop].cast(pa.string()))
 
     # Keeps Spark from running the function a second time for a filter on its result.

@@ -128,6 +128,11 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.binary_join_element_wise("", flowing, " "), at_first_space)
 
 
+def _score_words(vocabulary_file: str, log_probs: np.ndarray, words: pa.Array) -> pa.Array:
+    scores = vocabulary_for(vocabulary_file).lattice(words).log_likelihoods(log_probs)
+    return pa.FixedSizeListArray.from_arrays(scores.astype("f4").ravel(), log_probs.shape[1])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """For each language a log prior, and a column of log probabilities with a row per piece."""
@@ -137,13 +142,9 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probs: np.ndarray
 
-    def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = vocabulary_for(self.vocabulary_file).lattice(words).log_likelihoods(self.log_probs)
-        return pa.FixedSizeListArray.from_arrays(scores.astype("f4").ravel(), len(self.languages))
-
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._score_words)
+        return WordMemo(partial(_score_words, self.vocabulary_file, self.log_probs))
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row for each text. No piece crosses into another word, so the words' rows add up."""

@@ -82,7 +82,7 @@ def recommend(history: DataFrame, before: date, count: int = 10) -> DataFrame:
             "customer_id",
             "position",
             "product_id",
-            F.col("rating").cast("double").alias("score"),
+            F.greatest("rating", F.lit(0.0)).alias("score"),
             F.col("owned").isNotNull().alias("bought_later"),
         )
         return checkpoint(picks)

@@ -104,7 +104,7 @@ def _refusal(problem: str) -> Column:
 
 def _miscased_header(feed: Feed) -> Column:
     """Fails on a header in other case, which Spark's own check accepts; false for other lines."""
-    header, line = ",".join(feed.columns), F.col("value")
+    header, line = ",".join(feed.columns), F.replace("value", F.lit('"'))
     alike = (F.octet_length(line) == len(header)) & (F.lower(line) == header)
     return F.when(alike & (line != header), _refusal("the header is wrong")).otherwise(False)
 

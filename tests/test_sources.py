@@ -79,6 +79,7 @@ def test_a_file_saved_by_a_spreadsheet_loads(spark, tmp_path):
         ("Browser", "Browser,again"),
         (",Completed,Browser", ""),
         (HEADER, HEADER.upper()),
+        ("order_id", '\ufeff"Order_ID"'),
         ("10.00", "1e3"),
         ("10.00", "1.00495"),
         ("Browser", '"Browser'),

@@ -8,8 +8,7 @@ forward-backward algorithm fits the probabilities.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
-from itertools import pairwise
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +16,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-
-from tallyhouse.llm.batches import (
-    Batches,
-    chunk_bounds,
-    flat_bytes,
-    map_batches,
-    map_texts,
-    whole_text,
-)
+
+from tallyhouse.llm.batches import Batches, chunk_bounds, map_batches, map_texts, whole_text
+from tallyhouse.llm.lattice import at_first_space, vocabulary_for
 from tallyhouse.llm.staging import unwrap, workspace, wrap
-from tallyhouse.llm.token_counts import at_first_space, ordinary_pieces
 from tallyhouse.llm.words import WordMemo, split_words
 
 UNDETERMINED = "und"
@@ -42,86 +33,6 @@ _WORDS = pa.schema({"language": pa.int32(), "word": pa.string(), "weight": pa.in
 _USES = pa.schema({"language": pa.int32(), "piece": pa.int64(), "uses": pa.float64()})
 
 
-class Vocabulary:
-    """The pieces of a SentencePiece model and all single bytes, as a trie over their bytes."""
-
-    def __init__(self, model_file: str) -> None:
-        spelled = ordinary_pieces(SentencePieceProcessor(model_file=model_file))
-        self.pieces = sorted({*map(str.encode, spelled), *(bytes([byte]) for byte in range(256))})
-        stems = {piece[:end] for piece in self.pieces for end in range(len(piece) + 1)}
-        nodes = {stem: node for node, stem in enumerate(sorted(stems, key=lambda s: (len(s), s)))}
-        numbers = {piece: number for number, piece in enumerate(self.pieces)}
-        self._steps = np.array([nodes[s[:-1]] * 256 + s[-1] if s else -1 for s in nodes])
-        self._piece_at = np.array([numbers.get(stem, -1) for stem in nodes])
-
-    def lattice(self, words: pa.Array) -> "Lattice":
-        """Every occurrence of a piece within one of the words."""
-        data, bounds = flat_bytes(words)
-        word = np.repeat(np.arange(len(words)), np.diff(bounds))
-        start = stop = np.arange(len(data))
-        node, arcs = np.zeros(len(data), np.int64), [np.zeros((3, 0), np.int64)]
-        while len(start):
-            step = node * 256 + data[stop]
-            node = np.searchsorted(self._steps, step, side="right") - 1
-            known, stop = self._steps[node] == step, stop + 1
-            found = known & (self._piece_at[node] >= 0)
-            arcs.append(np.array([start[found], stop[found], self._piece_at[node[found]]]))
-            going = known & (stop < bounds[word[start] + 1])
-            start, stop, node = start[going], stop[going], node[going]
-        start, stop, piece = np.concatenate(arcs, axis=1)
-        return Lattice(start, stop, piece, word[start], bounds)
-
-
-@lru_cache(maxsize=1)
-def vocabulary_for(model_file: str) -> Vocabulary:
-    """The vocabulary of this process."""
-    return Vocabulary(model_file)
-
-
-@dataclass(frozen=True)
-class Lattice:
-    """Arcs from byte ``start`` to ``stop``, each a ``piece`` of a ``word``, and the words' bounds.
-
-    A word's states are numbered by byte plus word, so that its end is not the next word's start.
-    """
-
-    start: np.ndarray
-    stop: np.ndarray
-    piece: np.ndarray
-    word: np.ndarray
-    bounds: np.ndarray
-
-    def _sweep(self, log_probs: np.ndarray, backward: bool) -> np.ndarray:
-        """The log of the summed paths to each state, for all words and models in step."""
-        source, target = (self.stop, self.start) if backward else (self.start, self.stop)
-        depth = np.abs(target - self.bounds[self.word + backward])
-        source, target = source + self.word, target + self.word
-        sums = np.zeros((self.bounds[-1] + len(self.bounds), log_probs.shape[1]))
-        order = np.argsort(depth * len(sums) + target, kind="stable")
-        source, target, piece = source[order], target[order], self.piece[order]
-        firsts = np.append(np.flatnonzero(np.diff(target, prepend=-1)), len(target))
-        levels = np.flatnonzero(np.diff(depth[order][firsts[:-1]], prepend=-1, append=-1))
-        for low, high in pairwise(levels.tolist()):
-            states, arcs = firsts[low:high], slice(firsts[low], firsts[high])
-            paths = sums[source[arcs]] + log_probs[piece[arcs]]
-            sums[target[states]] = np.logaddexp.reduceat(paths, states - arcs.start)
-        return sums
-
-    def _ends(self) -> np.ndarray:
-        return self.bounds[1:] + np.arange(len(self.bounds) - 1)
-
-    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """Each word's log likelihood under each column of piece log probabilities."""
-        return self._sweep(log_probs, backward=False)[self._ends()]
-
-    def expected_uses(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the weighted words, under one model."""
-        forward, backward = (self._sweep(log_probs[:, None], way)[:, 0] for way in (False, True))
-        through = forward[self.start + self.word] + backward[self.stop + self.word]
-        chance = np.exp(through + log_probs[self.piece] - forward[self._ends()][self.word])
-        return np.bincount(self.piece, chance * weights[self.word], len(log_probs))
-
-
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-case words, each with the space before it, and the texts' bounds among them."""
     flowing = pc.replace_substring(pc.utf8_lower(texts.cast(pa.string())), "\n", " ")

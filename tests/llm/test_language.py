@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import language
+from tallyhouse.llm.lattice import vocabulary_for
 from tallyhouse.llm.words import tokenizer_file
 from tallyhouse.operators.frames import small_frame
 from tests.llm import corpus
@@ -36,7 +37,7 @@ def model(spark) -> language.LanguageModel:
 
 
 def test_lattice_sums_over_every_segmentation():
-    vocabulary = language.vocabulary_for(VOCABULARY)
+    vocabulary = vocabulary_for(VOCABULARY)
     numbers = {piece: number for number, piece in enumerate(vocabulary.pieces)}
     log_probs = np.random.default_rng(0).normal(-3, 1, (len(numbers), 2))
 

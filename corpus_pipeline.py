@@ -15,9 +15,12 @@ from tallyhouse.sources.scratch import checkpoint, passing_checkpoints
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labels, and drop what has no letter or no likely language."""
+    """Learn the languages from the labels, and drop what has no letter or no likely language.
+
+    A corpus without a single label cannot be judged, and is kept whole.
+    """
     model = language.train_language_model(docs, tokenizer_file(queries.PIECE_VOCABULARY))
-    return language.keep_languages(docs, model)
+    return language.keep_languages(docs, model) if model.languages else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

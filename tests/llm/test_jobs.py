@@ -121,6 +121,11 @@ def test_each_stage_acts_on_its_planted_case(spark):
     assert count_sequences(after["best_fit_packing"], 4096) <= 4
 
 
+def test_a_corpus_without_labels_is_not_rejected(spark):
+    docs = small_frame(spark, [(1, "some text", None, "a", 9)], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 1
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -43,7 +43,7 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
 _WINDOWS_PER_SLAB = 1 << 18
-_SUFFIXES_PER_SORT = 50_000
+_SUFFIXES_PER_SORT = 20_000
 _SUFFIXES_PER_BUCKET = 50_000
 _BUCKETS_PER_TASK = 4
 # A core with fewer suffixes is not worth another pass, however small a bucket is.

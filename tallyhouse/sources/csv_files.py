@@ -63,7 +63,7 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     A header that is not exactly the feed's, an unreadable value or a quote that is never closed
     fails the job, which names the file.
     """
-    lines = _lines(spark.read, path)
+    lines = _doubtful_lines(spark.read, feed, path)
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     # In a sound file the lines that open a quote and those that close one pair off.
     unpaired = (
@@ -85,7 +85,7 @@ def stream_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     runs_on = F.col(feed.columns[-1]).rlike(rf"\n(\z|([^,\n]*,){{{len(feed.columns) - 1}}})")
     records = _records(files.file_stream(spark), feed, folder)
     sound = records.where(F.when(runs_on, _refusal("a quote is never closed")).otherwise(True))
-    no_rows = _lines(files.file_stream(spark), folder).where(_miscased_header(feed))
+    no_rows = _doubtful_lines(files.file_stream(spark), feed, folder).where(_miscased_header(feed))
     return stack([sound, no_rows.select("file")]).drop("file")
 
 
@@ -109,8 +109,11 @@ def _miscased_header(feed: Feed) -> Column:
     return F.when(alike & (line != header), _refusal("the header is wrong")).otherwise(False)
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.text(path).withColumn("file", F.col("_metadata.file_path"))
+def _doubtful_lines(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:
+    """The lines that hold a quote or are as long as the header, with their ``file``."""
+    line, header = F.col("value"), ",".join(feed.columns)
+    lines = reader.text(path).withColumn("file", F.col("_metadata.file_path"))
+    return lines.where(line.contains('"') | (F.octet_length(line) == len(header)))
 
 
 def _records(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:

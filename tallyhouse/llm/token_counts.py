@@ -9,81 +9,75 @@ budgets in plain SQL, without the tokenizer.
 """
 
 from functools import lru_cache, partial
-from itertools import pairwise
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.batches import map_texts
-from tallyhouse.llm.words import SPACE, WordMemo, split_words
+from tallyhouse.llm.batches import flat_bytes, map_texts
+from tallyhouse.llm.lattice import WORD_MARK, at_first_space, vocabulary_for
+from tallyhouse.llm.words import WordMemo, split_words
 
-# How SentencePiece writes a space.
-WORD_MARK = "▁"
-
-_REMEMBERED_PAIRS = 1 << 18
-
-
-def ordinary_pieces(processor: SentencePieceProcessor) -> list[str]:
-    """The pieces that stand for their own text, with spaces as spaces."""
-    special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
-    return [
-        processor.id_to_piece(number).replace(WORD_MARK, " ")
-        for number in range(processor.vocab_size())
-        if not any(test(number) for test in special)
-    ]
-
-
-def at_first_space(previous: np.ndarray, current: np.ndarray, _: np.ndarray) -> np.ndarray:
-    """Whether a run of spaces starts at a byte. No piece reaches across such a start."""
-    return (current == SPACE) & (previous != SPACE) & (previous != WORD_MARK.encode()[-1])
+_REMEMBERED_PAIRS = 1 << 20
 
 
 class _PrefixCounter:
     def __init__(self, model_file: str) -> None:
         self._processor = SentencePieceProcessor(model_file=model_file)
-        self._pieces = {piece: piece for piece in ordinary_pieces(self._processor)}
-        self._longest = max(map(len, self._pieces))
+        self._vocabulary = vocabulary_for(model_file)
+        # The last entry is what precedes a word, or follows a character that is spelled in bytes.
+        self._spelling = [piece.decode(errors="ignore") for piece in self._vocabulary.pieces] + [""]
         if (
             self._processor.normalize("ﬁ  A\n") != " ﬁ  A\n".replace(" ", WORD_MARK)
             or not self._processor.is_byte(self._processor.encode("\n")[-1])
-            or any(" " in piece.lstrip(" ") for piece in self._pieces)
+            or any(" " in piece.lstrip(" ") for piece in self._spelling)
         ):
             raise ValueError(f"{model_file} must keep text as it is, with words apart, in bytes")
-        self._go_together = lru_cache(_REMEMBERED_PAIRS)(self._is_own_encoding)
+        self._forget_pairs()
         self._memo = WordMemo(self._steps_within)
 
-    def _is_own_encoding(self, before: str, piece: str) -> bool:
+    def _forget_pairs(self) -> None:
+        self._pairs, self._verdicts = np.array([len(self._spelling) ** 2]), np.array([False])
+
+    def _is_own_encoding(self, pair: int) -> bool:
+        before, piece = (self._spelling[number] for number in divmod(pair, len(self._spelling)))
         # The line break is in no piece, so it keeps the library's leading space away.
         found = self._processor.encode(f"\n{before}{piece}", out_type=str)[2:]
-        return [len(token) for token in found] == [len(part) for part in (before, piece) if part]
-
-    def _extend(self, word: str, lasts: list[str], counts: list[int]) -> None:
-        """Fill in the last token and the count of each prefix that the lists do not yet hold."""
-        for end in range(len(counts), len(word) + 1):
-            for start in range(max(end - self._longest, 0), end):
-                piece = self._pieces.get(word[start:end])
-                if piece and self._go_together(lasts[start], piece):
-                    lasts.append(piece)
-                    counts.append(counts[start] + 1)
-                    break
-            else:
-                lasts.append("")
-                counts.append(counts[-1] + len(word[end - 1].encode()))
+        return list(map(len, found)) == [len(before), len(piece)][not before :]
+
+    def _go_together(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each two pieces are the encoding of their text. A pair is looked into once."""
+        if len(self._pairs) > _REMEMBERED_PAIRS:
+            self._forget_pairs()
+        pairs, asked = np.unique(before * len(self._spelling) + piece, return_inverse=True)
+        places = np.searchsorted(self._pairs, pairs)
+        verdicts, new = self._verdicts[places], self._pairs[places] != pairs
+        if new.any():
+            verdicts[new] = list(map(self._is_own_encoding, pairs[new].tolist()))
+            self._pairs = np.insert(self._pairs, places[new], pairs[new])
+            self._verdicts = np.insert(self._verdicts, places[new], verdicts[new])
+        return verdicts[asked]
 
     def _steps_within(self, words: pa.Array) -> pa.Array:
-        """By how much each character changes the count. Sorted words share their first entries."""
-        spelled = [word.replace(WORD_MARK, " ") for word in words.to_pylist()]
-        steps, previous, lasts, counts = {}, "", [""], [0]
-        for word in sorted(spelled):
-            shared = len(commonprefix((previous, word)))
-            del lasts[shared + 1 :], counts[shared + 1 :]
-            self._extend(word, lasts, counts)
-            steps[word], previous = [after - before for before, after in pairwise(counts)], word
-        return pa.array([steps[word] for word in spelled], pa.list_(pa.int32()))
+        """By how much each character of each word changes the count."""
+        words = pc.replace_substring(words, WORD_MARK, " ")
+        lattice = self._vocabulary.lattice(words)
+        counts = np.zeros(lattice.state_count, np.int32)
+        last_token = np.full(lattice.state_count, len(self._spelling) - 1)
+        for source, target, piece, _ in lattice.steps():
+            # A byte is a token of its own, unless a piece ends the prefix.
+            counts[target] = counts[target - 1] + 1
+            ends = self._go_together(last_token[source], piece)
+            counts[target[ends]], last_token[target[ends]] = counts[source[ends]] + 1, piece[ends]
+
+        data, bounds = flat_bytes(words)
+        by_byte = np.delete(np.diff(counts, prepend=0), bounds[:-1] + np.arange(len(words)))
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        by_character = np.add.reduceat(by_byte, characters).astype(np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(characters, bounds), by_character)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The counts of each text. The leading space that the library adds fills entry 0."""

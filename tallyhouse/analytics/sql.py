@@ -100,7 +100,8 @@ FROM (
     FROM (SELECT customer_id, list_sort(list(DISTINCT order_date)) AS days FROM known GROUP BY ALL)
 ) WHERE len(days) > 1"""
 
-_IDENTITIES = """
+# Common table expressions that end in each linked id with its group.
+IDENTITIES = """
 arcs AS (
     SELECT customer_id AS id, linked_id AS other FROM account_links
     UNION SELECT linked_id, customer_id FROM account_links
@@ -111,10 +112,10 @@ reached (id, origin) AS (
 ),
 identities AS (SELECT id AS customer_id, min(origin) AS group_id FROM reached GROUP BY id)"""
 
-CUSTOMER_IDENTITY_GROUPS = f"""WITH RECURSIVE {_IDENTITIES}
+CUSTOMER_IDENTITY_GROUPS = f"""WITH RECURSIVE {IDENTITIES}
 SELECT *, count() OVER (PARTITION BY group_id) AS group_size FROM identities"""
 
-CROSS_CHANNEL_CUSTOMERS = f"""{WITH_TABLES}, {_IDENTITIES}
+CROSS_CHANNEL_CUSTOMERS = f"""{WITH_TABLES}, {IDENTITIES}
 SELECT coalesce(group_id, customer_id) AS group_id, count(DISTINCT customer_id) AS buying_ids,
     min(order_date) AS first_order_date, max(order_date) AS last_order_date,
     count(DISTINCT order_id) AS total_orders, {_revenue("sales_channel = 'WEB'")} AS web_spend,

@@ -12,9 +12,12 @@ from tallyhouse.cli.sources import Paths, Sources, feed_stream, open_feeds
 from tallyhouse.functions.clock import now, wall_time
 from tallyhouse.incremental.backfill import backfill_daily_mart
 from tallyhouse.incremental.history import FACT_CHANGES, changes_between, merge_snapshot
-from tallyhouse.incremental.ledger import apply_versions, compact_tables, load_history
+from tallyhouse.incremental.ledger import apply_versions, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS
-from tallyhouse.plans.bronze import record_sources, register_bronze, restore_bronze
+from tallyhouse.maintenance.compaction import compact_warehouse
+from tallyhouse.maintenance.erasure import erase_dormant_customers
+from tallyhouse.maintenance.names import attach, publish_names
+from tallyhouse.plans.bronze import record_sources, restore_bronze
 from tallyhouse.plans.build import PASSED, Outcome, build_warehouse, resume_build
 from tallyhouse.plans.ingest import ingest_feed
 from tallyhouse.plans.silver import all_versions
@@ -103,16 +106,20 @@ def query(spark: SparkSession, warehouse: str, sql: str) -> None:
     stored = Warehouse(spark, warehouse)
     stored.publish_views()
     # The feeds' files may be gone by now, which must not stop a query that does not need them.
-    if any(feed.bronze_table in sql.lower() for feed in FEEDS):
+    if any(feed.bronze_view in sql.lower() for feed in FEEDS):
         restore_bronze(stored)
     _print_rows(spark.sql(sql))
 
 
-def register(spark: SparkSession, warehouse: str, database: str) -> None:
-    """Give the tables and bronze views names in Spark's catalog that follow every later commit."""
-    stored = Warehouse(spark, warehouse)
-    stored.register(database)
-    register_bronze(stored)
+def register(spark: SparkSession, warehouse: str, database: str | None = None) -> None:
+    """Give the tables and bronze views names in Spark's catalog that follow every later commit.
+
+    Without --database, the names that the warehouse already has are put into this catalog.
+    """
+    if database:
+        publish_names(Warehouse(spark, warehouse), database)
+    else:
+        attach(spark, warehouse)
 
 
 def report(spark: SparkSession, warehouse: str, out: str) -> None:
@@ -210,8 +217,28 @@ def merge(
 
 
 def compact(spark: SparkSession, warehouse: str) -> None:
-    """Fold the changes that merges have written into the tables' own partitions."""
-    compact_tables(Warehouse(spark, warehouse))
+    """Fold in the changes that merges have written, and combine small files.
+
+    Prints the folders of earlier runs that are no longer needed, for a retention job to remove.
+    """
+    for folder in compact_warehouse(Warehouse(spark, warehouse)):
+        print(folder)
+
+
+def erase_dormant(spark: SparkSession, warehouse: str, links: str, cutoff: date) -> None:
+    """Erase the ids and names of shoppers who have not bought since a day, keeping their sales.
+
+    Fails for as long as replaced folders of earlier runs, which may hold them, are in storage.
+    """
+    target = Warehouse(spark, warehouse)
+    erasure = erase_dormant_customers(target, spark.read.parquet(links), cutoff)
+    for name, changed in erasure.changed_rows.items():
+        _print({"table_name": name, "changed_rows": changed})
+    if erasure.folders_left:
+        raise DataQualityError(
+            f"{len(erasure.folders_left)} replaced folders may still hold erased shoppers; "
+            "remove what unused-folders lists"
+        )
 
 
 def changes(spark: SparkSession, warehouse: str, since: int, out: str) -> None:

@@ -35,6 +35,7 @@ COMMANDS = (
     commands.reconcile,
     commands.merge,
     commands.compact,
+    commands.erase_dormant,
     commands.changes,
     commands.backfill,
     commands.snapshot,
@@ -55,6 +56,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "loaded_at": {"type": datetime.fromisoformat, "help": "the load time of rows that have none"},
     "first": {"type": date.fromisoformat, "help": "the first day to restate"},
     "last": {"type": date.fromisoformat, "help": "the last day to restate"},
+    "cutoff": {"type": date.fromisoformat, "help": "a sale on or after this day keeps its shopper"},
+    "links": {"metavar": "PATH", "help": "the Parquet table of ids that belong together"},
     "channel": {"help": "WEB, POS or All"},
     "country": {"help": "a country code, or All"},
     "tables": {"nargs": "+", "choices": tuple(MAINTAINERS), "help": "the tables to keep current"},

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import in_utc, instant
-from tallyhouse.sources.catalog import sql_name, sql_text
+from tallyhouse.sources.catalog import create_database, files_table, point_view, sql_name, sql_text
 from tallyhouse.sources.csv_files import READ_OPTIONS, feed_files
 from tallyhouse.sources.feeds import FEEDS, Feed
 from tallyhouse.sources.files import qualified
@@ -21,8 +21,8 @@ def bronze(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def publish_bronze(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
-    """Publish a feed as the view ``bronze_web_sales`` or ``bronze_pos_sales``."""
-    return publish_view(bronze(raw, as_of), feed.bronze_table)
+    """Publish a feed as the view ``bronze_web`` or ``bronze_pos``."""
+    return publish_view(bronze(raw, as_of), feed.bronze_view)
 
 
 def record_sources(
@@ -55,18 +55,22 @@ def register_bronze(warehouse: Warehouse) -> None:
     sources, spark = warehouse.notes.get(_SOURCES_NOTE), warehouse.spark
     if not (sources and warehouse.database):
         return
+    create_database(spark, warehouse.database, warehouse.folder)
     options = ", ".join(f"{name} {sql_text(str(value))}" for name, value in READ_OPTIONS.items())
     for feed in FEEDS:
         tables = []
-        for number, path in enumerate(sources["paths"][feed.name]):
-            name = f"{feed.bronze_table}_files_{warehouse.version}_{number}"
-            tables.append(sql_name(warehouse.database, name))
+        for path in sources["paths"][feed.name]:
+            # A session remembers a table's files, so each version gets a table of its own.
+            traits = warehouse.folder, warehouse.version, path
+            tables.append(files_table(warehouse.database, feed.bronze_view, *traits))
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {tables[-1]} ({feed.schema.toDDL()}) "
                 f"USING {sources['format']} OPTIONS ({options}) LOCATION {sql_text(path)}"
             )
         columns = f"{', '.join(feed.columns)}, TIMESTAMP '{sources['clock']}Z' AS _loaded_at"
-        tables = tables or [sql_name(warehouse.database, feed.raw_table)]
+        if not tables:
+            point_view(warehouse.database, feed.raw_table, warehouse.table(feed.raw_table))
+            tables.append(sql_name(warehouse.database, feed.raw_table))
         rows = " UNION ALL ".join(f"SELECT {columns} FROM {table}" for table in tables)
-        view = sql_name(warehouse.database, feed.bronze_table)
+        view = sql_name(warehouse.database, feed.bronze_view)
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")

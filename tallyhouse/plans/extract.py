@@ -67,6 +67,13 @@ class Extract:
         """The raw rows of both feeds."""
         return {feed: self.raw(feed) for feed in FEEDS}
 
+    def locations(self) -> dict[Feed, list[str]]:
+        """The files or folders that hold the raw rows of both feeds."""
+        places = {feed: [self._path(feed.raw_table)] for feed in FEEDS}
+        for feed in FEEDS if self.with_updates else ():
+            places[feed].append(self._path(feed.updates_table))
+        return places
+
     def versions(self) -> DataFrame:
         """The raw rows of both feeds under the shared column names."""
         return silver.all_versions(self.feeds())
@@ -103,8 +110,11 @@ class Extract:
         """The daily mart."""
         return gold.daily_channel_performance(self.core_sales())
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -49,7 +49,8 @@ def tier_for(orders: str) -> str:
     END"""
 
 
-def _tables(prefix: str, versions: str, clock: str) -> str:
+def all_tables(prefix: str, versions: str, clock: str) -> str:
+    """Common table expressions, each named with ``prefix``, from versions to the gold tables."""
     return f"""
 {prefix}judged AS (
     SELECT *, {fault_at(clock)} AS fault,
@@ -80,7 +81,12 @@ def _tables(prefix: str, versions: str, clock: str) -> str:
 ),
 {prefix}sales AS (
     SELECT * EXCLUDE (place, fault) FROM {prefix}tidied WHERE place = 1 AND fault IS NULL
-),
+), {gold_tables(prefix)}"""
+
+
+def gold_tables(prefix: str) -> str:
+    """Common table expressions for the gold tables of the sales that are named with ``prefix``."""
+    return f"""
 {prefix}fact AS (
     SELECT md5(ifnull(order_id, '') || '_' || ifnull(product_id, '') || '_' || sales_channel)
             AS sales_key,
@@ -121,12 +127,12 @@ def _tables(prefix: str, versions: str, clock: str) -> str:
 
 
 # Opens a statement with the tables built from the feeds, and with the known customers' sales.
-WITH_TABLES = f"""WITH RECURSIVE {_tables("", FEED_VERSIONS, EXTRACT_CLOCK)},
+WITH_TABLES = f"""WITH RECURSIVE {all_tables("", FEED_VERSIONS, EXTRACT_CLOCK)},
 known AS (SELECT * FROM sales WHERE customer_id NOT IN ('CUST-GUEST', 'WALK-IN'))"""
 
 # The same, plus the tables built from feeds and updates, as new_fact, new_mart and so on.
 WITH_UPDATED_TABLES = f"""{WITH_TABLES},
-{_tables("new_", f"{FEED_VERSIONS} UNION ALL {UPDATE_VERSIONS}", UPDATE_CLOCK)}"""
+{all_tables("new_", f"{FEED_VERSIONS} UNION ALL {UPDATE_VERSIONS}", UPDATE_CLOCK)}"""
 
 _SHARED_COLUMNS = "* EXCLUDE (store_location, register_no, cashier_id)"
 

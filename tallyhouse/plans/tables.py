@@ -8,6 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.clock import now
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import background_jobs
 from tallyhouse.sources.feeds import POS, WEB, Feed
@@ -55,6 +56,7 @@ class Model:
     needs: tuple[str, ...]
     compute: Callable[[Inputs], DataFrame]
     revenue_column: str = "total_amount"
+    units_column: str = "quantity"
     partition_date: str | None = None
 
     def stage(self, warehouse: Warehouse, inputs: Inputs) -> Table:
@@ -74,13 +76,16 @@ def _derived(name: str, derive: Callable[..., DataFrame], *needs: str, **options
     return Model(name, needs, lambda inputs: derive(*map(inputs.read, needs)), **options)
 
 
-def _dimension(name: str, derive: Callable[..., DataFrame], revenue_column: str) -> Model:
+def _dimension(name: str, derive: Callable[..., DataFrame], **options: str) -> Model:
     def compute(inputs: Inputs) -> DataFrame:
         return derive(inputs.read(CONFORMED_SALES), inputs.shared_ids())
 
-    return Model(name, (CONFORMED_SALES,), compute, revenue_column)
+    return Model(name, (CONFORMED_SALES,), compute, **options)
 
 
+_BOUGHT = {"revenue_column": "lifetime_spend", "units_column": "total_units_purchased"}
+_SOLD = {"revenue_column": "total_revenue", "units_column": "total_units_sold"}
+
 # Each table comes after those that it needs.
 MODELS = {
     model.name: model
@@ -88,10 +93,10 @@ MODELS = {
         _cleaned(WEB),
         _cleaned(POS),
         _derived(CONFORMED_SALES, silver.conformed_sales, WEB.silver_table, POS.silver_table),
-        _dimension(CUSTOMERS, gold.dim_customers, "lifetime_spend"),
-        _dimension(PRODUCTS, gold.dim_products, "total_revenue"),
+        _dimension(CUSTOMERS, gold.dim_customers, **_BOUGHT),
+        _dimension(PRODUCTS, gold.dim_products, **_SOLD),
         _derived(FACT, gold.fct_sales, CONFORMED_SALES, partition_date="order_date"),
-        _derived(DAILY_MART, gold.daily_channel_performance, FACT, revenue_column="total_revenue"),
+        _derived(DAILY_MART, gold.daily_channel_performance, FACT, **_SOLD),
     )
 }
 
@@ -126,3 +131,17 @@ def store_tables(
                 started[name] = start(publish, model)
     for future in started.values():
         future.result()
+
+
+def stage_from_silver(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> dict[str, Table]:
+    """Write both feeds' silver tables as given, and the five that follow from them, uncommitted."""
+    spark = warehouse.spark
+    started: dict[str, Future[Table]] = {}
+    with Scratch(spark) as scratch, background_jobs(spark, len(MODELS)) as start:
+        inputs = Inputs({}, now(), lambda name: started[name].result().read(), scratch)
+        for name, model in MODELS.items():
+            if model.needs:
+                started[name] = start(model.stage, warehouse, inputs)
+            else:
+                started[name] = start(warehouse.stage, name, cleaned[name])
+    return {name: future.result() for name, future in started.items()}

@@ -6,6 +6,8 @@ the current folders, so replacing it switches its readers from one version to th
 
 import hashlib
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.sources.files import qualified
 from tallyhouse.sources.tables import DELETED, PARTITION_COLUMN, Table
 
@@ -20,6 +22,18 @@ def sql_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def create_database(spark: SparkSession, database: str, warehouse_folder: str) -> None:
+    """Create a warehouse's database, unless the catalog has it."""
+    home = sql_text(qualified(spark, f"{warehouse_folder}/catalog"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {home}")
+
+
+def files_table(database: str, view: str, *traits: object) -> str:
+    """The name of an external table behind a view, which differs if one of its traits does."""
+    digest = hashlib.sha256(" ".join(map(str, traits)).encode()).hexdigest()[:12]
+    return sql_name(database, f"{view}_files_{digest}")
+
+
 def point_view(database: str, name: str, table: Table) -> None:
     """Make ``database.name`` show this version of a table.
 
@@ -27,11 +41,9 @@ def point_view(database: str, name: str, table: Table) -> None:
     period. A filter on it keeps Spark from opening the other periods.
     """
     spark, root = table.spark, qualified(table.spark, table.root)
-    home = sql_text(f"{root.rpartition('/')[0]}/catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {home}")
+    create_database(spark, database, root.rpartition("/")[0])
     schema = ", ".join(f"{sql_name(c.name)} {c.dataType.simpleString()}" for c in table.schema)
-    shape = hashlib.sha256(f"{root} {schema}".encode()).hexdigest()[:12]
-    stored = sql_name(database, f"{name}_files_{shape}")
+    stored = files_table(database, name, root, schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {stored} ({schema}, {PARTITION_COLUMN} string, folder string) "
         f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}, folder) LOCATION {sql_text(root)}"

@@ -50,9 +50,14 @@ class Feed:
 
     @property
     def bronze_table(self) -> str:
-        """The name of the raw rows stamped with their load time."""
+        """The name under which a stream stores the raw rows, stamped with their load time."""
         return f"bronze_{self.name}_sales"
 
+    @property
+    def bronze_view(self) -> str:
+        """The name by which SQL reads the raw rows of a build, stamped with their load time."""
+        return f"bronze_{self.name}"
+
     @property
     def silver_table(self) -> str:
         """The name of the table of cleaned sales."""

@@ -48,6 +48,12 @@ def list_paths(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in list_names(spark, folder)]
 
 
+def bytes_below(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and its subfolders."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

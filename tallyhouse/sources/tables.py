@@ -26,6 +26,20 @@ DELETED = "_deleted"
 _WHOLE_TABLE = "all"
 _NO_VALUE = "none"
 _MOST_FOLDERS_PER_PARTITION = 16
+# Files that are smaller than the first size on average are worth combining, up to the second.
+_SMALL_FILE_BYTES = 8 << 20
+_FULL_FILE_BYTES = 128 << 20
+
+# The folders that this process has made for its writes. It removes no others.
+_own_writes: set[str] = set()
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a write, or one partition of it, if this process made it. Says whether it did."""
+    if _own_writes.isdisjoint((folder, folder.rpartition("/")[0])):
+        return False
+    file_system, location = files.locate(spark, folder)
+    return file_system.delete(location, True)
 
 
 class Layout(NamedTuple):
@@ -124,6 +138,17 @@ class Table:
         """The labels of the partitions that ``rows`` belong in."""
         return {label for (label,) in rows.select(self._label()).distinct().collect()}
 
+    def fragmented_labels(self) -> set[str]:
+        """The labels of the partitions that lie in many more files than their size calls for."""
+
+        def fragmented(held: Sequence[str]) -> bool:
+            folders = [f"{self.root}/{folder}" for folder in held]
+            spare = sum(len(files.list_names(self.spark, folder)) for folder in folders) - 1
+            sizes = (files.bytes_below(self.spark, folder) for folder in folders)
+            return spare > 0 and sum(sizes) < spare * _SMALL_FILE_BYTES
+
+        return {label for label, held in self.partitions.items() if fragmented(held)}
+
     def without(self, labels: Collection[str]) -> "Table":
         """This table less the partitions with these labels."""
         table = self if self.patched_labels.isdisjoint(labels) else self.compacted()
@@ -140,7 +165,7 @@ class Table:
         """
         if self.patches:
             return self.compacted().append(rows, clustered)
-        write_id = uuid4().hex
+        write_id = self._begin_write()
         target = f"{self.root}/{write_id}"
         rows = rows.select(*self.schema.fieldNames())
         if self.layout is None:
@@ -160,7 +185,7 @@ class Table:
 
     def patch(self, key: Sequence[str], delete: DataFrame, insert: DataFrame) -> "Table":
         """Write just the changes, and return this table with them applied when it is read."""
-        columns, write_id = self.schema.fieldNames(), uuid4().hex
+        columns, write_id = self.schema.fieldNames(), self._begin_write()
         deletions = delete.select(*(name for name in columns if name in delete.columns))
         changes = stack(
             rows.withColumn(DELETED, F.lit(rows is deletions))
@@ -174,7 +199,7 @@ class Table:
 
     def with_one_patch(self) -> "Table":
         """This table with its patches combined."""
-        write_id = uuid4().hex
+        write_id = self._begin_write()
         self._latest_changes().write.parquet(f"{self.root}/{write_id}")
         return replace(self, patches={write_id: sorted(self.patched_labels)})
 
@@ -182,7 +207,17 @@ class Table:
         """This table with each patched partition, and each named one, rewritten as one folder."""
         if not (rewritten := {*labels, *self.patched_labels}):
             return self
-        return replace(self, patches={}).without(rewritten).append(self.read(rewritten))
+        rows = self.read(rewritten)
+        if self.layout is None:
+            size = sum(files.bytes_below(self.spark, folder) for folder in self.folders())
+            rows = rows.coalesce(size // _FULL_FILE_BYTES + 1)
+        return replace(self, patches={}).without(rewritten).append(rows)
+
+    def _begin_write(self) -> str:
+        """The name of a new folder below ``root``."""
+        write_id = uuid4().hex
+        _own_writes.add(f"{self.root}/{write_id}")
+        return write_id
 
     def _latest_changes(self) -> DataFrame:
         def overlay(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ job that stops at any point leaves the previous state intact. Nothing is changed
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from threading import Lock
 from typing import Any
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import catalog, files
-from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.sources.tables import Layout, Table, remove_if_own
 
 _DATABASE_NOTE = "catalog.database"
 _VIEW_NAMES = Lock()
@@ -140,21 +140,27 @@ class Warehouse:
         tables = {name: self.table(name) for name in self.table_names}
         self.commit(tables, {_DATABASE_NOTE: database})
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, names: Collection[str] | None = None) -> list[str]:
         """The written folders that no committed table refers to: replaced rows and stopped writes.
 
         They are left in place for readers that are still running. Once no job is using the
-        warehouse, they can go.
+        warehouse, they can go. With ``names``, only those tables' folders are listed.
         """
         unused = []
-        for name in self.table_names:
-            used = set(self.table(name).folders())
+        for name in self.table_names if names is None else names:
+            used = set(self.table(name).folders()) if name in self else set()
             partitioned = {folder.rpartition("/")[0] for folder in used}
             for write in files.list_paths(self.spark, f"{self.folder}/{name}"):
                 parts = files.list_paths(self.spark, write) if write in partitioned else [write]
                 unused += [part for part in parts if part not in used]
         return unused
 
+    def remove_own_unused_folders(self, names: Collection[str] | None = None) -> list[str]:
+        """Remove the ``unused_folders`` that this process wrote, and return all the others."""
+        self.refresh()
+        unused = self.unused_folders(names)
+        return [folder for folder in unused if not remove_if_own(self.spark, folder)]
+
     def _load(self, version: int) -> None:
         self._state = json.loads(files.read_text(self.spark, self._commit_file(version)))
         self.version = version

@@ -21,7 +21,7 @@ def test_a_failed_table_is_stored_but_its_dependants_keep_their_earlier_rows(spa
     first = build_warehouse(warehouse, feeds_of(spark, *CLEAN), AS_OF)
     assert not_passed(first) == {}
     assert [outcome.revenue for outcome in first] == [10, 20, 30, 30, 30, 30, 30]
-    assert spark.table(WEB.bronze_table).count() == 2
+    assert spark.table(WEB.bronze_view).count() == 2
 
     giveaway = order("W3", unit_price="0.004", product_id="P9", category=None)
     second = build_warehouse(warehouse, feeds_of(spark, *CLEAN, order("W4"), giveaway), AS_OF)

@@ -72,11 +72,11 @@ def test_table_names_outlast_a_session_and_follow_a_rebuild(spark, warehouse, tm
     reader = spark.newSession()
     june = reader.sql(f"SELECT order_id FROM retail.{FACT} WHERE part = DATE '2025-06-01'")
     assert values(june) == [("R2",), ("W2",)]
-    assert values(reader.table(f"retail.{WEB.bronze_table}"), "order_id") == [("W2",)]
+    assert values(reader.table(f"retail.{WEB.bronze_view}"), "order_id") == [("W2",)]
     capsys.readouterr()
     june.explain("formatted")
     assert re.search(r"PartitionFilters: .*part.* = 2025-06-01", capsys.readouterr().out)
-    commands.query(reader, warehouse.folder, f"SELECT receipt_no FROM {POS.bronze_table}")
+    commands.query(reader, warehouse.folder, f"SELECT receipt_no FROM {POS.bronze_view}")
     assert printed(capsys) == [{"receipt_no": "R2"}]
 
 

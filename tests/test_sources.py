@@ -128,7 +128,7 @@ def test_ingest_sets_unreadable_lines_aside_with_their_reason(spark, warehouse):
     )
     for _ in range(2):
         ingest_feed(warehouse, lines, WEB, AS_OF)
-    assert values(spark.table(WEB.bronze_table), "file_name", "line_no") == [("web/a.csv", 2)]
+    assert values(spark.table(WEB.bronze_view), "file_name", "line_no") == [("web/a.csv", 2)]
     set_aside = values(warehouse.read(unreadable_lines_table(WEB)), "line", "reason")
     assert set_aside == sorted([*reasons.items(), (RECORD, "refused_file")])
 

@@ -25,6 +25,9 @@ from tallyhouse.sources.scratch import checkpoint
 _NO_ID = 2**63 - 1
 _SHARD_BYTES = 8 << 20
 _SHARD_ROWS = 4096
+# Every batch of queries has to unpack every shard, so batches are the larger of the two.
+_BATCH_BYTES = 20 << 20
+_BATCH_ROWS = 8192
 
 _SHARDS = pa.schema({"shard": pa.binary(), "documents": pa.int64(), "length": pa.int64()})
 _FREQUENCIES = pa.schema({"term": pa.string(), "frequency": pa.int32()})
@@ -54,11 +57,13 @@ def _identified_texts(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     return rows.select(number.alias("id"), whole_text(text).alias("text"))
 
 
-def _index_texts(batches: Batches) -> Batches:
+def _index_texts(
+    batches: Batches, most_bytes: int = _SHARD_BYTES, most_rows: int = _SHARD_ROWS
+) -> Batches:
     for batch in batches:
-        for start, stop in chunk_bounds(batch["text"], _SHARD_BYTES):
-            for first in range(start, stop, _SHARD_ROWS):
-                rows = batch[first : min(first + _SHARD_ROWS, stop)]
+        for start, stop in chunk_bounds(batch["text"], most_bytes):
+            for first in range(start, stop, most_rows):
+                rows = batch[first : min(first + most_rows, stop)]
                 shard = Shard.of(rows["id"].to_numpy(), rows["text"])
                 yield batch_of([(shard.to_bytes(), len(rows), shard.lengths.sum())], _SHARDS)
 
@@ -112,9 +117,10 @@ def _query_batches(texts: DataFrame, frequencies: DataFrame) -> DataFrame:
     with workspace(texts.sparkSession) as scratch:
         stored = scratch.checkpoint(texts)
         rows, size = stored.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-        gathered = stored.repartition(max(rows // _SHARD_ROWS, (size or 0) // _SHARD_BYTES) + 1)
+        gathered = stored.repartition(max(rows // _BATCH_ROWS, (size or 0) // _BATCH_BYTES) + 1)
+        index = partial(_index_texts, most_bytes=_BATCH_BYTES, most_rows=_BATCH_ROWS)
         batches = scratch.checkpoint(
-            map_batches(gathered, _index_texts, _SHARDS).select(
+            map_batches(gathered, index, _SHARDS).select(
                 F.monotonically_increasing_id().alias("batch"), F.col("shard").alias("queries")
             )
         )

@@ -5,7 +5,8 @@ and Suel, 2013) and a whole batch of queries can walk through the shard in step.
 block only if the greatest scores of its terms there add up to its current threshold, which is the
 worst of its best matches so far. Within the block its pivots are the documents that the lists of
 its rare terms, with the block maxima of its common ones, lift over that threshold. The long lists
-of the common terms are read only for pivots, as one matrix product.
+of the common terms are read only for pivots, as one matrix product. That product is first taken in
+single precision, which only rules out; every score that is kept is worked out in double precision.
 """
 
 from dataclasses import dataclass, fields
@@ -25,6 +26,9 @@ _SLACK = 10.0**-SCORE_DECIMALS
 # How many cells of a matrix product cost as much as one posting, and the widest such product.
 _CELLS_PER_POSTING = 300
 _MOST_COMMON_TERMS = 1024
+# More than single precision can lose in a sum of that many positive products.
+_ROUNDING_MARGIN = 1 + _MOST_COMMON_TERMS * 2.0**-22
+_ASKERS_PER_ROW = 16
 _TERM_BYTES = np.array([b if b > 127 or chr(b).isalnum() else SPACE for b in range(256)], np.uint8)
 
 
@@ -128,12 +132,43 @@ class TopK:
         self.ids[touched], self.scores[touched] = ids[best], scores[best]
 
 
+class _Askers:
+    """The queries that have each of some terms, and their weights, padded into rows of one width.
+
+    Whole rows are gathered several times faster than lists of any length.
+    """
+
+    def __init__(self, queries: Shard, weights: np.ndarray, wanted: np.ndarray) -> None:
+        lengths, listed = queries.frequencies * wanted, wanted.repeat(queries.frequencies)
+        self._heights = -(-lengths // _ASKERS_PER_ROW)
+        self._tops = np.cumsum(self._heights) - self._heights
+        cells = ranges(self._tops * _ASKERS_PER_ROW, lengths)
+        padding = np.arange(_ASKERS_PER_ROW) % len(queries.ids)
+        self._queries = np.tile(padding, (self._heights.sum(), 1))
+        self._weights = np.zeros(self._queries.shape)
+        self._queries.ravel()[cells] = queries.texts[listed]
+        self._weights.ravel()[cells] = weights[listed]
+
+    def add(
+        self, totals: np.ndarray, terms: np.ndarray, scores: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        """Add to each row of ``totals`` what the postings between two bounds give every query."""
+        heights = self._heights[terms]
+        rows, scores = ranges(self._tops[terms], heights), scores.repeat(heights)[:, None]
+        edges = np.append(0, np.cumsum(heights))[bounds].tolist()
+        for total, (start, stop) in zip(totals, pairwise(edges)):
+            gains = self._weights.take(rows[start:stop], axis=0)
+            gains *= scores[start:stop]
+            np.add.at(total, self._queries.take(rows[start:stop], axis=0).ravel(), gains.ravel())
+
+
 class Searcher:
     """Runs a batch of queries over shard after shard, with thresholds that rise all the way.
 
     Attributes:
         best: The matches so far.
         skipped: How many times a query has passed a block without scoring it.
+        scored_exactly: How many times a query has needed a block's scores in double precision.
     """
 
     def __init__(
@@ -142,99 +177,75 @@ class Searcher:
         self._queries = queries
         self._bm25 = bm25
         self._block_docs = block_docs
-        self._starts = np.cumsum(queries.frequencies) - queries.frequencies
-        self._weights = queries.counts * bm25.idf(corpus_frequencies).repeat(queries.frequencies)
         self.best = TopK(len(queries.ids), k)
-        self.skipped = 0
-
-    def _askers(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many queries have each of the terms; and, in a row, those queries and weights."""
-        counts = self._queries.frequencies[terms]
-        postings = ranges(self._starts[terms], counts)
-        return counts, self._queries.texts[postings], self._weights[postings]
-
-    def _upper_bounds(self, terms: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """What each query would get from the best posting of every term. Terms come in runs."""
-        firsts = np.flatnonzero(np.diff(terms, prepend=-1))
-        counts, query, weight = self._askers(terms[firsts])
-        maxima = np.repeat(np.maximum.reduceat(scores, firsts), counts)
-        return np.bincount(query, weight * maxima, len(self._queries.ids))
-
-    def _common_terms(self, terms: np.ndarray, documents: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's column in the matrix of the queries' common terms, or -1; and that matrix."""
-        asked = self._queries.frequencies
-        meetings = np.bincount(terms, minlength=len(asked)) * asked
-        common = np.flatnonzero(meetings * _CELLS_PER_POSTING > documents * len(self._queries.ids))
+        self.skipped = self.scored_exactly = 0
+
+        weights = queries.counts * bm25.idf(corpus_frequencies).repeat(queries.frequencies)
+        meetings = corpus_frequencies.astype(float) * queries.frequencies
+        common = np.flatnonzero(meetings * _CELLS_PER_POSTING > bm25.documents * len(queries.ids))
         common = common[np.argsort(-meetings[common])[:_MOST_COMMON_TERMS]]
-        column = np.full(len(asked), -1)
-        column[common] = np.arange(len(common))
-        counts, query, weight = self._askers(common)
-        matrix = np.zeros((len(self._queries.ids), len(common)))
-        matrix[query, np.repeat(column[common], counts)] = weight
-        return column, matrix
+        self._column = np.full(len(meetings), -1)
+        self._column[common] = np.arange(len(common))
+        column = self._column.repeat(queries.frequencies)
+        self._common = np.zeros((len(queries.ids), len(common)))
+        self._common[queries.texts[column >= 0], column[column >= 0]] = weights[column >= 0]
+        self._common_at_most = (self._common * _ROUNDING_MARGIN).astype("f4")
+        self._rare = _Askers(queries, weights, self._column < 0)
 
     def search(self, shard: Shard) -> None:
         """Offer ``best`` every document of the shard that can get into it."""
         asked = pc.index_in(shard.terms, value_set=self._queries.terms).fill_null(-1).to_numpy()
         terms = np.repeat(asked, shard.frequencies)
-        terms, docs, counts = (part[terms >= 0] for part in (terms, shard.texts, shard.counts))
-        scores = self._bm25.saturation(counts, shard.lengths[docs])
-        list_bounds = self._upper_bounds(terms, scores)
-        column, common_weights = self._common_terms(terms, len(shard.ids))
-
-        width = self._block_docs
-        order = np.argsort(docs // width, kind="stable")
-        block_bounds = np.append(0, np.cumsum(np.bincount(docs // width)))
-        for block, (start, stop) in enumerate(pairwise(block_bounds)):
-            if not (list_bounds > self.best.thresholds()).any():
-                self.skipped += len(list_bounds)
-                continue
-            own = order[start:stop]
-            common, rare = own[column[terms[own]] >= 0], own[column[terms[own]] < 0]
-            matrix = np.zeros((common_weights.shape[1], width))
-            matrix[column[terms[common]], docs[common] % width] = scores[common]
-            postings = terms[rare], docs[rare] % width, scores[rare]
-            self._search_block(shard.ids[block * width :], common_weights, matrix, *postings)
+        order = np.flatnonzero(terms >= 0)
+        narrow = shard.texts[order].astype(np.min_scalar_type(len(shard.ids)))
+        order = order[np.argsort(narrow, kind="stable")]
+        terms, docs = terms[order], shard.texts[order]
+        scores = self._bm25.saturation(shard.counts[order], shard.lengths[docs])
+
+        firsts = np.arange(0, len(shard.ids) + self._block_docs, self._block_docs)
+        for first, (start, stop) in zip(firsts, pairwise(np.searchsorted(docs, firsts))):
+            postings = terms[start:stop], docs[start:stop] - first, scores[start:stop]
+            self._search_block(shard.ids[first : first + self._block_docs], *postings)
+
+    def _rare_bounds(self, terms: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """What each query would get from the best of these postings of every rare term."""
+        maxima, bounds = np.zeros(len(self._column)), np.zeros((1, len(self._queries.ids)))
+        np.maximum.at(maxima, terms, scores)
+        present = np.flatnonzero(maxima > 0)
+        self._rare.add(bounds, present, maxima[present], np.array([0, len(present)]))
+        return bounds[0]
 
     def _search_block(
-        self,
-        ids: np.ndarray,
-        common_weights: np.ndarray,
-        common_scores: np.ndarray,
-        terms: np.ndarray,
-        docs: np.ndarray,
-        scores: np.ndarray,
+        self, ids: np.ndarray, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray
     ) -> None:
+        column = self._column[terms]
+        common, rare = np.flatnonzero(column >= 0), np.flatnonzero(column < 0)
+        common_scores = np.zeros((len(ids), self._common.shape[1]))
+        common_scores[docs[common], column[common]] = scores[common]
+        rough_scores = common_scores.astype("f4")
+        terms, docs, scores = terms[rare], docs[rare], scores[rare]
+
         thresholds = self.best.thresholds()
-        common_bounds = common_weights @ common_scores.max(axis=1)
-        stops = common_bounds + self._upper_bounds(terms, scores) > thresholds
-        live = np.flatnonzero(stops)
-        self.skipped += len(stops) - len(live)
-        if not len(live):
+        common_bounds = self._common_at_most @ rough_scores.max(axis=0)
+        stops = common_bounds + self._rare_bounds(terms, scores) > thresholds
+        self.skipped += np.count_nonzero(~stops)
+        if not stops.any():
             return
 
-        totals = self._rare_scores(stops, terms, docs, scores)
-        pivots = totals > (thresholds - common_bounds)[live, None]
-        asking, pivot_docs = pivots.any(axis=1), np.flatnonzero(pivots.any(axis=0))
-        live, totals = live[asking], totals[asking].take(pivot_docs, axis=1)
-        totals += common_weights[live] @ common_scores[:, pivot_docs]
-
-        row, column = np.nonzero(totals > thresholds[live, None])
-        rounded = np.maximum(totals[row, column].round(SCORE_DECIMALS), _SLACK)
-        self.best.offer(live[row], ids[pivot_docs[column]], rounded)
-
-    def _rare_scores(
-        self, stops: np.ndarray, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray
-    ) -> np.ndarray:
-        """What these postings give each document of a block, for each query that ``stops``."""
-        firsts = np.flatnonzero(np.diff(terms, prepend=-1))
-        counts, query, weight = self._askers(terms[firsts])
-        stopping = stops[query]
-        run = np.repeat(np.arange(len(firsts)), counts)[stopping]
-        lengths = np.diff(firsts, append=len(terms))[run]
-        postings = ranges(firsts[run], lengths)
-        first_cell = (np.cumsum(stops) - 1) * self._block_docs
-        cells = np.repeat(first_cell[query[stopping]], lengths) + docs[postings]
-        totals = np.zeros((stops.sum(), self._block_docs))
-        np.add.at(totals.ravel(), cells, np.repeat(weight[stopping], lengths) * scores[postings])
-        return totals
+        totals = np.zeros((len(ids), len(stops)))
+        self._rare.add(totals, terms, scores, np.searchsorted(docs, np.arange(len(ids) + 1)))
+        rare_best = totals.max(axis=0)
+        live = np.flatnonzero(stops & (rare_best + common_bounds > thresholds))
+        at_most = rough_scores @ self._common_at_most.take(live, axis=0).T
+        near = np.flatnonzero(at_most.max(axis=0) + rare_best[live] > thresholds[live])
+        live = live[near]
+        at_most = at_most.take(near, axis=1) + totals.take(live, axis=1)
+        live = live[at_most.max(axis=0) > thresholds[live]]
+
+        self.scored_exactly += len(live)
+        exact = totals.take(live, axis=1) + common_scores @ self._common.take(live, axis=0).T
+        k = min(self.best.scores.shape[1], len(ids))
+        floor = np.maximum(thresholds[live], np.partition(exact, -k, axis=0)[-k] - 2 * _SLACK)
+        doc, query = np.nonzero(exact > floor)
+        rounded = np.maximum(exact[doc, query].round(SCORE_DECIMALS), _SLACK)
+        self.best.offer(live[query], ids[doc], rounded)

@@ -75,3 +75,25 @@ def test_short_queries_skip_most_blocks_and_lose_nothing(block_docs):
 def test_nothing_to_search_or_to_find(spark, tmp_path, docs, queries):
     index = build_index(corpus.documents(spark, docs), str(tmp_path))
     assert top_matches(index, corpus.documents(spark, queries), query_id="doc_id").collect() == []
+
+
+def test_long_queries_need_few_blocks_in_double_precision_and_lose_nothing():
+    random = Random(10)
+    texts = [corpus.prose(random, random.randint(150, 250)) for _ in range(1500)]
+    docs = list(enumerate([*texts, *[texts[0]] * 40]))
+    queries = docs[:20]
+    shard, batch = (
+        Shard.of(np.arange(len(rows)), pa.array([text for _, text in rows]))
+        for rows in (docs, queries)
+    )
+    having = dict(zip(shard.terms.to_pylist(), shard.frequencies))
+    frequencies = np.array([having[term] for term in batch.terms.to_pylist()])
+    searcher = Searcher(batch, frequencies, Bm25(len(docs), shard.lengths.mean(), 1.2, 0.75), 3, 8)
+    searcher.search(shard)
+
+    found = [
+        (batch.ids[query], place + 1, searcher.best.ids[query, place], score)
+        for (query, place), score in np.ndenumerate(searcher.best.scores)
+    ]
+    assert sorted(found) == score_everything(docs, queries, 3)
+    assert searcher.scored_exactly < 0.2 * len(queries) * len(docs) / 8

@@ -7,24 +7,17 @@ not with its square, so even a reseller's is used whole.
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.frames import small_frame, stack
+from tallyhouse.models.factorization import best_unowned, factorize
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import running_sums
 from tallyhouse.plans.gold import identified
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
 RECOMMENDATIONS = "product_recommendations"
 
-_FACTORIZATION = {"rank": 32, "alpha": 10.0, "regParam": 0.6, "maxIter": 8, "seed": 0}
-_CUSTOMERS_PER_BLOCK = 10_000
-_LIST_GROWTH = 8.0
-
 
 def purchase_history(sales: DataFrame) -> DataFrame:
     """The first day on which each known customer bought each of their products."""
@@ -32,28 +25,11 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     return purchases.agg(F.min("order_date").alias("first_day"))
 
 
-def _numbered(purchases: DataFrame, key: str, number: str) -> DataFrame:
-    """Each value of ``key`` with a ``number`` of its own and its ``count`` of purchases."""
-    rows = running_sums(purchases.groupBy(key).count(), [F.asc(key)], {number: F.lit(1)}).rows
-    return rows.withColumn(number, F.col(number).cast("int"))
-
-
-def _candidates(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame:
-    """Each customer's best scored products: ``count`` more than they own, or somewhat more still.
-
-    List lengths are rounded up to a few sizes, as the model ranks for one length at a time.
-    """
-    spark = owned.sparkSession
-    steps = F.ceil(F.log(_LIST_GROWTH, (F.col("count") + count) / (2 * count)))
-    length = (2 * count * F.pow(_LIST_GROWTH, steps)).cast("int")
-    lengths = dict(customers.groupBy(length).count().collect())
-    if not lengths:
-        return small_frame(spark, [], "user int, item int, rating float")
-    blocks = min(sum(lengths.values()) // _CUSTOMERS_PER_BLOCK + 1, shuffle_partitions(spark))
-    factorize = ALS(implicitPrefs=True, **_FACTORIZATION).setNumBlocks(blocks)
-    model = factorize.fit(owned.withColumn("rating", F.lit(1.0)))
-    lists = (model.recommendForUserSubset(customers.where(length == n), n) for n in lengths)
-    return stack(lists).select("user", F.inline("recommendations"))
+def _numbered_products(purchases: DataFrame) -> DataFrame:
+    """Each ``product_id`` with a number of its own, ``item``, counted from 0."""
+    products = purchases.select("product_id").distinct()
+    rows = running_sums(products, [F.asc("product_id")], {"item": F.lit(1)}).rows
+    return rows.select("product_id", (F.col("item") - 1).cast("int").alias("item"))
 
 
 def recommend(history: DataFrame, before: date, count: int = 10) -> DataFrame:
@@ -61,28 +37,27 @@ def recommend(history: DataFrame, before: date, count: int = 10) -> DataFrame:
 
     ``bought_later`` says whether they went on to buy it.
     """
-    early = F.col("first_day") < before
+    early, item = F.col("first_day") < before, F.col("item")
     with Scratch(history.sparkSession) as scratch:
-        history = scratch.checkpoint(history)
-        customers = scratch.checkpoint(_numbered(history.where(early), "customer_id", "user"))
-        products = scratch.checkpoint(_numbered(history.where(early), "product_id", "item"))
-        purchases = history
-        for numbers, key in ((customers, "customer_id"), (products, "product_id")):
-            purchases = lookup_join(purchases, numbers, [key], "inner", skewed_like=history)
-        purchases = scratch.checkpoint(purchases.select("user", "item", early.alias("owned")))
-
-        candidates = (
-            _candidates(purchases.where("owned"), customers, count)
-            .join(purchases, ["user", "item"], "left")
-            .where(~F.col("owned").eqNullSafe(True))
+        history = scratch.checkpoint(history.dropna(subset=["customer_id", "product_id"]))
+        products = scratch.checkpoint(_numbered_products(history.where(early)))
+        # Lists are no smaller than their entries, so none is begun before the shuffle.
+        baskets = scratch.checkpoint(
+            lookup_join(history, products, ["product_id"], "inner")
+            .repartition("customer_id")
+            .groupBy("customer_id")
+            .agg(
+                F.sort_array(F.collect_list(F.when(early, item))).alias("owned"),
+                F.collect_list(F.when(~early, item)).alias("later"),
+            )
+            .where(F.size("owned") > 0)
         )
-        best = top_per_key(candidates, ["user"], [F.desc("rating"), "item"], count, "position")
-        best = scratch.checkpoint(best.join(customers, "user"))
-        picks = lookup_join(best, products, ["item"], "inner").select(
+        best = best_unowned(baskets, factorize(baskets, products.count()), count)
+        picks = best.join(F.broadcast(products), "item").select(
             "customer_id",
             "position",
             "product_id",
-            F.greatest("rating", F.lit(0.0)).alias("score"),
-            F.col("owned").isNotNull().alias("bought_later"),
+            F.greatest("score", F.lit(0.0)).alias("score"),
+            "bought_later",
         )
         return checkpoint(picks)

@@ -8,22 +8,24 @@ from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.identity import identity_groups
 from tallyhouse.incremental.ledger import follows_ledger
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import lookup_join, may_be_among
 from tallyhouse.plans.gold import identified
 from tallyhouse.plans.silver import ORDER_KEY, conformed_sales
 from tallyhouse.plans.tables import MODELS, stage_from_silver
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.feeds import FEEDS, WEB, Feed
+from tallyhouse.sources.feeds import ANONYMOUS_IDS, FEEDS, WEB, Feed
 from tallyhouse.sources.scratch import checkpoint, passing_checkpoints
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import NotBuiltError, Warehouse
 
 _WHO_BOUGHT = (*ORDER_KEY, "customer_id", "customer_name")
+_MARKS = ("altered", "rebooked")
 
 
 class Erasure(NamedTuple):
@@ -55,17 +57,28 @@ def anonymise(sales: DataFrame, feed: Feed, active: DataFrame, cutoff: date) ->
     """Book a feed's sales before ``cutoff`` to its placeholder, unless their customer is active.
 
     Such a web order also loses its name, even if it was a guest's already. ``altered`` is added,
-    and says whether a sale differs from before.
+    and says whether a sale differs from before; ``rebooked`` says whether its customer does. Hardly
+    any sales but those of dormant customers are shuffled.
     """
     blank = {"customer_id": F.lit(feed.anonymous_id)}
     if feed is WEB:
         blank["customer_name"] = F.lit(None).cast("string")
-    altered = F.col("active").isNull() & ~F.array(*blank).eqNullSafe(F.array(*blank.values()))
-    old = F.col("order_date") < cutoff
-    judged = lookup_join(sales.where(old), active.withColumn("active", F.lit(1)), ["customer_id"])
-    blanked = {name: F.when(altered, value).otherwise(F.col(name)) for name, value in blank.items()}
-    erased = judged.withColumns({**blanked, "altered": altered}).drop("active")
-    return sales.where(~old).withColumn("altered", F.lit(False)).unionByName(erased)
+    old, customer = F.col("order_date") < cutoff, F.col("customer_id")
+    known = customer.isNotNull() & ~customer.isin(*ANONYMOUS_IDS)
+    buyers = sales.where(old & known).select(customer).distinct()
+    dormant = checkpoint(buyers.join(active, "customer_id", "anti"))
+    suspect = old & known & may_be_among(dormant)
+    listed = dormant.withColumn("due", F.lit(True))
+    judged = (
+        sales.where(~suspect)
+        .withColumn("due", old & ~known)
+        .unionByName(lookup_join(sales.where(suspect), listed, ["customer_id"]))
+    )
+    due = F.col("due").eqNullSafe(True)
+    altered = due & ~F.array(*blank).eqNullSafe(F.array(*blank.values()))
+    rebooked = due & ~customer.eqNullSafe(feed.anonymous_id)
+    blanked = {name: F.when(due, value).otherwise(F.col(name)) for name, value in blank.items()}
+    return judged.withColumns({**blanked, "altered": altered, "rebooked": rebooked}).drop("due")
 
 
 def erase_dormant_customers(warehouse: Warehouse, links: DataFrame, cutoff: date) -> Erasure:
@@ -86,21 +99,49 @@ def erase_dormant_customers(warehouse: Warehouse, links: DataFrame, cutoff: date
         sales = conformed_sales(*silver.values())
         active = checkpoint(active_customers(sales, identity_groups(links), cutoff))
         erased = {feed: anonymise(silver[feed], feed, active, cutoff) for feed in FEEDS}
-        if not all(rows.where("altered").isEmpty() for rows in erased.values()):
-            cleaned = {feed.silver_table: rows.drop("altered") for feed, rows in erased.items()}
+        counts = dict(zip(FEEDS, side_by_side(warehouse.spark, _count_marks, erased.values())))
+        if any(count.altered for count in counts.values()):
+            cleaned = {feed.silver_table: rows.drop(*_MARKS) for feed, rows in erased.items()}
             staged = stage_from_silver(warehouse, cleaned)
-            changed |= _changed_rows(warehouse, staged)
+            changed |= _changed_rows(warehouse, staged, counts)
             warehouse.commit(staged)
     return Erasure(changed, warehouse.remove_own_unused_folders(MODELS))
 
 
-def _changed_rows(warehouse: Warehouse, staged: Mapping[str, Table]) -> dict[str, int]:
-    """Count the rows that the staged tables no longer have. Of a sale, only the buyer differs."""
+def _count_marks(erased: DataFrame) -> Row:
+    return erased.agg(*(F.count_if(mark).alias(mark) for mark in _MARKS)).first()
+
+
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows in any order, going by a sum of 64-bit digests."""
+    digest = F.xxhash64(*one.columns, *map(F.isnull, one.columns))
+    parts = (F.lit(1), F.shiftright(digest, 32), F.shiftright(F.shiftleft(digest, 32), 32))
+    signed = stack(
+        rows.select(*((sign * part).alias(f"part{number}") for number, part in enumerate(parts)))
+        for sign, rows in ((1, one), (-1, other))
+    )
+    return not any(signed.groupBy().sum().first())
+
+
+def _changed_rows(
+    warehouse: Warehouse, staged: Mapping[str, Table], counts: Mapping[Feed, Row]
+) -> dict[str, int]:
+    """Count the rows that the staged tables no longer have. Of a sale, only the buyer differs.
+
+    A table with the silver tables' sales changes as they do. Only a summary, or a table that a
+    failed check has held back, has to be compared row by row.
+    """
+    silver = {feed.silver_table: count.altered for feed, count in counts.items()}
 
     def count(name: str) -> int:
+        if name in silver:
+            return silver[name]
         before = warehouse.read(name)
         if "order_id" in before.columns:
             before = before.select(*(column for column in _WHO_BOUGHT if column in before.columns))
+            if _same_rows(before, conformed_sales(*map(warehouse.read, silver))):
+                mark = "altered" if "customer_name" in before.columns else "rebooked"
+                return sum(marks[mark] for marks in counts.values())
         return before.exceptAll(staged[name].read().select(*before.columns)).count()
 
     names = [name for name in staged if name in warehouse]

@@ -84,3 +84,16 @@ def test_an_erasure_counts_the_changes_to_a_table_that_was_held_back(spark, ware
     store_tables(warehouse, later, AS_OF, [WEB.silver_table, POS.silver_table])
     changed = erase_dormant_customers(warehouse, no_links(spark), date(2025, 1, 1)).changed_rows
     assert [changed[name] for name in (WEB.silver_table, POS.silver_table, FACT)] == [0, 1, 2]
+
+
+def merge_second_half(spark, warehouse, feeds, name):
+    versions, maintainers = silver.all_versions(feeds), [MAINTAINERS[name]]
+    early = F.hash("platform") % 2 == 0
+    load_history(warehouse, versions.where(early), AS_OF, maintainers)
+    late = versions.where(~early)
+    return shuffled_bytes(spark, lambda: apply_versions(warehouse, late, AS_OF, maintainers))
+
+
+def test_a_large_batch_shuffles_neither_itself_nor_the_fact(spark, warehouse, feeds):
+    assert merge_second_half(spark, warehouse, feeds, FACT) < FEW_ROWS
+    assert_same(warehouse.read(FACT), gold.fct_sales(cleaned(feeds)))

@@ -97,3 +97,8 @@ def merge_second_half(spark, warehouse, feeds, name):
 def test_a_large_batch_shuffles_neither_itself_nor_the_fact(spark, warehouse, feeds):
     assert merge_second_half(spark, warehouse, feeds, FACT) < FEW_ROWS
     assert_same(warehouse.read(FACT), gold.fct_sales(cleaned(feeds)))
+
+
+def test_a_large_batch_moves_customers_by_its_sums(spark, warehouse, feeds):
+    assert merge_second_half(spark, warehouse, feeds, CUSTOMERS) < FEW_ROWS
+    assert_same(warehouse.read(CUSTOMERS), gold.dim_customers(cleaned(feeds)))

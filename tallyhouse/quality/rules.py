@@ -80,6 +80,17 @@ def unique(column: str) -> Check:
     return Check("unique", column, failures, offenders)
 
 
+def unique_long(column: str) -> Check:
+    """Like ``unique``, for long values, which are shuffled only if one's short digest repeats."""
+    exact = unique(column)
+
+    def failures(table: DataFrame, read: Reader) -> Column:
+        digests = table.select(column).dropna().select(F.xxhash64(column).alias(column))
+        return exact.failures(table.where(exact.failures(digests, read) > 0), read)
+
+    return exact._replace(failures=failures)
+
+
 def relationships(column: str, parent: str) -> Check:
     """Every value occurs in the same column of ``parent``. Counts the rows where it does not."""
 
@@ -119,7 +130,7 @@ CHECKS: dict[str, tuple[Check, ...]] = {
         *map(not_null, ("product_id", "category", "total_revenue")),
     ),
     FACT: (
-        unique("sales_key"),
+        unique_long("sales_key"),
         *map(not_null, ("sales_key", "order_id", "customer_id", "product_id")),
         *map(not_null, ("quantity", "total_amount")),
         relationships("product_id", PRODUCTS),

@@ -102,3 +102,13 @@ def test_a_large_batch_shuffles_neither_itself_nor_the_fact(spark, warehouse, fe
 def test_a_large_batch_moves_customers_by_its_sums(spark, warehouse, feeds):
     assert merge_second_half(spark, warehouse, feeds, CUSTOMERS) < FEW_ROWS
     assert_same(warehouse.read(CUSTOMERS), gold.dim_customers(cleaned(feeds)))
+
+
+def test_sales_keys_are_shuffled_only_if_some_repeat(spark, warehouse):
+    def failures(table):
+        return check_summary(table, CHECKS[FACT][:1], warehouse.read).first().results[0].failures
+
+    keys = spark.range(ORDERS).select(F.md5(F.hex("id")).alias("sales_key"))
+    nulls = small_frame(spark, [(None,), (None,)], "sales_key string")
+    assert shuffled_bytes(spark, lambda: failures(keys.union(nulls))) < ORDERS * 20
+    assert (failures(keys.union(nulls)), failures(keys.union(keys))) == (0, ORDERS)

@@ -112,3 +112,11 @@ def test_sales_keys_are_shuffled_only_if_some_repeat(spark, warehouse):
     nulls = small_frame(spark, [(None,), (None,)], "sales_key string")
     assert shuffled_bytes(spark, lambda: failures(keys.union(nulls))) < ORDERS * 20
     assert (failures(keys.union(nulls)), failures(keys.union(keys))) == (0, ORDERS)
+
+
+def test_compaction_joins_a_months_files_without_a_shuffle(spark, warehouse, feeds):
+    load_history(warehouse, silver.all_versions(feeds), AS_OF, [MAINTAINERS[FACT]])
+    assert len(warehouse.read(FACT).inputFiles()) > 2
+    assert shuffled_bytes(spark, lambda: compact_tables(warehouse)) == 0
+    assert len(warehouse.read(FACT).inputFiles()) == 2
+    assert_same(warehouse.read(FACT), gold.fct_sales(cleaned(feeds)))

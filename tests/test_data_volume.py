@@ -120,3 +120,15 @@ def test_compaction_joins_a_months_files_without_a_shuffle(spark, warehouse, fee
     assert shuffled_bytes(spark, lambda: compact_tables(warehouse)) == 0
     assert len(warehouse.read(FACT).inputFiles()) == 2
     assert_same(warehouse.read(FACT), gold.fct_sales(cleaned(feeds)))
+
+
+def test_a_build_from_csv_shuffles_few_sales_and_reads_every_value(spark, warehouse, feeds):
+    places = {feed: export_feed(feeds[feed], feed, f"{warehouse.folder}-csv") for feed in feeds}
+    assert shuffled_bytes(spark, lambda: build_from_csv(warehouse, places, AS_OF)) < FEW_ROWS
+
+    # Made up for the test: an unreadable price, in a row that cleaning would drop anyway.
+    broken = order("W-broken", quantity=-1) | {"unit_price": "1e3"}
+    lines = (",".join(map(str, fields)) + "\n" for fields in (broken, broken.values()))
+    Path(places[WEB], "broken.csv").write_text("".join(lines))
+    with pytest.raises(PySparkException, match="unreadable"):
+        build_from_csv(warehouse, places, AS_OF)

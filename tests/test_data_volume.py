@@ -132,3 +132,8 @@ def test_a_build_from_csv_shuffles_few_sales_and_reads_every_value(spark, wareho
     Path(places[WEB], "broken.csv").write_text("".join(lines))
     with pytest.raises(PySparkException, match="unreadable"):
         build_from_csv(warehouse, places, AS_OF)
+
+
+def test_a_large_batch_updates_the_mart_without_shuffling_the_ledger(spark, warehouse, feeds):
+    assert merge_second_half(spark, warehouse, feeds, DAILY_MART) < FEW_ROWS
+    assert_same(warehouse.read(DAILY_MART), gold.daily_channel_performance(cleaned(feeds)))

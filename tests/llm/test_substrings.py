@@ -100,3 +100,12 @@ def test_merging_sorts_and_reads_no_known_prefix_again(monkeypatch, run_count):
     shared = [len(commonprefix(pair)) for pair in zip([b"", *wanted], wanted)]
     assert [(suffix.text, suffix.shared) for suffix in merged] == list(zip(wanted, shared))
     assert sum(matched) == sum(shared) - sum(entry[0] for run in coded for entry in run)
+
+
+@pytest.mark.parametrize(("size", "kept"), [(399, True), (400, False)])
+def test_a_repeat_is_judged_by_its_bytes_however_many_words_it_has(spark, size, kept):
+    passage = " ".join(f"w{number}" for number in range(200))[:size]
+    docs = corpus.documents(spark, [(1, f"({passage})"), (2, f"[{passage}]")])
+    left = passage if kept else ""
+    cut = remove_repeated_substrings(docs)
+    assert sorted(row.text for row in cut.collect()) == [f"({left})", f"[{left}]"]

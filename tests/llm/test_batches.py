@@ -6,12 +6,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import chunk_bounds, groups
+from tallyhouse.llm.batches import CHUNK_BYTES, chunk_bounds, groups, map_batches
 from tallyhouse.llm.buckets import crowded_buckets, deal_into_tiles, read_tiles
 from tallyhouse.llm.links import Forest
 from tallyhouse.llm.words import WordMemo
 from tallyhouse.operators.frames import small_frame
+from tests.support import settings
 
 
 def test_chunks_cover_every_row_and_set_a_long_text_apart():
@@ -22,6 +24,22 @@ def test_chunks_cover_every_row_and_set_a_long_text_apart():
     assert chunk_bounds(texts[:0]) == []
 
 
+def test_long_texts_reach_a_worker_in_small_batches_unless_the_caller_says_otherwise(spark):
+    texts = spark.range(1200, numPartitions=1).select(F.lpad("id", 10_000, "x").alias("text"))
+    schema = pa.schema({"rows": pa.int64(), "bytes": pa.int64()})
+
+    def measure(batches):
+        return (pa.record_batch([[len(batch)], [batch.nbytes]], schema) for batch in batches)
+
+    rows, sizes = zip(*map_batches(texts, measure, schema).collect())
+    assert sum(rows) == 1200
+    assert CHUNK_BYTES // 2 < max(sizes) <= CHUNK_BYTES
+    sent = texts.mapInArrow(measure, "rows long, bytes long").collect()
+    assert max(batch.bytes for batch in sent) <= CHUNK_BYTES // 8
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "32m"}):
+        assert len(map_batches(texts, measure, schema).collect()) == 1
+
+
 def test_groups_are_whole_across_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [3, 3], [3])]
     found = [group["key"].to_pylist() for group in groups(batches, ["key"])]

@@ -296,7 +296,8 @@ def stream(
     if job == "bronze":
         queries = [stream_bronze(raw, feed, warehouse, **timing) for feed, raw in feeds.items()]
     elif job == "gold":
-        queries = [stream_gold(all_versions(feeds), warehouse, tables, **timing)]
+        versions, rereadable = all_versions(feeds), feed_format != "csv"
+        queries = [stream_gold(versions, warehouse, tables, **timing, rereadable=rereadable)]
     elif job == "store-hours":
         queries = [monitors.stream_hourly_sales(feeds[POS], warehouse, **timing)]
     elif job == "registers":

@@ -63,6 +63,18 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def written_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job in a local session, and give the bytes that it wrote to tables and scratch."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesWritten() for counter in counters)
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def order(order_id: str | None, **changes: object) -> dict[str, object]:
     """A valid raw web order, made up for the tests, with some of its values changed."""
     values = (order_id, date(2025, 6, 2), "C1", "Ann", "US", "P1", "Books", 1, "10.00")

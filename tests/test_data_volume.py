@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.incremental.ledger import apply_versions, compact_tables, load_history
 from tallyhouse.incremental.maintainers import MAINTAINERS
+from tallyhouse.incremental.merge import merge_rows
 from tallyhouse.maintenance.erasure import erase_dormant_customers
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import gold, silver
@@ -17,6 +18,9 @@ from tallyhouse.plans.tables import CUSTOMERS, DAILY_MART, FACT, store_tables
 from tallyhouse.quality.rules import CHECKS, check_summary
 from tallyhouse.sources.csv_files import export_feed
 from tallyhouse.sources.feeds import POS, WEB
+from tallyhouse.sources.layouts import bulk_by_period
+from tallyhouse.streaming.runner import arriving_files, await_all
+from tallyhouse.streaming.tables import stream_gold
 from tests.support import (
     AS_OF,
     assert_same,
@@ -26,6 +30,7 @@ from tests.support import (
     receipt,
     settings,
     shuffled_bytes,
+    written_bytes,
 )
 
 ORDERS = 10_000
@@ -137,3 +142,35 @@ def test_a_build_from_csv_shuffles_few_sales_and_reads_every_value(spark, wareho
 def test_a_large_batch_updates_the_mart_without_shuffling_the_ledger(spark, warehouse, feeds):
     assert merge_second_half(spark, warehouse, feeds, DAILY_MART) < FEW_ROWS
     assert_same(warehouse.read(DAILY_MART), gold.daily_channel_performance(cleaned(feeds)))
+
+
+def test_a_stream_of_parquet_files_reaches_the_ledger_without_a_copy(spark, warehouse, feeds):
+    inbox = f"{warehouse.folder}-inbox"
+    feeds[WEB].write.parquet(inbox)
+    versions = silver.conform_columns(arriving_files(spark, inbox, WEB.schema), WEB)
+
+    def follow():
+        await_all([stream_gold(versions, warehouse.folder, [DAILY_MART], AS_OF, rereadable=True)])
+
+    assert 0 < written_bytes(spark, follow) < ORDERS * BALLAST_BYTES
+    warehouse.refresh()
+    wanted = gold.daily_channel_performance(cleaned({WEB: feeds[WEB]}))
+    assert_same(warehouse.read(DAILY_MART), wanted)
+
+
+def test_a_large_batch_with_few_corrections_leaves_earlier_months_in_place(spark, warehouse):
+    def rows(months):
+        dated = [(key, date(2025, month, 1)) for key, month in months.items()]
+        return small_frame(spark, dated, "id long, day date")
+
+    held = {None: 1} | {key: 1 + key % 2 for key in range(300)}
+    table = warehouse.stage("orders", rows(held), bulk_by_period(spark, "day"))
+    first_folders = set(table.folders())
+    # Order 2 is deleted by the first batch, and comes back to the same month with the second.
+    for month, gone, corrected in ((3, [None, 0, 1, 2], {None: 1, 0: 1, 1: 3}), (4, [1], {2: 1})):
+        delete = rows({key: held.pop(key) for key in gone})
+        arrived = corrected | dict.fromkeys(range(100 * month, 100 * month + 100), month)
+        table = merge_rows(table, ["id"], delete, rows(arrived))
+        held |= arrived
+        assert_same(table.read(), rows(held))
+        assert first_folders <= set(table.folders())

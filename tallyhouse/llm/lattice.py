@@ -2,14 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.batches import flat_bytes
+from tallyhouse.llm.batches import flat_bytes, kept_while_used
 from tallyhouse.llm.words import SPACE
 
 # How SentencePiece writes a space.
@@ -61,7 +60,7 @@ class Vocabulary:
         return Lattice(start, stop, piece, word[start], bounds)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def vocabulary_for(model_file: str) -> Vocabulary:
     """The vocabulary of this process."""
     return Vocabulary(model_file)

@@ -8,7 +8,7 @@ than that of the earlier prefix. Once stored, the counts answer questions about
 budgets in plain SQL, without the tokenizer.
 """
 
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.batches import flat_bytes, map_texts
+from tallyhouse.llm.batches import flat_bytes, kept_while_used, map_texts
 from tallyhouse.llm.lattice import WORD_MARK, at_first_space, vocabulary_for
 from tallyhouse.llm.words import WordMemo, split_words
 
@@ -91,7 +91,7 @@ class _PrefixCounter:
         return pa.ListArray.from_arrays(bounds, counts)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _counter_for(model_file: str) -> _PrefixCounter:
     return _PrefixCounter(model_file)
 

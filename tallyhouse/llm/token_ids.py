@@ -3,12 +3,13 @@
 import json
 import os
 import re
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.batches import kept_while_used
 from tallyhouse.llm.words import SPACE, WordMemo, split_words
 
 # How ids are laid out in a binary column: unsigned 32-bit integers, little-endian.
@@ -88,7 +89,7 @@ class Encoder:
         return ids.astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def encoder_for(tokenizer_file: str) -> Encoder:
     """The encoder of this process, whose memory of words outlasts a task."""
     return Encoder(tokenizer_file)

@@ -12,7 +12,8 @@ from tallyhouse.llm.batches import cut_bytes, flat_bytes
 SPACE = ord(" ")
 
 _MEMO_BYTES = 48 << 20
-_WORDS_PER_CALL = 20_000
+_PART_BYTES = 512 << 10
+_WORDS_PER_CALL = 8_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -39,27 +40,36 @@ def split_words(
 class WordMemo:
     """Applies a function of word arrays, remembering its results within a fixed amount of memory.
 
-    When the memory is full the later half is forgotten, since common words are met early.
+    The memory is a list of small parts, so that adding to it does not copy it. When it is full the
+    later half is forgotten, since common words are met early.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = _MEMO_BYTES):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._results = compute(self._words)
+        self._no_results = compute(pa.array([], pa.string()))
+        self._schema = pa.schema({"word": pa.string(), "result": self._no_results.type})
+        self._parts: list[pa.RecordBatch] = []
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each word."""
         coded = words.dictionary_encode()
-        found = pc.index_in(self._words, value_set=coded.dictionary)
+        known = pa.Table.from_batches(self._parts, self._schema)
+        found = pc.index_in(known["word"], value_set=coded.dictionary)
+        recalled = known["result"].filter(found.is_valid())
         slots = np.full(len(coded.dictionary), -1)
-        slots[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        slots[found.drop_null().to_numpy()] = np.arange(len(recalled))
         new = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        slots[slots < 0] = len(recalled) + np.arange(len(new))
 
         portions = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        results = pa.concat_arrays([self._results, *map(self._compute, portions)])
-        known = pa.concat_arrays([self._words, new])
-        kept = len(known) // 2 if known.nbytes + results.nbytes > self._max_bytes else len(known)
-        self._words, self._results = known[:kept], results[:kept]
-        return results.take(slots).take(coded.indices)
+        computed = pa.concat_arrays([self._no_results, *map(self._compute, portions)])
+        self._remember(pa.record_batch([new, computed], self._schema))
+        return pa.concat_arrays([*recalled.chunks, computed]).take(slots).take(coded.indices)
+
+    def _remember(self, part: pa.RecordBatch) -> None:
+        if self._parts and self._parts[-1].nbytes < _PART_BYTES:
+            part = pa.concat_batches([self._parts.pop(), part])
+        self._parts.append(part)
+        if sum(held.nbytes for held in self._parts) > self._max_bytes:
+            del self._parts[len(self._parts) // 2 :]

@@ -1,5 +1,6 @@
 """The helpers that cut work into bounded parts."""
 
+import weakref
 from collections import Counter
 from itertools import combinations
 
@@ -8,10 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import CHUNK_BYTES, chunk_bounds, groups, map_batches
+from tallyhouse.llm.batches import CHUNK_BYTES, _then_release, chunk_bounds, groups, map_batches
 from tallyhouse.llm.buckets import crowded_buckets, deal_into_tiles, read_tiles
+from tallyhouse.llm.lattice import vocabulary_for
 from tallyhouse.llm.links import Forest
-from tallyhouse.llm.words import WordMemo
+from tallyhouse.llm.queries import PIECE_VOCABULARY, WORD_VOCABULARY
+from tallyhouse.llm.token_ids import encoder_for
+from tallyhouse.llm.words import WordMemo, tokenizer_file
 from tallyhouse.operators.frames import small_frame
 from tests.support import settings
 
@@ -62,6 +66,47 @@ def test_memo_computes_a_word_once_and_stays_right_when_it_forgets():
         assert memo(pa.array(words)).to_pylist() == [word.upper() for word in words]
 
 
+def test_a_large_memo_is_not_copied_to_learn_a_word():
+    memo = WordMemo(pc.utf8_reverse)
+    for first in range(0, 600_000, 50_000):
+        memo(pa.array(np.arange(first, first + 50_000)).cast(pa.string()))
+    usual = pa.default_memory_pool()
+    counting = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counting)
+    try:
+        found = memo(pa.array(["599998", "new", "12", "new", "300001"])).to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+        # Nothing may outlive the pool that it came from.
+        del memo
+    assert found == ["899995", "wen", "21", "wen", "100003"]
+    assert counting.max_memory() < 4 << 20
+
+
+def test_a_worker_keeps_a_vocabulary_only_while_its_tasks_use_it():
+    words, pieces = tokenizer_file(WORD_VOCABULARY), tokenizer_file(PIECE_VOCABULARY)
+
+    def end_task() -> None:
+        list(_then_release([]))
+
+    vocabulary, encoder = weakref.ref(vocabulary_for(pieces)), weakref.ref(encoder_for(words))
+    end_task()
+    assert vocabulary() is not None
+    assert encoder_for(words) is encoder()
+    end_task()
+    assert vocabulary() is None
+    assert encoder() is not None
+    vocabulary_for(pieces)
+    assert encoder() is None
+
+
+def test_large_results_leave_a_worker_in_small_batches():
+    texts = pa.array([f"{number:x>10000}" for number in range(400)])
+    parts = list(_then_release([texts[:0], texts]))
+    assert pa.concat_arrays(parts) == texts
+    assert max(part.nbytes for part in parts) <= CHUNK_BYTES // 8
+
+
 def test_forest_joins_a_chain_and_rows_of_one_member():
     forest = Forest(pa.array([10, 11, 12, 13, 12, 14, 15]))
     forest.link(np.array([2, 1, 4]), np.array([1, 0, 5]))
